@@ -1,0 +1,115 @@
+"""Solving a large sparse system x = b + Wx whose vectors and matrix all stay distributed.
+
+Plain iteration takes a shuffle per step and over a hundred steps for ten digits. Here a cycle takes several
+steps in one job and then jumps to the combination of them that leaves the least residual (reduced rank
+extrapolation). Only the few dot products that decide the combination leave the cluster.
+"""
+
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lastleg.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+_STEPS = 8
+_MAX_CYCLES = 500
+
+# A jump is taken only if it beats the best squared residual so far by this factor. Otherwise the cycle falls
+# back on the plain steps, which converge whenever the powers of W die away.
+_REQUIRED_GAIN = 0.98
+
+# The links out of one node are joined in pieces of about this many, so that a hub is spread over tasks.
+_LINKS_PER_PIECE = 100_000
+
+
+def solve_fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The `value` of each `node` such that value = `constant` + the sum of `weight` * the `source`'s value.
+
+    `constants` has a row for every node and `links` one for each `source` and `target`. The solution is
+    reached when the residual's length is at most `tolerance` times that of the constants.
+    """
+    links, state = _split_hubs(constants, links)
+    goal = best = None
+    for cycle in range(1, _MAX_CYCLES + 1):
+        powers = materialize(_powers_of_residual(state, links))
+        products = _dot_products(powers)
+        if goal is None:
+            best = state.agg(F.sum(F.col("p0") ** 2)).first()[0] or 0.0
+            goal = tolerance**2 * best
+        extra, left = _best_jump(products)
+        if left > _REQUIRED_GAIN * best:
+            extra, left = np.zeros(_STEPS), products[-1, -1]
+        best = min(best, left)
+        state = _advance(powers, extra)
+        if left <= goal:
+            logger.info("solved in %d cycles of %d steps", cycle, _STEPS)
+            return state.select("node", "value")
+    raise ArithmeticError(f"no convergence in {_MAX_CYCLES} cycles")
+
+
+def _split_hubs(constants: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the links with their piece, and the first state: no value yet, so all of b is residual."""
+    links = materialize(links)
+    sizes = links.groupBy("source").agg(F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces"))
+    hubs = materialize(sizes.where(F.col("pieces") > 1))
+    pieces = F.coalesce("pieces", F.lit(1))
+    links = links.join(hubs, "source", "left").select(
+        F.col("source").alias("node"), F.pmod(F.xxhash64("target"), pieces).alias("piece"), "target", "weight"
+    )
+    state = constants.join(hubs.withColumnRenamed("source", "node"), "node", "left").select(
+        "node", pieces.alias("pieces"), F.lit(0.0).alias("value"), F.col("constant").cast("double").alias("p0")
+    )
+    return materialize(links), materialize(state)
+
+
+def _powers_of_residual(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `p1`, `p2` and so on: the residual `p0` multiplied by W once, twice and so on."""
+    powers = state
+    for step in range(1, _STEPS + 1):
+        spread = powers.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        passed = spread.join(links, ["node", "piece"]).selectExpr(
+            "target AS node", *(f"weight * p{power} AS p{power + 1}" for power in range(step))
+        )
+        merged = state.unionByName(passed, allowMissingColumns=True)
+        powers = merged.groupBy("node").agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in merged.columns if name != "node")
+        )
+    return powers
+
+
+def _effect(step: int) -> Column:
+    """What adding one more of a step to the value takes off the residual."""
+    return F.col(f"p{step}") - F.col(f"p{step + 1}")
+
+
+def _dot_products(powers: DataFrame) -> np.ndarray:
+    """All dot products among the steps' effects and, last, the residual that the plain steps leave."""
+    vectors = [*map(_effect, range(_STEPS)), F.col(f"p{_STEPS}")]
+    rows, columns = np.triu_indices(len(vectors))
+    sums = powers.agg(*(F.sum(vectors[row] * vectors[column]) for row, column in zip(rows, columns))).first()
+    products = np.zeros((len(vectors), len(vectors)))
+    products[rows, columns] = products[columns, rows] = [value or 0.0 for value in sums]
+    return products
+
+
+def _best_jump(products: np.ndarray) -> tuple[np.ndarray, float]:
+    """How much extra of each step leaves the least residual, and a safe bound on its squared length."""
+    lengths = np.sqrt(np.diag(products))
+    scale = np.where(lengths[:-1] > 0, lengths[:-1], 1.0)
+    scaled = products[:-1, :-1] / np.outer(scale, scale)
+    extra = np.linalg.lstsq(scaled, products[:-1, -1] / scale, rcond=1e-13)[0] / scale
+    mix = np.append(-extra, 1.0)
+    rounding = 1e-15 * (np.abs(mix) @ lengths) ** 2
+    return extra, abs(mix @ products @ mix) + rounding
+
+
+def _advance(powers: DataFrame, extra: np.ndarray) -> DataFrame:
+    gained = sum(F.col(f"p{step}") * (1 + amount) for step, amount in enumerate(extra.tolist()))
+    removed = sum(_effect(step) * amount for step, amount in enumerate(extra.tolist()))
+    return powers.select(
+        "node", "pieces", (F.col("value") + gained).alias("value"), (F.col(f"p{_STEPS}") - removed).alias("p0")
+    )
