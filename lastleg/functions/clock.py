@@ -45,6 +45,11 @@ def clock_seconds(moment: Column | str) -> Column:
     return seconds_between(midnight(date(1970, 1, 1)), moment)
 
 
+def slot_of(moment: Column | str, width: Column | int) -> Column:
+    """The number of the slot of `width` seconds that holds the time."""
+    return F.floor(clock_seconds(moment) / width)
+
+
 def floor_time(moment: Column | str, width: Column | int) -> Column:
     """The start of the slot of `width` seconds that holds the time."""
     return add_seconds(moment, -F.pmod(clock_seconds(moment), F.lit(width)))

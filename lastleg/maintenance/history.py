@@ -33,3 +33,7 @@ class EventHistory:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The earlier events with these keys, from one scan. If the keys are broadcast nothing is shuffled."""
         return materialize(self.read().join(keys, keys.columns, "left_semi"))
+
+    def with_earlier(self, arrived: DataFrame, keys: DataFrame) -> DataFrame:
+        """A batch's events together with the earlier ones that have these keys."""
+        return arrived if self.read() is None else arrived.unionByName(self.matching(keys))

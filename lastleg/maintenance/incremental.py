@@ -14,11 +14,13 @@ from lastleg.functions.clock import calendar_period
 from lastleg.maintenance.history import EventHistory
 from lastleg.maintenance.staging import OPENING_LOG, feed_loads
 from lastleg.operators.events import order_events, timed_events, with_catalog_entry
+from lastleg.operators.funnel import DELIVERY_FUNNEL, funnel_events
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.operators.keys import require_key
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import add_tallies, partner_tallies, with_published_columns
 from lastleg.operators.requestor_summary import dated, summarise_orders
+from lastleg.operators.stages import stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, Rules
 from lastleg.sources.declared import conform
 from lastleg.sources.keyed_table import KeyedTable
@@ -42,6 +44,25 @@ def merge_feed(target: Incremental, log: DataFrame, feed: DataFrame) -> DataFram
     return target.read()
 
 
+class StageMetrics:
+    """The stage table. A batch replaces the stages of its orders, which may also correct or withdraw some."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._stages = KeyedTable(spark, f"{output}/live_stage_metrics", ["order_id"])
+        self._history = EventHistory(spark, f"{output}/live_stage_metrics_events")
+
+    def read(self) -> DataFrame:
+        return self._stages.read()
+
+    def apply(self, events: DataFrame, batch: Batch) -> None:
+        if self._history.has_recorded(batch):
+            return
+        arrived = funnel_events(events, DELIVERY_FUNNEL)
+        orders = broadcast_if_small(arrived.select("order_id").distinct())
+        self._stages.upsert(stage_metrics(self._history.with_earlier(arrived, orders)), batch, clear=orders)
+        self._history.record(arrived, batch)
+
+
 class PartnerSummary:
     """The partner summary, stored together with the tallies behind it.
 

@@ -81,7 +81,8 @@ def full_refresh(
     if unknown := set(summaries) - set(SUMMARIES):
         raise ValueError(f"no such summary: {', '.join(sorted(unknown))}")
     staging = StagingLog(spark, output)
-    staging.open_with(opening_log)
+    if opening_log is not None:
+        staging.open_with(opening_log)
     if upload_dir:
         staging.load_folder(upload_dir)
     if PARTNER_SUMMARY in summaries:
@@ -89,11 +90,12 @@ def full_refresh(
     if REQUESTOR_SUMMARY in summaries:
         refreshed = refresh_requestor_statistics(staging.events(), output, rules, strict)
         Table(spark, f"{output}/top_requestors").replace(top_requestors(refreshed.rows))
-    tables = {name: Table(spark, f"{output}/{name}") for name in ("staging", *SUMMARIES)}
-    return table_counts({name: table.read() for name, table in tables.items() if table.exists()})
+    tables = {name: Table(spark, f"{output}/{name}") for name in SUMMARIES}
+    stored = {name: table.read() for name, table in tables.items() if table.exists()}
+    return table_counts(staging=staging.events(), **stored)
 
 
-def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def table_counts(**tables: DataFrame) -> DataFrame:
     """The rows and orders in the staging log and in either summary, one row for each table given."""
     orders = {
         "staging": F.count_distinct("order_id"),

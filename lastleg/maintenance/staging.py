@@ -7,14 +7,14 @@ import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
 from lastleg.sources.declared import conform, require_schema
-from lastleg.sources.scratch import materialize, scratch_scope
-from lastleg.sources.table import Batch, Table
+from lastleg.sources.scratch import scratch_scope
+from lastleg.sources.table import Batch, Table, no_rows, store
 from lastleg.sources.uploads import UploadFolder, bad_lines, parse_lines
 
 logger = logging.getLogger(__name__)
@@ -34,26 +34,27 @@ class StagingLog:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self.table = Table(spark, f"{output}/staging")
+        self._table = Table(spark, f"{output}/staging")
         self._verdicts = Table(spark, f"{output}/upload_verdicts", partition_by=["upload_no"])
         self._rejects = Table(spark, f"{output}/upload_rejects", partition_by=["upload_no"])
 
+    def read(self) -> DataFrame:
+        """Everything loaded so far."""
+        return self._table.read() if self._table.exists() else no_rows(self._spark, STAGING)
+
     def events(self) -> DataFrame:
-        """The six event columns of everything loaded so far."""
-        return self.table.read().select(*EVENT_COLUMNS)
+        """Just the six event columns."""
+        return self.read().select(*EVENT_COLUMNS)
 
     def append(self, events: DataFrame, batch: Batch) -> None:
         """Add a batch of events, once. It is refused unless its event columns have exactly the declared types."""
         require_schema(events.select([name for name in EVENT_COLUMNS if name in events.columns]), EVENTS)
         absent = {name: F.lit(None) for name in STAGING.names if name not in events.columns}
-        self.table.append(conform(events.withColumns(absent), STAGING), batch)
+        self._table.append(conform(events.withColumns(absent), STAGING), batch)
 
-    def open_with(self, log: DataFrame | None) -> None:
-        """Start the table from an existing log, or else empty. Does nothing the second time."""
-        if log is not None:
-            self.append(log, OPENING_LOG)
-        elif not self.table.exists():
-            self.table.append(self._spark.createDataFrame([], STAGING))
+    def open_with(self, log: DataFrame) -> None:
+        """Start the table from an existing log. Does nothing the second time."""
+        self.append(log, OPENING_LOG)
 
     def append_feed(self, feed: DataFrame) -> None:
         """Append each load of the feed that is not in the table yet."""
@@ -75,7 +76,7 @@ class StagingLog:
         files = [uri for (name,) in names.collect() for uri in exports[name]]
         if files:
             with scratch_scope():
-                self._load(names, folder.read_lines(files))
+                self._load(names, folder.parse(files))
 
     def verdicts(self) -> DataFrame:
         """One row per export and finished run that checked it: its records, bad lines and whether it was loaded."""
@@ -86,11 +87,10 @@ class StagingLog:
         return self._finished(self._rejects)
 
     def _finished(self, record: Table) -> DataFrame:
-        return record.read().where(F.col("upload_no") <= self.table.last_applied(_UPLOADS))
+        return record.read().where(F.col("upload_no") <= self._table.last_applied(_UPLOADS))
 
-    def _load(self, names: DataFrame, lines: DataFrame) -> None:
-        upload_no = self.table.last_applied(_UPLOADS) + 1
-        parsed = materialize(parse_lines(lines).withColumn("line_text", _text_if_bad()))
+    def _load(self, names: DataFrame, parsed: DataFrame) -> None:
+        upload_no = self._table.last_applied(_UPLOADS) + 1
         counts = parsed.groupBy("file_name").agg(F.count("*").alias("records"), F.count("reason").alias("bad_lines"))
         verdicts = names.join(counts, "file_name", "left").fillna(0).withColumn("is_loaded", F.col("bad_lines") == 0)
         # The two records count only once the append below has made this run the latest. If it stops before
@@ -104,12 +104,6 @@ class StagingLog:
             logger.warning("refused %d export(s); their bad lines are in %s", count, self._rejects.path)
 
 
-def _text_if_bad() -> Column:
-    return F.when(F.col("reason").isNotNull(), F.col("line_text"))
-
-
 def quarantine_bad_lines(lines: DataFrame, output: str) -> DataFrame:
     """Check exports without loading them, and store each line that would stop a load, with the reason."""
-    quarantine = Table(lines.sparkSession, f"{output}/quarantine")
-    quarantine.replace(bad_lines(parse_lines(lines)))
-    return quarantine.read()
+    return store(bad_lines(parse_lines(lines)), f"{output}/quarantine")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.status import status_code, status_key
+from lastleg.functions.status import status_code, status_key, status_name
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.hot_keys import HotKeys
 
@@ -15,6 +15,11 @@ def with_status(events: DataFrame) -> DataFrame:
     return events.withColumn("status", status_code(F.col("order_status")))
 
 
+def with_status_name(events: DataFrame) -> DataFrame:
+    """Add `status_name`: the proper spelling of `order_status`, or null if it is unknown."""
+    return events.withColumn("status_name", status_name(status_code(F.col("order_status"))))
+
+
 def with_catalog_entry(events: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Add the catalog's columns for each event's status. An inner join keeps only known statuses."""
     entries = catalog.withColumn("_spelling", status_key(F.col("status_name")))

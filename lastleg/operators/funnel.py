@@ -13,7 +13,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.status import has_status
+from lastleg.functions.status import has_status, status_name
 from lastleg.operators.events import hot_orders, timed_events, with_status
 from lastleg.operators.hot_keys import HotKeys
 from lastleg.schema import Status
@@ -113,6 +113,12 @@ def with_order_values(events: DataFrame, funnel: Funnel, keep: Sequence[str] = (
     return hot.route(with_status(events), ordinary=gathered, hot=joined)
 
 
+def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
+    """Just the events, and the columns, that can decide the funnel's milestones."""
+    spelt = _candidates(with_status(events), funnel).withColumn("order_status", status_name(F.col("status")))
+    return spelt.drop("status")
+
+
 def _candidates(events: DataFrame, funnel: Funnel) -> DataFrame:
     timed = timed_events(events).select("order_id", *_EVENT_FIELDS)
     if not all(milestone.statuses for milestone in funnel):

@@ -7,7 +7,7 @@ from lastleg.functions.clock import calendar_period, minutes_between
 from lastleg.functions.numbers import indicator
 from lastleg.functions.status import has_status, time_of
 from lastleg.functions.text import blank_to_null
-from lastleg.operators.events import order_events, requestor_events, with_status
+from lastleg.operators.events import order_events, requestor_events, timed_events, with_status
 from lastleg.operators.funnel import DELIVERED, PENDING, with_order_values
 from lastleg.schema import Rules, Status
 
@@ -45,9 +45,13 @@ def order_progress(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
         timed = with_order_values(
             events, [PENDING, DELIVERED], ["requestor_id"], pending_at=PENDING.time, delivered_at=DELIVERED.time
         ).withColumn("placed_at", F.coalesce("pending_at", "event_ts"))
-    columns = {name: indicator(has_status(status)) for name, status in _OUTCOMES.items()}
-    columns["delivering_partner"] = F.when(has_status(Status.Delivered), blank_to_null("partner_id"))
-    return combine_progress(requestor_events(timed).withColumns(columns))
+    return combine_progress(requestor_events(timed).withColumns(outcome_marks()))
+
+
+def outcome_marks() -> dict[str, Column]:
+    """What one event with a `status` says about its order: a 0 or 1 for each outcome, and who delivered it."""
+    marks = {name: indicator(has_status(status)) for name, status in _OUTCOMES.items()}
+    return marks | {"delivering_partner": F.when(has_status(Status.Delivered), blank_to_null("partner_id"))}
 
 
 def combine_progress(views: DataFrame, *extra: Column) -> DataFrame:
@@ -73,6 +77,21 @@ def orders_with_deliverer(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("delivering_partner").isNotNull())
 
 
+def published_delivery_times(facts: DataFrame) -> DataFrame:
+    """Each known delivery time, also to two places with halves going away from zero."""
+    published = F.round("minutes_to_deliver", 2).alias("published_minutes")
+    timed = facts.where(F.col("minutes_to_deliver").isNotNull())
+    return timed.select("requestor_id", "order_id", "minutes_to_deliver", published)
+
+
+def order_spans(events: DataFrame) -> DataFrame:
+    """The first and last time of each order, and the minutes between them."""
+    first, last = F.min("event_ts"), F.max("event_ts")
+    minutes = minutes_between(first, last, 4).cast("decimal(18,4)")
+    orders = timed_events(events).groupBy("order_id")
+    return orders.agg(first.alias("first_event_at"), last.alias("last_event_at"), minutes.alias("open_minutes"))
+
+
 def requestor_orders(events: DataFrame, **extra: Column) -> DataFrame:
     """One row per non-blank requestor and order id: when it was placed, its smallest PIN and its outcomes.
 

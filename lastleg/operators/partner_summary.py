@@ -12,7 +12,8 @@ from lastleg.functions.numbers import divide_half_up, indicator, shift_point
 from lastleg.functions.status import has_status
 from lastleg.operators.events import partner_events
 from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, Milestone, with_order_values
-from lastleg.operators.stages import STAGES, Stage
+from lastleg.operators.joins import look_up
+from lastleg.operators.stages import STAGES, Stage, stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, PARTNER_KEY, STATUS_TOTALS, Rules
 from lastleg.sources.declared import conform
 
@@ -77,13 +78,24 @@ def with_published_columns(tallies: DataFrame, rules: Rules) -> DataFrame:
     return tallies.withColumns(columns)
 
 
-def events_with_stages(events: DataFrame, stages: DataFrame) -> DataFrame:
+def partner_order_counts(events: DataFrame) -> DataFrame:
+    """Just the summary's `total_orders`, for which no milestone has to be found."""
+    groups = partner_events(events).groupBy("pin_code", "partner_id", *calendar_period("event_ts"))
+    counts = groups.agg(F.count_distinct("order_id").alias("total_orders"))
+    return conform(counts, DELIVERY_STATISTICS[: len(counts.columns)])
+
+
+def events_with_stages(events: DataFrame) -> DataFrame:
     """The pairs of an event and a stage that the coded rules count, for tracing a total back to its events.
 
     The summary itself never builds these pairs. A null PIN or time matches no stage.
     """
     dated = partner_events(events).select("*", *calendar_period("event_ts"))
-    return dated.join(stages, ["order_id", *PARTNER_KEY], "left")
+    stages = stage_metrics(events).where(F.col("pin_code").isNotNull())
+    key = ["order_id", *PARTNER_KEY]
+    return look_up(dated, stages, key).select(
+        *key, "requestor_id", "order_status", "event_ts", "stage_type", "duration_minutes"
+    )
 
 
 def _with_stage_times(events: DataFrame, funnel: tuple[Milestone, ...], order_month: Column) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.numbers import divide_half_up, rounded_ratio, shift_point
+from lastleg.operators.joins import look_up
 from lastleg.operators.orders import order_facts, orders_with_deliverer
 from lastleg.schema import REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules
 from lastleg.sources.declared import conform
+from lastleg.sources.scratch import materialize
 
 # An order's minutes have four decimal places, and are summed as whole numbers of that unit.
 _UNITS_PER_MINUTE = 10_000
@@ -86,6 +88,18 @@ def most_frequent_partner(facts: DataFrame) -> DataFrame:
     return counts.groupBy(*REQUESTOR_KEY).agg(most_frequent("delivering_partner").alias("most_frequent_partner_id"))
 
 
+def with_usual_pin(facts: DataFrame) -> DataFrame:
+    """Each order's PIN beside `most_used_pin`, which is null for an order without a month."""
+    orders = materialize(facts.select(*REQUESTOR_KEY, "order_id", "pin_code"))
+    return look_up(orders, most_used_pin(dated(orders)), REQUESTOR_KEY)
+
+
+def with_usual_partner(facts: DataFrame) -> DataFrame:
+    """Each order's deliverer beside `most_frequent_partner_id`, which is null if nobody delivered in its month."""
+    orders = materialize(facts.select(*REQUESTOR_KEY, "order_id", "delivering_partner"))
+    return look_up(orders, most_frequent_partner(dated(orders)), REQUESTOR_KEY)
+
+
 def requestor_report(statistics: DataFrame) -> DataFrame:
     """The summary's columns that go into reports: all but the count of failed deliveries."""
     return statistics.drop("total_delivery_failed")

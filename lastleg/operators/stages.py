@@ -1,5 +1,6 @@
 """The four timed stages of a delivery, each credited to the partner who completed it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from lastleg.operators.funnel import (
     PENDING,
     PICKED_UP,
     Milestone,
+    find_anchors,
     find_milestones,
 )
 
@@ -46,6 +48,11 @@ DELIVER = Stage("DELIVER", DELIVERED, "time_to_deliver")
 STAGES = (ACCEPT, PICKUP, RIDE, DELIVER)
 
 
+def order_anchors(events: DataFrame) -> DataFrame:
+    """The PIN and time at which each order first became pending."""
+    return find_anchors(events).select("order_id", PENDING.pin, PENDING.time.alias("pending_at"))
+
+
 def order_milestones(events: DataFrame) -> DataFrame:
     """One row per order that has been pending, with the time of each milestone and who reached it."""
     columns = [PENDING.pin, PENDING.time.alias("pending_at")]
@@ -74,7 +81,7 @@ def stage_times(events: DataFrame, *stages: Stage) -> DataFrame:
     )
 
 
-def stage_metrics(events: DataFrame, stages: tuple[Stage, ...] = STAGES) -> DataFrame:
+def stage_metrics(events: DataFrame, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """The minutes of each completed stage, in the PIN and month in which the order first became pending.
 
     A stage closed by an event with a null partner gives no row but still opens the next. A change of partner

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start
 from lastleg.functions.status import has_status, time_of
-from lastleg.functions.text import blank_to_null
+from lastleg.functions.text import blank_to_null, is_not_blank
 from lastleg.operators.events import order_events, requestor_events, with_catalog_entry, with_status
 from lastleg.operators.orders import ORDER_KEY
 from lastleg.schema import ID_WIDTHS, Status
@@ -39,6 +39,12 @@ def _profile(rows: DataFrame, name: str, data_type: str) -> DataFrame:
     )
 
 
+def filled_ids(events: DataFrame) -> DataFrame:
+    """The number of events for each combination of ids that are more than spaces."""
+    filled = [is_not_blank(name).alias(f"has_{name}") for name in ID_WIDTHS]
+    return events.groupBy(*filled).agg(F.count("*").alias("event_rows"))
+
+
 def undated_requestor_orders(events: DataFrame) -> DataFrame:
     """The requestors with an order that has no time at all, and so no month in the requestor summary's key."""
     orders = (

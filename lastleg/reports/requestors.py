@@ -138,9 +138,10 @@ def _quintile(rows: DataFrame, name: str, slice_by: Column) -> Column:
     """A column's score, read off the least value of each score, so that nothing has to be joined back."""
     ranked = scan_in_slices(histogram(rows, [], name), [], [name], slice_by, up_to=running_sum(F.col("frequency")))
     score = 1 + whole_quotient(_TOP_SCORE * (F.col("up_to") - F.col("frequency")), rows.count())
-    thresholds = ranked.groupBy(score.cast("int").alias("score")).agg(F.min(name).alias("least"))
-    table = thresholds.agg(F.collect_list(F.struct("score", "least"))).scalar()
-    return F.array_max(F.filter(table, lambda entry: entry["least"] <= F.col(name)))["score"]
+    thresholds = ranked.groupBy(score.cast("int")).agg(F.min(name).cast("string")).take(_TOP_SCORE)
+    data_type = rows.schema[name].dataType
+    reached = [F.when(F.col(name) >= F.lit(least).cast(data_type), score) for score, least in thresholds]
+    return F.array_max(F.array(F.lit(1), *reached))
 
 
 def reorder_after_outcome(events: DataFrame) -> DataFrame:

@@ -1,20 +1,61 @@
 """Dispatch territories: groups of PINs that are served by the same partners.
 
-Spark reduces the log to a graph with one node per PIN. That graph is the size of the map, not of the log, and
-one task improves its weighted modularity step by step, starting from the zones as they are drawn.
+Spark reduces the log to a graph with one node per PIN, which is the size of the map and not of the log. The
+search for its communities starts from the zones as they are drawn, and works on the cities side by side.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
-from lastleg.operators.components import connected_components
+from lastleg.operators.communities import improve_communities
 from lastleg.operators.cooccurrence import shared_partners
 from lastleg.operators.events import with_status
 from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
+
+
+def served_pins(events: DataFrame) -> DataFrame:
+    """The number of distinct `orders` that each partner delivered in each PIN."""
+    return (
+        with_status(events)
+        .where(has_status(Status.Delivered) & is_not_blank("partner_id") & F.col("pin_code").isNotNull())
+        .groupBy("partner_id", "pin_code")
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )
+
+
+def service_territories(events: DataFrame, areas: DataFrame, resolution: float = 4, min_orders: int = 2) -> DataFrame:
+    """Each served PIN with its partners, the weight of its links and its territory, named by its smallest PIN.
+
+    A partner serves a PIN after delivering `min_orders` there, and two PINs are linked by the partners who serve
+    both. The territories have at least the modularity of the zones, and no PIN would be better off in another.
+    """
+    pairs = materialize(shared_partners(served_pins(events).where(F.col("orders") >= min_orders)))
+    is_link = F.col("pin_code") != F.col("other_pin")
+    pins = pairs.groupBy("pin_code").agg(
+        F.max("partners").alias("partners"), F.sum(F.when(is_link, F.col("partners")).otherwise(0)).alias("link_weight")
+    )
+    links = pairs.where(is_link).toDF("node", "other", "weight")
+    territories = improve_communities(_zones_by_city(pins, links, areas), links, resolution)
+    return pins.join(territories.selectExpr("node AS pin_code", "community AS territory_id"), "pin_code")
+
+
+def _zones_by_city(pins: DataFrame, links: DataFrame, areas: DataFrame) -> DataFrame:
+    """The starting point. A PIN without a zone or a link is alone; an unlisted one is tried in its closest city."""
+    closest = (
+        links.join(areas, F.col("other") == F.col("pin_code"))
+        .groupBy(F.col("node").alias("pin_code"))
+        .agg(F.max_by("city_name", F.struct("weight", "other")).alias("closest_city"))
+    )
+    is_zoned = F.col("zone_name").isNotNull() & (F.col("link_weight") > 0)
+    city = F.coalesce("city_name", "closest_city", F.col("pin_code").cast("string"))
+    zone = Window.partitionBy("district", "zone_name", F.when(~is_zoned, F.col("pin_code")))
+    return (
+        pins.join(areas, "pin_code", "left")
+        .join(closest, "pin_code", "left")
+        .withColumn("district", F.xxhash64(city))
+        .withColumn("community", F.min("pin_code").over(zone))
+        .withColumnsRenamed({"pin_code": "node", "link_weight": "degree"})
+    )

@@ -89,6 +89,7 @@ _EVENT = {
     "event_ts": _TIME,
 }
 EVENT_COLUMNS = tuple(_EVENT)
+EVENT_KEY = ("order_id", "order_status", "event_ts")
 
 EVENTS = _columns(**_EVENT)
 FEED = _columns(arrival_id=_LONG, load_no=_INT, received_at=_TIME, **_EVENT)

@@ -1,26 +1,31 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-# Applied only where the cluster or the caller has not chosen a value.
-_RUNTIME_DEFAULTS = {
-    # Split a skewed join even where that costs the next step its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept events however late, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+from pyspark.sql import SparkSession
 
 
 def get_session(name: str = "lastleg", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Every job also runs on a session made any other way."""
-    conf = SparkConf().setAppName(name).set("spark.ui.enabled", "false")
-    # Recording the Python call site of every column expression slows the building of wide plans.
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = SparkSession.builder.config(conf=conf.setAll((settings or {}).items())).getOrCreate()
-    for key, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    usual = {
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression slows the building of wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Split a skewed join even where that costs the next step its partitioning.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    return SparkSession.builder.appName(name).config(map=usual | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings inside the block, except those for which the cluster or the caller has chosen a value."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

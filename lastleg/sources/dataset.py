@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from lastleg import schema
 from lastleg.sources.declared import conform
 from lastleg.sources.files import Location
+from lastleg.sources.scratch import scratch_folder
+from lastleg.sources.uploads import write_exports
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -31,6 +33,20 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/delivery_feed.parquet", schema.FEED)
 
 
+def read_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the log and of the feed together, repeats included."""
+    return read_log(spark, data_dir).unionByName(read_feed(spark, data_dir).select(*schema.EVENT_COLUMNS))
+
+
+def upload_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of CSV exports: the dataset's own `uploads`, or else its landed lines put back into files."""
+    if Location(spark, f"{data_dir}/uploads").exists():
+        return f"{data_dir}/uploads"
+    folder = f"{scratch_folder(spark)}/uploads"
+    write_exports(read_upload_lines(spark, data_dir), folder)
+    return folder
+
+
 def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports that have been landed as a table, one row per line."""
     return read_parquet(spark, f"{data_dir}/upload_lines.parquet", schema.UPLOAD_LINES)

@@ -101,7 +101,7 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(commit.schema)
         if not commit.folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders)).select(schema.names)
 
@@ -122,3 +122,15 @@ class Table:
         if audit:
             audit(self._scan(commit))
         Location(self.spark, f"{self.path}/commits/{version:010}.json").create_text(json.dumps(asdict(commit)))
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the whole table at this path, and read them back."""
+    table = Table(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with these columns."""
+    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])

@@ -11,6 +11,7 @@ scanned as text, which splits large ones across tasks just the same, and taken a
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import EVENT_COLUMNS, EVENTS
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import materialize
+from lastleg.sources.table import no_rows
 
 LINE_END = "\r\n"
 NULL_MARK = r"\N"
@@ -29,18 +31,46 @@ _WELL_QUOTED = rf"\A(?:{_FIELD},)*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+_PARTITION = "file_name="
 _GLOB_CHARACTERS = "\\*?[]{}"
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
+class BadExport(ValueError):
+    """An export holds a line that cannot be loaded."""
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop the headers and add the six typed event columns, and the `reason` why a line is bad, if it is.
 
-    The reason is the first of 'quoting', 'field_count', 'pin_code' and 'event_ts' that applies.
+    The reason is the first of 'quoting', 'field_count', 'pin_code' and 'event_ts' that applies. Only bad lines
+    keep their `line_text`.
     """
+    return _parse(lines.where(F.col("line_no") != HEADER_LINE))
+
+
+def read_exports(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The events in a folder of exports. A bad line raises `BadExport`, or is passed over unless `strict`."""
+    folder = UploadFolder(spark, path)
+    files = [uri for parts in folder.exports().values() for uri in parts]
+    if not files:
+        return no_rows(spark, EVENTS)
+    parsed = folder.parse(files)
+    if strict and (bad := bad_lines(parsed).first()):
+        raise BadExport(f"line {bad.line_no} of {bad.file_name} has a bad {bad.reason}")
+    return good_lines(parsed).select(*EVENT_COLUMNS)
+
+
+def write_exports(lines: DataFrame, path: str) -> None:
+    """Put a table of lines back into a new folder of exports. A long export is written in parts, by many tasks."""
+    in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    in_order.drop("line_no").write.partitionBy("file_name").text(path, lineSep=LINE_END)
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     closed = F.concat("line_text", F.lit(","))
     fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
-    split = lines.where(F.col("line_no") != HEADER_LINE).withColumn("_fields", fields)
+    split = lines.withColumn("_fields", fields)
     # Produced by a generator, the fields are not worked out again for each filter that follows.
     record = F.struct(
         *(_unquote(F.get("_fields", position)).alias(name) for position, name in enumerate(EVENT_COLUMNS)),
@@ -53,11 +83,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(_is_malformed("pin_code", _INTEGER, "int"), "pin_code")
         .when(_is_malformed("event_ts", _TIME, "timestamp_ntz"), "event_ts")
     )
-    return split.select(*lines.columns, F.inline(F.array(record))).select(
-        *lines.columns,
-        *(F.col(field.name).try_cast(field.dataType) for field in EVENTS),
-        reason.alias("reason"),
+    parsed = split.select(*lines.columns, F.inline(F.array(record))).select(
+        *lines.columns, *(F.col(field.name).try_cast(field.dataType) for field in EVENTS), reason.alias("reason")
     )
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -82,7 +111,10 @@ def _is_malformed(name: str, pattern: str, data_type: str) -> Column:
 
 
 class UploadFolder:
-    """A folder of exports. Each is one file, or a subfolder whose parts, in name order, make up one file."""
+    """A folder of exports. Each is one file, or a subfolder whose parts, in name order, make up one file.
+
+    A subfolder may be called `file_name=<name>`, as Spark writes it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -94,36 +126,42 @@ class UploadFolder:
         listing = self._spark.read.option("recursiveFileLookup", "true").text(_literal_path(self._uri))
         exports: dict[str, list[str]] = {}
         for uri in listing.inputFiles():
-            name = urlsplit(uri).path.removeprefix(self._prefix).partition("/")[0]
-            exports.setdefault(unquote(name), []).append(uri)
+            exports.setdefault(self._export_of(uri), []).append(uri)
         return exports
 
-    def read_lines(self, files: Sequence[str]) -> DataFrame:
-        """The `file_name`, `line_no` and `line_text` of every line in these files of the folder.
+    def parse(self, files: Sequence[str]) -> DataFrame:
+        """Like `parse_lines` for these files of the folder, each line with its `file_name` and `line_no`.
 
         Each task numbers the lines of its own block; only the sizes of the blocks are brought together.
         """
         text = self._spark.read.text([_literal_path(uri) for uri in files], lineSep=LINE_END)
-        rows = text.select(
-            F.col("_metadata.file_path").alias("path"),
+        lines = text.select(
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
-        rows = materialize(rows)
-        below = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(self._prefix) + 1))
-        file_name = F.url_decode(F.replace(F.substring_index(below, "/", 1), F.lit("+"), F.lit("%2B")))
+        parsed = materialize(_parse(lines))
+        names = {"path": [urlsplit(uri).path for uri in files], "file_name": [self._export_of(uri) for uri in files]}
         so_far = Window.partitionBy("file_name").orderBy("path", "block")
         blocks = (
-            rows.groupBy("path", "block")
+            parsed.groupBy("uri", "block")
             .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-            .withColumn("file_name", file_name)
-            .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_id"))
+            .withColumn("path", F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
+            .join(self._spark.createDataFrame(pa.table(names)), "path")
+            .select("uri", "block", "file_name", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
         )
-        return rows.join(broadcast_if_small(blocks), ["path", "block"]).select(
-            "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+        return (
+            parsed.join(broadcast_if_small(blocks), ["uri", "block"])
+            .withColumn("line_no", F.col("row_id") + F.col("shift"))
+            .where(F.col("line_no") != HEADER_LINE)
+            .select("file_name", "line_no", "line_text", *EVENT_COLUMNS, "reason")
         )
 
+    def _export_of(self, uri: str) -> str:
+        name = unquote(urlsplit(uri).path.removeprefix(self._prefix).partition("/")[0])
+        return unquote(name.removeprefix(_PARTITION)) if name.startswith(_PARTITION) else name
+
 
 def _literal_path(uri: str) -> str:
     """Spark reads a path as a pattern; this is the pattern that matches the one file."""

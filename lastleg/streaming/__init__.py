@@ -1 +1,5 @@
-"""Structured Streaming jobs whose results do not depend on arrival order, batching or restarts."""
+"""Structured Streaming jobs that keep stored tables current.
+
+Senders deliver events minutes or months late, and all of them count. No job therefore drops rows at a
+watermark: each corrects what it has stored, and its result is the same for any order or batching of the input.
+"""
