@@ -7,6 +7,10 @@ from lastleg.functions.text import fold_case_and_accents
 from lastleg.schema import Status
 
 
+# Matches text that is no longer than a status once its combining accents are gone. It gives up early on a long note.
+_STATUS_SIZED = rf"\A(?:\p{{M}}*+\P{{M}}){{1,{max(len(status.name) for status in Status)}}}+\p{{M}}*+\z"
+
+
 def _look_up(table: dict, key: Column) -> Column:
     entries = ", ".join(f"{entry!r}, {value!r}" for entry, value in table.items())
     return F.try_element_at(F.expr(f"map({entries})"), key)
@@ -14,9 +18,10 @@ def _look_up(table: dict, key: Column) -> Column:
 
 def status_code(text: Column) -> Column:
     """The `Status` value that the text spells, or null. Only unusual spellings pay for being folded."""
+    folded = F.when(text.rlike(_STATUS_SIZED), fold_case_and_accents(text))
     return F.coalesce(
         _look_up({status.name: status.value for status in Status}, text),
-        _look_up({status.name.lower(): status.value for status in Status}, fold_case_and_accents(text)),
+        _look_up({status.name.lower(): status.value for status in Status}, folded),
     )
 
 
@@ -33,7 +38,7 @@ def status_key(text: Column) -> Column:
 
 def has_status(*statuses: Status) -> Column:
     """Whether the `status` column, as `with_status` adds it, is one of these."""
-    return F.col("status").isin([status.value for status in statuses])
+    return F.expr(f"status IN ({', '.join(str(status.value) for status in statuses)})")
 
 
 def time_of(*statuses: Status) -> Column:

@@ -32,7 +32,7 @@ def fold_case_and_accents(text: Column | str) -> Column:
 
 def is_not_blank(name: str) -> Column:
     """Whether the column holds more than spaces. False for null; a tab is not a space."""
-    return F.col(name).isNotNull() & (F.trim(name) != "")
+    return F.expr(f"{name} IS NOT NULL AND trim({name}) != ''")
 
 
 def blank_to_null(name: str) -> Column:

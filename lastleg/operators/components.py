@@ -1,26 +1,48 @@
-"""Connected components by alternating large-star and small-star passes.
+"""Connected components.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The passes it needs
-grow with the logarithm of the longest chain, and the list of edges never grows.
+Tasks first join up whatever is connected within their own block of edges. Large-star and small-star passes then
+finish the work across blocks; see Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
+passes needed grow with the logarithm of the longest chain, and the list of edges never grows.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import look_up
-from lastleg.sources.scratch import materialize
+from lastleg.settings import BLOCK_LINKS
+from lastleg.sources.scratch import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) with its `root`, the least node that it is connected to."""
-    ends = edges.where(F.col("a") != F.col("b"))
-    links = materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+    links = materialize(_join_within_blocks(materialize(edges.where(F.col("a") != F.col("b")))))
+    if not _is_forest_of_stars(links):
+        links = iterate(links, lambda last: _small_star(materialize(_large_star(last))), until=_is_forest_of_stars)
     roots = links.select(F.col("other").alias("node"), "other").distinct()
     return links.unionByName(roots).withColumnRenamed("other", "root")
 
 
+def _join_within_blocks(edges: DataFrame) -> DataFrame:
+    """Link every `node` to the least `other` node that the edges of its block connect it to."""
+
+    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
+        ends, names = pd.factorize(pd.concat([block["a"], block["b"]]), sort=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(names))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        return pd.DataFrame({"node": names, "other": names[roots]})[roots != np.arange(len(names))]
+
+    blocks = max(1, math.ceil(edges.count() / BLOCK_LINKS.get(edges.sparkSession)))
+    dealt = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(blocks))).groupBy("block")
+    return dealt.applyInPandas(to_stars, edges.selectExpr("a AS node", "b AS other").schema).distinct()
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
 

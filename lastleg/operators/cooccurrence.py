@@ -1,41 +1,43 @@
-"""How many partners each two PINs share, without listing the pairs of any one partner."""
+"""How strongly each two PINs are tied by their partners, without listing the pairs of any one partner."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARTNERS_PER_BLOCK = 512
 
+def pin_products(served: DataFrame, value: Column, partners_per_block: int = 512) -> DataFrame:
+    """`pin_code`, `other_pin` and the `product` of their values, summed over the partners that they share.
 
-def shared_partners(served: DataFrame) -> DataFrame:
-    """`pin_code`, `other_pin` and the `partners` that both have, given distinct rows of a partner and a PIN.
-
-    This is the product of the partner-by-PIN matrix with itself. Tasks multiply blocks of neighbouring partners
-    and Spark adds the blocks up. Pairs come both ways round, and a PIN paired with itself has all its partners.
+    `served` has one row per partner and PIN. With a value of 1 the product counts the shared partners. Tasks
+    multiply blocks of the partner-by-PIN matrix with themselves, and Spark adds the blocks up. The result has
+    pairs both ways round and each PIN with itself. It grows with the map and not with the fleet.
     """
-    block_size = _PARTNERS_PER_BLOCK
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def multiply(block: pa.ListArray) -> pd.DataFrame:
+        entries = block.flatten()
+        pins, columns = np.unique(entries.field("pin_code"), return_inverse=True)
+        matrix = np.zeros((len(block), len(pins)))
+        matrix[np.repeat(np.arange(len(block)), block.value_lengths()), columns] = entries.field("value")
+        product = matrix.T @ matrix
+        first, second = product.nonzero()
+        return pd.DataFrame({"pin_code": pins[first], "other_pin": pins[second], "product": product[first, second]})
+
+    def multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), block_size):
-                lists = batch["pins"].iloc[start : start + block_size]
-                pins, columns = np.unique(np.concatenate(lists.to_list()), return_inverse=True)
-                matrix = np.zeros((len(lists), len(pins)), dtype=np.float32)
-                matrix[np.repeat(np.arange(len(lists)), lists.map(len)), columns] = 1
-                product = matrix.T @ matrix
-                first, second = product.nonzero()
-                shared = product[first, second].astype(np.int64)
-                yield pd.DataFrame({"pin_code": pins[first], "other_pin": pins[second], "partners": shared})
+            for start in range(0, len(batch), partners_per_block):
+                yield pa.RecordBatch.from_pandas(multiply(batch["entries"].slice(start, partners_per_block)))
 
     return (
         served.groupBy("partner_id")
-        .agg(F.sort_array(F.collect_list("pin_code")).alias("pins"))
-        .select("pins")
-        .sortWithinPartitions("pins")
-        .mapInPandas(multiply, "pin_code bigint, other_pin bigint, partners bigint")
+        .agg(F.collect_list(F.struct("pin_code", value.cast("double").alias("value"))).alias("entries"))
+        .select("entries")
+        # Neighbouring partners share their PINs, which keeps the blocks narrow.
+        .sortWithinPartitions(F.array_min("entries.pin_code"))
+        .mapInArrow(multiply_blocks, "pin_code bigint, other_pin bigint, product double")
         .groupBy("pin_code", "other_pin")
-        .agg(F.sum("partners").alias("partners"))
+        .agg(F.sum("product").alias("product"))
     )

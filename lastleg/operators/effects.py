@@ -1,57 +1,69 @@
-"""Splitting a measurement into additive effects of several factors, each of which may have millions of levels."""
+"""Splitting a measurement into an effect of the partner and one of the PIN, by ridge regression.
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import combinations
+Given the effects of the PINs, each partner's follows from their own rows. Spark uses that to eliminate all the
+partners from the normal equations, however many they are. What is left is one equation per PIN, the Schur
+complement, so the exact solution takes a fixed number of passes over the data.
+"""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.operators.cooccurrence import pin_products
 from lastleg.operators.joins import look_up
-from lastleg.operators.linear import solve_fixed_point
 from lastleg.sources.scratch import materialize
 
 
-def level_of(factor: str) -> Column:
-    """Names a row's level of a factor, apart from the levels of all other factors."""
-    return F.concat(F.lit(f"{factor}="), F.col(factor).cast("string"))
+def partner_effects(rows: DataFrame, value: Column, penalty: float) -> DataFrame:
+    """Each partner's number of `observations`, their `total` and the partner's `effect` on the value.
 
-
-def additive_effects(
-    rows: DataFrame, factors: Sequence[str], value: Column, penalty: float, tolerance: float = 1e-10
-) -> DataFrame:
-    """The `effect` of each `level`, by ridge regression of `value` on factors that are never null.
-
-    The effects minimise the squared error left over plus `penalty` times the sum of their own squares. Each
-    level also comes with its number of `observations` and their `total`.
+    The effects of partners and PINs together minimise the squared error that is left, plus `penalty` times the
+    sum of their own squares. Neither `partner_id` nor `pin_code` may be null.
     """
-    cells = materialize(rows.groupBy(*factors).agg(F.count("*").alias("observations"), F.sum(value).alias("total")))
-    levels = materialize(
-        cells.withColumn("node", F.explode(F.array(*map(level_of, factors))))
-        .groupBy("node")
-        .agg(F.sum("observations").alias("observations"), F.sum("total").alias("total"))
-        # Scaling each effect by this makes the normal equations symmetric with a diagonal of ones.
-        .withColumn("scale", F.sqrt(F.col("observations") + penalty))
-    )
-    links = materialize(reduce(DataFrame.unionByName, [_meetings(cells, *pair) for pair in combinations(factors, 2)]))
-    for end in ("source", "target"):
-        links = look_up(links, levels.selectExpr(f"node AS {end}", f"scale AS {end}_scale"), [end])
-    weight = -F.col("observations") / (F.col("source_scale") * F.col("target_scale"))
-    solution = solve_fixed_point(
-        levels.select("node", (F.col("total") / F.col("scale")).alias("constant")),
-        links.select("source", "target", weight.alias("weight")),
-        tolerance,
+    if penalty <= 0:
+        raise ValueError("without a positive penalty the effects of partners and PINs cannot be told apart")
+    partner = Window.partitionBy("partner_id")
+    cells = materialize(
+        rows.groupBy("partner_id", "pin_code")
+        .agg(F.count("*").alias("observations"), F.sum(value).alias("total"))
+        .withColumn("stiffness", F.sum("observations").over(partner) + penalty)
+        .withColumn("raw_effect", F.sum("total").over(partner) / F.col("stiffness"))
     )
-    return levels.join(solution, "node").select(
-        F.col("node").alias("level"), "observations", "total", (F.col("value") / F.col("scale")).alias("effect")
+    unexplained = F.sum(F.col("total") - F.col("observations") * F.col("pin_effect"))
+    return (
+        look_up(cells, _pin_effects(cells, penalty), ["pin_code"])
+        .groupBy("partner_id")
+        .agg(
+            F.sum("observations").alias("observations"),
+            F.sum("total").alias("total"),
+            (unexplained / F.max("stiffness")).alias("effect"),
+        )
     )
 
 
-def _meetings(cells: DataFrame, first: str, second: str) -> DataFrame:
-    """The number of observations that each two levels of two factors share, both ways round."""
-    ways = [
-        F.struct(level_of(source).alias("source"), level_of(target).alias("target"))
-        for source, target in ((first, second), (second, first))
-    ]
-    shared = cells.groupBy(first, second).agg(F.sum("observations").alias("observations"))
-    return shared.select(F.inline(F.array(*ways)), "observations")
+def _pin_effects(cells: DataFrame, penalty: float, tolerance: float = 1e-13) -> DataFrame:
+    """Solve the equations of the PINs. They are the size of the map, so one task takes them."""
+
+    def conjugate_gradients(pins: pd.DataFrame, ties: pd.DataFrame) -> pd.DataFrame:
+        first, second = (pd.Index(pins["pin_code"]).get_indexer(ties[end]) for end in ("pin_code", "other_pin"))
+        diagonal, products = pins["diagonal"].to_numpy(float), ties["product"].to_numpy()
+        effects, residual = np.zeros(len(pins)), pins["constant"].to_numpy()
+        direction = residual / diagonal
+        size = residual @ direction
+        goal = size * tolerance**2
+        while size > goal:
+            image = diagonal * direction - np.bincount(first, products * direction[second], len(pins))
+            step = size / (direction @ image)
+            effects, residual = effects + step * direction, residual - step * image
+            size, last_size = residual @ (residual / diagonal), size
+            direction = residual / diagonal + size / last_size * direction
+        return pd.DataFrame({"pin_code": pins["pin_code"], "pin_effect": effects})
+
+    pins = cells.groupBy("pin_code").agg(
+        (F.sum("observations") + penalty).alias("diagonal"),
+        F.sum(F.col("total") - F.col("observations") * F.col("raw_effect")).alias("constant"),
+    )
+    ties = pin_products(cells, F.col("observations") / F.sqrt("stiffness"))
+    equations = pins.groupBy().cogroup(ties.groupBy())
+    return equations.applyInPandas(conjugate_gradients, "pin_code bigint, pin_effect double")

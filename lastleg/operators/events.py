@@ -1,8 +1,11 @@
 """Selecting events and recognising their statuses."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.functions.clock import midnight
 from lastleg.functions.status import status_code, status_key, status_name
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.hot_keys import HotKeys
@@ -37,6 +40,11 @@ def timed_events(events: DataFrame) -> DataFrame:
     return order_events(events).where(F.col("event_ts").isNotNull())
 
 
+def events_before(events: DataFrame, day: date) -> DataFrame:
+    """The events timed before the start of a day."""
+    return events.where(F.col("event_ts") < midnight(day))
+
+
 def partner_events(events: DataFrame) -> DataFrame:
     """The events of the partner summary. An unassigned order has '' as its partner; spaces count as a name."""
     return events.where(F.col("partner_id") != "")

@@ -8,11 +8,11 @@ and one that spreads a key over many tasks. A sample chooses between them, and s
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS_SETTING = "spark.lastleg.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+from lastleg.settings import HOT_KEY_ROWS
+
 MAX_LISTED_KEYS = 1_000
 
 # How often a key right at the limit is expected in the sample. One with three times as many rows is then
@@ -22,11 +22,6 @@ _EXPECTED_HITS = 100
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def hot_row_limit(spark: SparkSession) -> int:
-    """The number of rows above which a key is hot."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a column. `values` is None if they are too many to list; all keys then count as hot."""
@@ -37,7 +32,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Sample the one column. This runs a job, so pass the plain scan rather than what is built on it."""
-        limit = hot_row_limit(rows.sparkSession)
+        limit = HOT_KEY_ROWS.get(rows.sparkSession)
         fraction = min(1.0, _EXPECTED_HITS / limit)
         counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
         found = counts.where(F.col("count") > limit * fraction).take(MAX_LISTED_KEYS + 1)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.hot_keys import HotKeys
-from lastleg.sources.scratch import materialize
-
-BROADCAST_BYTES_SETTING = "spark.lastleg.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
+from lastleg.settings import BROADCAST_BYTES
+from lastleg.sources.scratch import materialize_with_size
 
 _BYTES_PER_VALUE = 32
+# Files that would fit even if their rows were this many times larger in memory are not read to find out.
+_GREATEST_EXPANSION = 64
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -19,31 +19,45 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Adaptive execution would find the same out, but only after it has shuffled the large side.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    rows = materialize(rows)
-    text = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
-    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    rows, is_small = _measured(rows)
+    return F.broadcast(rows) if is_small else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that both sides have, taking two nulls as equal. Each key comes out once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), condition, how)
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, one_row_per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A null-safe left join to a table that is unique on the keys. The rows of hot keys are not shuffled."""
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A null-safe left join to a table with one row, or very few, for each key.
+
+    A small table is broadcast. Of a large one just the entries of hot keys are, so their rows are not shuffled.
+    """
+    table, is_small = _measured(table)
+    if is_small:
+        return join_null_safe(rows, F.broadcast(table), keys, "left")
     digest = F.xxhash64(*keys)
     rows = rows.withColumn("_digest", digest)
     hot = HotKeys.find(rows, "_digest")
-    for_hot_keys = one_row_per_key.where(digest.isin(*hot.values)) if hot.values else one_row_per_key
+    hot_entries = table.where(digest.isin(*hot.values)) if hot.values else table
     return hot.route(
         rows,
-        ordinary=lambda part: join_null_safe(part, one_row_per_key, keys, "left"),
-        hot=lambda part: join_null_safe(part, broadcast_if_small(for_hot_keys), keys, "left"),
+        ordinary=lambda part: join_null_safe(part, table, keys, "left"),
+        hot=lambda part: join_null_safe(part, broadcast_if_small(hot_entries), keys, "left"),
     ).drop("_digest")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows stored, and whether they are few enough to broadcast."""
+    limit = BROADCAST_BYTES.get(rows.sparkSession)
+    rows, stored_bytes = materialize_with_size(rows)
+    if stored_bytes > limit or stored_bytes * _GREATEST_EXPANSION <= limit:
+        return rows, stored_bytes <= limit
+    text = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]
+    return rows, (size or 0) <= limit

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import clock_seconds
-from lastleg.operators.hot_keys import HotKeys, hot_row_limit
+from lastleg.operators.hot_keys import HotKeys
+from lastleg.settings import HOT_KEY_ROWS
 from lastleg.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -100,7 +101,7 @@ def scan_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     # The tag lets a cut fall between identical rows. Both it and the cuts are stored before they are used,
     # since neither need come out the same in a task that is run again.
     tagged = materialize(rows.withColumn("_tag", F.monotonically_increasing_id()))
-    slices = min(math.ceil(tagged.count() / hot_row_limit(rows.sparkSession)), _MAX_SLICES)
+    slices = min(math.ceil(tagged.count() / HOT_KEY_ROWS.get(rows.sparkSession)), _MAX_SLICES)
     if slices <= 1:
         return _along(_with_values(tagged.drop("_tag"), measures), keys, order, measures)
     ranges = tagged.repartitionByRange(slices, *keys, *order, "_tag").withColumn("_tag", F.spark_partition_id())

@@ -1,21 +1,24 @@
-"""Questions about who is linked to whom, each answered by an iterative job."""
+"""Questions about who is linked to whom."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import MINUTE
 from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.components import connected_components
-from lastleg.operators.effects import additive_effects, level_of
+from lastleg.operators.effects import partner_effects
 from lastleg.operators.events import hot_orders, with_status
 from lastleg.operators.joins import look_up
-from lastleg.operators.linear import solve_fixed_point
+from lastleg.operators.pagerank import pagerank
 from lastleg.operators.stages import RIDE, stage_times
 from lastleg.reports.partners import changes_of_partner
 from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
 
+# A member is its id behind one of these. Requestors sort first, so a ring's least member is its least requestor.
+_REQUESTOR, _PARTNER = "1", "2"
+
 
 def failure_rings(events: DataFrame, min_orders: int = 2) -> DataFrame:
     """The groups of requestors and partners who are tied together by repeated failed deliveries.
@@ -23,50 +26,34 @@ def failure_rings(events: DataFrame, min_orders: int = 2) -> DataFrame:
     A requestor and a partner are linked when they failed on at least `min_orders` orders together. A ring is
     named after its smallest requestor.
     """
-
-    def member(kind: str) -> Column:
-        # Requestors sort before partners, so the least member of a ring is its smallest requestor.
-        return F.struct(F.lit(kind == "partner").alias("is_partner"), F.col(f"{kind}_id").alias("id"))
-
     links = (
         with_status(events)
         .where(has_status(Status.DeliveryFailed) & is_not_blank("requestor_id") & is_not_blank("partner_id"))
-        .groupBy("requestor_id", "partner_id")
+        .groupBy(
+            F.concat(F.lit(_REQUESTOR), "requestor_id").alias("a"), F.concat(F.lit(_PARTNER), "partner_id").alias("b")
+        )
         .agg(F.count_distinct("order_id").alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
-    members = connected_components(links.select(member("requestor").alias("a"), member("partner").alias("b")))
-    is_partner = F.col("node.is_partner")
+    members = connected_components(links.select("a", "b"))
+    is_partner = F.col("node").startswith(_PARTNER)
     sizes = members.groupBy("root").agg(
         F.count_if(~is_partner).alias("ring_requestors"), F.count_if(is_partner).alias("ring_partners")
     )
     return look_up(members, sizes, ["root"]).select(
         F.when(is_partner, "partner").otherwise("requestor").alias("member_kind"),
-        F.col("node.id").alias("member_id"),
-        F.col("root.id").alias("ring_id"),
+        F.substr("node", F.lit(2)).alias("member_id"),
+        F.substr("root", F.lit(2)).alias("ring_id"),
         "ring_requestors",
         "ring_partners",
     )
 
 
 def handover_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each partner's handovers given and taken, and their PageRank in the graph of handovers.
-
-    What partners who gave none pass on is spread evenly, like the share that everyone receives anyway. That only
-    scales the solution, so it is left out of the iteration and restored by normalising at the end.
-    """
-    changes = changes_of_partner(events, hot_orders(events))
-    pairs = materialize(changes.groupBy("from_partner_id", "to_partner_id").count().toDF("source", "target", "count"))
-    given = pairs.selectExpr("source AS node", "count AS given_count", "0L AS taken_count")
-    taken = pairs.selectExpr("target AS node", "0L AS given_count", "count AS taken_count")
-    counts = ("given_count", "taken_count")
-    partners = materialize(given.union(taken).groupBy("node").agg(*(F.sum(name).alias(name) for name in counts)))
-    links = look_up(pairs, partners.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (damping * F.col("count") / F.col("given_count")).alias("weight")
-    )
-    ranks = solve_fixed_point(partners.select("node", F.lit(1.0).alias("constant")), links)
-    reliance = F.col("value") / ranks.agg(F.sum("value")).scalar()
-    return partners.join(ranks, "node").select(F.col("node").alias("partner_id"), *counts, reliance.alias("reliance"))
+    """Each partner's handovers given and taken, and their PageRank in the graph of handovers."""
+    handovers = changes_of_partner(events, hot_orders(events))
+    edges = handovers.selectExpr("from_partner_id AS source", "to_partner_id AS target", "1 AS weight")
+    return pagerank(edges, damping).toDF("partner_id", "given_count", "taken_count", "reliance")
 
 
 def adjusted_pace(events: DataFrame, penalty: float = 20) -> DataFrame:
@@ -80,10 +67,10 @@ def adjusted_pace(events: DataFrame, penalty: float = 20) -> DataFrame:
         .where(is_not_blank("partner_id") & F.col("pin_code").isNotNull())
         .select("partner_id", "pin_code", "seconds")
     )
-    mean_minutes = F.sum("seconds") / (F.count("*") * MINUTE)
-    overall = F.lit(rides.agg(mean_minutes).first()[0]).cast("double")
-    effects = additive_effects(rides, ["partner_id", "pin_code"], F.col("seconds") / MINUTE - overall, penalty)
-    partners = rides.groupBy("partner_id").agg(F.count("*").alias("rides"), mean_minutes.alias("mean_minutes"))
-    return partners.join(effects, level_of("partner_id") == F.col("level")).select(
-        *partners.columns, (overall + F.col("effect")).alias("adjusted_minutes")
+    overall = (rides.agg(F.avg("seconds")).first()[0] or 0.0) / MINUTE
+    return partner_effects(rides, F.col("seconds") / MINUTE - overall, penalty).select(
+        "partner_id",
+        F.col("observations").alias("rides"),
+        (overall + F.col("total") / F.col("observations")).alias("mean_minutes"),
+        (overall + F.col("effect")).alias("adjusted_minutes"),
     )

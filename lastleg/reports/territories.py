@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.communities import improve_communities
-from lastleg.operators.cooccurrence import shared_partners
+from lastleg.operators.cooccurrence import pin_products
 from lastleg.operators.events import with_status
 from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
@@ -32,7 +32,8 @@ def service_territories(events: DataFrame, areas: DataFrame, resolution: float =
     A partner serves a PIN after delivering `min_orders` there, and two PINs are linked by the partners who serve
     both. The territories have at least the modularity of the zones, and no PIN would be better off in another.
     """
-    pairs = materialize(shared_partners(served_pins(events).where(F.col("orders") >= min_orders)))
+    shared = pin_products(served_pins(events).where(F.col("orders") >= min_orders), F.lit(1))
+    pairs = materialize(shared.select("pin_code", "other_pin", F.col("product").cast("long").alias("partners")))
     is_link = F.col("pin_code") != F.col("other_pin")
     pins = pairs.groupBy("pin_code").agg(
         F.max("partners").alias("partners"), F.sum(F.when(is_link, F.col("partners")).otherwise(0)).alias("link_weight")

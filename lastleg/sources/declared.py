@@ -1,7 +1,6 @@
 """Holding rows to a declared schema."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
@@ -17,11 +16,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in rows.columns]
     if missing:
         raise SchemaMismatch(f"missing columns: {', '.join(missing)}")
-    return rows.select(
-        [
-            field.name if rows.schema[field.name].dataType == field.dataType else _checked_cast(field)
-            for field in schema
-        ]
+    found = rows.schema
+    return rows.selectExpr(
+        *(field.name if found[field.name].dataType == field.dataType else _checked_cast(field) for field in schema)
     )
 
 
@@ -32,8 +29,7 @@ def require_schema(rows: DataFrame, schema: StructType) -> None:
         raise SchemaMismatch(f"expected {declared} but found {found}")
 
 
-def _checked_cast(field: StructField) -> Column:
-    value = F.col(field.name)
-    converted = value.try_cast(field.dataType)
-    problem = F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), value.cast("string"))
-    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(problem))).alias(field.name)
+def _checked_cast(field: StructField) -> str:
+    name, data_type = field.name, field.dataType.simpleString()
+    refusal = f"raise_error(concat('{name} does not fit {data_type}: ', cast({name} AS string)))"
+    return f"coalesce(try_cast({name} AS {data_type}), if({name} IS NULL, NULL, {refusal})) AS {name}"

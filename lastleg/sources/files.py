@@ -20,6 +20,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._handle)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all the files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def uri(self) -> str:
         """The absolute, percent-encoded form in which Spark reports the files it reads."""
         return self._system.makeQualified(self._handle).toUri().toString()

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where a lost executor cannot take them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,13 +25,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+def _new_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, _shared_folder(spark))
     made = _scope.get()
     if made is not None:
         made.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -54,6 +58,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     and tells the planner its true size.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _new_folder(spark), spark)
+
+
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also the number of bytes that were stored."""
+    folder = _new_folder(rows.sparkSession)
+    return _write_and_read(rows, folder, rows.sparkSession), folder.size()
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Repeat a step until its result passes the test. Only the latest result stays in the checkpoint folder."""
+    spark, last_folder = state.sparkSession, None
+    while True:
+        folder = _new_folder(spark)
+        with scratch_scope():
+            state = _write_and_read(step(state), folder, spark)
+        if last_folder:
+            last_folder.discard()
+        if until(state):
+            return state
+        last_folder = folder
+
+
+def _write_and_read(rows: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
