@@ -11,6 +11,11 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def sums(*names: str, **expressions: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name, and of each SQL expression under the name given."""
+    return [F.expr(f"sum({term}) AS {name}") for name, term in (dict(zip(names, names)) | expressions).items()]
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """The quotient of two integers, cut towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -18,7 +18,7 @@ from lastleg.operators.funnel import DELIVERY_FUNNEL, funnel_events
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.operators.keys import require_key
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
-from lastleg.operators.partner_summary import add_tallies, partner_tallies, with_published_columns
+from lastleg.operators.partner_summary import add_tallies, partner_tallies, tally_changes, with_published_columns
 from lastleg.operators.requestor_summary import dated, summarise_orders
 from lastleg.operators.stages import stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, Rules
@@ -87,15 +87,14 @@ class PartnerSummary:
         elif not self._summary.has_applied(batch):
             change = materialize(self._change(events))
             groups = broadcast_if_small(change.select(*PARTNER_KEY))
-            tallies = add_tallies(change.unionByName(self._summary.matching(groups).select(change.columns)))
+            tallies = add_tallies(change.unionByName(self._summary.matching(groups).selectExpr(*change.columns)))
             self._summary.upsert(self._published(tallies.where(F.col("events") > 0)), batch, clear=change)
         if not (batch == OPENING_LOG and self._reads_log_in_place):
             self._history.record(events, batch)
 
     def _change(self, events: DataFrame) -> DataFrame:
         earlier = self._history.matching(broadcast_if_small(order_events(events).select("order_id").distinct()))
-        now = partner_tallies(earlier.unionByName(events), self._rules)
-        return add_tallies(now, minus=partner_tallies(earlier, self._rules))
+        return tally_changes(earlier, events, self._rules)
 
     def _published(self, tallies: DataFrame) -> DataFrame:
         stored = StructType([*DELIVERY_STATISTICS, *tallies.drop(*PARTNER_KEY).schema])

@@ -43,7 +43,16 @@ def order_moves(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def train(moves: DataFrame) -> DataFrame:
     """The `surprise` of each kind of move in each band, and the `reason` that accounts for most of it."""
-    cells = moves.groupBy(*_CELL).agg(F.count("*").alias("moves"))
+    # Each band shares its moves with the two beside it, or a time just across an edge would look odd.
+    shares = "stack(3, -1, 0.25D, 0, 0.5D, 1, 0.25D) AS (offset, share)"
+    cells = (
+        moves.groupBy(*_CELL)
+        .count()
+        .selectExpr("*", shares)
+        .withColumn("time_band", F.col("time_band") + F.col("offset"))
+        .groupBy(*_CELL)
+        .agg(F.sum(F.col("count") * F.col("share")).alias("moves"))
+    )
     out_of_status, same_move = Window.partitionBy("from_status"), Window.partitionBy("from_status", "to_status")
     surprise = F.log2(F.max("moves").over(out_of_status) / F.col("moves"))
     of_timing = F.log2(F.max("moves").over(same_move) / F.col("moves"))

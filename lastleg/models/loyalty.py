@@ -62,7 +62,7 @@ def wait_effect(events: DataFrame, days: int = 28) -> DataFrame:
 
 
 def waits_and_future_orders(events: DataFrame, days: int) -> DataFrame:
-    """Each answered order's stratum, `wait` in minutes and number of `future` orders, if the log reaches that far."""
+    """The stratum, `wait` in minutes and `future` orders of answered orders with so many days of log on each side."""
     values = {"anchor_pin": PENDING.pin, "wait": seconds_between(PENDING.time, ANSWERED.time) / MINUTE}
     orders = materialize(
         with_order_values(timed_events(events), [PENDING, ANSWERED], ["requestor_id"], **values)
@@ -71,15 +71,17 @@ def waits_and_future_orders(events: DataFrame, days: int) -> DataFrame:
         .agg(F.min("event_ts").alias("placed_at"))
         .drop("order_id")
     )
-    # An order is in the future of those placed up to so many days before it, then in the past of those after it.
-    # At its own time it also reads both counts, once that second's changes have been made.
     span = days * DAY
-    ledger = orders.selectExpr(
-        "*",
-        f"stack(5, {-span}, 1, 0, 0, -1, 0, 1, 0, 1, {span + 1}, 0, -1, 0, 0, 0) AS (shift, future, prior)",
-    ).withColumns({"moment": add_seconds("placed_at", F.col("shift")), "is_reading": F.expr("future = prior")})
+    # An order counts as future from so many days before it, and then as prior for as many. Each entry is a time
+    # relative to the order, and the changes to the two counts. The last entry is the order reading them.
+    entries = [(-span, 1, 0), (0, -1, 0), (1, 0, 1), (span + 1, 0, -1), (0, 0, 0)]
+    ledger = orders.selectExpr("*", f"inline(array({', '.join(map(str, entries))})) AS (shift, future, prior)")
+    ledger = ledger.withColumns(
+        {"moment": add_seconds("placed_at", F.col("shift")), "is_reading": F.expr("future = 0 AND prior = 0")}
+    )
     counts = {name: running_sum(F.col(name)) for name in ("future", "prior")}
-    is_observed = add_seconds("placed_at", span) <= orders.agg(F.max("placed_at")).scalar()
+    first, last = (orders.agg(extreme("placed_at")).scalar() for extreme in (F.min, F.max))
+    is_observed = F.col("placed_at").between(add_seconds(first, span), add_seconds(last, -span))
     habit = F.when(F.col("prior") > 0, F.pow(2, F.length(F.bin("prior")) - 1)).otherwise(0).cast("long")
     return (
         scan(ledger, ["requestor_id"], ["moment", "is_reading"], hot_requestors(events), **counts)

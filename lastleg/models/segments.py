@@ -40,8 +40,9 @@ def score(habits: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    if points.isEmpty():
-        return [[0.0] * len(_FEATURES)]
+    first_few = points.take(segments + 1)
+    if len(first_few) <= segments:
+        return sorted(row.point for row in first_few) or [[0.0] * len(_FEATURES)]
     vectors = points.select(array_to_vector("point").alias("features"), "count")
     fits = (KMeans(k=segments, weightCol="count", seed=seed, tol=0.02).fit(vectors) for seed in range(_STARTS))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -20,7 +20,6 @@ from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
 
 _EVENT_FIELDS = ("event_ts", "status", "partner_id", "pin_code")
-_EVENTS = "_events"
 
 
 @dataclass(frozen=True)
@@ -33,34 +32,35 @@ class Milestone:
 
     @property
     def time(self) -> Column:
-        return F.col(f"{self.name}.event_ts")
+        return F.expr(f"{self.name}.event_ts")
 
     @property
     def status(self) -> Column:
-        return F.col(f"{self.name}.status")
+        return F.expr(f"{self.name}.status")
 
     @property
     def partner(self) -> Column:
-        return F.col(f"{self.name}.partner_id")
+        return F.expr(f"{self.name}.partner_id")
 
     @property
     def pin(self) -> Column:
-        return F.col(f"{self.name}.pin_code")
+        return F.expr(f"{self.name}.pin_code")
 
     @property
     def is_reached(self) -> Column:
-        return F.col(self.name).isNotNull()
+        return F.expr(f"{self.name} IS NOT NULL")
 
     @property
     def depth(self) -> int:
         return self.gate.depth + 1 if self.gate else 0
 
-    def admits(self, event: Column) -> Column:
-        """Whether an event struct could be this milestone."""
-        in_time = event["event_ts"] >= self.gate.time if self.gate else event["event_ts"].isNotNull()
+    @property
+    def condition(self) -> str:
+        """SQL for whether the struct `event` could be this milestone."""
+        in_time = f"event.event_ts >= {self.gate.name}.event_ts" if self.gate else "event.event_ts IS NOT NULL"
         if not self.statuses:
             return in_time
-        return event["status"].isin([status.value for status in self.statuses]) & in_time
+        return f"event.status IN ({', '.join(str(status.value) for status in self.statuses)}) AND {in_time}"
 
 
 Funnel = Sequence[Milestone]
@@ -79,7 +79,7 @@ ANSWERED = Milestone("answered", (Status.Accepted, Status.Cancelled), PENDING)
 def find_anchors(events: DataFrame, anchor: Milestone = PENDING) -> DataFrame:
     """`order_id` and the anchor of each order that has one. A plain minimum, so hot orders need no care."""
     starts = _candidates(with_status(events), [anchor])
-    return starts.groupBy("order_id").agg(F.min(F.struct(*_EVENT_FIELDS)).alias(anchor.name))
+    return starts.groupBy("order_id").agg(F.min(_event()).alias(anchor.name))
 
 
 def find_milestones(events: DataFrame, funnel: Funnel) -> DataFrame:
@@ -87,8 +87,8 @@ def find_milestones(events: DataFrame, funnel: Funnel) -> DataFrame:
     hot = hot_orders(events)
     return hot.route(
         _candidates(with_status(events), funnel),
-        ordinary=lambda part: _search_gathered(_gather(part), funnel).drop(_EVENTS),
-        hot=lambda part: _search_by_depth(part, funnel, hot),
+        ordinary=lambda part: _search_gathered(part, funnel).drop("events"),
+        hot=lambda part: _search_by_depth(materialize(part), funnel, hot),
     ).where(funnel[0].is_reached)
 
 
@@ -101,16 +101,17 @@ def with_order_values(events: DataFrame, funnel: Funnel, keep: Sequence[str] = (
     """
 
     def gathered(part: DataFrame) -> DataFrame:
-        orders = _search_gathered(_gather(part, keep), funnel).withColumns(values)
-        return orders.select("order_id", *values, F.inline(_EVENTS))
+        orders = _search_gathered(part, funnel, keep).withColumns(values)
+        return orders.selectExpr("order_id", *values, "inline(events)")
 
     def joined(part: DataFrame) -> DataFrame:
-        orders = _search_by_depth(_candidates(part, funnel), funnel, hot)
+        part = materialize(part)
+        orders = _search_by_depth(part, funnel, hot)
         annotated = part.join(hot.broadcast(orders), "order_id", "left").withColumns(values)
-        return annotated.select("order_id", *values, *_EVENT_FIELDS, *keep)
+        return annotated.selectExpr("order_id", *values, *_EVENT_FIELDS, *keep)
 
     hot = HotKeys.find(events, "order_id")
-    return hot.route(with_status(events), ordinary=gathered, hot=joined)
+    return hot.route(with_status(events).selectExpr("order_id", *_EVENT_FIELDS, *keep), ordinary=gathered, hot=joined)
 
 
 def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
@@ -119,41 +120,43 @@ def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
     return spelt.drop("status")
 
 
+def _event(keep: Sequence[str] = ()) -> Column:
+    return F.expr(f"struct({', '.join([*_EVENT_FIELDS, *keep])})")
+
+
 def _candidates(events: DataFrame, funnel: Funnel) -> DataFrame:
-    timed = timed_events(events).select("order_id", *_EVENT_FIELDS)
+    timed = timed_events(events).selectExpr("order_id", *_EVENT_FIELDS)
     if not all(milestone.statuses for milestone in funnel):
         return timed
     return timed.where(has_status(*sorted({status for milestone in funnel for status in milestone.statuses})))
 
 
-def _gather(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per order with a list of its events. Only for orders that are known not to be hot."""
-    return events.groupBy("order_id").agg(F.collect_list(F.struct(*_EVENT_FIELDS, *keep)).alias(_EVENTS))
-
-
-def _search_gathered(orders: DataFrame, funnel: Funnel) -> DataFrame:
+def _search_gathered(events: DataFrame, funnel: Funnel, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per order with its milestones and the list of its `events`. Only for orders that are not hot."""
+    orders = events.groupBy("order_id").agg(F.collect_list(_event(keep)).alias("events"))
     for milestone in funnel:
-        first = F.array_min(F.filter(_EVENTS, milestone.admits))
-        orders = orders.withColumn(milestone.name, F.when(F.col("order_id").isNotNull(), first))
+        first = f"array_min(filter(events, event -> {milestone.condition}))"
+        orders = orders.selectExpr("*", f"if(order_id IS NULL, NULL, {first}) AS {milestone.name}")
     # Passing the milestones through a generator keeps the optimizer from copying each search into the
     # searches and filters that use it, where it would run again for every event of the order.
-    found = F.inline(F.array(F.struct(*(milestone.name for milestone in funnel))))
-    return orders.select("order_id", _EVENTS, found)
+    found = ", ".join(milestone.name for milestone in funnel)
+    return orders.selectExpr("order_id", "events", f"inline(array(struct({found})))")
 
 
-def _search_by_depth(candidates: DataFrame, funnel: Funnel, hot: HotKeys) -> DataFrame:
+def _search_by_depth(events: DataFrame, funnel: Funnel, hot: HotKeys) -> DataFrame:
     """Find the milestones of hot orders a level at a time, leaving their events spread over many tasks."""
-    candidates = materialize(candidates)
-    event = F.struct(*_EVENT_FIELDS)
+
+    def candidates(level: Funnel) -> DataFrame:
+        return _candidates(events, level).select("order_id", _event().alias("event"))
 
     def earliest(level: Funnel) -> list[Column]:
-        return [F.min(F.when(milestone.admits(event), event)).alias(milestone.name) for milestone in level]
+        return [F.expr(f"min(if({milestone.condition}, event, NULL)) AS {milestone.name}") for milestone in level]
 
     by_depth = attrgetter("depth")
     roots, *levels = [list(level) for _, level in groupby(sorted(funnel, key=by_depth), key=by_depth)]
-    orders = _candidates(candidates, roots).groupBy("order_id").agg(*earliest(roots))
+    orders = candidates(roots).groupBy("order_id").agg(*earliest(roots))
     for level in levels:
         # The events of the roots keep an order in the join when it has none for this level.
-        gated = _candidates(candidates, roots + level).join(hot.broadcast(orders), "order_id")
+        gated = candidates(roots + level).join(hot.broadcast(orders), "order_id")
         orders = gated.groupBy(*orders.columns).agg(*earliest(level))
     return orders

@@ -4,21 +4,21 @@ It is built in two steps. Tallies are plain sums, so those of different orders a
 again, which is what lets a load be merged in. Publishing turns them into the declared columns.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import MINUTE, calendar_period, month_start
-from lastleg.functions.numbers import divide_half_up, indicator, shift_point
-from lastleg.functions.status import has_status
+from lastleg.functions.numbers import divide_half_up, shift_point, sums
 from lastleg.operators.events import partner_events
 from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, Milestone, with_order_values
 from lastleg.operators.joins import look_up
-from lastleg.operators.stages import STAGES, Stage, stage_metrics
+from lastleg.operators.stages import STAGES, stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, PARTNER_KEY, STATUS_TOTALS, Rules
 from lastleg.sources.declared import conform
 
 _FIRST_EVENT = Milestone("first_event")
 _GROUP = ("pin_code", "partner_id", "month")
+_TIMES = tuple(stage.summary_column for stage in STAGES)
 
 
 def delivery_statistics(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
@@ -32,50 +32,35 @@ def delivery_statistics(events: DataFrame, rules: Rules = Rules.CODED) -> DataFr
 
 
 def partner_tallies(events: DataFrame, rules: Rules) -> DataFrame:
-    """The summary's key and the sums behind each of its rows, from one scan and one shuffle of the events."""
-    coded = rules is Rules.CODED
-    placed = _in_own_group(events) if coded else _in_anchor_group(events)
-    per_order = (
-        partner_events(placed)
-        .groupBy("order_id", *_GROUP)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if("has_status_text").alias("events_with_status"),
-            *(F.count_if(has_status(status)).alias(total) for status, total in STATUS_TOTALS.items()),
-            *(F.max(_credited_time(stage)).alias(stage.summary_column) for stage in STAGES),
-        )
-    )
-    times = [F.col(stage.summary_column) for stage in STAGES]
-    count_weight = F.greatest(F.lit(1), sum(indicator(time.isNotNull()) for time in times)) if coded else F.lit(1)
-    time_weight = F.col("events") if coded else F.lit(1)
-    sums = {"events": F.col("events"), "events_with_status": F.col("events_with_status")}
-    sums |= {f"{total}_sum": F.col(total) * count_weight for total in STATUS_TOTALS.values()}
-    for stage, time in zip(STAGES, times):
-        sums[f"{stage.summary_column}_sum"] = time * time_weight
-        sums[f"{stage.summary_column}_weight"] = F.when(time.isNotNull(), time_weight)
-    tallies = per_order.groupBy(*_GROUP).agg(
-        F.count("order_id").alias("orders"), *(F.sum(value).alias(name) for name, value in sums.items())
-    )
-    return tallies.select("pin_code", "partner_id", *calendar_period("month"), "orders", *sums)
+    """The summary's key and the sums behind each of its rows, from one shuffle of the events."""
+    return _add_up(_contributions(events, rules).withColumn("sign", F.lit(1)))
+
+
+def tally_changes(earlier: DataFrame, arrived: DataFrame, rules: Rules) -> DataFrame:
+    """What new events add to the tallies, given all the earlier events of their orders.
+
+    Each order goes through one pass twice: as `+id` with all its events, and as `-id` as it was before.
+    """
 
+    def versions(events: DataFrame, *signs: str) -> DataFrame:
+        return events.withColumn("order_id", F.explode(F.array(*(F.concat(F.lit(sign), "order_id") for sign in signs))))
 
-def add_tallies(tallies: DataFrame, minus: DataFrame | None = None) -> DataFrame:
-    """Add up the tallies of each key, less those in `minus`."""
-    names = [name for name in tallies.columns if name not in PARTNER_KEY]
-    if minus is not None:
-        tallies = tallies.unionByName(minus.withColumns({name: -F.col(name) for name in names}))
-    return tallies.groupBy(*PARTNER_KEY).agg(*(F.sum(name).alias(name) for name in names))
+    contributions = _contributions(versions(earlier, "+", "-").unionByName(versions(arrived, "+")), rules)
+    return _add_up(contributions.withColumn("sign", F.expr("if(startswith(order_id, '-'), -1, 1)")))
+
+
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies that have the same key."""
+    return tallies.groupBy(*PARTNER_KEY).agg(*sums(*(name for name in tallies.columns if name not in PARTNER_KEY)))
 
 
 def with_published_columns(tallies: DataFrame, rules: Rules) -> DataFrame:
     """Add the summary's totals and means to its tallies."""
     # The coded rules leave the totals open for a group in which no event states a status at all.
-    is_known = F.col("events_with_status") > 0 if rules is Rules.CODED else F.lit(True)
-    columns = {"total_orders": F.col("orders")}
-    columns |= {total: F.when(is_known, F.col(f"{total}_sum")) for total in STATUS_TOTALS.values()}
-    for name in (stage.summary_column for stage in STAGES):
-        columns[name] = shift_point(divide_half_up(F.col(f"{name}_sum"), F.col(f"{name}_weight")), 2)
-    return tallies.withColumns(columns)
+    is_known = "events_with_status > 0" if rules is Rules.CODED else "true"
+    totals = {total: F.expr(f"if({is_known}, {total}_sum, NULL)") for total in STATUS_TOTALS.values()}
+    means = {time: shift_point(divide_half_up(F.col(f"{time}_sum"), F.col(f"{time}_weight")), 2) for time in _TIMES}
+    return tallies.withColumns({"total_orders": F.col("orders")} | totals | means)
 
 
 def partner_order_counts(events: DataFrame) -> DataFrame:
@@ -98,33 +83,59 @@ def events_with_stages(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_stage_times(events: DataFrame, funnel: tuple[Milestone, ...], order_month: Column) -> DataFrame:
-    """Give each event its order's anchor, and each stage's partner and time in hundredths of a minute."""
-    values = {"is_anchored": PENDING.is_reached, "anchor_pin": PENDING.pin, "order_month": order_month}
-    for stage in STAGES:
-        values[f"{stage.end.name}_by"] = stage.end.partner
-        values[f"{stage.end.name}_time"] = divide_half_up(stage.seconds * 100, MINUTE)
+def _contributions(events: DataFrame, rules: Rules) -> DataFrame:
+    """What each order brings to each group: counts of events, stage times, and how often the two kinds count."""
+    if rules is Rules.CODED:
+        placed = _in_own_group(events)
+        stages_met = " + ".join(f"int({time} IS NOT NULL)" for time in _TIMES)
+        weights = (f"greatest(1, {stages_met}) AS count_weight", "events AS time_weight")
+    else:
+        placed = _in_anchor_group(events)
+        weights = ("1 AS count_weight", "1 AS time_weight")
+    figures = [
+        "count(*) AS events",
+        "sum(int(has_status_text)) AS events_with_status",
+        *(f"sum(int(status <=> {status.value})) AS {total}" for status, total in STATUS_TOTALS.items()),
+        *(f"max(if(meets_stages AND partner_id = {time}_by, {time}, NULL)) AS {time}" for time in _TIMES),
+    ]
+    return partner_events(placed).groupBy("order_id", *_GROUP).agg(*map(F.expr, figures)).selectExpr("*", *weights)
+
+
+def _add_up(contributions: DataFrame) -> DataFrame:
+    terms = {"orders": "int(order_id IS NOT NULL)", "events": "events", "events_with_status": "events_with_status"}
+    terms |= {f"{total}_sum": f"count_weight * {total}" for total in STATUS_TOTALS.values()}
+    for time in _TIMES:
+        terms |= {f"{time}_sum": f"time_weight * {time}", f"{time}_weight": f"time_weight * int({time} IS NOT NULL)"}
+    tallies = contributions.groupBy(*_GROUP).agg(*sums(**{name: f"sign * {term}" for name, term in terms.items()}))
+    return tallies.select("*", *calendar_period("month")).drop("month")
+
+
+def _with_stage_times(events: DataFrame, *dating: Milestone) -> DataFrame:
+    """Give each event its order's anchor PIN, and each stage's partner and time in hundredths of a minute.
+
+    The order's month is that of its anchor, or else of the first of the `dating` milestones that it has.
+    """
+    values = {
+        "is_anchored": PENDING.is_reached,
+        "anchor_pin": PENDING.pin,
+        "order_month": month_start(F.coalesce(*(milestone.time for milestone in (PENDING, *dating)))),
+    }
+    for stage, time in zip(STAGES, _TIMES):
+        values |= {time: divide_half_up(stage.seconds * 100, MINUTE), f"{time}_by": stage.end.partner}
     marked = events.withColumn("has_status_text", F.col("order_status").isNotNull())
-    return with_order_values(marked, funnel, keep=["has_status_text"], **values)
+    return with_order_values(marked, (*DELIVERY_FUNNEL, *dating), keep=["has_status_text"], **values)
 
 
 def _in_own_group(events: DataFrame) -> DataFrame:
-    placed = _with_stage_times(events, DELIVERY_FUNNEL, month_start(PENDING.time))
-    with_anchor = (F.col("pin_code") == F.col("anchor_pin")) & (F.col("month") == F.col("order_month"))
-    return placed.withColumn("month", month_start("event_ts")).withColumn("meets_stages", with_anchor)
+    dated = _with_stage_times(events).withColumn("month", month_start("event_ts"))
+    return dated.withColumn("meets_stages", F.expr("pin_code = anchor_pin AND month = order_month"))
 
 
 def _in_anchor_group(events: DataFrame) -> DataFrame:
-    start = F.coalesce(PENDING.time, _FIRST_EVENT.time)
-    return _with_stage_times(events, (*DELIVERY_FUNNEL, _FIRST_EVENT), month_start(start)).withColumns(
+    return _with_stage_times(events, _FIRST_EVENT).withColumns(
         {
-            "pin_code": F.when(F.col("is_anchored"), F.col("anchor_pin")).otherwise(F.col("pin_code")),
+            "pin_code": F.expr("if(is_anchored, anchor_pin, pin_code)"),
             "month": F.coalesce("order_month", month_start("event_ts")),
             "meets_stages": F.lit(True),
         }
     )
-
-
-def _credited_time(stage: Stage) -> Column:
-    is_credited = F.col("meets_stages") & (F.col("partner_id") == F.col(f"{stage.end.name}_by"))
-    return F.when(is_credited, F.col(f"{stage.end.name}_time"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start, seconds_between
-from lastleg.functions.numbers import indicator, whole_quotient
+from lastleg.functions.numbers import indicator, sums, whole_quotient
 from lastleg.operators.events import hot_orders, order_events
 from lastleg.operators.funnel import PENDING, Milestone, find_milestones
-from lastleg.operators.quantiles import histogram, with_quantiles
-from lastleg.operators.sequence import following, position, previous, running_sum, scan_evenly
+from lastleg.operators.quantiles import with_quantiles
+from lastleg.operators.sequence import following, position, previous, running_sum, scan, scan_evenly
 from lastleg.operators.steps import along_steps, order_steps
 from lastleg.schema import NORMAL_PATH, Status
 from lastleg.sources.scratch import materialize
@@ -67,26 +67,32 @@ def lifecycle_faults(events: DataFrame, catalog: DataFrame, allowed_moves: DataF
 
 def status_transitions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each pair of neighbouring statuses: how often the move happens, in how many orders, and how fast."""
-    steps = order_steps(
-        events, catalog, hot_orders(events), from_status=previous("status_name"), since=previous("event_ts")
+    hot = hot_orders(events)
+    steps = order_steps(events, catalog, hot, from_status=previous("status_name"), since=previous("event_ts"))
+    moves = steps.where(F.col("from_status").isNotNull()).select(
+        "order_id",
+        "from_status",
+        F.col("status_name").alias("to_status"),
+        seconds_between("since", "event_ts").alias("seconds"),
     )
-    moves = steps.where(F.col("from_status").isNotNull()).withColumns(
-        {"to_status": F.col("status_name"), "seconds": seconds_between("since", "event_ts")}
+    # Counting each order's first such move gives the distinct orders without a second pass over the log.
+    counts = (
+        scan(moves, ["order_id", *_MOVE], ["seconds"], hot, occurrence=position())
+        .groupBy(*_MOVE, "seconds")
+        .agg(F.count("*").alias("frequency"), F.count_if(F.col("occurrence") == 1).alias("orders"))
     )
-    orders = moves.groupBy(*_MOVE).agg(F.count_distinct("order_id").alias("order_count"))
-    timings = (
-        with_quantiles(histogram(moves, _MOVE, "seconds"), _MOVE, "seconds", median_seconds=50)
-        .groupBy(*_MOVE, "median_seconds")
+    moves_out = F.sum(F.sum("frequency")).over(Window.partitionBy("from_status"))
+    return (
+        with_quantiles(counts, _MOVE, "seconds", median_seconds=50)
+        .groupBy(*_MOVE)
         .agg(
-            F.sum("frequency").alias("moves"),
+            *sums(moves="frequency", order_count="orders"),
+            (F.sum("frequency") / moves_out).alias("move_share"),
             (F.sum(F.col("seconds") * F.col("frequency")) / F.sum("frequency")).alias("mean_seconds"),
+            F.max("median_seconds").alias("median_seconds"),
             F.max("seconds").alias("max_seconds"),
         )
     )
-    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status"))
-    return timings.join(orders, _MOVE).select(
-        *_MOVE, "moves", "order_count", share.alias("move_share"), "mean_seconds", "median_seconds", "max_seconds"
-    )
 
 
 def path_variants(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self._last_seen: _Commit | None = None
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -91,10 +92,18 @@ class Table:
         return [f"{self.path}/data/{folder}" for folder in self._current().folders]
 
     def _current(self) -> _Commit:
-        names = Location(self.spark, f"{self.path}/commits").names()
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(Location(self.spark, f"{self.path}/commits/{names[-1]}").read_text()))
+        if self._last_seen is None:
+            names = Location(self.spark, f"{self.path}/commits").names()
+            self._last_seen = self._read_commit(int(names[-1].removesuffix(".json"))) if names else _Commit()
+        while self._commit_file(self._last_seen.version + 1).exists():
+            self._last_seen = self._read_commit(self._last_seen.version + 1)
+        return self._last_seen
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{version:010}.json")
+
+    def _read_commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _scan(self, commit: _Commit) -> DataFrame:
         if commit.schema is None:
@@ -121,7 +130,7 @@ class Table:
         commit = _Commit(version, rows.schema.jsonValue(), kept + written, applied)
         if audit:
             audit(self._scan(commit))
-        Location(self.spark, f"{self.path}/commits/{version:010}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(version).create_text(json.dumps(asdict(commit)))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

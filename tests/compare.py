@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from lastleg.plans import sql
@@ -19,6 +20,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of the SQL statement with this name."""
+    with connect(data_dir) as database:
+        return database.sql(sql.definition(name)).df()
+
+
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement with this name."""
     with connect(data_dir) as database:
@@ -37,8 +44,8 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [repr(exact), [value for value in row if isinstance(value, float)]]
+    exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+    return [exact, [value for value in row if isinstance(value, float)]]
 
 
 def _is_close(value: object, wanted: object) -> bool:
