@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.operators.joins import having_keys
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
 
@@ -10,30 +11,34 @@ class EventHistory:
     """The batches a job has finished, on top of an optional log that is read where it lies.
 
     A job records a batch here last. If it stops before that, its next attempt finds the same history, so it
-    works out the same changes, and the tables that already have them skip them.
+    works out the same changes, and the tables that already have them skip them. Once there are `max_batches`
+    they are rewritten as one, so that a stream does not end up reading a mass of small files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, opening_log: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, opening_log: DataFrame | None = None, max_batches: int = 64):
         self._table = Table(spark, path)
         self._opening_log = opening_log
+        self._max_batches = max_batches
 
     def has_recorded(self, batch: Batch) -> bool:
         return self._table.has_applied(batch)
 
     def record(self, events: DataFrame, batch: Batch) -> None:
-        self._table.append(events, batch)
+        if len(self._table.folders()) < self._max_batches:
+            self._table.append(events, batch)
+        else:
+            self._table.replace(self._table.read().unionByName(events), batch)
 
-    def read(self) -> DataFrame | None:
-        """All earlier events, or None before there are any."""
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The earlier events that agree with some row of `wanted` in all of its columns."""
+        return materialize(having_keys(self._read(), wanted))
+
+    def with_earlier(self, arrived: DataFrame, wanted: DataFrame) -> DataFrame:
+        """A batch's events together with the `matching` earlier ones, if there is a history yet."""
+        return arrived if self._read() is None else arrived.unionByName(self.matching(wanted))
+
+    def _read(self) -> DataFrame | None:
         if not self._table.exists():
             return self._opening_log
         recorded = self._table.read()
         return recorded if self._opening_log is None else self._opening_log.unionByName(recorded)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The earlier events with these keys, from one scan. If the keys are broadcast nothing is shuffled."""
-        return materialize(self.read().join(keys, keys.columns, "left_semi"))
-
-    def with_earlier(self, arrived: DataFrame, keys: DataFrame) -> DataFrame:
-        """A batch's events together with the earlier ones that have these keys."""
-        return arrived if self.read() is None else arrived.unionByName(self.matching(keys))

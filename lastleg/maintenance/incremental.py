@@ -15,7 +15,6 @@ from lastleg.maintenance.history import EventHistory
 from lastleg.maintenance.staging import OPENING_LOG, feed_loads
 from lastleg.operators.events import order_events, timed_events, with_catalog_entry
 from lastleg.operators.funnel import DELIVERY_FUNNEL, funnel_events
-from lastleg.operators.joins import broadcast_if_small
 from lastleg.operators.keys import require_key
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import add_tallies, partner_tallies, tally_changes, with_published_columns
@@ -58,7 +57,7 @@ class StageMetrics:
         if self._history.has_recorded(batch):
             return
         arrived = funnel_events(events, DELIVERY_FUNNEL)
-        orders = broadcast_if_small(arrived.select("order_id").distinct())
+        orders = arrived.select("order_id").distinct()
         self._stages.upsert(stage_metrics(self._history.with_earlier(arrived, orders)), batch, clear=orders)
         self._history.record(arrived, batch)
 
@@ -85,16 +84,16 @@ class PartnerSummary:
         if not self._summary.exists():
             self._summary.upsert(self._published(partner_tallies(events, self._rules)), batch)
         elif not self._summary.has_applied(batch):
-            change = materialize(self._change(events))
-            groups = broadcast_if_small(change.select(*PARTNER_KEY))
-            tallies = add_tallies(change.unionByName(self._summary.matching(groups).selectExpr(*change.columns)))
-            self._summary.upsert(self._published(tallies.where(F.col("events") > 0)), batch, clear=change)
+            self._merge(events, batch)
         if not (batch == OPENING_LOG and self._reads_log_in_place):
             self._history.record(events, batch)
 
-    def _change(self, events: DataFrame) -> DataFrame:
-        earlier = self._history.matching(broadcast_if_small(order_events(events).select("order_id").distinct()))
-        return tally_changes(earlier, events, self._rules)
+    def _merge(self, events: DataFrame, batch: Batch) -> None:
+        earlier = self._history.matching(order_events(events).select("order_id"))
+        change = materialize(tally_changes(earlier, events, self._rules))
+        stored = self._summary.matching(change.select(*PARTNER_KEY))
+        tallies = add_tallies(change.unionByName(stored.selectExpr(*change.columns)))
+        self._summary.upsert(self._published(tallies.where(F.col("events") > 0)), batch, clear=change)
 
     def _published(self, tallies: DataFrame) -> DataFrame:
         stored = StructType([*DELIVERY_STATISTICS, *tallies.drop(*PARTNER_KEY).schema])
@@ -121,7 +120,7 @@ class RequestorSummary:
         progress = order_progress(events)
         if self._orders.exists():
             changed, months = self._combine_with_stored(progress)
-            members = combine_progress(self._orders.matching(broadcast_if_small(months)).unionByName(changed))
+            members = combine_progress(self._orders.matching(months).unionByName(changed))
         else:
             changed = members = materialize(_with_month(progress))
             months = None
@@ -135,7 +134,7 @@ class RequestorSummary:
     def _combine_with_stored(self, progress: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The new rows of a batch's orders, and the requestor-months that they leave or join."""
         progress = materialize(progress)
-        stored = self._orders.matching(broadcast_if_small(progress.select(*ORDER_KEY)))
+        stored = self._orders.matching(progress.select(*ORDER_KEY))
         views = stored.withColumn("was_placed_at", F.col("placed_at")).unionByName(progress, allowMissingColumns=True)
         combined = materialize(combine_progress(views, F.min("was_placed_at").alias("was_placed_at")))
         placings = combined.select("requestor_id", F.explode(F.array("placed_at", "was_placed_at")).alias("at"))
@@ -165,15 +164,11 @@ class OrderStates:
         if self._states.has_applied(batch):
             return
         known = with_catalog_entry(timed_events(events), self._catalog, "inner")
-        states = self._latest(known.withColumns(dict.fromkeys(["first_event_at", "last_event_at"], F.col("event_ts"))))
+        states = known.withColumns(dict.fromkeys(["first_event_at", "last_event_at"], F.col("event_ts")))
         if self._states.exists():
-            states = materialize(states)
-            stored = self._states.matching(broadcast_if_small(states.select("order_id")))
-            states = self._latest(states.unionByName(stored))
-        self._states.upsert(states, batch)
-
-    def _latest(self, states: DataFrame) -> DataFrame:
+            stored = self._states.matching(known.select("order_id"))
+            states = stored.unionByName(states.select(stored.columns))
         merged = states.groupBy("order_id").agg(
             F.min("first_event_at").alias("first_event_at"), F.max(F.struct(*self._CURRENT)).alias("current")
         )
-        return merged.select("order_id", "first_event_at", "current.*")
+        self._states.upsert(merged.select("order_id", "first_event_at", "current.*"), batch)

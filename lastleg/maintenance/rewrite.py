@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import midnight, month_start
+from lastleg.functions.status import has_status
 from lastleg.maintenance.refresh import partner_table
-from lastleg.operators.events import order_events, partner_events, with_catalog_entry
-from lastleg.operators.joins import broadcast_if_small
+from lastleg.operators.events import with_catalog_entry, with_status
+from lastleg.operators.funnel import PENDING
 from lastleg.operators.partner_summary import delivery_statistics
+from lastleg.operators.stages import STAGES
 from lastleg.schema import EVENT_COLUMNS, Rules
 from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Table
@@ -18,16 +20,17 @@ from lastleg.sources.table import Table
 def backfill_month(events: DataFrame, output: str, year: int, month: int) -> DataFrame:
     """Recompute one month of the stored partner summary under the coded rules, and return the whole table.
 
-    Only orders with a partner's event in the month are worked on, though all their events count towards their
-    milestones. The files of other months are not touched.
+    Stages count only in the month of their anchor. So of earlier events only those that could be an anchor
+    matter, and of later ones only those that could end a stage. The files of other months are not touched.
     """
     start, end = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
-    in_month = partner_events(events).where((F.col("event_ts") >= midnight(start)) & (F.col("event_ts") < midnight(end)))
+    ends_stage = has_status(*(status for stage in STAGES for status in stage.end.statuses))
+    time = F.col("event_ts")
+    matters = ((time >= midnight(start)) | has_status(*PENDING.statuses)) & ((time < midnight(end)) | ends_stage)
     table = partner_table(events.sparkSession, output)
     with scratch_scope():
-        orders = broadcast_if_small(order_events(in_month).select("order_id").distinct())
-        relevant = events.join(orders, "order_id", "left_semi").unionByName(in_month.where(F.col("order_id").isNull()))
-        table.replace_partition(delivery_statistics(relevant, Rules.CODED), year_of_order=year, month_of_order=month)
+        rows = delivery_statistics(with_status(events).where(matters), Rules.CODED)
+        table.replace_partition(rows, year_of_order=year, month_of_order=month)
     return table.read()
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.operators.joins import broadcast_if_small
+from lastleg.operators.joins import look_up
 from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
 from lastleg.sources.declared import conform, require_schema
 from lastleg.sources.scratch import scratch_scope
@@ -98,7 +98,7 @@ class StagingLog:
         for record, rows in ((self._verdicts, verdicts), (self._rejects, bad_lines(parsed))):
             record.replace_partition(rows.withColumn("upload_no", F.lit(upload_no)), upload_no=upload_no)
         refused = self._verdicts.read().where((F.col("upload_no") == upload_no) & ~F.col("is_loaded"))
-        accepted = parsed.join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
+        accepted = look_up(parsed, refused.select("file_name"), ["file_name"], "left_anti")
         self.append(accepted, Batch(_UPLOADS, upload_no))
         if count := refused.count():
             logger.warning("refused %d export(s); their bad lines are in %s", count, self._rejects.path)

@@ -80,7 +80,9 @@ def score(moves: DataFrame, model: DataFrame) -> DataFrame:
         .withColumn("excess", excess)
         .groupBy("order_id")
         .agg(
-            (F.count("*") - 1).alias("step_count"), F.sum("excess").alias("anomaly_score"), F.max(oddity).alias("oddest")
+            (F.count("*") - 1).alias("step_count"),
+            F.sum("excess").alias("anomaly_score"),
+            F.max(oddity).alias("oddest"),
         )
         .select("order_id", "step_count", "anomaly_score", "oddest.*")
         .drop("excess")

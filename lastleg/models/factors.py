@@ -63,8 +63,9 @@ class FactorModel:
             return self.link.to_sum(mean) - self.link.to_sum(F.lit(overall))
 
         label, fold = F.col("label"), F.col("fold")
+        levels = [F.col(name).cast("string") for name in self.factors]
         return (
-            examples.unpivot(["fold", "label"], [F.col(name).cast("string") for name in self.factors], "factor", "level")
+            examples.unpivot(["fold", "label"], levels, "factor", "level")
             .where(F.col("level").isNotNull())
             .groupBy("factor", "level")
             .agg(

@@ -25,10 +25,13 @@ def recommend_pins(events: DataFrame, cutoff: date, places: int = 5) -> DataFram
     shared = materialize(pin_products(served, F.lit(1)))
     also_there = F.col("product") / F.max("product").over(Window.partitionBy("pin_code"))
     neighbours = broadcast_if_small(shared.select("pin_code", "other_pin", also_there.alias("chance")))
-    # The window leaves the rows partitioned by partner, so the many rows of the join are summed where they arise.
     weight = F.sqrt("orders") / F.sum(F.sqrt("orders")).over(Window.partitionBy("partner_id"))
+    # The join multiplies the rows, and they are summed again where they arise. Naming the number of partitions
+    # keeps adaptive execution from merging them on account of their small size beforehand.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = (
-        served.withColumn("weight", weight)
+        served.repartition(partitions, "partner_id")
+        .withColumn("weight", weight)
         .join(neighbours, "pin_code")
         .groupBy("partner_id", "other_pin")
         .agg(

@@ -88,7 +88,7 @@ def _louvain(chance: float, min_gain: float = _MIN_GAIN) -> Callable[[pd.DataFra
         nodes = nodes.sort_values("node", ignore_index=True)
         degrees = nodes["degree"].to_numpy(float)
         affinity = -chance * np.outer(degrees, degrees)
-        affinity[nodes["node"].searchsorted(links["one"]), nodes["node"].searchsorted(links["other"])] += links["weight"]
+        affinity[tuple(nodes["node"].searchsorted(links[end]) for end in ("one", "other"))] += links["weight"]
         labels = pd.factorize(nodes["community"])[0]
         while True:
             move_singly(affinity, labels)

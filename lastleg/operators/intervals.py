@@ -1,9 +1,9 @@
 """Periods of time, each a row with `start` and `end`, the end excluded."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.clock import DAY, HOUR, MINUTE, add_seconds, clock_seconds, day_of, midnight, seconds_between
+from lastleg.functions.clock import DAY, HOUR, MINUTE, add_seconds, day_of, midnight, seconds_between, slot_of
 
 # Periods meet in slots of about their own length: narrow ones keep strangers apart, and wide ones save
 # cutting a period that was left open for months into thousands of pieces.
@@ -30,14 +30,15 @@ def overlapping_pairs(periods: DataFrame, key: str, name: str) -> DataFrame:
     that cover its time slot, which finds every pair once and keeps the work close to the size of the result.
     """
     width = F.when(seconds_between("start", "end") > _LONG_PERIOD, _WIDE_SLOT).otherwise(_NARROW_SLOT)
+    first_slot, last_slot = (slot_of(moment, F.col("width")) for moment in ("start", add_seconds("end", -1)))
     covers = periods.withColumn("width", width).select(
         key,
         "width",
-        F.explode(F.sequence(_slot(F.col("start")), _slot(add_seconds("end", -1)))).alias("slot"),
+        F.explode(F.sequence(first_slot, last_slot)).alias("slot"),
         F.struct("start", name, "end").alias("earlier"),
     )
     starts = periods.withColumn("width", F.explode(F.lit([_NARROW_SLOT, _WIDE_SLOT]))).select(
-        key, "width", _slot(F.col("start")).alias("slot"), F.struct("start", name, "end").alias("later")
+        key, "width", first_slot.alias("slot"), F.struct("start", name, "end").alias("later")
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
@@ -51,7 +52,3 @@ def overlapping_pairs(periods: DataFrame, key: str, name: str) -> DataFrame:
             F.least(earlier["end"], later["end"]).alias("end"),
         )
     )
-
-
-def _slot(moment: Column) -> Column:
-    return F.floor(clock_seconds(moment) / F.col("width"))

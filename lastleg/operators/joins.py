@@ -33,25 +33,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A null-safe left join to a table with one row, or very few, for each key.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A null-safe left, semi or anti join to a table with one row, or very few, for each key.
 
     A small table is broadcast. Of a large one just the entries of hot keys are, so their rows are not shuffled.
+    Finding those keys reads the rows an extra time.
     """
     table, is_small = _measured(table)
     if is_small:
-        return join_null_safe(rows, F.broadcast(table), keys, "left")
+        return join_null_safe(rows, F.broadcast(table), keys, how)
     digest = F.xxhash64(*keys)
     rows = rows.withColumn("_digest", digest)
     hot = HotKeys.find(rows, "_digest")
     hot_entries = table.where(digest.isin(*hot.values)) if hot.values else table
     return hot.route(
         rows,
-        ordinary=lambda part: join_null_safe(part, table, keys, "left"),
-        hot=lambda part: join_null_safe(part, broadcast_if_small(hot_entries), keys, "left"),
+        ordinary=lambda part: join_null_safe(part, table, keys, how),
+        hot=lambda part: join_null_safe(part, broadcast_if_small(hot_entries), keys, how),
     ).drop("_digest")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `wanted` in all of its columns."""
+    return look_up(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The rows stored, and whether they are few enough to broadcast."""
     limit = BROADCAST_BYTES.get(rows.sparkSession)

@@ -14,6 +14,11 @@ def order_status_history(spark: SparkSession, data_dir: str, output: str | None
     return store(history, f"{output or scratch_folder(spark)}/order_status_history")
 
 
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders still open at the end of each day by status, which shows where unfinished orders pile up."""
+    return lifecycle.open_orders_by_day(read_log(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def lifecycle_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status changes that the lifecycle does not allow, and orders that start or stop in the wrong status."""
     moves = read_allowed_moves(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastleg.maintenance.refresh import full_refresh
 from lastleg.maintenance.rewrite import compact_log
 from lastleg.maintenance.staging import StagingLog, quarantine_bad_lines
+from lastleg.reports.quality import duplicate_exports
 from lastleg.sources.dataset import read_all_events, read_catalog, read_feed, read_log, read_upload_lines, upload_folder
 from lastleg.sources.scratch import scratch_folder
 from lastleg.sources.uploads import read_exports
@@ -27,6 +28,11 @@ def csv_reject_report(spark: SparkSession, data_dir: str, output: str | None = N
     return quarantine_bad_lines(read_upload_lines(spark, data_dir), output or scratch_folder(spark))
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that repeat another under a new name. Loading both would double their status totals."""
+    return duplicate_exports(read_upload_lines(spark, data_dir))
+
+
 def staging_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each load of the feed to the stored log, once, keeping repeated events."""
     staging = StagingLog(spark, output or scratch_folder(spark))

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.models import anomalies, churn, delivery_time, demand, loyalty, recommendations, segments
+from lastleg.models.calibration import reliability_table
 from lastleg.models.order_risks import CANCELLATION, FAILURE
 from lastleg.reports.requestors import requestor_habits
 from lastleg.sources.dataset import read_catalog, read_log
@@ -54,6 +55,15 @@ def delivery_failure_risk(
     return FAILURE.score(log, model, cutoff)
 
 
+def risk_calibration(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
+) -> DataFrame:
+    """Hold both order risks against what happened after the cutoff, to choose thresholds and to notice drift."""
+    cancellations = reliability_table(cancellation_risk(spark, data_dir, output, cutoff, train), "was_cancelled")
+    failures = reliability_table(delivery_failure_risk(spark, data_dir, output, cutoff, train), "did_fail")
+    return cancellations.unionByName(failures)
+
+
 def requestor_churn_risk(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
 ) -> DataFrame:

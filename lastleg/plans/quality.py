@@ -36,6 +36,16 @@ def declared_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.overlong_ids(read_log(spark, data_dir))
 
 
+def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are a commoner one in another case or with padding, and so split a partner or requestor in two."""
+    return quality.id_variants(read_log(spark, data_dir))
+
+
+def stuck_apps(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """The statuses that an app sent again and again for one order, each of which inflates a total."""
+    return quality.repeated_statuses(read_log(spark, data_dir), min_rows)
+
+
 def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a status with what it stands for, which shows those that feed no total."""
     return quality.status_spellings(read_log(spark, data_dir), read_catalog(spark, data_dir))

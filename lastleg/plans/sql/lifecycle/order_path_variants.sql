@@ -7,7 +7,8 @@ SELECT
     avg(seconds) AS mean_seconds
 FROM (
     SELECT
-        string_agg(status_name, '>' ORDER BY step_no) FILTER (status_name IS DISTINCT FROM previous_status) AS status_path,
+        string_agg(status_name, '>' ORDER BY step_no) FILTER (status_name IS DISTINCT FROM previous_status)
+            AS status_path,
         date_diff('second', min(event_ts), max(event_ts)) AS seconds
     FROM $order_steps
     GROUP BY order_id

@@ -2,7 +2,8 @@
 SELECT
     city_name,
     order_month,
-    (row_number() OVER (PARTITION BY city_name, order_month ORDER BY mean_minutes, -deliveries, partner_id))::INT AS place,
+    (row_number() OVER (PARTITION BY city_name, order_month ORDER BY mean_minutes, -deliveries, partner_id))::INT
+        AS place,
     partner_id,
     deliveries,
     mean_minutes

@@ -4,7 +4,8 @@ WITH closings AS (
     FROM $timed_events
     WHERE trim(requestor_id, ' ') <> '' AND status IN ('Delivered', 'Returned', 'Cancelled')
     QUALIFY row_number() OVER (
-        PARTITION BY requestor_id, order_id ORDER BY event_ts, list_position(['Delivered', 'Returned', 'Cancelled'], status)
+        PARTITION BY requestor_id, order_id
+        ORDER BY event_ts, list_position(['Delivered', 'Returned', 'Cancelled'], status)
     ) = 1
 ), gaps AS (
     SELECT c.*, date_diff('second', closed_at, placed_at) AS gap

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import DAY, HOUR, MINUTE, day_of, seconds_between
 from lastleg.operators.events import hot_orders, order_events
-from lastleg.operators.joins import broadcast_if_small, join_null_safe, look_up
+from lastleg.operators.joins import having_keys, look_up
 from lastleg.operators.sequence import running_max, scan
 from lastleg.schema import EVENT_COLUMNS
 from lastleg.sources.scratch import materialize
@@ -47,14 +47,19 @@ def replay_audit(log: DataFrame, feed: DataFrame) -> DataFrame:
 
     The first two are replays. Appending only the others adds each missing event exactly once.
     """
-    orders = broadcast_if_small(feed.select("order_id").distinct())
-    logged = materialize(join_null_safe(log, orders, ["order_id"], "left_semi").distinct())
+    logged = materialize(having_keys(log, feed.select("order_id")).distinct())
     sightings = feed.select(*EVENT_COLUMNS, F.struct("received_at", "arrival_id").alias("arrival")).unionByName(
         logged, allowMissingColumns=True
     )
-    per_event = sightings.groupBy(*EVENT_COLUMNS).agg(
-        F.bool_or(F.col("arrival").isNull()).alias("is_in_log"),
-        F.min("arrival")["arrival_id"].alias("first_arrival_id"),
+    # Most events are seen just once and need no entry, which keeps this side of the join small.
+    repeated = (
+        sightings.groupBy(*EVENT_COLUMNS)
+        .agg(
+            F.count("*").alias("sightings"),
+            F.bool_or(F.col("arrival").isNull()).alias("is_in_log"),
+            F.min("arrival")["arrival_id"].alias("first_arrival_id"),
+        )
+        .where(F.col("sightings") > 1)
     )
     per_order = logged.select("order_id").distinct().withColumn("is_known", F.lit(True))
     verdict = (
@@ -64,5 +69,5 @@ def replay_audit(log: DataFrame, feed: DataFrame) -> DataFrame:
         .when(F.col("is_known"), "known_order")
         .otherwise("new_order")
     )
-    arrivals = materialize(look_up(feed, per_order, ["order_id"]))
-    return look_up(arrivals, per_event, EVENT_COLUMNS).select("arrival_id", "load_no", verdict.alias("verdict"))
+    arrivals = look_up(feed, per_order, ["order_id"])
+    return look_up(arrivals, repeated, EVENT_COLUMNS).select("arrival_id", "load_no", verdict.alias("verdict"))

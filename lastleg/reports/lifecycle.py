@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.clock import month_start, seconds_between
+from lastleg.functions.clock import day_of, month_start, seconds_between
 from lastleg.functions.numbers import indicator, sums, whole_quotient
 from lastleg.operators.events import hot_orders, order_events
 from lastleg.operators.funnel import PENDING, Milestone, find_milestones
@@ -40,6 +40,29 @@ def status_history(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def open_orders_by_day(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The orders left in each open status at the end of each day of the log. Days without any have no row.
+
+    A step adds one on its day and takes it off on the day of the next, so an order that never ends costs no more
+    than one that does.
+    """
+    steps = order_steps(events, catalog, hot_orders(events), next_ts=following("event_ts"))
+    changes = materialize(
+        steps.selectExpr("status_name", "is_final", "stack(2, event_ts, 1, next_ts, -1) AS (moment, change)")
+        .dropna()
+        .groupBy("status_name", "is_final", day_of("moment").alias("day"))
+        .agg(*sums("change"))
+    )
+    days = Window.partitionBy("status_name").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), changes.agg(F.max("day")).scalar())
+    return (
+        changes.where(~F.col("is_final"))
+        .withColumns({"open_orders": F.sum("change").over(days), "until": until})
+        .where(F.col("open_orders") > 0)
+        .select(F.explode(F.sequence("day", "until")).alias("closing_day"), "status_name", "open_orders")
+    )
+
+
 def lifecycle_faults(events: DataFrame, catalog: DataFrame, allowed_moves: DataFrame) -> DataFrame:
     """Each step that starts an order wrongly, makes a move that is not allowed, or leaves the order unfinished."""
     steps = order_steps(
@@ -194,16 +217,18 @@ def _chain_solver(**endings: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-PIN function. As a closure it travels with the task, so executors need not have this package."""
 
     def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        counts = moves.fillna({"next_status": ""}).pivot(index="status_name", columns="next_status", values="moves")
-        steps = moves.groupby("status_name")["moves"].sum()
-        shares = counts.div(steps, axis=0)
-        onward = shares.reindex(columns=shares.index).fillna(0).to_numpy()
-        direct = shares.reindex(columns=list(endings.values())).fillna(0).to_numpy()
+        sources, statuses = pd.factorize(moves["status_name"])
+        # Any other end of the chain is not found, and so lands in the last column.
+        targets = pd.Index([*statuses, *endings.values()]).get_indexer(moves["next_status"])
+        counts = np.zeros((len(statuses), len(statuses) + len(endings) + 1), dtype=np.int64)
+        np.add.at(counts, (sources, targets), moves["moves"].to_numpy())
+        steps = counts.sum(axis=1)
+        onward, direct = np.hsplit(counts[:, :-1] / steps[:, None], [len(statuses)])
         chances = np.linalg.solve(np.eye(len(onward)) - onward, direct).clip(0, 1)
         can_reach = direct > 0
-        for _ in onward:
+        for _ in statuses:
             can_reach |= (onward > 0) @ can_reach
-        odds = pd.DataFrame(np.where(can_reach, chances, 0.0), index=shares.index, columns=list(endings))
-        return odds.assign(pin_code=moves["pin_code"].iloc[0], step_count=steps).reset_index()
+        keys = {"pin_code": moves["pin_code"].iloc[0], "status_name": statuses, "step_count": steps}
+        return pd.DataFrame(keys | dict(zip(endings, np.where(can_reach, chances, 0.0).T)))
 
     return solve

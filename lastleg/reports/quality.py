@@ -1,4 +1,4 @@
-"""Checks on the staging log, to run before trusting a refresh."""
+"""Checks on the staging log and its exports, to run before trusting a refresh."""
 
 from functools import reduce
 from operator import or_
@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start
-from lastleg.functions.status import has_status, time_of
+from lastleg.functions.numbers import sums
+from lastleg.functions.status import has_status, status_name, time_of
 from lastleg.functions.text import blank_to_null, is_not_blank
 from lastleg.operators.events import order_events, requestor_events, with_catalog_entry, with_status
+from lastleg.operators.joins import look_up
 from lastleg.operators.orders import ORDER_KEY
 from lastleg.schema import ID_WIDTHS, Status
+from lastleg.sources.scratch import materialize
+from lastleg.sources.uploads import HEADER_LINE
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -79,6 +83,59 @@ def overlong_ids(events: DataFrame, widths: dict[str, int] = ID_WIDTHS) -> DataF
     return overlong.groupBy(*overlong.columns).agg(F.count("*").alias("event_rows"))
 
 
+def id_variants(events: DataFrame) -> DataFrame:
+    """Each id that differs from a commoner one only in case or in spaces at its ends.
+
+    Ids compare exactly, so the summaries give such a variant rows of its own.
+    """
+    spellings = materialize(
+        events.unpivot([], list(ID_WIDTHS), "column_name", "id_value")
+        .where(is_not_blank("id_value"))
+        .groupBy("column_name", "id_value")
+        .agg(F.count("*").alias("event_rows"))
+    ).withColumn("folded", F.lower(F.trim("id_value")))
+    usual = (
+        spellings.groupBy("column_name", "folded")
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min_by("id_value", F.struct(-F.col("event_rows"), "id_value")).alias("usual_value"),
+            F.max("event_rows").alias("usual_rows"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    variants = look_up(spellings, usual, ["column_name", "folded"]).where(F.col("id_value") != F.col("usual_value"))
+    return variants.drop("folded", "spellings")
+
+
+def repeated_statuses(events: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Each known status that one partner reported over and over for one order, as a stuck app does."""
+    return (
+        with_status(order_events(events))
+        .where(F.col("status").isNotNull())
+        .groupBy("order_id", "partner_id", status_name(F.col("status")).alias("status_name"))
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.min("event_ts").alias("first_event_at"),
+            F.max("event_ts").alias("last_event_at"),
+        )
+        .where(F.col("event_rows") >= min_rows)
+    )
+
+
+def duplicate_exports(lines: DataFrame) -> DataFrame:
+    """Each export that holds the same records as one with an earlier name, in any order.
+
+    An export is known by its number of records and by two sums of their hashes, which tasks add up piecemeal.
+    """
+    fingerprint = ["records", "first_sum", "second_sum"]
+    hashes = {name: f"cast(xxhash64('{name}', line_text) AS decimal(20, 0))" for name in fingerprint[1:]}
+    records = lines.where(F.col("line_no") != HEADER_LINE)
+    exports = materialize(records.groupBy("file_name").agg(*sums(records="1", **hashes)))
+    originals = exports.groupBy(*fingerprint).agg(F.min("file_name").alias("same_as"))
+    copies = look_up(exports, originals, fingerprint).where(F.col("file_name") != F.col("same_as"))
+    return copies.select("file_name", "same_as", "records")
+
+
 def status_spellings(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each exact spelling of a status, with the known status it stands for, if any, and its rows and orders."""
     spellings = events.groupBy("order_status").agg(

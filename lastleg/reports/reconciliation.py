@@ -7,7 +7,7 @@ from lastleg.functions.clock import month_start, seconds_between
 from lastleg.functions.status import time_of
 from lastleg.operators.events import requestor_events, timed_events
 from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, with_order_values
-from lastleg.operators.joins import broadcast_if_small, join_null_safe
+from lastleg.operators.joins import having_keys, join_null_safe
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.requestor_summary import dated, summarise_orders
@@ -90,8 +90,7 @@ def lost_stages(events: DataFrame) -> DataFrame:
 def requestor_restatements(log: DataFrame, new_events: DataFrame) -> DataFrame:
     """The rows of the published requestor summary that new events insert, update or delete."""
     arrived = materialize(order_progress(new_events))
-    touched = broadcast_if_small(arrived.select("requestor_id").distinct())
-    before = materialize(order_progress(log).join(touched, "requestor_id", "left_semi"))
+    before = materialize(order_progress(having_keys(log, arrived.select("requestor_id"))))
     after = combine_progress(before.unionByName(arrived))
     figures = [name for name in REQUESTOR_STATISTICS.names if name not in REQUESTOR_KEY]
 

@@ -180,7 +180,7 @@ def trailing_history(events: DataFrame, days: int = 30) -> DataFrame:
     counted = {"prior_orders": "placed_at", "prior_cancelled": "cancelled_at", "prior_failed": "failed_at"}
 
     def entry(moment: Column, count: str | None, change: int) -> Column:
-        return F.struct(moment.alias("moment"), F.lit(count).cast("string").alias("count"), F.lit(change).alias("change"))
+        return F.struct(moment.alias("moment"), F.lit(count).alias("count"), F.lit(change).alias("change"))
 
     entries = [entry(F.col("placed_at"), None, 0)]
     for count, time in counted.items():

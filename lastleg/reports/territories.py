@@ -50,13 +50,12 @@ def _zones_by_city(pins: DataFrame, links: DataFrame, areas: DataFrame) -> DataF
         .groupBy(F.col("node").alias("pin_code"))
         .agg(F.max_by("city_name", F.struct("weight", "other")).alias("closest_city"))
     )
-    is_zoned = F.col("zone_name").isNotNull() & (F.col("link_weight") > 0)
-    city = F.coalesce("city_name", "closest_city", F.col("pin_code").cast("string"))
-    zone = Window.partitionBy("district", "zone_name", F.when(~is_zoned, F.col("pin_code")))
+    district = F.xxhash64(F.coalesce("city_name", "closest_city"), F.when(F.col("link_weight") == 0, F.col("pin_code")))
+    zone = Window.partitionBy("district", "zone_name", F.when(F.col("zone_name").isNull(), F.col("pin_code")))
     return (
         pins.join(areas, "pin_code", "left")
         .join(closest, "pin_code", "left")
-        .withColumn("district", F.xxhash64(city))
+        .withColumn("district", district)
         .withColumn("community", F.min("pin_code").over(zone))
         .withColumnsRenamed({"pin_code": "node", "link_weight": "degree"})
     )

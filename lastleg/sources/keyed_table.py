@@ -1,11 +1,11 @@
-"""Inserts, updates and deletes by key, at a cost that follows the change and not the table."""
+"""Inserts, updates and deletes by key, which write only the rows that change."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.operators.joins import join_null_safe
+from lastleg.operators.joins import having_keys, join_null_safe
 from lastleg.sources.table import Batch, Table
 
 _CHANGE_NO = "change_no"
@@ -37,7 +37,7 @@ class KeyedTable:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted` in all of its columns."""
         stored = self._table.read()
-        return self._standing(join_null_safe(stored, wanted, wanted.columns, "left_semi"), stored)
+        return self._standing(having_keys(stored, wanted), stored)
 
     def upsert(self, rows: DataFrame, batch: Batch, clear: DataFrame | None = None) -> None:
         """Store the rows in place of those with their keys, and delete the other keys found in `clear`.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import MINUTE, add_seconds
 from lastleg.maintenance.history import EventHistory
 from lastleg.operators.funnel import ANSWERED, PENDING, find_milestones, funnel_events
-from lastleg.operators.joins import broadcast_if_small
 from lastleg.sources.keyed_table import KeyedTable
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
@@ -42,7 +41,7 @@ class UnassignedAlerts:
             return
         self._advance_clock(events, batch)
         arrived = funnel_events(events, _FUNNEL)
-        orders = broadcast_if_small(arrived.select("order_id").distinct())
+        orders = arrived.select("order_id").distinct()
         waiting = self._unanswered(self._history.with_earlier(arrived, orders))
         if self._watched.exists():
             waiting = waiting.unionByName(self._watched.read().join(orders, "order_id", "left_anti"))

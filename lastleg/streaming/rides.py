@@ -7,7 +7,6 @@ from lastleg.functions.clock import MINUTE, seconds_between, slot_of
 from lastleg.functions.status import has_status, time_of
 from lastleg.maintenance.history import EventHistory
 from lastleg.operators.events import timed_events, with_status
-from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
 from lastleg.sources.table import Batch
@@ -49,8 +48,7 @@ class Rides:
             time_of(Status.PickedUp).alias("picked_up_at"),
             time_of(Status.Delivered).alias("delivered_at"),
         ).distinct()
-        slots = broadcast_if_small(arrived.select(_SLOT).distinct())
-        self._rides.upsert(self._match(self._history.with_earlier(arrived, slots)), batch)
+        self._rides.upsert(self._match(self._history.with_earlier(arrived, arrived.select(_SLOT))), batch)
         self._history.record(arrived, batch)
 
     def _match(self, ends: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
 from lastleg.maintenance.history import EventHistory
 from lastleg.operators.events import with_status
-from lastleg.operators.joins import broadcast_if_small, look_up
+from lastleg.operators.joins import having_keys, look_up
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
 from lastleg.sources.scratch import materialize
@@ -56,14 +56,13 @@ class PartnerSessions:
             self._sessions.upsert(self._sessions_of(arrived), batch)
         elif not self._sessions.has_applied(batch):
             reopened = materialize(self._sessions_near(arrived))
-            activity = self._history.with_earlier(arrived, broadcast_if_small(self._by_slot(reopened).select(_SLOT)))
+            activity = self._history.with_earlier(arrived, self._by_slot(reopened).select(_SLOT))
             self._sessions.upsert(self._sessions_of(activity), batch, clear=reopened)
         self._history.record(arrived, batch)
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        stored = self._sessions.matching(broadcast_if_small(arrived.select("partner_id").distinct()))
-        slots = broadcast_if_small(arrived.select(_SLOT).distinct())
-        return self._by_slot(stored, margin=1).join(slots, _SLOT, "left_semi").drop("slot").distinct()
+        stored = self._sessions.matching(arrived.select("partner_id"))
+        return having_keys(self._by_slot(stored, margin=1), arrived.select(_SLOT)).drop("slot").distinct()
 
     def _by_slot(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
         first, last = (slot_of(end, self._max_pause) for end in ("session_start", "session_end"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import MINUTE, seconds_between
 from lastleg.functions.status import has_status
 from lastleg.operators.events import timed_events, with_status
-from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
 from lastleg.sources.table import Batch, Table
@@ -63,7 +62,7 @@ def zone_demand(feed: DataFrame, areas: DataFrame, sink: Sink, minutes: int = 60
     def add(fresh: DataFrame, batch: Batch) -> None:
         added = fresh.groupBy(*key).agg(F.count("*").alias("order_count"))
         if counts.exists():
-            both = added.unionByName(counts.matching(broadcast_if_small(added.select(*key))))
+            both = added.unionByName(counts.matching(added.select(*key)))
             added = both.groupBy(*key).agg(F.sum("order_count").alias("order_count"))
         counts.upsert(added, batch)
 

@@ -9,7 +9,7 @@ from tests.builders import Event, write_dataset
 
 REQUESTORS = ["guest"] * 8 + [f"R{number}" for number in range(20)] + ["r1", " R1", "Ré", "\t", "R" * 256, "", "  "]
 # The last two sort one way by code point and the other way in UTF-16.
-PARTNERS = ["P0"] * 4 + ["P1", "P2", "P3", "P4", "p1", "R1", 'P,"q"', "é" * 101, " ", "", "￮", "\U0001f6f5"]
+PARTNERS = ["P0"] * 4 + ["P1", "P2", "P3", "P4", "p1", "R1", 'P,"q"', "é" * 101, " ", "", "\uffee", "\U0001f6f5"]
 PINS = [1] * 5 + [2, 2, 3, 4, 5, 6, 0, -7, None]
 AREAS = [(1, "North", "Ash"), (2, "North", "Ash"), (3, None, "Ash"), (4, "North", "Birch"), (9, "South", "Birch")]
 
@@ -58,7 +58,8 @@ def messy_events(random: Random, orders: int) -> list[Event]:
     events += _order(random, "stuck", [random.choice(list(Status)).name for _ in range(250)])
     events += _order(random, "", _PATH) + [events[0]] * 70
     events += [row._replace(order_id=None) for row in random.sample(events, 70)]
-    events += [Event("undated", "U", "unstated", 1, None, None), Event("orderless", None, "P1", 1, "Cancelled", _STARTS[0])]
+    events.append(Event("undated", "U", "unstated", 1, None, None))
+    events.append(Event("orderless", None, "P1", 1, "Cancelled", _STARTS[0]))
     random.shuffle(events)
     return events
 
@@ -92,7 +93,7 @@ def _order(random: Random, order_id: str, path: list[str]) -> list[Event]:
 
 
 def _spelling(random: Random, status: str) -> str:
-    odd = [status.lower(), status.upper(), status.replace("e", "É"), status.replace("e", "é"), f"{status} ", ""]
+    odd = [status.lower(), status.upper(), status.replace("e", "É"), status.replace("e", "e\u0301"), f"{status} ", ""]
     return status if random.random() < 0.88 else random.choice([*odd, "ring twice, " * 20])
 
 
@@ -111,4 +112,5 @@ def _lines(random: Random, events: list[Event]) -> list[tuple]:
         "broken.csv": export(False) + _BAD_LINES,
         "header only.csv": [],
     }
+    files["sent again.csv"] = files["plain.csv"][::-1]
     return [(name, number, text) for name, body in files.items() for number, text in enumerate(["h", *body], start=1)]

@@ -1,6 +1,6 @@
 """Stopping a job just before each of its commits, as a lost machine might."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import count
 from unittest.mock import patch
 
@@ -14,21 +14,26 @@ class Stop(Exception):
     """Ends a run after the files of a change are written and before they count."""
 
 
-def run_with_stops(job: Callable[[], DataFrame], commits_allowed: Callable[[int], int] = lambda attempt: 1) -> DataFrame:
-    """Run the job again and again, each time allowing it only so many commits, until it gets to its end."""
-    create_text = Location.create_text
-    for attempt in count():
-        allowance = [None] * commits_allowed(attempt)
-
-        def commit(location: Location, text: str, allowance: list = allowance) -> None:
-            if not allowance:
-                raise Stop
-            allowance.pop()
-            create_text(location, text)
-
-        with patch.object(Location, "create_text", commit):
+def run_with_stops(job: Callable[[], DataFrame], commits: Sequence[int]) -> DataFrame:
+    """Start the job again and again, allowing each run so many commits, and at last let it finish."""
+    for run, allowed in enumerate(commits):
+        with patch.object(Location, "create_text", _failing_after(allowed, Location.create_text)):
             try:
-                return job()
+                result = job()
             except (Stop, StreamingQueryException) as error:
                 assert isinstance(error, Stop) or Stop.__qualname__ in str(error), error
-                assert attempt < 30, "the job does not get any further"
+            else:
+                assert run > 0, "the job was never stopped"
+                return result
+    return job()
+
+
+def _failing_after(allowed: int, create_text: Callable[[Location, str], None]) -> Callable[[Location, str], None]:
+    calls = count()
+
+    def commit(location: Location, text: str) -> None:
+        if next(calls) >= allowed:
+            raise Stop
+        create_text(location, text)
+
+    return commit

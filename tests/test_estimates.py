@@ -61,7 +61,8 @@ def test_stage_quantiles_are_durations_at_nearly_the_right_position(spark, data_
         for percent in (50, 90, 99):
             value, slack = row[f"p{percent}_seconds"], 0.002 * len(seconds) + 1
             assert (seconds == value).any()
-            assert (seconds < value).sum() + 1 - slack <= percent / 100 * len(seconds) <= (seconds <= value).sum() + slack
+            first_place, last_place = (seconds < value).sum() + 1, (seconds <= value).sum()
+            assert first_place - slack <= percent / 100 * len(seconds) <= last_place + slack
 
 
 def test_heavy_keys_hold_all_common_values_and_no_rare_one(spark, data_dir):

@@ -18,11 +18,11 @@ def test_statuses_ignore_case_and_accents_and_nothing_else(spark):
         "Delivered": "Delivered",
         "dELIVERED": "Delivered",
         "DÉLÍVERED": "Delivered",
-        "Déliverẹ́d": "Delivered",
-        "Pe" + "́" * 40 + "ndingAssignment": "PendingAssignment",
+        "De\u0301livere\u0301\u0323d": "Delivered",
+        "Pe" + "\u0301" * 40 + "ndingAssignment": "PendingAssignment",
         "Delivered ": None,
         "Delivered\n": None,
-        "Deli​vered": None,
+        "Deli\u200bvered": None,
         "Picked Up": None,
         "Canceled": None,
         "": None,
@@ -33,7 +33,7 @@ def test_statuses_ignore_case_and_accents_and_nothing_else(spark):
 
 
 def test_only_spaces_are_blank(spark):
-    expected = {None: False, "": False, "   ": False, "\t": True, " a ": True, " ": True}
+    expected = {None: False, "": False, "   ": False, "\t": True, " a ": True, "\u00a0": True}
     texts = frame(spark, [(text,) for text in expected], "text string")
     assert dict(texts.select("text", is_not_blank("text")).collect()) == expected
 
@@ -46,7 +46,8 @@ def test_ratios_are_rounded_once_with_halves_away_from_zero(spark):
 
 
 def test_a_clock_change_in_the_session_zone_moves_no_time(spark):
-    times = frame(spark, [(datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 9, 3, 30))], "a timestamp_ntz, b timestamp_ntz")
+    around_the_change = datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 9, 3, 30)
+    times = frame(spark, [around_the_change], "a timestamp_ntz, b timestamp_ntz")
     skipped = clock.add_seconds("a", 50 * clock.MINUTE)
     found = times.select(clock.minutes_between("b", "a", 2), skipped, clock.floor_time(skipped, 15 * clock.MINUTE))
     assert tuple(found.first()) == (-120, datetime(2025, 3, 9, 2, 20), datetime(2025, 3, 9, 2, 15))

@@ -89,9 +89,10 @@ def test_a_load_writes_only_the_groups_that_it_touches(spark, tmp_path):
     "plan", [loading.staging_append, updates.delivery_statistics_upsert, updates.requestor_statistics_upsert]
 )
 def test_a_merge_that_is_stopped_before_every_commit_ends_like_an_unbroken_one(spark, messy_dir, tmp_path, plan):
-    assert_as_defined(run_with_stops(lambda: plan(spark, messy_dir, str(tmp_path))), plan.__name__, messy_dir)
+    result = run_with_stops(lambda: plan(spark, messy_dir, str(tmp_path)), commits=[1] * 10)
+    assert_as_defined(result, plan.__name__, messy_dir)
 
 
 def test_a_full_refresh_that_is_stopped_ever_later_loads_no_file_twice(spark, messy_dir, tmp_path):
-    counts = run_with_stops(lambda: loading.full_refresh_run(spark, messy_dir, str(tmp_path)), lambda attempt: attempt + 2)
+    counts = run_with_stops(lambda: loading.full_refresh_run(spark, messy_dir, str(tmp_path)), [2, 2, 4])
     assert_as_defined(counts, "full_refresh_run", messy_dir)

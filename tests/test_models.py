@@ -9,8 +9,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from lastleg.catalog import plans_by_topic
 from lastleg.models import loyalty
+from lastleg.models.calibration import reliability_table
 from lastleg.plans import models
 from lastleg.schema import NORMAL_PATH
 from tests.builders import NOON, Event, at, event, frame, write_dataset
@@ -78,6 +78,12 @@ def test_a_stored_model_scores_without_training(spark, messy_dir, tmp_path, plan
     assert_same_rows(plan(spark, messy_dir, str(tmp_path), train=False).collect(), trained)
 
 
+def test_a_reliability_table_shows_what_each_threshold_catches(spark):
+    scored = frame(spark, [(0.1, False), (0.2, False), (0.3, True), (1.0, True)], "risk double, late boolean")
+    expected = [("late", 0.0, 3, 1, 0.2, 1 / 3, 1.0, 1.0), ("late", 0.5, 1, 1, 1.0, 1.0, 0.25, 0.5)]
+    assert_same_rows(reliability_table(scored, "late", bands=2).collect(), expected)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     anchors = defined_rows("order_anchor", medium_dir).dropna()
     counts = anchors.groupby([anchors.pin_code, anchors.pending_at.dt.date]).size().to_dict()
@@ -104,7 +110,8 @@ def test_five_segments_explain_most_of_the_spread(spark, medium_dir):
 def test_recommendations_are_new_pins_and_beat_the_most_popular(spark, medium_dir):
     log = defined_rows("timed_events", medium_dir).dropna(subset=["partner_id", "pin_code"])
     deliveries = log[(log.status == "Delivered") & (log.partner_id.str.strip(" ") != "")]
-    before, after = (rows.groupby("partner_id").pin_code.agg(set) for _, rows in deliveries.groupby(log.event_ts >= CUTOFF))
+    periods = deliveries.groupby(deliveries.event_ts >= CUTOFF)
+    before, after = (rows.groupby("partner_id").pin_code.agg(set) for _, rows in periods)
     popular = before.explode().value_counts().index
     found = models.partner_area_recommendations(spark, medium_dir).orderBy("place").toPandas()
     assert set(found.partner_id) == set(before.index)
@@ -147,7 +154,8 @@ def test_future_orders_and_habits_match_a_plain_count(spark, as_if_huge):
     expected = []
     for number, (requestor, time) in enumerate(orders):
         own = [other for who, other in orders if who == requestor]
-        prior, future = sum(time - span <= other < time for other in own), sum(time < other <= time + span for other in own)
+        prior = sum(time - span <= other < time for other in own)
+        future = sum(time < other <= time + span for other in own)
         if min(times) + span <= time <= max(times) - span:
             expected.append((requestor, 1, time.hour, 1 << prior.bit_length() >> 1, float(number), future))
     assert_same_rows(loyalty.waits_and_future_orders(frame(spark, log), days=3).collect(), expected)
@@ -166,9 +174,23 @@ def test_the_cost_of_waiting_is_recovered_although_keen_areas_wait_longer(spark)
     assert -0.22 < overall.effect_low < -0.2 < overall.effect_high < -0.18
 
 
-@pytest.mark.parametrize("name", plans_by_topic()["models"])
-def test_a_log_with_one_order_and_no_history_breaks_no_model(spark, tmp_path, name):
+@pytest.mark.parametrize(
+    ("plan", "rows"),
+    [
+        (models.delivery_time_prediction, 1),
+        (models.cancellation_risk, 1),
+        (models.delivery_failure_risk, 1),
+        (models.risk_calibration, 2),
+        (models.requestor_churn_risk, 0),
+        (models.area_demand_forecast, 0),
+        (models.requestor_segments, 1),
+        (models.order_anomaly_scores, 1),
+        (models.partner_area_recommendations, 0),
+        (models.wait_effect_on_loyalty, 0),
+    ],
+)
+def test_a_log_with_one_order_and_no_history_breaks_no_model(spark, tmp_path, plan, rows):
     log = [event("O1", status.name, CUTOFF + timedelta(minutes=status)) for status in NORMAL_PATH]
-    found = plans_by_topic()["models"][name](spark, write_dataset(tmp_path, log)).toPandas()
-    assert len(found) <= 1
+    found = plan(spark, write_dataset(tmp_path, log)).toPandas()
+    assert len(found) == rows
     assert found.filter(["risk", "predicted_minutes", "segment", "anomaly_score"]).notna().all(axis=None)

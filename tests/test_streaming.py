@@ -34,7 +34,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, messy_dir, t
     pq.write_table(rows.take(shuffled[::2]), tmp_path / source / "first.parquet")
     catch_up()
     pq.write_table(rows.take(shuffled[1::2]), tmp_path / source / "second.parquet")
-    assert_as_defined(run_with_stops(catch_up, lambda attempt: min(attempt, 1)), name, messy_dir)
+    assert_as_defined(run_with_stops(catch_up, commits=[0, 1, 1, 1]), name, messy_dir)
 
 
 @pytest.fixture

@@ -15,10 +15,8 @@ from tests.compare import assert_same_rows
 
 def order(requestor, order_id, pin, day, *steps):
     """Each step is a partner, a status and a time, which may name a day of its own."""
-    return [
-        Event(requestor, order_id, partner, pin, status, datetime.fromisoformat(time if "-" in time else f"{day} {time}"))
-        for partner, status, time in steps
-    ]
+    dated = [(partner, status, time if "-" in time else f"{day} {time}") for partner, status, time in steps]
+    return [Event(requestor, order_id, who, pin, status, datetime.fromisoformat(time)) for who, status, time in dated]
 
 
 NORMAL = order(
