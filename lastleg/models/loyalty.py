@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import DAY, MINUTE, add_seconds, seconds_between
 from lastleg.operators.events import hot_requestors, requestor_events, timed_events
-from lastleg.operators.funnel import ANSWERED, PENDING, with_order_values
+from lastleg.operators.funnel import ANSWERED, PENDING, reduce_with_milestones
 from lastleg.operators.joins import look_up
 from lastleg.operators.orders import ORDER_KEY
 from lastleg.operators.sequence import running_sum, scan
@@ -64,13 +64,13 @@ def wait_effect(events: DataFrame, days: int = 28) -> DataFrame:
 def waits_and_future_orders(events: DataFrame, days: int) -> DataFrame:
     """The stratum, `wait` in minutes and `future` orders of answered orders with so many days of log on each side."""
     values = {"anchor_pin": PENDING.pin, "wait": seconds_between(PENDING.time, ANSWERED.time) / MINUTE}
-    orders = materialize(
-        with_order_values(timed_events(events), [PENDING, ANSWERED], ["requestor_id"], **values)
-        .transform(requestor_events)
-        .groupBy(*ORDER_KEY, *values)
-        .agg(F.min("event_ts").alias("placed_at"))
-        .drop("order_id")
-    )
+
+    def place(events: DataFrame) -> DataFrame:
+        orders = requestor_events(events).groupBy(*ORDER_KEY, *values)
+        return orders.agg(F.min("event_ts").alias("placed_at")).drop("order_id")
+
+    funnel = [PENDING, ANSWERED]
+    orders = materialize(reduce_with_milestones(timed_events(events), funnel, values, place, ["requestor_id"]))
     span = days * DAY
     # An order counts as future from so many days before it, and then as prior for as many. Each entry is a time
     # relative to the order, and the changes to the two counts. The last entry is the order reading them.

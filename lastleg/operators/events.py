@@ -1,5 +1,6 @@
 """Selecting events and recognising their statuses."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,11 @@ def hot_orders(events: DataFrame) -> HotKeys:
     return HotKeys.find(order_events(events), "order_id")
 
 
+def by_order(events: DataFrame, plan: Callable[[DataFrame, HotKeys], DataFrame]) -> DataFrame:
+    """Run a plan that treats each order on its own, once for the ordinary orders and once for any hot ones."""
+    return hot_orders(events).apart(events, plan)
+
+
 def hot_requestors(events: DataFrame) -> HotKeys:
     """The requestors with too many events for one task."""
     return HotKeys.find(requestor_events(events), "requestor_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.status import has_status, status_name
 from lastleg.operators.events import hot_orders, timed_events, with_status
-from lastleg.operators.hot_keys import HotKeys
+from lastleg.operators.hot_keys import HotKeys, Plan
 from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
 
@@ -92,23 +92,23 @@ def find_milestones(events: DataFrame, funnel: Funnel) -> DataFrame:
     ).where(funnel[0].is_reached)
 
 
-def with_order_values(events: DataFrame, funnel: Funnel, keep: Sequence[str] = (), **values: Column) -> DataFrame:
-    """Every event, with `values` that are worked out once per order from its milestones.
+def reduce_with_milestones(
+    events: DataFrame, funnel: Funnel, values: dict[str, Column], reduce: Plan, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Give every event some `values` that follow from its order's milestones, and `reduce` each order's events.
 
     Events keep `order_id`, `event_ts`, `status`, `partner_id`, `pin_code` and the columns in `keep`. Those
-    without an order have no milestones. Unless there are hot orders the result stays partitioned by order, so
-    grouping it by order and anything else takes no further shuffle.
+    without an order have no milestones. `reduce` must group by the order, which takes no further shuffle.
     """
 
     def gathered(part: DataFrame) -> DataFrame:
         orders = _search_gathered(part, funnel, keep).withColumns(values)
-        return orders.selectExpr("order_id", *values, "inline(events)")
+        return reduce(orders.selectExpr("order_id", *values, "inline(events)"))
 
     def joined(part: DataFrame) -> DataFrame:
         part = materialize(part)
         orders = _search_by_depth(part, funnel, hot)
-        annotated = part.join(hot.broadcast(orders), "order_id", "left").withColumns(values)
-        return annotated.selectExpr("order_id", *values, *_EVENT_FIELDS, *keep)
+        return reduce(part.join(hot.broadcast(orders), "order_id", "left").withColumns(values))
 
     hot = HotKeys.find(events, "order_id")
     return hot.route(with_status(events).selectExpr("order_id", *_EVENT_FIELDS, *keep), ordinary=gathered, hot=joined)

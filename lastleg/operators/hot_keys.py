@@ -49,6 +49,14 @@ class HotKeys:
         is_hot = key.isNull() | listed if None in self.values else key.isNotNull() & listed
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
+    def apart(self, rows: DataFrame, plan: Callable[[DataFrame, "HotKeys"], DataFrame]) -> DataFrame:
+        """Split the rows once for a plan of several steps, telling it that its keys are all ordinary or all hot.
+
+        Uniting the two kinds after each step would cost the ordinary keys their partitioning, and so a shuffle.
+        """
+        none_hot, all_hot = HotKeys(self.column, ()), HotKeys(self.column, None)
+        return self.route(rows, ordinary=lambda part: plan(part, none_hot), hot=lambda part: plan(part, all_hot))
+
     def broadcast(self, one_row_per_hot_key: DataFrame) -> DataFrame:
         """Hint a broadcast if the list of keys bounds the size; otherwise leave the join to Spark."""
         return one_row_per_hot_key if self.values is None else F.broadcast(one_row_per_hot_key)

@@ -1,5 +1,7 @@
 """Reducing events to one row per requestor and order."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lastleg.functions.numbers import indicator
 from lastleg.functions.status import has_status, time_of
 from lastleg.functions.text import blank_to_null
 from lastleg.operators.events import order_events, requestor_events, timed_events, with_status
-from lastleg.operators.funnel import DELIVERED, PENDING, with_order_values
+from lastleg.operators.funnel import DELIVERED, PENDING, reduce_with_milestones
 from lastleg.schema import Rules, Status
 
 ORDER_KEY = ("order_id", "requestor_id")
@@ -40,12 +42,14 @@ def order_progress(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
     """What the events say about each order. Under the coded rules, that of later events can be combined in."""
     if rules is Rules.CODED:
         times = {"pending_at": time_of(Status.PendingAssignment), "delivered_at": time_of(Status.Delivered)}
-        timed = with_status(events).withColumns(times | {"placed_at": F.col("event_ts")})
-    else:
-        timed = with_order_values(
-            events, [PENDING, DELIVERED], ["requestor_id"], pending_at=PENDING.time, delivered_at=DELIVERED.time
-        ).withColumn("placed_at", F.coalesce("pending_at", "event_ts"))
-    return combine_progress(requestor_events(timed).withColumns(outcome_marks()))
+        return _progress(with_status(events).withColumns(times), placed_at=F.col("event_ts"))
+    times = {"pending_at": PENDING.time, "delivered_at": DELIVERED.time}
+    dated_by_anchor = partial(_progress, placed_at=F.coalesce("pending_at", "event_ts"))
+    return reduce_with_milestones(events, [PENDING, DELIVERED], times, dated_by_anchor, ["requestor_id"])
+
+
+def _progress(events: DataFrame, placed_at: Column) -> DataFrame:
+    return combine_progress(requestor_events(events).withColumns(outcome_marks() | {"placed_at": placed_at}))
 
 
 def outcome_marks() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import MINUTE, calendar_period, month_start
 from lastleg.functions.numbers import divide_half_up, shift_point, sums
 from lastleg.operators.events import partner_events
-from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, Milestone, with_order_values
+from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, Milestone, reduce_with_milestones
 from lastleg.operators.joins import look_up
 from lastleg.operators.stages import STAGES, stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, PARTNER_KEY, STATUS_TOTALS, Rules
@@ -84,21 +84,45 @@ def events_with_stages(events: DataFrame) -> DataFrame:
 
 
 def _contributions(events: DataFrame, rules: Rules) -> DataFrame:
-    """What each order brings to each group: counts of events, stage times, and how often the two kinds count."""
+    """What each order brings to each group: counts of events, stage times, and how often the two kinds count.
+
+    Stage times are whole hundredths of a minute.
+    """
+    values = {"anchor_pin": PENDING.pin, "anchor_month": month_start(PENDING.time)}
+    for stage, time in zip(STAGES, _TIMES):
+        values |= {time: divide_half_up(stage.seconds * 100, MINUTE), f"{time}_by": stage.end.partner}
+    marked = events.withColumn("has_status_text", F.col("order_status").isNotNull())
     if rules is Rules.CODED:
-        placed = _in_own_group(events)
-        stages_met = " + ".join(f"int({time} IS NOT NULL)" for time in _TIMES)
-        weights = (f"greatest(1, {stages_met}) AS count_weight", "events AS time_weight")
-    else:
-        placed = _in_anchor_group(events)
-        weights = ("1 AS count_weight", "1 AS time_weight")
+        return reduce_with_milestones(marked, DELIVERY_FUNNEL, values, _in_own_groups, ["has_status_text"])
+    values["first_month"] = month_start(_FIRST_EVENT.time)
+    funnel = (*DELIVERY_FUNNEL, _FIRST_EVENT)
+    return reduce_with_milestones(marked, funnel, values, _in_anchor_groups, ["has_status_text"])
+
+
+def _in_own_groups(events: DataFrame) -> DataFrame:
+    dated = events.withColumn("month", month_start("event_ts"))
+    counted = _count_per_order(dated, meets_stages="pin_code = anchor_pin AND month = anchor_month")
+    stages_met = " + ".join(f"int({time} IS NOT NULL)" for time in _TIMES)
+    return counted.selectExpr("*", f"greatest(1, {stages_met}) AS count_weight", "events AS time_weight")
+
+
+def _in_anchor_groups(events: DataFrame) -> DataFrame:
+    place = {
+        "pin_code": F.expr("if(anchor_month IS NULL, pin_code, anchor_pin)"),
+        "month": F.coalesce("anchor_month", "first_month", month_start("event_ts")),
+    }
+    counted = _count_per_order(events.withColumns(place), meets_stages="true")
+    return counted.selectExpr("*", "1 AS count_weight", "1 AS time_weight")
+
+
+def _count_per_order(events: DataFrame, meets_stages: str) -> DataFrame:
     figures = [
         "count(*) AS events",
         "sum(int(has_status_text)) AS events_with_status",
         *(f"sum(int(status <=> {status.value})) AS {total}" for status, total in STATUS_TOTALS.items()),
-        *(f"max(if(meets_stages AND partner_id = {time}_by, {time}, NULL)) AS {time}" for time in _TIMES),
+        *(f"max(if({meets_stages} AND partner_id = {time}_by, {time}, NULL)) AS {time}" for time in _TIMES),
     ]
-    return partner_events(placed).groupBy("order_id", *_GROUP).agg(*map(F.expr, figures)).selectExpr("*", *weights)
+    return partner_events(events).groupBy("order_id", *_GROUP).agg(*map(F.expr, figures))
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
@@ -108,34 +132,3 @@ def _add_up(contributions: DataFrame) -> DataFrame:
         terms |= {f"{time}_sum": f"time_weight * {time}", f"{time}_weight": f"time_weight * int({time} IS NOT NULL)"}
     tallies = contributions.groupBy(*_GROUP).agg(*sums(**{name: f"sign * {term}" for name, term in terms.items()}))
     return tallies.select("*", *calendar_period("month")).drop("month")
-
-
-def _with_stage_times(events: DataFrame, *dating: Milestone) -> DataFrame:
-    """Give each event its order's anchor PIN, and each stage's partner and time in hundredths of a minute.
-
-    The order's month is that of its anchor, or else of the first of the `dating` milestones that it has.
-    """
-    values = {
-        "is_anchored": PENDING.is_reached,
-        "anchor_pin": PENDING.pin,
-        "order_month": month_start(F.coalesce(*(milestone.time for milestone in (PENDING, *dating)))),
-    }
-    for stage, time in zip(STAGES, _TIMES):
-        values |= {time: divide_half_up(stage.seconds * 100, MINUTE), f"{time}_by": stage.end.partner}
-    marked = events.withColumn("has_status_text", F.col("order_status").isNotNull())
-    return with_order_values(marked, (*DELIVERY_FUNNEL, *dating), keep=["has_status_text"], **values)
-
-
-def _in_own_group(events: DataFrame) -> DataFrame:
-    dated = _with_stage_times(events).withColumn("month", month_start("event_ts"))
-    return dated.withColumn("meets_stages", F.expr("pin_code = anchor_pin AND month = order_month"))
-
-
-def _in_anchor_group(events: DataFrame) -> DataFrame:
-    return _with_stage_times(events, _FIRST_EVENT).withColumns(
-        {
-            "pin_code": F.expr("if(is_anchored, anchor_pin, pin_code)"),
-            "month": F.coalesce("order_month", month_start("event_ts")),
-            "meets_stages": F.lit(True),
-        }
-    )

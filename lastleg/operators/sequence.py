@@ -8,6 +8,8 @@ slice as extra rows. An ordinary window over each slice then sees what it would
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,13 +28,13 @@ _MAX_SLICES = 50_000
 class Measure:
     """A value to follow along a sequence.
 
-    `along_rows` is its window function. `reduce` sums up a slice, given the value and the row's position, and
+    `along_rows` is its window function. `of_slice` sums up a slice, given the value and the row's position, and
     `along_slices` turns those summaries into what each slice inherits.
     """
 
     value: Column
     along_rows: Callable[[str, WindowSpec], Column]
-    reduce: Callable[[str, Column], Column]
+    of_slice: Callable[[str, Column], Column]
     along_slices: Callable[[str, WindowSpec], Column]
 
 
@@ -40,7 +42,7 @@ def _running(value: Column, aggregate: Callable[[str], Column]) -> Measure:
     return Measure(
         value,
         along_rows=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-        reduce=lambda name, position: aggregate(name),
+        of_slice=lambda name, position: aggregate(name),
         along_slices=lambda name, window: aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1)),
     )
 
@@ -49,7 +51,7 @@ def _neighbour(value: Column, shift: Callable[[str], Column], nearest: Callable[
     def shifted(name: str, window: WindowSpec) -> Column:
         return shift(name).over(window)
 
-    return Measure(value, along_rows=shifted, reduce=nearest, along_slices=shifted)
+    return Measure(value, along_rows=shifted, of_slice=nearest, along_slices=shifted)
 
 
 def running_sum(value: Column) -> Measure:
@@ -82,9 +84,7 @@ def following(name: str) -> Measure:
     return _neighbour(F.col(name), F.lead, F.min_by)
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, **measures: Measure
-) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys, **measures: Measure) -> DataFrame:
     """Add the measures along each key's rows, taken in ascending order with nulls first.
 
     `hot` describes one of the keys. Ordinary keys take one window; hot keys are cut into equal slices.
@@ -117,7 +117,7 @@ def scan_in_slices(
     """
     rows = _with_values(rows.withColumn(_SLICE, slice_by), measures)
     totals = rows.groupBy(*keys, _SLICE).agg(
-        *(measure.reduce(name, F.struct(*order)).alias(name) for name, measure in measures.items())
+        *(measure.of_slice(name, F.struct(*order)).alias(name) for name, measure in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     inherited = totals.withColumns({name: m.along_slices(name, slices) for name, m in measures.items()})
@@ -136,9 +136,18 @@ def _along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures:
     return rows.withColumns({name: measure.along_rows(name, window) for name, measure in measures.items()})
 
 
-def distinct_for_scan(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    """Drop repeated rows ahead of a `scan`. Without hot keys the two steps share one shuffle."""
-    return rows.repartition(hot.column).distinct() if hot.values == () else rows.distinct()
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The distinct rows, where the keys and the order, which is never null, decide all other columns.
+
+    Ordinary keys compare neighbours, and so share their shuffle and sort with a `scan` that follows.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_repeat = reduce(and_, (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order))
+    return hot.route(
+        rows,
+        ordinary=lambda part: part.withColumn("_is_repeat", is_repeat).where("NOT _is_repeat").drop("_is_repeat"),
+        hot=lambda part: part.distinct(),
+    )
 
 
 def with_next_time(

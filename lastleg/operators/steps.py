@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import seconds_between
 from lastleg.operators.events import hot_orders, order_events, timed_events, with_catalog_entry
 from lastleg.operators.hot_keys import HotKeys
-from lastleg.operators.sequence import Measure, distinct_for_scan, position, previous, scan
+from lastleg.operators.sequence import Measure, drop_repeats, position, previous, scan
 
 _STEP_ORDER = ("event_ts", "status_rank")
 _EVENT_ORDER = (*_STEP_ORDER, "partner_id", "pin_code", "order_status", "requestor_id")
@@ -35,9 +35,12 @@ def order_timeline(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def order_steps(events: DataFrame, catalog: DataFrame, hot: HotKeys, **measures: Measure) -> DataFrame:
     """An order's steps: its distinct pairs of a time and a known status, with the catalog's columns."""
+
+    def steps(known: DataFrame, hot: HotKeys) -> DataFrame:
+        return along_steps(drop_repeats(known, ["order_id"], _STEP_ORDER, hot), hot, **measures)
+
     known = with_catalog_entry(timed_events(events), catalog, "inner")
-    steps = distinct_for_scan(known.select("order_id", "event_ts", *catalog.columns), hot)
-    return along_steps(steps, hot, **measures)
+    return hot.apart(known.select("order_id", "event_ts", *catalog.columns), steps)
 
 
 def along_steps(steps: DataFrame, hot: HotKeys, **measures: Measure) -> DataFrame:

@@ -1,6 +1,7 @@
 """How orders really move through their statuses."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,22 +10,26 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import day_of, month_start, seconds_between
 from lastleg.functions.numbers import indicator, sums, whole_quotient
-from lastleg.operators.events import hot_orders, order_events
+from lastleg.operators.events import by_order, hot_orders, order_events
 from lastleg.operators.funnel import PENDING, Milestone, find_milestones
+from lastleg.operators.hot_keys import HotKeys
 from lastleg.operators.quantiles import with_quantiles
 from lastleg.operators.sequence import following, position, previous, running_sum, scan, scan_evenly
 from lastleg.operators.steps import along_steps, order_steps
 from lastleg.schema import NORMAL_PATH, Status
+from lastleg.settings import HOT_KEY_ROWS
 from lastleg.sources.scratch import materialize
 
 _MOVE = ["from_status", "to_status"]
 _PATH_SEPARATOR = ">"
-_STEPS_PER_PIECE = 10_000
 
 
 def status_history(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each order's periods in one status, without gaps or overlaps. The last is open-ended and current."""
-    hot = hot_orders(events)
+    return by_order(events, partial(_periods, catalog))
+
+
+def _periods(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
     steps = order_steps(events, catalog, hot, before=previous("status_name"), next_ts=following("event_ts"))
     opens_period = ~F.col("status_name").eqNullSafe(F.col("before"))
     is_current = F.count("next_ts") < F.count("*")
@@ -90,17 +95,9 @@ def lifecycle_faults(events: DataFrame, catalog: DataFrame, allowed_moves: DataF
 
 def status_transitions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each pair of neighbouring statuses: how often the move happens, in how many orders, and how fast."""
-    hot = hot_orders(events)
-    steps = order_steps(events, catalog, hot, from_status=previous("status_name"), since=previous("event_ts"))
-    moves = steps.where(F.col("from_status").isNotNull()).select(
-        "order_id",
-        "from_status",
-        F.col("status_name").alias("to_status"),
-        seconds_between("since", "event_ts").alias("seconds"),
-    )
     # Counting each order's first such move gives the distinct orders without a second pass over the log.
     counts = (
-        scan(moves, ["order_id", *_MOVE], ["seconds"], hot, occurrence=position())
+        by_order(events, partial(_numbered_moves, catalog))
         .groupBy(*_MOVE, "seconds")
         .agg(F.count("*").alias("frequency"), F.count_if(F.col("occurrence") == 1).alias("orders"))
     )
@@ -118,15 +115,21 @@ def status_transitions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+    steps = order_steps(events, catalog, hot, from_status=previous("status_name"), since=previous("event_ts"))
+    moves = steps.where(F.col("from_status").isNotNull()).select(
+        "order_id",
+        "from_status",
+        F.col("status_name").alias("to_status"),
+        seconds_between("since", "event_ts").alias("seconds"),
+    )
+    return scan(moves, ["order_id", *_MOVE], ["seconds"], hot, occurrence=position())
+
+
 def path_variants(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every distinct path of statuses, repeats written once, ranked by the number of orders that took it."""
-    steps = order_steps(events, catalog, hot_orders(events), place=position(), before=previous("status_name"))
-    change = F.when(~F.col("status_name").eqNullSafe(F.col("before")), F.col("status_name"))
-    parts = steps.withColumns({"status_path": change, "first_ts": F.col("event_ts"), "last_ts": F.col("event_ts")})
-    # A path is spelt in pieces first, so that no task gathers all the steps of a very long order.
-    pieces = _join_parts(parts.withColumn("piece", whole_quotient(F.col("place"), _STEPS_PER_PIECE)), "piece")
     paths = materialize(
-        _join_parts(pieces)
+        by_order(events, partial(_paths, catalog))
         .groupBy("status_path")
         .agg(F.count("*").alias("order_count"), F.avg(seconds_between("first_ts", "last_ts")).alias("mean_seconds"))
     )
@@ -138,6 +141,18 @@ def path_variants(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return ranked.select("status_path", "path_rank", "order_count", share, "mean_seconds")
 
 
+def _paths(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+    steps = order_steps(events, catalog, hot, place=position(), before=previous("status_name"))
+    change = F.when(~F.col("status_name").eqNullSafe(F.col("before")), F.col("status_name"))
+    parts = steps.withColumns({"status_path": change, "first_ts": F.col("event_ts"), "last_ts": F.col("event_ts")})
+    # A hot order's path is spelt in pieces first, so that no task gathers all its steps.
+    return hot.route(
+        parts.withColumn("piece", whole_quotient(F.col("place"), HOT_KEY_ROWS.get(events.sparkSession))),
+        ordinary=_join_parts,
+        hot=lambda long_orders: _join_parts(_join_parts(long_orders, "piece")),
+    )
+
+
 def _join_parts(parts: DataFrame, *within: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "status_path")))["status_path"]
     return parts.groupBy("order_id", *within).agg(
@@ -193,18 +208,10 @@ def outcome_odds(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Spark reduces the log to at most a couple of hundred move counts per PIN, and each chain is solved in a task.
     """
-    steps = order_steps(
-        events,
-        catalog,
-        hot_orders(events),
-        finals_so_far=running_sum(indicator(F.col("is_final"))),
-        next_status=following("status_name"),
-    )
-    per_order = steps.where(F.col("finals_so_far") == 0).groupBy("order_id", "status_name", "next_status").count()
-    pins = order_events(events).groupBy("order_id").agg(F.min("pin_code").alias("pin_code"))
-    moves = per_order.join(pins, "order_id").groupBy("pin_code", "status_name", "next_status")
     return (
-        moves.agg(F.sum("count").alias("moves"))
+        by_order(events, partial(_open_moves, catalog))
+        .groupBy("pin_code", "status_name", "next_status")
+        .agg(F.sum("count").alias("moves"))
         .groupBy("pin_code")
         .applyInPandas(
             _chain_solver(p_delivered=Status.Delivered.name, p_cancelled=Status.Cancelled.name),
@@ -213,6 +220,14 @@ def outcome_odds(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _open_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each order's smallest PIN, with the `count` of each move that it made before its first final status."""
+    finals = running_sum(indicator(F.col("is_final")))
+    steps = order_steps(events, catalog, hot, finals_so_far=finals, next_status=following("status_name"))
+    moves = steps.where(F.col("finals_so_far") == 0).groupBy("order_id", "status_name", "next_status").count()
+    return moves.join(order_events(events).groupBy("order_id").agg(F.min("pin_code").alias("pin_code")), "order_id")
+
+
 def _chain_solver(**endings: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-PIN function. As a closure it travels with the task, so executors need not have this package."""
 

@@ -8,7 +8,7 @@ from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.components import connected_components
 from lastleg.operators.effects import partner_effects
-from lastleg.operators.events import hot_orders, with_status
+from lastleg.operators.events import by_order, with_status
 from lastleg.operators.joins import look_up
 from lastleg.operators.pagerank import pagerank
 from lastleg.operators.stages import RIDE, stage_times
@@ -51,7 +51,7 @@ def failure_rings(events: DataFrame, min_orders: int = 2) -> DataFrame:
 
 def handover_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each partner's handovers given and taken, and their PageRank in the graph of handovers."""
-    handovers = changes_of_partner(events, hot_orders(events))
+    handovers = by_order(events, changes_of_partner)
     edges = handovers.selectExpr("from_partner_id AS source", "to_partner_id AS target", "1 AS weight")
     return pagerank(edges, damping).toDF("partner_id", "given_count", "taken_count", "reliance")
 

@@ -7,15 +7,16 @@ from lastleg.functions.clock import MINUTE, month_start, seconds_between
 from lastleg.functions.numbers import indicator
 from lastleg.functions.status import has_status
 from lastleg.functions.text import is_not_blank
-from lastleg.operators.events import hot_orders, timed_events, with_status
+from lastleg.operators.events import by_order, timed_events, with_status
 from lastleg.operators.hot_keys import HotKeys
 from lastleg.operators.intervals import overlapping_pairs, split_by_day
 from lastleg.operators.joins import broadcast_if_small
-from lastleg.operators.sequence import distinct_for_scan, position, previous, scan, with_next_time
+from lastleg.operators.sequence import drop_repeats, position, previous, scan, with_next_time
 from lastleg.operators.stages import DELIVER, stage_times
 from lastleg.schema import Status
 from lastleg.sources.scratch import materialize
 
+_ACCEPTANCE_ORDER = ("handed_at", "to_partner_id")
 _JOB_MARKS = {
     "delivered": Status.Delivered,
     "dropped": Status.Dropped,
@@ -39,25 +40,21 @@ def changes_of_partner(events: DataFrame, hot: HotKeys) -> DataFrame:
     """Each acceptance of an order by another partner than the one who accepted it before."""
     accepted = _work(events).where(has_status(Status.Accepted))
     acceptances = accepted.selectExpr("order_id", "event_ts AS handed_at", "partner_id AS to_partner_id")
-    return scan(
-        distinct_for_scan(acceptances, hot),
-        ["order_id"],
-        ["handed_at", "to_partner_id"],
-        hot,
-        from_partner_id=previous("to_partner_id"),
-        taken_at=previous("handed_at"),
-    ).where(F.col("from_partner_id") != F.col("to_partner_id"))
+    before = {"from_partner_id": previous("to_partner_id"), "taken_at": previous("handed_at")}
+    distinct = drop_repeats(acceptances, ["order_id"], _ACCEPTANCE_ORDER, hot)
+    return scan(distinct, ["order_id"], _ACCEPTANCE_ORDER, hot, **before).where("from_partner_id != to_partner_id")
 
 
 def handovers(events: DataFrame) -> DataFrame:
     """Each time an order passed to another partner, when the first one dropped it, and the time that was lost."""
-    hot = hot_orders(events)
-    numbered = scan(
-        changes_of_partner(events, hot), ["order_id"], ["handed_at", "to_partner_id"], hot, handover_no=position()
-    )
-    dropped = _work(events).where(has_status(Status.Dropped))
-    drops = dropped.selectExpr("order_id", "partner_id AS from_partner_id", "event_ts AS dropped_at")
-    return with_next_time(numbered, "taken_at", drops, "dropped_at", ["order_id", "from_partner_id"], hot).select(
+
+    def with_drops(events: DataFrame, hot: HotKeys) -> DataFrame:
+        numbered = scan(changes_of_partner(events, hot), ["order_id"], _ACCEPTANCE_ORDER, hot, handover_no=position())
+        dropped = _work(events).where(has_status(Status.Dropped))
+        drops = dropped.selectExpr("order_id", "partner_id AS from_partner_id", "event_ts AS dropped_at")
+        return with_next_time(numbered, "taken_at", drops, "dropped_at", ["order_id", "from_partner_id"], hot)
+
+    return by_order(events, with_drops).select(
         "order_id",
         F.col("handover_no").cast("int"),
         "from_partner_id",

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start, seconds_between
-from lastleg.functions.status import time_of
+from lastleg.functions.status import has_status, time_of
 from lastleg.operators.events import requestor_events, timed_events
-from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, with_order_values
+from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, reduce_with_milestones
 from lastleg.operators.joins import having_keys, join_null_safe
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import delivery_statistics
@@ -41,12 +41,15 @@ def delivery_time_disagreements(events: DataFrame) -> DataFrame:
     The partner summary runs from the order's anchor to the first delivery after it. The requestor summary looks
     only at that requestor's events, and runs to the last delivery.
     """
-    own_times = F.min(time_of(Status.PendingAssignment)), F.max(time_of(Status.Delivered))
+
+    def per_requestor(events: DataFrame) -> DataFrame:
+        seconds = seconds_between(F.min(time_of(Status.PendingAssignment)), F.max(time_of(Status.Delivered)))
+        return requestor_events(events).groupBy(*ORDER_KEY, "partner_seconds").agg(seconds.alias("requestor_seconds"))
+
+    values = {"partner_seconds": DELIVER.seconds}
+    ends = with_status(timed_events(events)).where(has_status(Status.PendingAssignment, Status.Delivered))
     return (
-        with_order_values(timed_events(events), DELIVER.funnel, ["requestor_id"], partner_seconds=DELIVER.seconds)
-        .transform(requestor_events)
-        .groupBy(*ORDER_KEY, "partner_seconds")
-        .agg(seconds_between(*own_times).alias("requestor_seconds"))
+        reduce_with_milestones(ends, DELIVER.funnel, values, per_requestor, ["requestor_id"])
         .where(~F.col("partner_seconds").eqNullSafe(F.col("requestor_seconds")))
         .select("requestor_id", "order_id", "partner_seconds", "requestor_seconds")
     )
@@ -77,14 +80,12 @@ def lost_stages(events: DataFrame) -> DataFrame:
             reason.alias("reason"),
         )
 
-    return (
-        with_order_values(timed_events(events), DELIVERY_FUNNEL, **values)
-        .withColumn("in_month", month_start("event_ts") == F.col("anchor_month"))
-        .groupBy("order_id", *values)
-        .agg(F.array(*map(judged, STAGES)).alias("stages"))
-        .select("order_id", F.inline("stages"))
-        .dropna(subset=["partner_id", "reason"])
-    )
+    def judge(events: DataFrame) -> DataFrame:
+        dated = events.withColumn("in_month", month_start("event_ts") == F.col("anchor_month"))
+        return dated.groupBy("order_id", *values).agg(F.array(*map(judged, STAGES)).alias("stages"))
+
+    orders = reduce_with_milestones(timed_events(events), DELIVERY_FUNNEL, values, judge)
+    return orders.select("order_id", F.inline("stages")).dropna(subset=["partner_id", "reason"])
 
 
 def requestor_restatements(log: DataFrame, new_events: DataFrame) -> DataFrame:

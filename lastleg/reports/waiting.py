@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import MINUTE, month_start, seconds_between
 from lastleg.functions.numbers import whole_quotient
 from lastleg.operators.events import timed_events
-from lastleg.operators.funnel import ANSWERED, PENDING, Milestone, find_milestones, with_order_values
+from lastleg.operators.funnel import ANSWERED, PENDING, Milestone, find_milestones, reduce_with_milestones
 from lastleg.schema import Status
 
 
@@ -42,12 +42,12 @@ def acceptance_survival(events: DataFrame, areas: DataFrame) -> DataFrame:
         "answered_at": ANSWERED.time,
         "was_accepted": ANSWERED.status.eqNullSafe(Status.Accepted.value),
     }
-    seconds = seconds_between("pending_at", F.coalesce("answered_at", F.max("event_ts")))
-    waits = (
-        with_order_values(timed_events(events), [PENDING, ANSWERED], **values)
-        .groupBy("order_id", *values)
-        .agg(whole_quotient(seconds, MINUTE).alias("wait_minute"))
-    )
+
+    def measure(events: DataFrame) -> DataFrame:
+        seconds = seconds_between("pending_at", F.coalesce("answered_at", F.max("event_ts")))
+        return events.groupBy("order_id", *values).agg(whole_quotient(seconds, MINUTE).alias("wait_minute"))
+
+    waits = reduce_with_milestones(timed_events(events), [PENDING, ANSWERED], values, measure)
     minutes = (
         waits.join(areas, F.col("anchor_pin") == F.col("pin_code"))
         .groupBy("city_name", "wait_minute")
