@@ -6,34 +6,31 @@ from pyspark.sql import functions as F
 from lastleg.functions.text import fold_case_and_accents
 from lastleg.schema import Status
 
-
 # Matches text that is no longer than a status once its combining accents are gone. It gives up early on a long note.
 _STATUS_SIZED = rf"\A(?:\p{{M}}*+\P{{M}}){{1,{max(len(status.name) for status in Status)}}}+\p{{M}}*+\z"
 
 
-def _look_up(table: dict, key: Column) -> Column:
-    entries = ", ".join(f"{entry!r}, {value!r}" for entry, value in table.items())
-    return F.try_element_at(F.expr(f"map({entries})"), key)
+def _translated(name: str, table: dict) -> Column:
+    cases = " ".join(f"WHEN {entry!r} THEN {value!r}" for entry, value in table.items())
+    return F.expr(f"CASE {name} {cases} END")
 
 
-def status_code(text: Column) -> Column:
-    """The `Status` value that the text spells, or null. Only unusual spellings pay for being folded."""
-    folded = F.when(text.rlike(_STATUS_SIZED), fold_case_and_accents(text))
-    return F.coalesce(
-        _look_up({status.name: status.value for status in Status}, text),
-        _look_up({status.name.lower(): status.value for status in Status}, folded),
-    )
+def status_code(name: str) -> Column:
+    """The `Status` value that a column's text spells, or null. Only unusual spellings pay for being folded."""
+    folded = F.when(F.col(name).rlike(_STATUS_SIZED), fold_case_and_accents(name))
+    place = F.find_in_set(folded, F.lit(",".join(status.name.lower() for status in Status)))
+    return F.coalesce(_translated(name, {status.name: status.value for status in Status}), F.nullifzero(place))
 
 
-def status_name(code: Column) -> Column:
-    """The proper spelling of a `Status` value."""
-    return _look_up({status.value: status.name for status in Status}, code)
+def status_name(name: str) -> Column:
+    """The proper spelling of the `Status` value in a column."""
+    return _translated(name, {status.value: status.name for status in Status})
 
 
-def status_key(text: Column) -> Column:
+def status_key(name: str) -> Column:
     """A join key that is equal for all spellings of a status, known or not."""
-    usual = _look_up({status.name: status.name.lower() for status in Status}, text)
-    return F.coalesce(usual, fold_case_and_accents(text))
+    usual = _translated(name, {status.name: status.name.lower() for status in Status})
+    return F.coalesce(usual, fold_case_and_accents(name))
 
 
 def has_status(*statuses: Status) -> Column:

@@ -93,7 +93,7 @@ class PartnerSummary:
         change = materialize(tally_changes(earlier, events, self._rules))
         stored = self._summary.matching(change.select(*PARTNER_KEY))
         tallies = add_tallies(change.unionByName(stored.selectExpr(*change.columns)))
-        self._summary.upsert(self._published(tallies.where(F.col("events") > 0)), batch, clear=change)
+        self._summary.upsert(self._published(tallies.where("events > 0")), batch, clear=change.where("events < 0"))
 
     def _published(self, tallies: DataFrame) -> DataFrame:
         stored = StructType([*DELIVERY_STATISTICS, *tallies.drop(*PARTNER_KEY).schema])

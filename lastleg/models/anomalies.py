@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import seconds_between
 from lastleg.operators.events import hot_orders
 from lastleg.operators.joins import look_up
-from lastleg.operators.sequence import following, previous
+from lastleg.operators.sequence import following, position, previous
 from lastleg.operators.steps import order_steps
 
 START, END = "(start)", "(end)"
@@ -23,14 +23,8 @@ _EVERYDAY_BITS = 5
 
 def order_moves(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every move of every order, with its `seconds` and their `time_band`. Each band is twice as long as the last."""
-    steps = order_steps(
-        events,
-        catalog,
-        hot_orders(events),
-        before=previous("status_name"),
-        since=previous("event_ts"),
-        until=following("event_ts"),
-    )
+    measures = {"before": previous("status_name"), "since": previous("event_ts"), "until": following("event_ts")}
+    steps = order_steps(events, catalog, hot_orders(events), step_no=position(), **measures)
 
     def move(source: Column, target: Column, seconds: Column) -> Column:
         return F.struct(source.alias("from_status"), target.alias("to_status"), seconds.alias("seconds"))
@@ -38,7 +32,8 @@ def order_moves(events: DataFrame, catalog: DataFrame) -> DataFrame:
     arrival = move(F.coalesce("before", F.lit(START)), F.col("status_name"), seconds_between("since", "event_ts"))
     ending = move(F.col("status_name"), F.lit(END), F.lit(None).cast("long"))
     moves = F.when(F.col("until").isNull(), F.array(arrival, ending)).otherwise(F.array(arrival))
-    return steps.select("order_id", F.inline(moves)).withColumn("time_band", F.floor(F.log2(F.col("seconds") + 1)))
+    band = F.floor(F.log2(F.col("seconds") + 1))
+    return steps.select("order_id", "step_no", F.inline(moves)).withColumn("time_band", band)
 
 
 def train(moves: DataFrame) -> DataFrame:
@@ -78,9 +73,10 @@ def score(moves: DataFrame, model: DataFrame) -> DataFrame:
     return (
         look_up(moves, model, _CELL)
         .withColumn("excess", excess)
+        .where((F.col("excess") > 0) | (F.col("to_status") == END))
         .groupBy("order_id")
         .agg(
-            (F.count("*") - 1).alias("step_count"),
+            F.max("step_no").alias("step_count"),
             F.sum("excess").alias("anomaly_score"),
             F.max(oddity).alias("oddest"),
         )

@@ -16,18 +16,18 @@ _SAMPLE_RANGE = 2**53
 
 def with_status(events: DataFrame) -> DataFrame:
     """Add `status`: the `Status` value that `order_status` spells, ignoring case and accents, or null."""
-    return events.withColumn("status", status_code(F.col("order_status")))
+    return events.withColumn("status", status_code("order_status"))
 
 
 def with_status_name(events: DataFrame) -> DataFrame:
     """Add `status_name`: the proper spelling of `order_status`, or null if it is unknown."""
-    return events.withColumn("status_name", status_name(status_code(F.col("order_status"))))
+    return with_status(events).withColumn("status_name", status_name("status")).drop("status")
 
 
 def with_catalog_entry(events: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Add the catalog's columns for each event's status. An inner join keeps only known statuses."""
-    entries = catalog.withColumn("_spelling", status_key(F.col("status_name")))
-    spelt = events.withColumn("_spelling", status_key(F.col("order_status")))
+    entries = catalog.withColumn("_spelling", status_key("status_name"))
+    spelt = events.withColumn("_spelling", status_key("order_status"))
     return spelt.join(entries, "_spelling", how).drop("_spelling")
 
 

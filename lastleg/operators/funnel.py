@@ -116,7 +116,7 @@ def reduce_with_milestones(
 
 def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Just the events, and the columns, that can decide the funnel's milestones."""
-    spelt = _candidates(with_status(events), funnel).withColumn("order_status", status_name(F.col("status")))
+    spelt = _candidates(with_status(events), funnel).withColumn("order_status", status_name("status"))
     return spelt.drop("status")
 
 

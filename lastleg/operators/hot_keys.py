@@ -35,7 +35,7 @@ class HotKeys:
         limit = HOT_KEY_ROWS.get(rows.sparkSession)
         fraction = min(1.0, _EXPECTED_HITS / limit)
         counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
-        found = counts.where(F.col("count") > limit * fraction).take(MAX_LISTED_KEYS + 1)
+        found = counts.where(F.col("count") > limit * fraction).orderBy(column).take(MAX_LISTED_KEYS + 1)
         return cls(column, tuple(row[0] for row in found) if len(found) <= MAX_LISTED_KEYS else None)
 
     def route(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:

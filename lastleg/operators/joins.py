@@ -14,6 +14,16 @@ _BYTES_PER_VALUE = 32
 _GREATEST_EXPANSION = 64
 
 
+def fits_broadcast(stored_rows: DataFrame, stored_bytes: int) -> bool:
+    """Whether stored rows of plain columns are small enough to broadcast, going by their size in memory."""
+    limit = BROADCAST_BYTES.get(stored_rows.sparkSession)
+    if stored_bytes > limit or stored_bytes * _GREATEST_EXPANSION <= limit:
+        return stored_bytes <= limit
+    text = F.concat_ws("", *(name for name, data_type in stored_rows.dtypes if data_type == "string"))
+    size = stored_rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(stored_rows.columns))).first()[0]
+    return (size or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a join side of plain columns once, and hint a broadcast only if its measured size allows it.
 
@@ -59,11 +69,5 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows stored, and whether they are few enough to broadcast."""
-    limit = BROADCAST_BYTES.get(rows.sparkSession)
     rows, stored_bytes = materialize_with_size(rows)
-    if stored_bytes > limit or stored_bytes * _GREATEST_EXPANSION <= limit:
-        return rows, stored_bytes <= limit
-    text = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
-    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns))).first()[0]
-    return rows, (size or 0) <= limit
+    return rows, fits_broadcast(rows, stored_bytes)

@@ -1,12 +1,12 @@
 """Checking that columns can serve as a table's key."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.operators.joins import having_keys
+
 
 class KeyViolation(ValueError):
     """A key is null or occurs more than once."""
@@ -14,14 +14,21 @@ class KeyViolation(ValueError):
 
 def has_null(key: Sequence[str]) -> Column:
     """Whether any column of the key is null."""
-    return reduce(or_, (F.col(name).isNull() for name in key))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in key))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key value that holds a null or repeats. `distinct_rows` tells plain copies from conflicts."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """Each key value that holds a null or repeats. `distinct_rows` tells plain copies from conflicts.
+
+    A first pass counts just the hashes of the keys, so that whole rows are compared only where there is cause.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    tally = hashed.groupBy("_key_hash").agg(((F.count("*") > 1) | F.bool_or(has_null(key))).alias("is_suspect"))
+    suspects = having_keys(hashed, tally.where("is_suspect").select("_key_hash"))
     return (
-        versions.groupBy(*key)
+        suspects.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .withColumn("has_null", has_null(key))
         .where(F.col("has_null") | (F.col("row_count") > 1))
@@ -31,6 +38,6 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Fail, naming a few offenders, unless the key is never null and never repeated."""
     counts = rows.groupBy(*key).count()
-    examples = counts.where(has_null(key) | (F.col("count") > 1)).take(3)
+    examples = counts.where(has_null(key) | (F.col("count") > 1)).orderBy(*key).take(3)
     if examples:
         raise KeyViolation(f"null or repeated keys, such as {[row.asDict() for row in examples]}")

@@ -8,6 +8,7 @@ from lastleg.operators.requestor_summary import summarise_orders
 from lastleg.reports import quality, reconciliation
 from lastleg.schema import EVENT_KEY, REQUESTOR_KEY
 from lastleg.sources.dataset import read_catalog, read_log
+from lastleg.sources.scratch import materialize
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the requestor summary on which a strict refresh would fail."""
     summary = summarise_orders(order_facts(read_log(spark, data_dir)))
-    return keys.key_violations(summary.select(*REQUESTOR_KEY), REQUESTOR_KEY)
+    return keys.key_violations(materialize(summary.select(*REQUESTOR_KEY)), REQUESTOR_KEY)
 
 
 def requestor_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

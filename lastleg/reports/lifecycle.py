@@ -30,18 +30,27 @@ def status_history(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _periods(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
-    steps = order_steps(events, catalog, hot, before=previous("status_name"), next_ts=following("event_ts"))
-    opens_period = ~F.col("status_name").eqNullSafe(F.col("before"))
-    is_current = F.count("next_ts") < F.count("*")
-    return (
-        along_steps(steps, hot, period_no=running_sum(indicator(opens_period)))
-        .groupBy("order_id", F.col("period_no").cast("int").alias("period_no"), "status_name")
-        .agg(
-            F.min("event_ts").alias("valid_from"),
-            F.when(~is_current, F.max("next_ts")).alias("valid_to"),
-            F.count("*").alias("step_count"),
-            is_current.alias("is_current"),
-        )
+    """Each period is read off its first step and the next step that either opens a period or ends the order."""
+    steps = order_steps(
+        events, catalog, hot, step_no=position(), before=previous("status_name"), after=following("status_name")
+    )
+    marks = steps.withColumn("opened_at", F.expr("if(status_name <=> before, NULL, event_ts)"))
+    periods = along_steps(
+        marks.where("opened_at IS NOT NULL OR after IS NULL"),
+        hot,
+        period_no=position(),
+        valid_to=following("opened_at"),
+        next_no=following("step_no"),
+    )
+    is_current = F.col("valid_to").isNull()
+    return periods.where(F.col("opened_at").isNotNull()).select(
+        "order_id",
+        F.col("period_no").cast("int"),
+        "status_name",
+        F.col("opened_at").alias("valid_from"),
+        "valid_to",
+        (F.coalesce("next_no", "step_no") - F.col("step_no") + indicator(is_current)).alias("step_count"),
+        is_current.alias("is_current"),
     )
 
 
@@ -224,7 +233,11 @@ def _open_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFram
     """Each order's smallest PIN, with the `count` of each move that it made before its first final status."""
     finals = running_sum(indicator(F.col("is_final")))
     steps = order_steps(events, catalog, hot, finals_so_far=finals, next_status=following("status_name"))
-    moves = steps.where(F.col("finals_so_far") == 0).groupBy("order_id", "status_name", "next_status").count()
+    moves = hot.route(
+        steps.where(F.col("finals_so_far") == 0).select("order_id", "status_name", "next_status"),
+        ordinary=lambda part: part.withColumn("count", F.lit(1)),
+        hot=lambda part: part.groupBy(part.columns).count(),
+    )
     return moves.join(order_events(events).groupBy("order_id").agg(F.min("pin_code").alias("pin_code")), "order_id")
 
 

@@ -112,7 +112,7 @@ def repeated_statuses(events: DataFrame, min_rows: int = 10) -> DataFrame:
     return (
         with_status(order_events(events))
         .where(F.col("status").isNotNull())
-        .groupBy("order_id", "partner_id", status_name(F.col("status")).alias("status_name"))
+        .groupBy("order_id", "partner_id", status_name("status").alias("status_name"))
         .agg(
             F.count("*").alias("event_rows"),
             F.min("event_ts").alias("first_event_at"),

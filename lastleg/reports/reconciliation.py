@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start, seconds_between
-from lastleg.functions.status import has_status, time_of
+from lastleg.functions.status import time_of
 from lastleg.operators.events import requestor_events, timed_events
 from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, reduce_with_milestones
 from lastleg.operators.joins import having_keys, join_null_safe
@@ -47,9 +47,8 @@ def delivery_time_disagreements(events: DataFrame) -> DataFrame:
         return requestor_events(events).groupBy(*ORDER_KEY, "partner_seconds").agg(seconds.alias("requestor_seconds"))
 
     values = {"partner_seconds": DELIVER.seconds}
-    ends = with_status(timed_events(events)).where(has_status(Status.PendingAssignment, Status.Delivered))
     return (
-        reduce_with_milestones(ends, DELIVER.funnel, values, per_requestor, ["requestor_id"])
+        reduce_with_milestones(timed_events(events), DELIVER.funnel, values, per_requestor, ["requestor_id"])
         .where(~F.col("partner_seconds").eqNullSafe(F.col("requestor_seconds")))
         .select("requestor_id", "order_id", "partner_seconds", "requestor_seconds")
     )

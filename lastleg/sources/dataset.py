@@ -1,9 +1,11 @@
 """The input tables. A dataset is a folder that holds each as `<name>.parquet`, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg import schema
+from lastleg.operators.joins import fits_broadcast
 from lastleg.sources.declared import conform
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import scratch_folder
@@ -54,17 +56,17 @@ def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone and city of each PIN."""
-    return read_parquet(spark, f"{data_dir}/pin_areas.parquet", schema.PIN_AREAS)
+    return _read_small(spark, f"{data_dir}/pin_areas.parquet", schema.PIN_AREAS)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known statuses, their rank and whether they end an order."""
-    return read_parquet(spark, f"{data_dir}/status_catalog.parquet", schema.STATUS_CATALOG)
+    return _read_small(spark, f"{data_dir}/status_catalog.parquet", schema.STATUS_CATALOG)
 
 
 def read_allowed_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status changes that the lifecycle allows."""
-    return read_parquet(spark, f"{data_dir}/allowed_moves.parquet", schema.ALLOWED_MOVES)
+    return _read_small(spark, f"{data_dir}/allowed_moves.parquet", schema.ALLOWED_MOVES)
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,9 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV lines as a stream."""
     return stream_parquet(spark, f"{data_dir}/upload_lines.parquet", schema.UPLOAD_LINES)
+
+
+def _read_small(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """A table that is joined to the log on a handful of keys, for which shuffling the log would be ruinous."""
+    rows = read_parquet(spark, path, declared)
+    return F.broadcast(rows) if fits_broadcast(rows, Location(spark, path).size()) else rows

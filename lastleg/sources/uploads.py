@@ -69,13 +69,14 @@ def write_exports(lines: DataFrame, path: str) -> None:
 
 def _parse(lines: DataFrame) -> DataFrame:
     closed = F.concat("line_text", F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
-    split = lines.withColumn("_fields", fields)
+    is_plain = ~F.col("line_text").contains('"')
+    quoted_fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
+    split = lines.withColumn("_fields", F.when(is_plain, F.split("line_text", ",")).otherwise(quoted_fields))
     # Produced by a generator, the fields are not worked out again for each filter that follows.
     record = F.struct(
         *(_unquote(F.get("_fields", position)).alias(name) for position, name in enumerate(EVENT_COLUMNS)),
         F.size("_fields").alias("_field_count"),
-        closed.rlike(_WELL_QUOTED).alias("_well_quoted"),
+        (is_plain | closed.rlike(_WELL_QUOTED)).alias("_well_quoted"),
     )
     reason = (
         F.when(~F.col("_well_quoted"), "quoting")

@@ -25,11 +25,12 @@ def test_statuses_ignore_case_and_accents_and_nothing_else(spark):
         "Deli\u200bvered": None,
         "Picked Up": None,
         "Canceled": None,
+        "delivered,dropped": None,
         "": None,
         None: None,
     }
-    spellings = frame(spark, [(text,) for text in expected], "text string")
-    assert dict(spellings.select("text", status_name(status_code(F.col("text")))).collect()) == expected
+    spellings = frame(spark, [(text,) for text in expected], "text string").withColumn("code", status_code("text"))
+    assert dict(spellings.select("text", status_name("code")).collect()) == expected
 
 
 def test_only_spaces_are_blank(spark):
