@@ -1,7 +1,8 @@
 """Tables that are kept current by merging in each batch of events instead of being rebuilt.
 
 Each has `apply(events, batch)` and `read()`. A batch may hold late, repeated or out-of-order events, and one
-that has been applied is skipped, so the same classes serve weekly loads and live streams.
+that has been applied is skipped, so the same classes serve weekly loads and live streams. The result lies at
+`path`, and what is needed to revise it in a table beside it.
 """
 
 from typing import Protocol
@@ -46,9 +47,9 @@ def merge_feed(target: Incremental, log: DataFrame, feed: DataFrame) -> DataFram
 class StageMetrics:
     """The stage table. A batch replaces the stages of its orders, which may also correct or withdraw some."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._stages = KeyedTable(spark, f"{output}/live_stage_metrics", ["order_id"])
-        self._history = EventHistory(spark, f"{output}/live_stage_metrics_events")
+    def __init__(self, spark: SparkSession, path: str):
+        self._stages = KeyedTable(spark, path, ["order_id"])
+        self._history = EventHistory(spark, f"{path}_events")
 
     def read(self) -> DataFrame:
         return self._stages.read()
@@ -71,11 +72,11 @@ class PartnerSummary:
     Pass the `opening_log` to have it read in place rather than copied into the job's history.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rules: Rules, opening_log: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules, opening_log: DataFrame | None = None):
         self._rules = rules
         self._reads_log_in_place = opening_log is not None
-        self._summary = KeyedTable(spark, f"{output}/live_delivery_statistics", PARTNER_KEY)
-        self._history = EventHistory(spark, f"{output}/live_delivery_statistics_events", opening_log)
+        self._summary = KeyedTable(spark, path, PARTNER_KEY)
+        self._history = EventHistory(spark, f"{path}_events", opening_log)
 
     def read(self) -> DataFrame:
         return self._summary.read().select(DELIVERY_STATISTICS.names)
@@ -107,9 +108,9 @@ class RequestorSummary:
     now, are then summarised again; one that is left without orders is deleted. No earlier event is read.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._summary = KeyedTable(spark, f"{output}/live_requestor_statistics", REQUESTOR_KEY)
-        self._orders = KeyedTable(spark, f"{output}/live_requestor_statistics_orders", ORDER_KEY)
+    def __init__(self, spark: SparkSession, path: str):
+        self._summary = KeyedTable(spark, path, REQUESTOR_KEY)
+        self._orders = KeyedTable(spark, f"{path}_orders", ORDER_KEY)
 
     def read(self) -> DataFrame:
         return self._summary.read()
@@ -153,9 +154,9 @@ class OrderStates:
     _CURRENT = ("last_event_at", "status_rank", "partner_id", "pin_code", "status_name", "is_final")
     _COLUMNS = ("order_id", "status_name", "is_final", "partner_id", "pin_code", "first_event_at", "last_event_at")
 
-    def __init__(self, spark: SparkSession, output: str, catalog: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         self._catalog = catalog
-        self._states = KeyedTable(spark, f"{output}/order_states", ["order_id"])
+        self._states = KeyedTable(spark, path, ["order_id"])
 
     def read(self) -> DataFrame:
         return self._states.read().select(*self._COLUMNS)

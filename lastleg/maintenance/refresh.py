@@ -33,15 +33,21 @@ class Refresh:
     set_aside: int = 0
 
 
-def partner_table(spark: SparkSession, output: str) -> Table:
+def table_path(output: str, name: str, rules: Rules) -> str:
+    """Where a table lies. Each set of rules has tables of its own, so that their figures are never mixed."""
+    return f"{output}/{name}" if rules is Rules.CODED else f"{output}/{name}_{rules.value}"
+
+
+def partner_table(spark: SparkSession, output: str, rules: Rules = Rules.CODED) -> Table:
     """The stored partner summary. It has a folder per month, so one month can be read or replaced alone."""
-    return Table(spark, f"{output}/{PARTNER_SUMMARY}", partition_by=["year_of_order", "month_of_order"])
+    return Table(spark, table_path(output, PARTNER_SUMMARY, rules), partition_by=["year_of_order", "month_of_order"])
 
 
 def refresh_delivery_statistics(events: DataFrame, output: str, rules: Rules = Rules.CODED) -> Refresh:
     """Replace the stored partner summary."""
-    table = partner_table(events.sparkSession, output)
-    table.replace(delivery_statistics(events, rules))
+    table = partner_table(events.sparkSession, output, rules)
+    with scratch_scope():
+        table.replace(delivery_statistics(events, rules))
     return _report(table)
 
 
@@ -53,8 +59,8 @@ def refresh_requestor_statistics(
     Orders without any time give rows without a month. These are set aside in a table of their own, unless
     `strict` is set: then they raise `KeyViolation` and the stored summary stays as it was.
     """
-    table = Table(events.sparkSession, f"{output}/{REQUESTOR_SUMMARY}")
-    undated = Table(events.sparkSession, f"{output}/{REQUESTOR_SUMMARY}_undated")
+    table = Table(events.sparkSession, table_path(output, REQUESTOR_SUMMARY, rules))
+    undated = Table(events.sparkSession, f"{table.path}_undated")
     with scratch_scope():
         summary = materialize(summarise_orders(order_facts(events, rules)))
         require_key(summary if strict else dated(summary), REQUESTOR_KEY)
@@ -89,8 +95,8 @@ def full_refresh(
         refresh_delivery_statistics(staging.events(), output, rules)
     if REQUESTOR_SUMMARY in summaries:
         refreshed = refresh_requestor_statistics(staging.events(), output, rules, strict)
-        Table(spark, f"{output}/top_requestors").replace(top_requestors(refreshed.rows))
-    tables = {name: Table(spark, f"{output}/{name}") for name in SUMMARIES}
+        Table(spark, table_path(output, "top_requestors", rules)).replace(top_requestors(refreshed.rows))
+    tables = {name: Table(spark, table_path(output, name, rules)) for name in SUMMARIES}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
     return table_counts(staging=staging.events(), **stored)
 

@@ -14,19 +14,19 @@ from lastleg.sources.scratch import scratch_folder
 def delivery_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the partner summary current by merging each load into the groups that it affects."""
     log = read_log(spark, data_dir)
-    summary = PartnerSummary(spark, output or scratch_folder(spark), Rules.CODED, opening_log=log)
-    return merge_feed(summary, log, read_feed(spark, data_dir))
+    path = f"{output or scratch_folder(spark)}/merged_delivery_statistics"
+    return merge_feed(PartnerSummary(spark, path, Rules.CODED, opening_log=log), log, read_feed(spark, data_dir))
 
 
 def requestor_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the requestor summary current load by load, even where a late event moves an order to another month."""
-    summary = RequestorSummary(spark, output or scratch_folder(spark))
+    summary = RequestorSummary(spark, f"{output or scratch_folder(spark)}/merged_requestor_statistics")
     return merge_feed(summary, read_log(spark, data_dir), read_feed(spark, data_dir))
 
 
 def order_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each order's current status, from loads that arrive late, repeated and out of order."""
-    states = OrderStates(spark, output or scratch_folder(spark), read_catalog(spark, data_dir))
+    states = OrderStates(spark, f"{output or scratch_folder(spark)}/order_states", read_catalog(spark, data_dir))
     return merge_feed(states, read_log(spark, data_dir), read_feed(spark, data_dir))
 
 

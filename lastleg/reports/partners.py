@@ -10,7 +10,7 @@ from lastleg.functions.text import is_not_blank
 from lastleg.operators.events import by_order, timed_events, with_status
 from lastleg.operators.hot_keys import HotKeys
 from lastleg.operators.intervals import overlapping_pairs, split_by_day
-from lastleg.operators.joins import broadcast_if_small
+from lastleg.operators.joins import look_up
 from lastleg.operators.sequence import drop_repeats, position, previous, scan, with_next_time
 from lastleg.operators.stages import DELIVER, stage_times
 from lastleg.schema import Status
@@ -88,7 +88,7 @@ def scorecard(events: DataFrame) -> DataFrame:
     career = Window.partitionBy("partner_id").orderBy("job_month")
     worked_last_month = F.lag("job_month").over(career) == F.add_months("job_month", -1)
     change = F.col("jobs") - F.when(worked_last_month, F.lag("jobs").over(career)).otherwise(0)
-    return months.join(broadcast_if_small(standings), ["job_month", "drop_rate"]).select(
+    return look_up(months, standings, ["job_month", "drop_rate"]).select(
         *months.columns, "drop_standing", change.alias("jobs_change")
     )
 

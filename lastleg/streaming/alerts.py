@@ -1,5 +1,7 @@
 """Alerts for orders that no partner accepts in time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _FUNNEL = (PENDING, ANSWERED)
 
 def unassigned_alerts(feed: DataFrame, sink: Sink, minutes: int = 10) -> LiveTable:
     """Store an alert for each order that is neither accepted nor cancelled within so many minutes."""
-    return sink.maintain("unassigned_alerts", feed, UnassignedAlerts(sink.spark, sink.folder, minutes))
+    return sink.maintain("unassigned_alerts", feed, partial(UnassignedAlerts, minutes=minutes))
 
 
 class UnassignedAlerts:
@@ -26,12 +28,12 @@ class UnassignedAlerts:
     own. An order that does get one, however late, is judged again, which may move or withdraw its alert.
     """
 
-    def __init__(self, spark: SparkSession, output: str, minutes: int):
+    def __init__(self, spark: SparkSession, path: str, minutes: int):
         self._allowed_seconds = minutes * MINUTE
-        self._alerts = KeyedTable(spark, f"{output}/unassigned_alerts", ["order_id"])
-        self._watched = Table(spark, f"{output}/unassigned_alerts_watched")
-        self._clock = Table(spark, f"{output}/unassigned_alerts_clock")
-        self._history = EventHistory(spark, f"{output}/unassigned_alerts_events")
+        self._alerts = KeyedTable(spark, path, ["order_id"])
+        self._watched = Table(spark, f"{path}_watched")
+        self._clock = Table(spark, f"{path}_clock")
+        self._history = EventHistory(spark, f"{path}_events")
 
     def read(self) -> DataFrame:
         return self._alerts.read()

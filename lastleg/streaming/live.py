@@ -68,6 +68,7 @@ class Sink:
         with default_settings(self.spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-    def maintain(self, name: str, rows: DataFrame, target: Incremental) -> LiveTable:
-        """Merge each micro-batch into the target."""
-        return LiveTable(target.read, [self.start(name, rows, target.apply)])
+    def maintain(self, name: str, rows: DataFrame, table_at: Callable[[SparkSession, str], Incremental]) -> LiveTable:
+        """Merge each micro-batch into the table of this name."""
+        table = table_at(self.spark, f"{self.folder}/{name}")
+        return LiveTable(table.read, [self.start(name, rows, table.apply)])

@@ -1,5 +1,7 @@
 """Matching each pickup with the deliveries of its order that follow soon after."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _SLOT = ["order_id", "slot"]
 def match_rides(feed: DataFrame, sink: Sink, max_minutes: int = 90) -> LiveTable:
     """Store each pair of a pickup and a delivery, whichever arrives first. A pickup stands alone until then."""
     ends = with_status(timed_events(feed)).where(has_status(Status.PickedUp, Status.Delivered))
-    rides = Rides(sink.spark, sink.folder, max_minutes)
+    rides = partial(Rides, max_minutes=max_minutes)
     return sink.maintain("rides", ends.select("order_id", "status", "event_ts"), rides)
 
 
@@ -29,10 +31,10 @@ class Rides:
     the work small even for an order whose app repeats a status without end.
     """
 
-    def __init__(self, spark: SparkSession, output: str, max_minutes: int):
+    def __init__(self, spark: SparkSession, path: str, max_minutes: int):
         self._max_seconds = max_minutes * MINUTE
-        self._rides = KeyedTable(spark, f"{output}/rides", _SLOT)
-        self._history = EventHistory(spark, f"{output}/rides_events")
+        self._rides = KeyedTable(spark, path, _SLOT)
+        self._history = EventHistory(spark, f"{path}_events")
 
     def read(self) -> DataFrame:
         return self._rides.read().drop("slot")

@@ -4,6 +4,8 @@ Time is cut into slots as long as the longest pause allowed. A partner's events
 to one session, so sessions are found among slots, of which even the busiest partner has only a few a day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +31,17 @@ def partner_sessions(feed: DataFrame, sink: Sink, max_pause_minutes: int = 60) -
     Spark's own session windows close at a watermark, after which a late event could no longer join two of them.
     """
     work = with_status(feed).where(is_not_blank("partner_id") & F.col("event_ts").isNotNull())
-    sessions = PartnerSessions(sink.spark, sink.folder, max_pause_minutes)
+    sessions = partial(PartnerSessions, max_pause_minutes=max_pause_minutes)
     return sink.maintain("partner_sessions", work.select("partner_id", "order_id", "status", "event_ts"), sessions)
 
 
 class PartnerSessions:
     """The sessions, beside what each partner did per slot and order. A batch redoes only the sessions next to it."""
 
-    def __init__(self, spark: SparkSession, output: str, max_pause_minutes: int):
+    def __init__(self, spark: SparkSession, path: str, max_pause_minutes: int):
         self._max_pause = max_pause_minutes * MINUTE
-        self._sessions = KeyedTable(spark, f"{output}/partner_sessions", _SESSION)
-        self._history = EventHistory(spark, f"{output}/partner_sessions_activity")
+        self._sessions = KeyedTable(spark, path, _SESSION)
+        self._history = EventHistory(spark, f"{path}_activity")
 
     def read(self) -> DataFrame:
         return self._sessions.read()

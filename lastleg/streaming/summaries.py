@@ -1,5 +1,7 @@
 """The stage table and the two monthly summaries, kept current from the feed in place of a full refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from lastleg.maintenance.incremental import PartnerSummary, RequestorSummary, StageMetrics
@@ -9,15 +11,15 @@ from lastleg.streaming.live import LiveTable, Sink
 
 def stage_metrics(feed: DataFrame, sink: Sink) -> LiveTable:
     """Insert, correct and withdraw the stages of orders as their events arrive."""
-    return sink.maintain("stage_metrics", feed.select(*EVENT_COLUMNS), StageMetrics(sink.spark, sink.folder))
+    return sink.maintain("live_stage_metrics", feed.select(*EVENT_COLUMNS), StageMetrics)
 
 
-def delivery_statistics(feed: DataFrame, sink: Sink, rules: Rules = Rules.DOCUMENTED) -> LiveTable:
-    """Update the groups of the partner summary that each micro-batch affects. Every arrival counts, even a repeat."""
-    summary = PartnerSummary(sink.spark, sink.folder, rules)
-    return sink.maintain("delivery_statistics", feed.select(*EVENT_COLUMNS), summary)
+def delivery_statistics(feed: DataFrame, sink: Sink) -> LiveTable:
+    """Update the affected groups of the partner summary under the documented rules. Even a repeat counts."""
+    summary = partial(PartnerSummary, rules=Rules.DOCUMENTED)
+    return sink.maintain("live_delivery_statistics", feed.select(*EVENT_COLUMNS), summary)
 
 
 def requestor_statistics(feed: DataFrame, sink: Sink) -> LiveTable:
     """Update the rows of the requestor summary that each micro-batch affects."""
-    return sink.maintain("requestor_statistics", feed.select(*EVENT_COLUMNS), RequestorSummary(sink.spark, sink.folder))
+    return sink.maintain("live_requestor_statistics", feed.select(*EVENT_COLUMNS), RequestorSummary)

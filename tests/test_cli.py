@@ -24,4 +24,4 @@ def test_refresh_goes_from_exports_to_summaries(spark, tmp_path, capsys):
     (tmp_path / "uploads" / "day.csv").write_bytes("\r\n".join(lines).encode())
     main(["refresh", str(tmp_path / "tables"), "--uploads", str(tmp_path / "uploads"), "--rules", "documented"])
     assert "requestor_statistics" in capsys.readouterr().out
-    assert Table(spark, f"{tmp_path}/tables/delivery_statistics").read().first().time_to_deliver == 30
+    assert Table(spark, f"{tmp_path}/tables/delivery_statistics_documented").read().first().time_to_deliver == 30

@@ -1,9 +1,11 @@
 """Refreshes and merges: repeatable, resumable, and no wider than they need to be."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
+from lastleg.maintenance.history import EventHistory
 from lastleg.maintenance.incremental import PartnerSummary, RequestorSummary, StageMetrics
 from lastleg.maintenance.refresh import (
     full_refresh,
@@ -66,21 +68,29 @@ def test_a_backfill_rewrites_only_its_month(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "make",
-    [RequestorSummary, StageMetrics, lambda spark, output: PartnerSummary(spark, output, Rules.DOCUMENTED)],
+    [RequestorSummary, StageMetrics, partial(PartnerSummary, rules=Rules.DOCUMENTED)],
     ids=["requestors", "stages", "partners"],
 )
 def test_a_late_anchor_moves_its_order_and_leaves_no_empty_month(spark, tmp_path, make):
-    table = make(spark, str(tmp_path))
+    table = make(spark, f"{tmp_path}/table")
     table.apply(frame(spark, [event("O1", "PendingAssignment", 0), event("O1", "Accepted", 1)]), Batch("test", 0))
     table.apply(frame(spark, [event("O1", "PendingAssignment", DECEMBER)]), Batch("test", 1))
     assert [row.month_of_order for row in table.read().collect()] == [12]
 
 
+def test_a_long_history_is_rewritten_as_one_folder_without_losing_a_batch(spark, tmp_path):
+    history = EventHistory(spark, str(tmp_path), max_batches=2)
+    for number in (0, 1, 2, 2):
+        history.record(frame(spark, [event("O1", "Accepted", number)]), Batch("test", number))
+    assert len(Table(spark, str(tmp_path)).folders()) == 1
+    assert history.matching(frame(spark, [("O1",)], "order_id string")).count() == 3
+
+
 def test_a_load_writes_only_the_groups_that_it_touches(spark, tmp_path):
-    summary = PartnerSummary(spark, str(tmp_path), Rules.CODED)
+    summary = PartnerSummary(spark, f"{tmp_path}/summary", Rules.CODED)
     summary.apply(frame(spark, [event(f"O{n}", "Accepted", 0, partner=f"P{n}") for n in range(9)]), Batch("test", 0))
     summary.apply(frame(spark, [event("O3", "Delivered", 9, partner="P3")]), Batch("test", 1))
-    latest = spark.read.parquet(Table(spark, f"{tmp_path}/live_delivery_statistics").folders()[-1])
+    latest = spark.read.parquet(Table(spark, f"{tmp_path}/summary").folders()[-1])
     assert {row.partner_id for row in latest.collect()} == {"P3"}
     assert summary.read().count() == 9
 
