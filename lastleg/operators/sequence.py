@@ -38,6 +38,9 @@ class Measure:
     along_slices: Callable[[str, WindowSpec], Column]
 
 
+Measures = dict[str, Measure]
+
+
 def _running(value: Column, aggregate: Callable[[str], Column]) -> Measure:
     return Measure(
         value,
@@ -104,8 +107,9 @@ def scan_evenly(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     slices = min(math.ceil(tagged.count() / HOT_KEY_ROWS.get(rows.sparkSession)), _MAX_SLICES)
     if slices <= 1:
         return _along(_with_values(tagged.drop("_tag"), measures), keys, order, measures)
-    ranges = tagged.repartitionByRange(slices, *keys, *order, "_tag").withColumn("_tag", F.spark_partition_id())
-    return scan_in_slices(materialize(ranges), keys, order, F.col("_tag"), **measures).drop("_tag")
+    ranges = tagged.repartitionByRange(slices, *keys, *order, "_tag").withColumn(_SLICE, F.spark_partition_id())
+    padded = _pad_slices(materialize(ranges.drop("_tag")), keys, order, measures)
+    return _along_slices(padded.repartitionById(slices, _SLICE), keys, order, measures)
 
 
 def scan_in_slices(
@@ -115,23 +119,31 @@ def scan_in_slices(
 
     `slice_by` must never fall as the order rises.
     """
-    rows = _with_values(rows.withColumn(_SLICE, slice_by), measures)
+    return _along_slices(_pad_slices(rows.withColumn(_SLICE, slice_by), keys, order, measures), keys, order, measures)
+
+
+def _pad_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
+    """Put a row before and after each slice with what it inherits from the others."""
+    rows = _with_values(rows, measures)
     totals = rows.groupBy(*keys, _SLICE).agg(
         *(measure.of_slice(name, F.struct(*order)).alias(name) for name, measure in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    inherited = totals.withColumns({name: m.along_slices(name, slices) for name, m in measures.items()})
-    ends = inherited.withColumn(_SIDE, F.explode(F.array(F.lit(-1), F.lit(1))))
-    padded = rows.withColumn(_SIDE, F.lit(0)).unionByName(ends, allowMissingColumns=True)
+    inherited = totals.withColumns({name: measure.along_slices(name, slices) for name, measure in measures.items()})
+    ends = inherited.withColumn(_SIDE, F.explode(F.lit([-1, 1])))
+    return rows.withColumn(_SIDE, F.lit(0)).unionByName(ends, allowMissingColumns=True)
+
+
+def _along_slices(padded: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
     measured = _along(padded, [*keys, _SLICE], [_SIDE, *order], measures)
     return measured.where(F.col(_SIDE) == 0).drop(_SLICE, _SIDE)
 
 
-def _with_values(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+def _with_values(rows: DataFrame, measures: Measures) -> DataFrame:
     return rows.withColumns({name: measure.value for name, measure in measures.items()})
 
 
-def _along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+def _along(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: measure.along_rows(name, window) for name, measure in measures.items()})
 

@@ -43,12 +43,11 @@ def test_measures_see_the_whole_key(spark, configure, hot):
 
 def test_identical_rows_are_cut_into_slices_too(spark, configure):
     configure(HOT_KEY_ROWS.key, 50)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     copies = spark.range(2000).selectExpr("'a' AS key", "0 AS place")
     numbered = scan(copies, ["key"], ["place"], HotKeys("key", ("a",)), number=position())
     rows = numbered.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(rows["number"]) == list(range(1, 2001))
-    assert rows["task"].value_counts().max() < 1000
+    assert rows["task"].value_counts().max() < 100
 
 
 @HOT_KEYS
