@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.operators.events import order_events
 from lastleg.operators.joins import having_keys
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
@@ -42,3 +43,8 @@ class EventHistory:
             return self._opening_log
         recorded = self._table.read()
         return recorded if self._opening_log is None else self._opening_log.unionByName(recorded)
+
+
+def events_continued_by(feed: DataFrame, log: DataFrame) -> DataFrame:
+    """The log's events of the orders in a feed. As the opening log, they spare each load a scan of the whole."""
+    return materialize(having_keys(log, order_events(feed).select("order_id")))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastleg.operators.bloom import likely_matches
 from lastleg.operators.hot_keys import HotKeys
 from lastleg.settings import BROADCAST_BYTES
-from lastleg.sources.scratch import materialize_with_size
+from lastleg.sources.scratch import materialize, materialize_with_size
 
 _BYTES_PER_VALUE = 32
 # Files that would fit even if their rows were this many times larger in memory are not read to find out.
@@ -44,14 +45,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A null-safe left, semi or anti join to a table with one row, or very few, for each key.
+    """A null-safe left or anti join to a table with one row, or very few, for each key.
 
     A small table is broadcast. Of a large one just the entries of hot keys are, so their rows are not shuffled.
-    Finding those keys reads the rows an extra time.
+    The keys must have the same types on both sides.
     """
     table, is_small = _measured(table)
     if is_small:
         return join_null_safe(rows, F.broadcast(table), keys, how)
+    return _join_around_hot_keys(rows, table, keys, how)
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `wanted` in all of its columns, which must have the same types.
+
+    If the keys are too many to broadcast, a Bloom filter keeps most other rows out of the shuffle.
+    """
+    wanted, is_small = _measured(wanted.distinct())
+    if is_small:
+        return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    likely = likely_matches(rows, wanted, BROADCAST_BYTES.get(rows.sparkSession))
+    return _join_around_hot_keys(rows if likely is None else materialize(likely), wanted, wanted.columns, "left_semi")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    rows, stored_bytes = materialize_with_size(rows)
+    return rows, fits_broadcast(rows, stored_bytes)
+
+
+def _join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
     rows = rows.withColumn("_digest", digest)
     hot = HotKeys.find(rows, "_digest")
@@ -61,13 +83,3 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         ordinary=lambda part: join_null_safe(part, table, keys, how),
         hot=lambda part: join_null_safe(part, broadcast_if_small(hot_entries), keys, how),
     ).drop("_digest")
-
-
-def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `wanted` in all of its columns."""
-    return look_up(rows, wanted.distinct(), wanted.columns, "left_semi")
-
-
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    rows, stored_bytes = materialize_with_size(rows)
-    return rows, fits_broadcast(rows, stored_bytes)

@@ -19,12 +19,12 @@ _OUTCOMES = {"is_delivered": Status.Delivered, "is_cancelled": Status.Cancelled,
 
 # How two partial views of an order combine. Taking a view in twice changes nothing.
 _COMBINE = {
-    "placed_at": F.min,
-    "pin_code": F.min,
-    **dict.fromkeys(_OUTCOMES, F.max),
-    "delivering_partner": F.max,
-    "pending_at": F.min,
-    "delivered_at": F.max,
+    "placed_at": "min",
+    "pin_code": "min",
+    **dict.fromkeys(_OUTCOMES, "max"),
+    "delivering_partner": "max",
+    "pending_at": "min",
+    "delivered_at": "max",
 }
 
 
@@ -60,7 +60,8 @@ def outcome_marks() -> dict[str, Column]:
 
 def combine_progress(views: DataFrame, *extra: Column) -> DataFrame:
     """Reduce any number of partial views of each order to one, with any extra aggregates."""
-    return views.groupBy(*ORDER_KEY).agg(*(combine(name).alias(name) for name, combine in _COMBINE.items()), *extra)
+    combined = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in _COMBINE.items()]
+    return views.groupBy(*ORDER_KEY).agg(*combined, *extra)
 
 
 def facts_from_progress(progress: DataFrame) -> DataFrame:

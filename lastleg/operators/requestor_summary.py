@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.numbers import divide_half_up, rounded_ratio, shift_point
+from lastleg.functions.numbers import divide_half_up, rounded_ratio, shift_point, sums
 from lastleg.operators.joins import look_up
 from lastleg.operators.orders import order_facts, orders_with_deliverer
 from lastleg.schema import REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules
@@ -30,45 +30,36 @@ def summarise_orders(facts: DataFrame) -> DataFrame:
     One pass counts each month's orders both by PIN and by deliverer. A second adds up the totals and picks the
     two winners. Both combine within tasks first and nothing is joined, so a huge account needs no special care.
     """
-    counts = facts.groupingSets(
-        [[*REQUESTOR_KEY, "pin_code"], [*REQUESTOR_KEY, "delivering_partner"]],
-        *REQUESTOR_KEY,
-        "pin_code",
-        "delivering_partner",
-    ).agg(
-        (F.grouping("pin_code") == 0).alias("by_pin"),
-        F.count("*").alias("order_count"),
-        F.count("order_id").alias("placed"),
-        F.sum("is_delivered").alias("delivered"),
-        F.sum("is_cancelled").alias("cancelled"),
-        F.sum("is_failed").alias("failed"),
-        F.count("minutes_to_deliver").alias("timed"),
-        F.sum((F.col("minutes_to_deliver") * _UNITS_PER_MINUTE).cast("long")).alias("time_units"),
+    terms = {
+        "total_orders_placed": "int(order_id IS NOT NULL)",
+        "total_delivered": "is_delivered",
+        "total_cancelled": "is_cancelled",
+        "total_delivery_failed": "is_failed",
+        "timed": "int(minutes_to_deliver IS NOT NULL)",
+        "time_units": f"bigint(minutes_to_deliver * {_UNITS_PER_MINUTE})",
+    }
+    values = ["pin_code", "delivering_partner"]
+    counts = facts.groupingSets([[*REQUESTOR_KEY, value] for value in values], *REQUESTOR_KEY, *values).agg(
+        F.expr("grouping(pin_code) = 0 AS by_pin"), *sums(order_count="1", **terms)
     )
-
-    def total(name: str) -> Column:
-        return F.sum(F.when(F.col("by_pin"), F.col(name)))
-
-    mean_hundredths = divide_half_up(total("time_units"), total("timed") * (_UNITS_PER_MINUTE // 100))
-    has_deliverer = F.col("delivering_partner").isNotNull()
-    summary = counts.groupBy(*REQUESTOR_KEY).agg(
-        total("placed").alias("total_orders_placed"),
-        total("delivered").alias("total_delivered"),
-        total("cancelled").alias("total_cancelled"),
-        total("failed").alias("total_delivery_failed"),
-        rounded_ratio(100 * total("cancelled"), total("placed"), 2).alias("cancellation_rate"),
-        rounded_ratio(100 * total("failed"), total("placed"), 2).alias("failure_rate"),
-        shift_point(mean_hundredths, 2).alias("avg_time_to_deliver"),
-        most_frequent("pin_code", among=F.col("by_pin")).alias("most_used_pin"),
-        most_frequent("delivering_partner", among=has_deliverer).alias("most_frequent_partner_id"),
+    totals = counts.groupBy(*REQUESTOR_KEY).agg(
+        *sums(**{name: f"if(by_pin, {name}, 0)" for name in terms}),
+        most_frequent("pin_code", among="by_pin").alias("most_used_pin"),
+        most_frequent("delivering_partner", among="delivering_partner IS NOT NULL").alias("most_frequent_partner_id"),
     )
-    return conform(summary, REQUESTOR_STATISTICS)
+    placed = F.col("total_orders_placed")
+    mean_hundredths = divide_half_up(F.col("time_units"), F.col("timed") * (_UNITS_PER_MINUTE // 100))
+    ratios = {
+        "cancellation_rate": rounded_ratio(100 * F.col("total_cancelled"), placed, 2),
+        "failure_rate": rounded_ratio(100 * F.col("total_delivery_failed"), placed, 2),
+        "avg_time_to_deliver": shift_point(mean_hundredths, 2),
+    }
+    return conform(totals.withColumns(ratios), REQUESTOR_STATISTICS)
 
 
-def most_frequent(name: str, among: Column | None = None) -> Column:
+def most_frequent(name: str, among: str = "true") -> Column:
     """An aggregate: the value with the highest `order_count`. Ties go to the smallest, and null loses them."""
-    standing = F.struct(-F.col("order_count"), F.col(name).isNull(), F.col(name).alias("value"))
-    return F.min(standing if among is None else F.when(among, standing))["value"]
+    return F.expr(f"min_by({name}, struct(-order_count, {name} IS NULL, {name})) FILTER (WHERE {among})")
 
 
 def value_frequencies(facts: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.maintenance.history import events_continued_by
 from lastleg.maintenance.incremental import OrderStates, PartnerSummary, RequestorSummary, merge_feed
 from lastleg.maintenance.refresh import partner_table, refresh_delivery_statistics
 from lastleg.maintenance.rewrite import backfill_month
@@ -13,9 +14,9 @@ from lastleg.sources.scratch import scratch_folder
 
 def delivery_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the partner summary current by merging each load into the groups that it affects."""
-    log = read_log(spark, data_dir)
+    log, feed = read_log(spark, data_dir), read_feed(spark, data_dir)
     path = f"{output or scratch_folder(spark)}/merged_delivery_statistics"
-    return merge_feed(PartnerSummary(spark, path, Rules.CODED, opening_log=log), log, read_feed(spark, data_dir))
+    return merge_feed(PartnerSummary(spark, path, Rules.CODED, events_continued_by(feed, log)), log, feed)
 
 
 def requestor_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the table now. Any other under `data` may go once its readers are done."""
-        return [f"{self.path}/data/{folder}" for folder in self._current().folders]
+        return [self._data_folder(folder) for folder in self._current().folders]
 
     def _current(self) -> _Commit:
         if self._last_seen is None:
@@ -99,6 +99,9 @@ class Table:
             self._last_seen = self._read_commit(self._last_seen.version + 1)
         return self._last_seen
 
+    def _data_folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:010}.json")
 
@@ -112,19 +115,19 @@ class Table:
         if not commit.folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in commit.folders)).select(schema.names)
+        return reader.parquet(*map(self._data_folder, commit.folders)).selectExpr(*schema.names)
 
     def _write(
         self, current: _Commit, rows: DataFrame, kept: list[str], batch: Batch | None = None, audit: Audit | None = None
     ) -> None:
         version = current.version + 1
         written = [f"write=v{version}-{uuid.uuid4().hex[:12]}"]
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{written[0]}")
+        rows.write.partitionBy(*self.partition_by).parquet(self._data_folder(written[0]))
         for _ in self.partition_by:
             written = [
                 f"{folder}/{name}"
                 for folder in written
-                for name in Location(self.spark, f"{self.path}/data/{folder}").names()
+                for name in Location(self.spark, self._data_folder(folder)).names()
             ]
         applied = current.applied | ({batch.source: batch.number} if batch else {})
         commit = _Commit(version, rows.schema.jsonValue(), kept + written, applied)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from lastleg.operators.joins import broadcast_if_small, look_up
+from lastleg.operators.bloom import likely_matches
+from lastleg.operators.joins import broadcast_if_small, having_keys, look_up
 from lastleg.plans import events, lifecycle, partners, stages, summaries
 from lastleg.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
@@ -66,3 +67,12 @@ def test_the_rows_of_a_hot_key_stay_spread_out_in_a_large_lookup(spark, configur
     found = found.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert len(found) == 30_000 and (found.value == -found.key).all()
     assert found.task[found.key == 0].nunique() == 6
+
+
+def test_keys_too_many_to_broadcast_are_found_exactly_behind_a_bloom_filter(spark, configure):
+    configure(BROADCAST_BYTES.key, 20_000)
+    rows = spark.range(100_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    wanted = rows.where("id < 5000").select("key")
+    assert 5000 <= likely_matches(rows, wanted, max_bytes=20_000).count() < 6000
+    assert likely_matches(rows, wanted, max_bytes=2000) is None
+    assert sorted(row.id for row in having_keys(rows, wanted).collect()) == list(range(5000))
