@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.joins import look_up
 from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
+from lastleg.sources.csv_lines import bad_lines, parse_lines
 from lastleg.sources.declared import conform, require_schema
 from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Batch, Table, no_rows, store
-from lastleg.sources.uploads import UploadFolder, bad_lines, parse_lines
+from lastleg.sources.uploads import UploadFolder
 
 logger = logging.getLogger(__name__)
 

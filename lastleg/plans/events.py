@@ -38,17 +38,17 @@ def status_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.with_status_name(read_log(spark, data_dir))
 
 
-def calendar_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month and year in which each event falls."""
     return read_log(spark, data_dir).select("order_id", "event_ts", *clock.calendar_period("event_ts"))
 
 
-def is_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events by which of their three ids are filled in."""
     return quality.filled_ids(read_log(spark, data_dir))
 
 
-def conditional_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_outcome_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each event says about its order's outcome and deliverer."""
     marks = [value.alias(name) for name, value in orders.outcome_marks().items()]
     return events.with_status(read_log(spark, data_dir)).select("order_id", "event_ts", *marks)

@@ -63,11 +63,11 @@ def most_frequent_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return requestor_summary.most_frequent_partner(order_facts(spark, data_dir))
 
 
-def attach_pin_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_usual_pin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's PIN beside its requestor's usual one, which shows the orders placed away from home."""
     return requestor_summary.with_usual_pin(order_facts(spark, data_dir))
 
 
-def attach_partner_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_usual_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's deliverer beside its requestor's usual one."""
     return requestor_summary.with_usual_partner(order_facts(spark, data_dir))

@@ -38,11 +38,11 @@ def orders_with_deliverer(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.orders_with_deliverer(order_facts(spark, data_dir))
 
 
-def minutes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each order was open: the minutes between its first event and its last."""
     return orders.order_spans(read_log(spark, data_dir))
 
 
-def round_half_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known delivery time beside the two decimal places in which it is published."""
     return orders.published_delivery_times(order_facts(spark, data_dir))

@@ -16,7 +16,7 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(read_log(spark, data_dir))
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the requestor summary on which a strict refresh would fail."""
     summary = summarise_orders(order_facts(read_log(spark, data_dir)))
     return keys.key_violations(materialize(summary.select(*REQUESTOR_KEY)), REQUESTOR_KEY)

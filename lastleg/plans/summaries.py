@@ -31,14 +31,14 @@ def requestor_statistics_documented(spark: SparkSession, data_dir: str, output:
     return refresh.refresh_requestor_statistics(read_log(spark, data_dir), output, Rules.DOCUMENTED).rows
 
 
-def idempotent_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def requestor_statistics_republished(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the requestor summary of the log, then refresh it with the feed. No old or doubled row is left."""
     output = output or scratch_folder(spark)
     refresh.refresh_requestor_statistics(read_log(spark, data_dir), output)
     return refresh.refresh_requestor_statistics(read_all_events(spark, data_dir), output).rows
 
 
-def typed_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_statistics_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the partner refresh: its rows in their declared types, failing on a figure that does not fit."""
     return partner_summary.delivery_statistics(read_log(spark, data_dir))
 

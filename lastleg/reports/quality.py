@@ -14,8 +14,8 @@ from lastleg.operators.events import order_events, requestor_events, with_catalo
 from lastleg.operators.joins import look_up
 from lastleg.operators.orders import ORDER_KEY
 from lastleg.schema import ID_WIDTHS, Status
+from lastleg.sources.csv_lines import HEADER_LINE
 from lastleg.sources.scratch import materialize
-from lastleg.sources.uploads import HEADER_LINE
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

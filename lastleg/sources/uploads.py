@@ -1,36 +1,19 @@
-r"""CSV exports of the event log.
-
-An export has one header line and CRLF line ends. Each other line holds the six event columns by position,
-separated by commas. A field may be enclosed in double quotes, inside which a quote is doubled. `\N` is null
-and an empty field is the empty string.
-
-Spark's CSV reader cannot tell those last two apart and quietly repairs broken quoting. Files are therefore
-scanned as text, which splits large ones across tasks just the same, and taken apart by built-in expressions.
-"""
+"""Folders of CSV exports."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import EVENT_COLUMNS, EVENTS
+from lastleg.sources.csv_lines import HEADER_LINE, LINE_END, bad_lines, good_lines, with_record
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import no_rows
 
-LINE_END = "\r\n"
-NULL_MARK = r"\N"
-HEADER_LINE = 1
-
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WELL_QUOTED = rf"\A(?:{_FIELD},)*+\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
 _PARTITION = "file_name="
 _GLOB_CHARACTERS = "\\*?[]{}"
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
@@ -40,15 +23,6 @@ class BadExport(ValueError):
     """An export holds a line that cannot be loaded."""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop the headers and add the six typed event columns, and the `reason` why a line is bad, if it is.
-
-    The reason is the first of 'quoting', 'field_count', 'pin_code' and 'event_ts' that applies. Only bad lines
-    keep their `line_text`.
-    """
-    return _parse(lines.where(F.col("line_no") != HEADER_LINE))
-
-
 def read_exports(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The events in a folder of exports. A bad line raises `BadExport`, or is passed over unless `strict`."""
     folder = UploadFolder(spark, path)
@@ -67,50 +41,6 @@ def write_exports(lines: DataFrame, path: str) -> None:
     in_order.drop("line_no").write.partitionBy("file_name").text(path, lineSep=LINE_END)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    closed = F.concat("line_text", F.lit(","))
-    is_plain = ~F.col("line_text").contains('"')
-    quoted_fields = F.regexp_extract_all(closed, F.lit(rf"\G({_FIELD}),"), 1)
-    split = lines.withColumn("_fields", F.when(is_plain, F.split("line_text", ",")).otherwise(quoted_fields))
-    # Produced by a generator, the fields are not worked out again for each filter that follows.
-    record = F.struct(
-        *(_unquote(F.get("_fields", position)).alias(name) for position, name in enumerate(EVENT_COLUMNS)),
-        F.size("_fields").alias("_field_count"),
-        (is_plain | closed.rlike(_WELL_QUOTED)).alias("_well_quoted"),
-    )
-    reason = (
-        F.when(~F.col("_well_quoted"), "quoting")
-        .when(F.col("_field_count") != len(EVENT_COLUMNS), "field_count")
-        .when(_is_malformed("pin_code", _INTEGER, "int"), "pin_code")
-        .when(_is_malformed("event_ts", _TIME, "timestamp_ntz"), "event_ts")
-    )
-    parsed = split.select(*lines.columns, F.inline(F.array(record))).select(
-        *lines.columns, *(F.col(field.name).try_cast(field.dataType) for field in EVENTS), reason.alias("reason")
-    )
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-
-
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The events among parsed lines, each with its file and line number."""
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *EVENT_COLUMNS)
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be loaded, as they were sent and with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin(NULL_MARK, f'"{NULL_MARK}"')
-    return F.when(is_null, None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _is_malformed(name: str, pattern: str, data_type: str) -> Column:
-    text = F.col(name)
-    return text.isNotNull() & (~text.rlike(pattern) | text.try_cast(data_type).isNull())
-
-
 class UploadFolder:
     """A folder of exports. Each is one file, or a subfolder whose parts, in name order, make up one file.
 
@@ -142,22 +72,29 @@ class UploadFolder:
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
-        parsed = materialize(_parse(lines))
+        parsed = materialize(with_record(lines))
+        # A file with other line ends reads as one long header. Kept as a bad line, it is not taken for empty.
+        is_record = (F.col("line_no") != HEADER_LINE) | F.col("line_text").contains("\n")
+        return (
+            parsed.join(broadcast_if_small(self._blocks(parsed, files)), ["uri", "block"])
+            .withColumn("line_no", F.col("row_id") + F.col("shift"))
+            .where(is_record)
+            .select("file_name", "line_no", "line_text", *EVENT_COLUMNS, "reason")
+        )
+
+    def _blocks(self, lines: DataFrame, files: Sequence[str]) -> DataFrame:
+        """The export of each block, and the `shift` from the ids of its rows to their line numbers."""
         names = {"path": [urlsplit(uri).path for uri in files], "file_name": [self._export_of(uri) for uri in files]}
+        unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
         so_far = Window.partitionBy("file_name").orderBy("path", "block")
-        blocks = (
-            parsed.groupBy("uri", "block")
+        return (
+            lines.groupBy("uri", "block")
             .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
             .withColumn("path", F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
-            .join(self._spark.createDataFrame(pa.table(names)), "path")
+            .join(self._spark.createDataFrame(pa.table(names)), "path", "left")
+            .withColumn("file_name", F.coalesce("file_name", unlisted))
             .select("uri", "block", "file_name", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
         )
-        return (
-            parsed.join(broadcast_if_small(blocks), ["uri", "block"])
-            .withColumn("line_no", F.col("row_id") + F.col("shift"))
-            .where(F.col("line_no") != HEADER_LINE)
-            .select("file_name", "line_no", "line_text", *EVENT_COLUMNS, "reason")
-        )
 
     def _export_of(self, uri: str) -> str:
         name = unquote(urlsplit(uri).path.removeprefix(self._prefix).partition("/")[0])

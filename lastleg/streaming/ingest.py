@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.schema import EVENT_COLUMNS
+from lastleg.sources.csv_lines import bad_lines, good_lines, parse_lines
 from lastleg.sources.table import Batch, Table
-from lastleg.sources.uploads import bad_lines, good_lines, parse_lines
 from lastleg.streaming.live import LiveTable, Sink
 
 

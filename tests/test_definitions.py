@@ -12,7 +12,6 @@ DEFINED = [name for name in PLANS if sql.is_defined(name)]
 # The plans whose work changes shape when a key is hot or a join side is large.
 SIZE_DEPENDENT = [
     "acceptance_survival",
-    "attach_pin_mode",
     "csv_load_staging",
     "delivery_statistics",
     "delivery_statistics_documented",
@@ -29,6 +28,7 @@ SIZE_DEPENDENT = [
     "order_state_merge",
     "order_status_history",
     "order_timeline",
+    "orders_with_usual_pin",
     "partner_handovers",
     "partner_scorecard",
     "reorder_after_outcome",

@@ -28,7 +28,7 @@ def explain(capsys, configure):
         (events.order_timeline, 1),
         (stages.stage_metrics, 1),
         (lifecycle.lifecycle_conformance, 1),
-        (summaries.typed_insert, 2),
+        (summaries.delivery_statistics_dry_run, 2),
         (summaries.top_requestors, 3),
     ],
 )

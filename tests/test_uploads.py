@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastleg.maintenance.staging import StagingLog
 from lastleg.schema import EVENT_COLUMNS, UPLOAD_LINES
-from lastleg.sources.uploads import BadExport, UploadFolder, parse_lines, read_exports, write_exports
+from lastleg.sources.csv_lines import parse_lines
+from lastleg.sources.uploads import BadExport, UploadFolder, read_exports, write_exports
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -72,7 +74,7 @@ def test_exports_survive_the_trip_through_files_that_are_split_among_tasks(spark
         ],
         UPLOAD_LINES,
     )
-    write_exports(lines, str(tmp_path / "up loads"))
+    write_exports(lines.orderBy(F.xxhash64("line_no")), str(tmp_path / "up loads"))
     folder = UploadFolder(spark, str(tmp_path / "up loads"))
     assert len(folder.exports()["long.csv"]) > 1
     parsed = folder.parse([uri for parts in folder.exports().values() for uri in parts])
@@ -85,6 +87,12 @@ def test_a_strict_read_names_the_bad_line(spark, tmp_path):
         read_exports(spark, str(tmp_path))
 
 
+def test_a_file_with_other_line_ends_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "unix.csv").write_bytes(f"header\n{line('O1')}\n".encode())
+    with pytest.raises(BadExport, match="line 1 of unix.csv"):
+        read_exports(spark, str(tmp_path))
+
+
 def test_each_export_is_loaded_once_and_a_refused_one_can_be_mended(spark, tmp_path):
     uploads, staging = tmp_path / "uploads", StagingLog(spark, str(tmp_path / "tables"))
     write_export(uploads, "good.csv", line("O1"), line("O1"))
