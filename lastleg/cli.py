@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.catalog import Plan, all_plans, plans_by_topic
@@ -24,11 +25,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lastleg").setLevel(logging.INFO)
     save, show = options.pop("save"), options.pop("show")
-    result = job(get_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+    try:
+        result = job(get_session(), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(f"lastleg: {error}") from error
 
 
 def _refresh(

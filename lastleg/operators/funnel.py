@@ -13,7 +13,7 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.status import has_status, status_name
+from lastleg.functions.status import has_status
 from lastleg.operators.events import hot_orders, timed_events, with_status
 from lastleg.operators.hot_keys import HotKeys, Plan
 from lastleg.schema import Status
@@ -116,19 +116,23 @@ def reduce_with_milestones(
 
 def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Just the events, and the columns, that can decide the funnel's milestones."""
-    spelt = _candidates(with_status(events), funnel).withColumn("order_status", status_name("status"))
-    return spelt.drop("status")
+    deciding = _of_funnel(with_status(events), funnel)
+    return deciding.select("order_id", "partner_id", "pin_code", "order_status", "event_ts")
 
 
 def _event(keep: Sequence[str] = ()) -> Column:
     return F.expr(f"struct({', '.join([*_EVENT_FIELDS, *keep])})")
 
 
-def _candidates(events: DataFrame, funnel: Funnel) -> DataFrame:
-    timed = timed_events(events).selectExpr("order_id", *_EVENT_FIELDS)
+def _of_funnel(events: DataFrame, funnel: Funnel) -> DataFrame:
     if not all(milestone.statuses for milestone in funnel):
-        return timed
-    return timed.where(has_status(*sorted({status for milestone in funnel for status in milestone.statuses})))
+        return timed_events(events)
+    statuses = {status for milestone in funnel for status in milestone.statuses}
+    return timed_events(events).where(has_status(*sorted(statuses)))
+
+
+def _candidates(events: DataFrame, funnel: Funnel) -> DataFrame:
+    return _of_funnel(events, funnel).selectExpr("order_id", *_EVENT_FIELDS)
 
 
 def _search_gathered(events: DataFrame, funnel: Funnel, keep: Sequence[str] = ()) -> DataFrame:

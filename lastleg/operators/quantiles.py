@@ -1,13 +1,17 @@
-"""Exact quantiles of whole-second durations, from histograms.
+"""Exact quantiles of whole numbers, such as durations in seconds, from histograms.
 
-However many rows a group has, its histogram has one per distinct number of seconds. Only that is sorted.
+However many rows a group has, its histogram has one per distinct value. Only that is sorted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.operators.sequence import running_sum, scan_in_slices
+
+_VALUES_PER_SLICE = 100_000
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The `frequency` of each value in each group."""
@@ -25,3 +29,19 @@ def with_quantiles(counts: DataFrame, keys: Sequence[str], value: str, **percent
         for name, percent in percents.items()
     }
     return ranked.withColumns(quantiles).drop("_below", "_all")
+
+
+def with_tiers(rows: DataFrame, tiers: int, **values: Column) -> DataFrame:
+    """Add for each value its tier among all the rows: 1 plus `tiers` times the share with a lower value, rounded down.
+
+    Only the least value of each tier is fetched, so nothing has to be joined back to the rows.
+    """
+    stacked = rows.select([value.alias(name) for name, value in values.items()]).unpivot([], None, "name", "value")
+    counts = histogram(stacked, ["name"], "value")
+    slice_by = F.floor(F.col("value") / _VALUES_PER_SLICE)
+    ranked = scan_in_slices(counts, ["name"], ["value"], slice_by, up_to=running_sum(F.col("frequency")))
+    tier = F.expr(f"int(1 + {tiers} * (up_to - frequency) div {max(rows.count(), 1)})")
+    reached = {name: [F.lit(1)] for name in values}
+    for name, number, least in ranked.groupBy("name", tier).min("value").collect():
+        reached[name].append(F.when(values[name] >= least, number))
+    return rows.withColumns({name: F.array_max(F.array(*numbers)) for name, numbers in reached.items()})

@@ -3,21 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.clock import DAY, HOUR, add_seconds, day_of, month_start, seconds_between
-from lastleg.functions.numbers import whole_quotient
+from lastleg.functions.clock import DAY, HOUR, add_seconds, clock_seconds, day_of, month_start, seconds_between
 from lastleg.functions.status import has_status, time_of
 from lastleg.functions.text import is_not_blank
 from lastleg.operators.events import hot_requestors, with_status
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.operators.orders import ORDER_KEY, placed_orders, requestor_orders
-from lastleg.operators.quantiles import histogram
+from lastleg.operators.quantiles import with_tiers
 from lastleg.operators.requestor_summary import most_frequent
-from lastleg.operators.sequence import running_max, running_sum, scan, scan_in_slices, with_next_time
+from lastleg.operators.sequence import running_max, running_sum, scan, with_next_time
 from lastleg.schema import FINAL_STATUSES, Status
 from lastleg.sources.scratch import materialize
 
-_TOP_SCORE = 5
-
 
 def failure_hotspots(events: DataFrame, min_failures: int = 2) -> DataFrame:
     """The requestors and PINs with repeated failed deliveries.
@@ -126,22 +123,7 @@ def requestor_habits(events: DataFrame) -> DataFrame:
 def recency_and_frequency(events: DataFrame) -> DataFrame:
     """Each requestor's exact quintile, 1 to 5, for how lately and how often they order. Equal values tie."""
     habits = requestor_habits(events).select("requestor_id", "order_count", "last_order_at", "idle_days")
-    return habits.withColumns(
-        {
-            "recency_score": _quintile(habits, "last_order_at", slice_by=day_of("last_order_at")),
-            "frequency_score": _quintile(habits, "order_count", slice_by=F.floor(F.log2("order_count"))),
-        }
-    )
-
-
-def _quintile(rows: DataFrame, name: str, slice_by: Column) -> Column:
-    """A column's score, read off the least value of each score, so that nothing has to be joined back."""
-    ranked = scan_in_slices(histogram(rows, [], name), [], [name], slice_by, up_to=running_sum(F.col("frequency")))
-    score = 1 + whole_quotient(_TOP_SCORE * (F.col("up_to") - F.col("frequency")), rows.count())
-    thresholds = ranked.groupBy(score.cast("int")).agg(F.min(name).cast("string")).take(_TOP_SCORE)
-    data_type = rows.schema[name].dataType
-    reached = [F.when(F.col(name) >= F.lit(least).cast(data_type), score) for score, least in thresholds]
-    return F.array_max(F.array(F.lit(1), *reached))
+    return with_tiers(habits, 5, recency_score=clock_seconds("last_order_at"), frequency_score=F.col("order_count"))
 
 
 def reorder_after_outcome(events: DataFrame) -> DataFrame:

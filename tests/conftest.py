@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # A plan that has grown too large to compile should fail a test, not just run slowly.
+        "spark.sql.codegen.fallback": "false",
         # A zone with clock changes shows up any step that does not treat times as plain wall-clock times.
         "spark.sql.session.timeZone": "America/New_York",
     }

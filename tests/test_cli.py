@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from lastleg.catalog import all_plans
 from lastleg.cli import main
 from lastleg.sources.table import Table
@@ -25,3 +27,8 @@ def test_refresh_goes_from_exports_to_summaries(spark, tmp_path, capsys):
     main(["refresh", str(tmp_path / "tables"), "--uploads", str(tmp_path / "uploads"), "--rules", "documented"])
     assert "requestor_statistics" in capsys.readouterr().out
     assert Table(spark, f"{tmp_path}/tables/delivery_statistics_documented").read().first().time_to_deliver == 30
+
+
+def test_a_mistake_ends_in_one_line(spark, messy_dir, tmp_path):
+    with pytest.raises(SystemExit, match="lastleg: no table has been written at .*models/churn"):
+        main(["requestor_churn_risk", messy_dir, "--output", str(tmp_path), "--no-train"])
