@@ -12,8 +12,8 @@ class EventHistory:
     """The batches a job has finished, on top of an optional log that is read where it lies.
 
     A job records a batch here last. If it stops before that, its next attempt finds the same history, so it
-    works out the same changes, and the tables that already have them skip them. Once there are `max_batches`
-    they are rewritten as one, so that a stream does not end up reading a mass of small files.
+    works out the same changes, and the tables that already have them skip them. Beyond `max_batches`
+    the newest are merged, so that a stream does not end up reading a mass of small files.
     """
 
     def __init__(self, spark: SparkSession, path: str, opening_log: DataFrame | None = None, max_batches: int = 64):
@@ -25,10 +25,9 @@ class EventHistory:
         return self._table.has_applied(batch)
 
     def record(self, events: DataFrame, batch: Batch) -> None:
-        if len(self._table.folders()) < self._max_batches:
-            self._table.append(events, batch)
-        else:
-            self._table.replace(self._table.read().unionByName(events), batch)
+        self._table.append(events, batch)
+        if len(self._table.folders()) > self._max_batches:
+            self._table.merge_newest()
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The earlier events that agree with some row of `wanted` in all of its columns."""

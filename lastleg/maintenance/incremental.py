@@ -110,7 +110,7 @@ class RequestorSummary:
 
     def __init__(self, spark: SparkSession, path: str):
         self._summary = KeyedTable(spark, path, REQUESTOR_KEY)
-        self._orders = KeyedTable(spark, f"{path}_orders", ORDER_KEY)
+        self._orders = KeyedTable(spark, f"{path}_orders", [*REQUESTOR_KEY, "order_id"])
 
     def read(self) -> DataFrame:
         return self._summary.read()
@@ -118,29 +118,21 @@ class RequestorSummary:
     def apply(self, events: DataFrame, batch: Batch) -> None:
         if self._orders.has_applied(batch):
             return
-        progress = order_progress(events)
         if self._orders.exists():
-            changed, months = self._combine_with_stored(progress)
+            before = materialize(self._orders.matching(events.select(*ORDER_KEY)))
+            views = before.unionByName(order_progress(events), allowMissingColumns=True)
+            changed = materialize(_with_month(combine_progress(views)))
+            months = dated(before.unionByName(changed)).select(*REQUESTOR_KEY).distinct()
             members = combine_progress(self._orders.matching(months).unionByName(changed))
         else:
-            changed = members = materialize(_with_month(progress))
-            months = None
+            changed = members = materialize(_with_month(order_progress(events)))
+            before = months = None
         rows = materialize(summarise_orders(dated(facts_from_progress(members))))
         # An upsert replaces by key, so the whole table keeps its key as long as these rows do.
         require_key(rows, REQUESTOR_KEY)
         self._summary.upsert(rows, batch, clear=months)
         # Last, so that a second attempt still finds the months that these orders are leaving.
-        self._orders.upsert(changed, batch)
-
-    def _combine_with_stored(self, progress: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new rows of a batch's orders, and the requestor-months that they leave or join."""
-        progress = materialize(progress)
-        stored = self._orders.matching(progress.select(*ORDER_KEY))
-        views = stored.withColumn("was_placed_at", F.col("placed_at")).unionByName(progress, allowMissingColumns=True)
-        combined = materialize(combine_progress(views, F.min("was_placed_at").alias("was_placed_at")))
-        placings = combined.select("requestor_id", F.explode(F.array("placed_at", "was_placed_at")).alias("at"))
-        months = dated(placings.select("requestor_id", *calendar_period("at"))).distinct()
-        return _with_month(combined.drop("was_placed_at")), months
+        self._orders.upsert(changed, batch, clear=before)
 
 
 def _with_month(progress: DataFrame) -> DataFrame:

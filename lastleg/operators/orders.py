@@ -58,10 +58,10 @@ def outcome_marks() -> dict[str, Column]:
     return marks | {"delivering_partner": F.when(has_status(Status.Delivered), blank_to_null("partner_id"))}
 
 
-def combine_progress(views: DataFrame, *extra: Column) -> DataFrame:
-    """Reduce any number of partial views of each order to one, with any extra aggregates."""
+def combine_progress(views: DataFrame) -> DataFrame:
+    """Reduce any number of partial views of each order to one."""
     combined = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in _COMBINE.items()]
-    return views.groupBy(*ORDER_KEY).agg(*combined, *extra)
+    return views.groupBy(*ORDER_KEY).agg(*combined)
 
 
 def facts_from_progress(progress: DataFrame) -> DataFrame:

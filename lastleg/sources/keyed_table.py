@@ -2,21 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import having_keys, join_null_safe
 from lastleg.sources.table import Batch, Table
 
-_CHANGE_NO = "change_no"
-_IS_DELETED = "is_deleted"
-
 
 class KeyedTable:
     """A table stored as a base and the changes since. For each key, the rows of the latest change stand.
 
-    After `max_changes` changes the next one folds them all into a new base, which keeps reading cheap.
-    Null is a key value like any other.
+    Beyond `max_changes` the newest changes are merged, which keeps reading cheap. Null is a key value like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
@@ -31,40 +27,39 @@ class KeyedTable:
         return self._table.has_applied(batch)
 
     def read(self) -> DataFrame:
-        stored = self._table.read()
-        return self._standing(stored, stored)
+        return _visible(self._latest(self._table.read()))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns."""
-        stored = self._table.read()
-        return self._standing(having_keys(stored, wanted), stored)
+        """The rows that agree with some row of `wanted` in all of its columns, which must be part of the key."""
+        if not set(wanted.columns) <= set(self.key):
+            raise ValueError(f"{wanted.columns} are not all part of the key {self.key}")
+        latest = F.max("change_no").over(Window.partitionBy(*self.key))
+        versions = having_keys(self._table.read(), wanted).withColumn("latest", latest)
+        return _visible(versions.where("change_no = latest").drop("latest"))
 
     def upsert(self, rows: DataFrame, batch: Batch, clear: DataFrame | None = None) -> None:
         """Store the rows in place of those with their keys, and delete the other keys found in `clear`.
 
         Does nothing if the batch is in the table already.
         """
-        if self.has_applied(batch):
-            return
         change_no = len(self._table.folders())
-        change = _marked(rows, change_no)
+        change = rows.withColumn("is_deleted", F.lit(False))
         if change_no and clear is not None:
-            deletions = _marked(clear.select(*self.key), change_no, deleted=True)
-            change = change.unionByName(deletions, allowMissingColumns=True)
-        if change_no <= self._max_changes:
-            self._table.append(change, batch)
-        else:
-            stored = self._table.read().unionByName(change)
-            self._table.replace(_marked(self._standing(stored, stored), 0), batch)
-
-    def _standing(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        latest = stored.where(F.col(_CHANGE_NO) > 0).groupBy(*self.key).agg(F.max(_CHANGE_NO).alias("_latest"))
-        return (
-            join_null_safe(rows.where(~F.col(_IS_DELETED)), latest, self.key, "left")
-            .where(F.col(_CHANGE_NO) == F.coalesce("_latest", F.lit(0)))
-            .drop(_CHANGE_NO, _IS_DELETED, "_latest")
-        )
-
-
-def _marked(rows: DataFrame, change_no: int, deleted: bool = False) -> DataFrame:
-    return rows.withColumns({_CHANGE_NO: F.lit(change_no), _IS_DELETED: F.lit(deleted)})
+            change = change.unionByName(clear.selectExpr(*self.key, "true AS is_deleted"), allowMissingColumns=True)
+        self._table.append(change.withColumn("change_no", F.lit(change_no)), batch)
+        if change_no > self._max_changes:
+            self._table.merge_newest(self._as_one_change)
+
+    def _as_one_change(self, changes: DataFrame, change_no: int) -> DataFrame:
+        # A deletion has to be remembered only while there is an older folder that may hold its key.
+        needed = self._latest(changes).where(F.lit(change_no > 0) | ~F.col("is_deleted"))
+        return needed.withColumn("change_no", F.lit(change_no))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        """Each key's latest rows. A join spares the base a shuffle for as long as the changes are few."""
+        changed = stored.where("change_no > 0").groupBy(*self.key).agg(F.max("change_no").alias("latest"))
+        return join_null_safe(stored, changed, self.key, "left").where("change_no = coalesce(latest, 0)").drop("latest")
+
+
+def _visible(latest: DataFrame) -> DataFrame:
+    return latest.where("NOT is_deleted").drop("is_deleted", "change_no")

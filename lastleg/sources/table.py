@@ -87,6 +87,19 @@ class Table:
         current = self._current()
         self._write(current, rows, [folder for folder in current.folders if not folder.endswith(partition)])
 
+    def merge_newest(self, tidy: Callable[[DataFrame, int], DataFrame] = lambda rows, kept: rows) -> None:
+        """Rewrite the newest of several appends as one. `tidy` gets their rows and the number of folders kept.
+
+        A folder is kept while it outweighs all that came after it, so a large table is seldom rewritten.
+        """
+        current = self._current()
+        sizes = [Location(self.spark, self._data_folder(folder)).size() for folder in current.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newest = self._scan(_Commit(schema=current.schema, folders=current.folders[kept:]))
+        self._write(current, tidy(newest, kept), current.folders[:kept])
+
     def folders(self) -> list[str]:
         """The folders that hold the table now. Any other under `data` may go once its readers are done."""
         return [self._data_folder(folder) for folder in self._current().folders]

@@ -56,6 +56,7 @@ def messy_events(random: Random, orders: int) -> list[Event]:
     """Shuffled events of so many orders, and of one whose app is stuck."""
     events = [row for number in range(orders) for row in _order(random, f"O{number}", random.choice(_PATHS))]
     events += _order(random, "stuck", [random.choice(list(Status)).name for _ in range(250)])
+    events += _regulars()
     events += _order(random, "", _PATH) + [events[0]] * 70
     events += [row._replace(order_id=None) for row in random.sample(events, 70)]
     events.append(Event("undated", "U", "unstated", 1, None, None))
@@ -92,6 +93,15 @@ def _order(random: Random, order_id: str, path: list[str]) -> list[Event]:
     return events
 
 
+def _regulars() -> list[Event]:
+    """Enough quick deliveries by each of several partners in one PIN and month for them to be ranked, with ties."""
+    return [
+        Event("guest", f"Q{number}", f"F{number % 8}", 2, status, _STARTS[0] + timedelta(hours=number, minutes=minutes))
+        for number in range(90)
+        for status, minutes in (("PendingAssignment", 0), ("Delivered", 20 + number % 4))
+    ]
+
+
 def _spelling(random: Random, status: str) -> str:
     odd = [status.lower(), status.upper(), status.replace("e", "É"), status.replace("e", "e\u0301"), f"{status} ", ""]
     return status if random.random() < 0.88 else random.choice([*odd, "ring twice, " * 20])

@@ -4,7 +4,7 @@ import pytest
 
 from lastleg.catalog import all_plans
 from lastleg.plans import sql
-from tests.compare import assert_as_defined
+from tests.compare import assert_as_defined, defined_rows
 
 PLANS = all_plans()
 DEFINED = [name for name in PLANS if sql.is_defined(name)]
@@ -40,6 +40,7 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_messy_rows(spark, messy_dir, name):
+    assert not defined_rows(name, messy_dir).empty, "the dataset gives this plan nothing to find"
     assert_as_defined(PLANS[name](spark, messy_dir), name, messy_dir)
 
 

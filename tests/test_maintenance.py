@@ -78,7 +78,7 @@ def test_a_late_anchor_moves_its_order_and_leaves_no_empty_month(spark, tmp_path
     assert [row.month_of_order for row in table.read().collect()] == [12]
 
 
-def test_a_long_history_is_rewritten_as_one_folder_without_losing_a_batch(spark, tmp_path):
+def test_a_long_history_is_merged_without_losing_a_batch(spark, tmp_path):
     history = EventHistory(spark, str(tmp_path), max_batches=2)
     for number in (0, 1, 2, 2):
         history.record(frame(spark, [event("O1", "Accepted", number)]), Batch("test", number))

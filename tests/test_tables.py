@@ -67,7 +67,20 @@ def test_upserts_insert_update_and_delete_by_key(spark, tmp_path, rows, max_chan
     table.upsert(rows((2, "g"), (4, "e")), Batch("test", 2))
     table.upsert(rows((1, "replayed")), Batch("test", 1))
     assert_same_rows(table.read().collect(), [(1, "e"), (2, "g"), (4, "e"), (None, "f")])
-    assert_same_rows(table.matching(rows((0, "a"), (0, "e")).select("value")).collect(), [(1, "e"), (4, "e")])
+    wanted = rows((1, ""), (3, ""), (None, "")).select("key")
+    assert_same_rows(table.matching(wanted).collect(), [(1, "e"), (None, "f")])
+    with pytest.raises(ValueError, match="part of the key"):
+        table.matching(rows((1, "e")))
+
+
+def test_merging_small_changes_leaves_a_large_base_alone_and_remembers_deletions(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=1)
+    table.upsert(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"), Batch("test", 0))
+    (base,) = Table(spark, str(tmp_path)).folders()
+    for number in (1, 2, 3):
+        table.upsert(rows((0, f"v{number}")), Batch("test", number), clear=rows((number, "")))
+    assert Table(spark, str(tmp_path)).folders()[:-1] == [base]
+    assert_same_rows(table.read().where("key <= 3").collect(), [(0, "v3")])
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
