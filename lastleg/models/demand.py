@@ -15,43 +15,41 @@ from lastleg.sources.scratch import materialize
 _WEEK = 7
 # The number of orders on a weekday at which a PIN's own pattern counts as much as the fleet's.
 _PATTERN_PRIOR = 100
-# A quiet PIN was most likely open for some days before its first order.
+# A quiet PIN was most likely open for some time before its first order: up to this many days, fewer if it is busy.
 _LEAD_IN_DAYS = 21
 
 
 def train(events: DataFrame, cutoff: date, half_life_days: float = 28) -> DataFrame:
     """The `forecast_orders` of each PIN on each `week_day`, from the events before the cutoff."""
+    cells = materialize(_weighted_weekdays(daily_orders(events_before(events, cutoff)), cutoff, half_life_days))
+    orders, days = F.col("orders"), F.col("days")
+    fleet = cells.groupBy("week_day").agg(F.try_divide(F.sum(orders) + 1, F.sum(days)).alias("pattern"))
+    # In a log of less than a week, the weekdays not seen yet count as average.
+    pattern = F.coalesce("pattern", cells.agg(F.sum(orders) / F.sum(days)).scalar())
+    pin = Window.partitionBy("pin_code")
+    level = F.try_divide(F.sum(orders).over(pin), F.sum(F.col("pattern") * days).over(pin))
+    expected = F.coalesce(level * F.col("pattern"), F.lit(0.0))
+    own_pattern = (orders + _PATTERN_PRIOR) / (expected * days + _PATTERN_PRIOR)
+    patterned = cells.join(fleet, "week_day").withColumn("pattern", pattern)
+    return patterned.select("pin_code", "week_day", (expected * own_pattern).alias("forecast_orders"))
+
+
+def _weighted_weekdays(daily: DataFrame, cutoff: date, half_life_days: float) -> DataFrame:
+    """Per PIN and weekday, its `orders` and the `days` on which it could have had some, both weighted by age."""
     decay = 0.5 ** (1 / half_life_days)
-    days = materialize(
-        daily_orders(events_before(events, cutoff)).withColumn("age", F.datediff(F.lit(cutoff), "order_day") - 1)
-    )
+    last_day = F.date_sub(F.lit(cutoff), 1)
+    daily = materialize(daily.withColumn("age", F.datediff(last_day, "order_day")))
     weighted = F.col("order_count") * F.pow(decay, "age")
-    lead_in = F.floor(F.least(F.lit(_LEAD_IN_DAYS), _LEAD_IN_DAYS * _WEEK / F.sum("order_count")))
-    pins = days.groupBy("pin_code").agg(
-        (F.max("age") + lead_in).alias("oldest"),
-        F.array(*(F.sum(F.when(F.col("age") % _WEEK == back, weighted)) for back in range(_WEEK))).alias("sums"),
-    )
-    # The weights of all the days on one weekday, with or without orders, form a geometric series.
-    weeks = F.floor((F.least("oldest", days.agg(F.max("age")).scalar()) - F.col("back")) / _WEEK) + 1
-    cells = materialize(
-        pins.select("pin_code", "oldest", F.posexplode("sums").alias("back", "orders"))
-        .fillna(0)
-        .withColumn("days", F.pow(decay, "back") * (1 - F.pow(decay**_WEEK, weeks)) / (1 - decay**_WEEK))
-    )
-    pattern = cells.groupBy("back").agg(F.try_divide(F.sum("orders") + 1, F.sum("days")).alias("usual"))
-    usual = F.coalesce("usual", cells.agg(F.sum("orders") / F.sum("days")).scalar())
-    pin = Window.partitionBy("pin_code")
-    expected = F.col("usual") * F.sum("orders").over(pin) / F.sum(F.col("usual") * F.col("days")).over(pin)
-    own_pattern = (F.col("orders") + _PATTERN_PRIOR) / (expected * F.col("days") + _PATTERN_PRIOR)
-    return (
-        cells.join(pattern, "back")
-        .withColumn("usual", usual)
-        .select(
-            "pin_code",
-            F.weekday(F.date_sub(F.lit(cutoff), F.col("back") + 1)).alias("week_day"),
-            (expected * own_pattern).alias("forecast_orders"),
-        )
-    )
+    by_weekday = [F.sum(F.when(F.col("age") % _WEEK == age, weighted).otherwise(0)) for age in range(_WEEK)]
+    lead_in = F.floor(_LEAD_IN_DAYS * F.least(F.lit(1), _WEEK / F.sum("order_count")))
+    pins = daily.groupBy("pin_code").agg((F.max("age") + lead_in).alias("pin_age"), F.array(by_weekday).alias("sums"))
+    cells = pins.select("pin_code", "pin_age", F.posexplode("sums").alias("least_age", "orders"))
+    # The weights of one weekday form a geometric series, back to the opening of the PIN or the start of the log.
+    greatest_age = F.least("pin_age", daily.agg(F.max("age")).scalar())
+    weeks = F.floor((greatest_age - F.col("least_age")) / _WEEK) + 1
+    days = F.pow(decay, "least_age") * (1 - F.pow(decay**_WEEK, weeks)) / (1 - decay**_WEEK)
+    week_day = F.weekday(F.date_sub(last_day, "least_age"))
+    return cells.select("pin_code", week_day.alias("week_day"), "orders", days.alias("days"))
 
 
 def score(events: DataFrame, model: DataFrame, since: date, days: int = 14) -> DataFrame:

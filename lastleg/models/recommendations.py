@@ -35,7 +35,8 @@ def recommend_pins(events: DataFrame, cutoff: date, places: int = 5) -> DataFram
         .join(neighbours, "pin_code")
         .groupBy("partner_id", "other_pin")
         .agg(
-            F.sum(F.col("weight") * F.col("chance")).alias("score"),
+            # Rounded so that equal scores tie, in whatever order their terms were added.
+            F.round(F.sum(F.col("weight") * F.col("chance")), 9).alias("score"),
             F.bool_or(F.col("pin_code") == F.col("other_pin")).alias("is_served"),
         )
         .where(~F.col("is_served"))

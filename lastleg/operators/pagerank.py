@@ -19,7 +19,7 @@ from lastleg.sources.scratch import iterate, materialize
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each `node` with the total `weight` of its edges as `source` and as `target`, and its `rank`.
+    """Each `node` of the edges (`source`, `target`, `weight`) with its `weight_out`, `weight_in` and `rank`.
 
     The ranks sum to 1. A node without outgoing edges passes its rank to all nodes alike. That only scales the
     solution, so it is left out of the iteration and restored by normalising at the end.

@@ -8,7 +8,7 @@ with_status AS (
 ), totals AS (
     SELECT
         pin_code, partner_id, month_of_order, year_of_order, total_orders,
-        one * COLUMNS('^total_(?:[^o]|ou).*') AS "\0"
+        one * COLUMNS(lambda name: name LIKE 'total_%' AND name <> 'total_orders') AS "\0"
     FROM $partner_totals
     LEFT JOIN with_status ON stated_key IS NOT DISTINCT FROM (pin_code, partner_id, month_of_order, year_of_order)
 )

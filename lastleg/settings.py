@@ -24,3 +24,6 @@ BROADCAST_BYTES = Setting("spark.lastleg.broadcastBytes", 64 * 2**20)
 
 # A graph is cut into blocks with about this many links, each of which one task holds in memory.
 BLOCK_LINKS = Setting("spark.lastleg.blockLinks", 1_000_000)
+
+# The most input that a micro-batch takes, so that a stream with a long backlog saves its progress on the way.
+BATCH_BYTES = Setting("spark.lastleg.batchBytes", 256 * 2**30)

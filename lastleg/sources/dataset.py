@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from lastleg import schema
 from lastleg.operators.joins import fits_broadcast
+from lastleg.settings import BATCH_BYTES
 from lastleg.sources.declared import conform
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import scratch_folder
@@ -17,12 +18,12 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return conform(spark.read.parquet(path), declared)
 
 
-def stream_parquet(spark: SparkSession, path: str, declared: StructType, **options: str | int) -> DataFrame:
-    """Follow Parquet files as they arrive. Options such as `maxBytesPerTrigger` go to the file source."""
+def stream_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Follow Parquet files as they arrive."""
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is given as a pattern for itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(declared).options(**options).parquet(path)
+    return spark.readStream.schema(declared).option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).parquet(path)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:

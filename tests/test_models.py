@@ -49,6 +49,58 @@ def test_risks_rank_the_outcomes_and_are_right_on_average(spark, medium_dir, pla
     assert abs(found.risk.mean() - found[outcome].mean()) <= greatest_bias
 
 
+@pytest.mark.parametrize(
+    ("plan", "moment", "mishap"),
+    [
+        (models.cancellation_risk, "PendingAssignment", "Cancelled"),
+        (models.delivery_failure_risk, "PickedUp", "DeliveryFailed"),
+    ],
+)
+def test_every_new_order_is_scored_once_beside_its_true_outcome(spark, messy_dir, plan, moment, mishap):
+    expected = []
+    for order, events in defined_rows("timed_events", messy_dir).groupby("order_id"):
+        reached_at, mishaps = events.event_ts[events.status == moment].min(), events.event_ts[events.status == mishap]
+        if reached_at >= CUTOFF:
+            expected.append((order, reached_at, any(mishap == "Cancelled" or time >= reached_at for time in mishaps)))
+    assert_same_rows(plan(spark, messy_dir).drop("risk").collect(), expected)
+
+
+def test_churn_and_segments_report_the_true_habits(spark, messy_dir):
+    orders = defined_rows("placed_orders", messy_dir)
+    churn, habits = [], []
+    for requestor, own in orders.groupby("requestor_id"):
+        recent, next_weeks = (
+            int(own.placed_at.between(CUTOFF + timedelta(start), CUTOFF + timedelta(end), inclusive="left").sum())
+            for start, end in ((-56, 0), (0, 28))
+        )
+        churn += [(requestor, recent, next_weeks == 0)] if recent else []
+        shares = [np.mean([name in statuses for statuses in own.statuses]) for name in ("Cancelled", "DeliveryFailed")]
+        habits.append((requestor, len(own), *shares, (orders.placed_at.max().date() - own.placed_at.max().date()).days))
+    assert_same_rows(models.requestor_churn_risk(spark, messy_dir).drop("risk").collect(), churn)
+    assert_same_rows(models.requestor_segments(spark, messy_dir).drop("segment").collect(), habits)
+
+
+def test_a_planted_habit_of_cancelling_is_learnt_and_strangers_get_the_usual_risk(spark, tmp_path):
+    log = []
+    for number in range(400):
+        requestor = f"R{number % 10}"
+        log.append(event(f"O{number}", "PendingAssignment", 0, requestor=requestor))
+        if (requestor in ("R0", "R1")) != (number // 10 % 10 == 0):
+            log.append(event(f"O{number}", "Cancelled", 5, requestor=requestor))
+    log += [event(f"for {who}", "PendingAssignment", CUTOFF, requestor=who) for who in ("R0", "R5", "new", " ", None)]
+    risks = dict(models.cancellation_risk(spark, write_dataset(tmp_path, log)).select("order_id", "risk").collect())
+    assert (risks["for R0"], risks["for R5"]) == pytest.approx((0.9, 0.1), abs=0.05)
+    assert risks["for new"] == risks["for  "] == risks["for None"] == pytest.approx(0.26, abs=0.05)
+
+
+def test_a_steady_weekly_pattern_is_forecast_as_it_is(spark, tmp_path):
+    days = [CUTOFF + timedelta(day) for day in range(-70, 14)]
+    log = [event(f"{day}-{n}", "PendingAssignment", day) for day in days for n in range(10 + 5 * day.weekday())]
+    found = models.area_demand_forecast(spark, write_dataset(tmp_path, log * 2)).toPandas()
+    assert len(found) == 14
+    assert list(found.forecast_orders) == pytest.approx(list(found.actual_orders), rel=0.02)
+
+
 @pytest.mark.parametrize(
     ("plan", "visible", "key"),
     [

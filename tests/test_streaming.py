@@ -9,6 +9,7 @@ import pytest
 
 from lastleg.catalog import plans_by_topic
 from lastleg.schema import FEED
+from lastleg.settings import BATCH_BYTES
 from lastleg.sources.dataset import stream_parquet
 from lastleg.sources.table import Table
 from lastleg.streaming import alerts, rides, sessions, windows
@@ -37,6 +38,16 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, messy_dir, t
     assert_as_defined(run_with_stops(catch_up, commits=[0, 1, 1, 1]), name, messy_dir)
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, configure):
+    configure(BATCH_BYTES.key, 1)
+    (tmp_path / "delivery_feed.parquet").mkdir()
+    for number in range(3):
+        arrivals = [(number, 1, at(0), *event("O1", "Accepted", minute)) for minute in (0, number)]
+        pq.write_table(arrow_table(arrivals, FEED), tmp_path / "delivery_feed.parquet" / f"{number}.parquet")
+    assert STREAMS["stream_event_dedup"](spark, str(tmp_path), str(tmp_path)).count() == 3
+    assert len(Table(spark, f"{tmp_path}/distinct_events").folders()) == 3
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """Starts a job on an empty feed. The function that comes back sends it events and gives its rows."""
