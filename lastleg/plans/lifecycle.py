@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.reports import lifecycle, waiting
+from lastleg.reports import lifecycle, outcomes, waiting
 from lastleg.sources.dataset import read_allowed_moves, read_areas, read_catalog, read_log
 from lastleg.sources.scratch import scratch_folder
 from lastleg.sources.table import store
@@ -37,17 +37,17 @@ def order_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per PIN and month, how many orders get through each of the eight normal steps, and where they drop out."""
-    return lifecycle.normal_path_funnel(read_log(spark, data_dir))
+    return outcomes.normal_path_funnel(read_log(spark, data_dir))
 
 
 def failed_delivery_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each failed delivery to its end: delivered after all, back at the store, or unaccounted for."""
-    return lifecycle.failed_delivery_returns(read_log(spark, data_dir))
+    return outcomes.failed_delivery_returns(read_log(spark, data_dir))
 
 
 def order_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each PIN and open status, the chance that an order there ends delivered or cancelled."""
-    return lifecycle.outcome_odds(read_log(spark, data_dir), read_catalog(spark, data_dir))
+    return outcomes.outcome_odds(read_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def cancellation_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,18 @@
 """How orders really move through their statuses."""
 
-from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.clock import day_of, month_start, seconds_between
+from lastleg.functions.clock import day_of, seconds_between
 from lastleg.functions.numbers import indicator, sums, whole_quotient
-from lastleg.operators.events import by_order, hot_orders, order_events
-from lastleg.operators.funnel import PENDING, Milestone, find_milestones
+from lastleg.operators.events import by_order, hot_orders
 from lastleg.operators.hot_keys import HotKeys
 from lastleg.operators.quantiles import with_quantiles
-from lastleg.operators.sequence import following, position, previous, running_sum, scan, scan_evenly
+from lastleg.operators.sequence import following, position, previous, scan, scan_evenly
 from lastleg.operators.steps import along_steps, order_steps
-from lastleg.schema import NORMAL_PATH, Status
+from lastleg.schema import Status
 from lastleg.settings import HOT_KEY_ROWS
 from lastleg.sources.scratch import materialize
 
@@ -26,10 +22,10 @@ _PATH_SEPARATOR = ">"
 
 def status_history(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each order's periods in one status, without gaps or overlaps. The last is open-ended and current."""
-    return by_order(events, partial(_periods, catalog))
+    return by_order(events, partial(_periods, catalog=catalog))
 
 
-def _periods(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+def _periods(events: DataFrame, hot: HotKeys, catalog: DataFrame) -> DataFrame:
     """Each period is read off its first step and the next step that either opens a period or ends the order."""
     steps = order_steps(
         events, catalog, hot, step_no=position(), before=previous("status_name"), after=following("status_name")
@@ -106,7 +102,7 @@ def status_transitions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each pair of neighbouring statuses: how often the move happens, in how many orders, and how fast."""
     # Counting each order's first such move gives the distinct orders without a second pass over the log.
     counts = (
-        by_order(events, partial(_numbered_moves, catalog))
+        by_order(events, partial(_numbered_moves, catalog=catalog))
         .groupBy(*_MOVE, "seconds")
         .agg(F.count("*").alias("frequency"), F.count_if(F.col("occurrence") == 1).alias("orders"))
     )
@@ -124,7 +120,7 @@ def status_transitions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+def _numbered_moves(events: DataFrame, hot: HotKeys, catalog: DataFrame) -> DataFrame:
     steps = order_steps(events, catalog, hot, from_status=previous("status_name"), since=previous("event_ts"))
     moves = steps.where(F.col("from_status").isNotNull()).select(
         "order_id",
@@ -138,7 +134,7 @@ def _numbered_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> Data
 def path_variants(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every distinct path of statuses, repeats written once, ranked by the number of orders that took it."""
     paths = materialize(
-        by_order(events, partial(_paths, catalog))
+        by_order(events, partial(_paths, catalog=catalog))
         .groupBy("status_path")
         .agg(F.count("*").alias("order_count"), F.avg(seconds_between("first_ts", "last_ts")).alias("mean_seconds"))
     )
@@ -150,7 +146,7 @@ def path_variants(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return ranked.select("status_path", "path_rank", "order_count", share, "mean_seconds")
 
 
-def _paths(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
+def _paths(events: DataFrame, hot: HotKeys, catalog: DataFrame) -> DataFrame:
     steps = order_steps(events, catalog, hot, place=position(), before=previous("status_name"))
     change = F.when(~F.col("status_name").eqNullSafe(F.col("before")), F.col("status_name"))
     parts = steps.withColumns({"status_path": change, "first_ts": F.col("event_ts"), "last_ts": F.col("event_ts")})
@@ -170,93 +166,3 @@ def _join_parts(parts: DataFrame, *within: str) -> DataFrame:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
-
-
-def normal_path_funnel(events: DataFrame) -> DataFrame:
-    """Per PIN and month, the orders that reach each of the eight normal steps in sequence, and how fast."""
-    funnel = [PENDING]
-    for status in NORMAL_PATH[1:]:
-        funnel.append(Milestone(f"step_{status.value}", (status,), gate=funnel[-1]))
-    nothing = F.lit(None).cast("double")
-    steps = [
-        F.struct(
-            F.lit(step_no).alias("step_no"),
-            F.count(step.name).alias("reached"),
-            (F.try_divide(F.count(step.name), F.count(step.gate.name)) if step.gate else nothing).alias("conversion"),
-            (F.avg(seconds_between(step.gate.time, step.time)) if step.gate else nothing).alias("mean_seconds"),
-        )
-        for step_no, step in enumerate(funnel, start=1)
-    ]
-    return (
-        find_milestones(events, funnel)
-        .groupBy(PENDING.pin.alias("pin_code"), month_start(PENDING.time).alias("order_month"))
-        .agg(F.array(*steps).alias("steps"))
-        .select("pin_code", "order_month", F.inline("steps"))
-    )
-
-
-def failed_delivery_returns(events: DataFrame) -> DataFrame:
-    """What followed each order's first failed delivery, and how long it took to be delivered or returned."""
-    failed = Milestone("failed", (Status.DeliveryFailed,))
-    returning = Milestone("returning", (Status.ReturningtoStore,), failed)
-    returned = Milestone("returned", (Status.Returned,), failed)
-    redelivered = Milestone("redelivered", (Status.Delivered,), failed)
-    funnel = [failed, returning, returned, redelivered]
-    outcomes = [F.when(step.is_reached, step.name) for step in (redelivered, returned, returning)]
-    return find_milestones(events, funnel).select(
-        "order_id",
-        failed.partner,
-        *(step.time.alias(f"{step.name}_at") for step in funnel),
-        F.coalesce(*outcomes, F.lit("unresolved")).alias("outcome"),
-        seconds_between(failed.time, F.coalesce(redelivered.time, returned.time)).alias("resolution_seconds"),
-    )
-
-
-def outcome_odds(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per PIN and open status, the chances of ending delivered or cancelled, from a Markov chain of the moves.
-
-    Spark reduces the log to at most a couple of hundred move counts per PIN, and each chain is solved in a task.
-    """
-    return (
-        by_order(events, partial(_open_moves, catalog))
-        .groupBy("pin_code", "status_name", "next_status")
-        .agg(F.sum("count").alias("moves"))
-        .groupBy("pin_code")
-        .applyInPandas(
-            _chain_solver(p_delivered=Status.Delivered.name, p_cancelled=Status.Cancelled.name),
-            "pin_code bigint, status_name string, step_count bigint, p_delivered double, p_cancelled double",
-        )
-    )
-
-
-def _open_moves(catalog: DataFrame, events: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each order's smallest PIN, with the `count` of each move that it made before its first final status."""
-    finals = running_sum(indicator(F.col("is_final")))
-    steps = order_steps(events, catalog, hot, finals_so_far=finals, next_status=following("status_name"))
-    moves = hot.route(
-        steps.where(F.col("finals_so_far") == 0).select("order_id", "status_name", "next_status"),
-        ordinary=lambda part: part.withColumn("count", F.lit(1)),
-        hot=lambda part: part.groupBy(part.columns).count(),
-    )
-    return moves.join(order_events(events).groupBy("order_id").agg(F.min("pin_code").alias("pin_code")), "order_id")
-
-
-def _chain_solver(**endings: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The per-PIN function. As a closure it travels with the task, so executors need not have this package."""
-
-    def solve(moves: pd.DataFrame) -> pd.DataFrame:
-        sources, statuses = pd.factorize(moves["status_name"])
-        # Any other end of the chain is not found, and so lands in the last column.
-        targets = pd.Index([*statuses, *endings.values()]).get_indexer(moves["next_status"])
-        counts = np.zeros((len(statuses), len(statuses) + len(endings) + 1), dtype=np.int64)
-        np.add.at(counts, (sources, targets), moves["moves"].to_numpy())
-        steps = counts.sum(axis=1)
-        onward, direct = np.hsplit(counts[:, :-1] / steps[:, None], [len(statuses)])
-        chances = np.linalg.solve(np.eye(len(onward)) - onward, direct).clip(0, 1)
-        can_reach = direct > 0
-        for _ in statuses:
-            can_reach |= (onward > 0) @ can_reach
-        keys = {"pin_code": moves["pin_code"].iloc[0], "status_name": statuses, "step_count": steps}
-        return pd.DataFrame(keys | dict(zip(endings, np.where(can_reach, chances, 0.0).T)))
-
-    return solve
