@@ -2,7 +2,8 @@
 
 The model is a Markov chain with durations: out of each status, how often each next status comes after each
 length of time. A move's surprise is the number of bits by which it is less likely than the most usual move out
-of the same status. Opening and ending an order count as moves too.
+of the same status. Opening and ending an order count as moves too. An order without any timed, known status has no
+timeline to judge; the integrity audit reports those.
 """
 
 from pyspark.sql import Column, DataFrame, Window

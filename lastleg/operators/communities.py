@@ -2,7 +2,8 @@
 
 Nodes are dealt into districts that each hold whole communities. Modularity is a sum over communities, so the
 districts are improved side by side, each by the Louvain method in a task. Spark then looks for moves between
-districts, makes those that cannot disturb each other, and the two steps repeat.
+districts, makes those that cannot disturb each other, and the two steps repeat. A graph that needs such moves and is
+no larger than one block is finished as a single district instead.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.settings import BLOCK_LINKS
 from lastleg.sources.scratch import materialize
 
 # The least gain, in units of link weight, that is worth a move. It keeps rounding errors from moving nodes for ever.
@@ -22,9 +24,11 @@ def improve_communities(nodes: DataFrame, links: DataFrame, resolution: float) -
     """The nodes with better communities, each named after its least node. A higher resolution gives smaller ones.
 
     `nodes` has `node`, `degree`, `community` and `district`, which is a number. `links` has `node`, `other` and
-    `weight`, with each link both ways round. Modularity never falls below that of the communities given.
+    `weight`, with each link both ways round. Modularity never falls below that of the communities given, and a
+    node without links ends up alone.
     """
     nodes = materialize(nodes.select("node", "degree", "community", "district"))
+    nodes, unlinked = nodes.where("degree > 0"), nodes.where("degree = 0").withColumn("community", F.col("node"))
     # Two nodes gain by sharing a community if their link outweighs this times the product of their degrees.
     chance = resolution / (nodes.agg(F.sum("degree")).first()[0] or 1)
     while True:
@@ -35,8 +39,10 @@ def improve_communities(nodes: DataFrame, links: DataFrame, resolution: float) -
         nodes = materialize(districts.applyInPandas(_louvain(chance), nodes.schema))
         moves = materialize(_moves_between_districts(nodes, links, chance))
         if moves.isEmpty():
-            return nodes
+            return nodes.unionByName(unlinked)
         moved = {name: F.coalesce(f"other_{name}", name) for name in ("community", "district")}
+        if links.count() <= BLOCK_LINKS.get(links.sparkSession):
+            moved["district"] = F.lit(0)
         nodes = materialize(nodes.join(moves, "node", "left").withColumns(moved).select(nodes.columns))
 
 

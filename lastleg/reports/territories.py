@@ -44,18 +44,17 @@ def service_territories(events: DataFrame, areas: DataFrame, resolution: float =
 
 
 def _zones_by_city(pins: DataFrame, links: DataFrame, areas: DataFrame) -> DataFrame:
-    """The starting point. A PIN without a zone or a link is alone; an unlisted one is tried in its closest city."""
+    """The starting point. A PIN without a zone is alone; an unlisted one is tried in its closest city."""
     closest = (
         links.join(areas, F.col("other") == F.col("pin_code"))
         .groupBy(F.col("node").alias("pin_code"))
         .agg(F.max_by("city_name", F.struct("weight", "other")).alias("closest_city"))
     )
-    district = F.xxhash64(F.coalesce("city_name", "closest_city"), F.when(F.col("link_weight") == 0, F.col("pin_code")))
     zone = Window.partitionBy("district", "zone_name", F.when(F.col("zone_name").isNull(), F.col("pin_code")))
     return (
         pins.join(areas, "pin_code", "left")
         .join(closest, "pin_code", "left")
-        .withColumn("district", district)
+        .withColumn("district", F.xxhash64(F.coalesce("city_name", "closest_city")))
         .withColumn("community", F.min("pin_code").over(zone))
         .withColumnsRenamed({"pin_code": "node", "link_weight": "degree"})
     )

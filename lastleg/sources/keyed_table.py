@@ -27,7 +27,7 @@ class KeyedTable:
         return self._table.has_applied(batch)
 
     def read(self) -> DataFrame:
-        return _visible(self._latest(self._table.read()))
+        return _visible(self._latest(self._table.read(), changes=self._table.read_after(1)))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of `wanted` in all of its columns, which must be part of the key."""
@@ -50,14 +50,14 @@ class KeyedTable:
         if change_no > self._max_changes:
             self._table.merge_newest(self._as_one_change)
 
-    def _as_one_change(self, changes: DataFrame, change_no: int) -> DataFrame:
+    def _as_one_change(self, newest: DataFrame, change_no: int) -> DataFrame:
         # A deletion has to be remembered only while there is an older folder that may hold its key.
-        needed = self._latest(changes).where(F.lit(change_no > 0) | ~F.col("is_deleted"))
+        needed = self._latest(newest, newest.where("change_no > 0")).where(F.lit(change_no > 0) | ~F.col("is_deleted"))
         return needed.withColumn("change_no", F.lit(change_no))
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
+    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """Each key's latest rows. A join spares the base a shuffle for as long as the changes are few."""
-        changed = stored.where("change_no > 0").groupBy(*self.key).agg(F.max("change_no").alias("latest"))
+        changed = changes.groupBy(*self.key).agg(F.max("change_no").alias("latest"))
         return join_null_safe(stored, changed, self.key, "left").where("change_no = coalesce(latest, 0)").drop("latest")
 
 

@@ -55,6 +55,11 @@ class Table:
         """The rows as they are now. Later changes do not disturb the DataFrame."""
         return self._scan(self._current())
 
+    def read_after(self, folders: int) -> DataFrame:
+        """The rows of all but so many of the oldest folders."""
+        current = self._current()
+        return self._scan(_Commit(schema=current.schema, folders=current.folders[folders:]))
+
     def last_applied(self, source: str) -> int:
         """The number of the source's latest batch in the table, or -1 if there is none."""
         return self._current().applied.get(source, -1)
@@ -97,8 +102,7 @@ class Table:
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        newest = self._scan(_Commit(schema=current.schema, folders=current.folders[kept:]))
-        self._write(current, tidy(newest, kept), current.folders[:kept])
+        self._write(current, tidy(self.read_after(kept), kept), current.folders[:kept])
 
     def folders(self) -> list[str]:
         """The folders that hold the table now. Any other under `data` may go once its readers are done."""
@@ -158,4 +162,5 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with these columns."""
-    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).where("false")

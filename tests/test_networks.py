@@ -85,8 +85,9 @@ def test_outcome_odds_are_the_limit_of_following_the_moves(spark, messy_dir):
     assert all((row.p_delivered == 0) == (delivered[row.pin_code, row.status_name] == 0) for row in found)
 
 
-@pytest.mark.parametrize("cities", [1, 3])
-def test_territories_beat_the_zones_and_no_pin_would_rather_move(spark, tmp_path, cities):
+@pytest.mark.parametrize(("cities", "block_links"), [(1, 1000), (3, 1000), (3, 10)])
+def test_territories_beat_the_zones_and_no_pin_would_rather_move(spark, tmp_path, configure, cities, block_links):
+    configure(BLOCK_LINKS.key, block_links)
     random, pins = Random(cities), range(25)
     served = {f"P{n}": {(n % 6 * 4 + random.randrange(5)) % 24 for _ in range(3)} for n in range(90)} | {"lone": {24}}
     log = [event(f"O{n}", "Delivered", None, who, pin=pin) for who in served for pin in served[who] for n in (1, 2)]

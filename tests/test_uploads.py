@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastleg.maintenance.staging import StagingLog
+from lastleg.plans.loading import csv_ingest
 from lastleg.schema import EVENT_COLUMNS, UPLOAD_LINES
 from lastleg.sources.csv_lines import parse_lines
 from lastleg.sources.uploads import BadExport, UploadFolder, read_exports, write_exports
@@ -81,6 +82,11 @@ def test_exports_survive_the_trip_through_files_that_are_split_among_tasks(spark
     assert_same_rows(parsed.collect(), parse_lines(lines).collect())
 
 
+def test_a_dataset_may_hold_its_exports_as_files(spark, tmp_path):
+    write_export(tmp_path / "uploads", "a.csv", line("O1"))
+    assert_same_rows(csv_ingest(spark, str(tmp_path)).collect(), [("R1", "O1", "P1", 1, "Accepted", MOMENT)])
+
+
 def test_a_strict_read_names_the_bad_line(spark, tmp_path):
     write_export(tmp_path, "a.csv", line("O1"), "R1,O2,P1,abc,Accepted," + TIME)
     with pytest.raises(BadExport, match="line 3 of a.csv has a bad pin_code"):
