@@ -71,10 +71,11 @@ def test_a_backfill_rewrites_only_its_month(spark, tmp_path):
     [RequestorSummary, StageMetrics, partial(PartnerSummary, rules=Rules.DOCUMENTED)],
     ids=["requestors", "stages", "partners"],
 )
-def test_a_late_anchor_moves_its_order_and_leaves_no_empty_month(spark, tmp_path, make):
+def test_a_late_anchor_moves_its_order_and_a_finished_batch_is_not_taken_again(spark, tmp_path, make):
     table = make(spark, f"{tmp_path}/table")
     table.apply(frame(spark, [event("O1", "PendingAssignment", 0), event("O1", "Accepted", 1)]), Batch("test", 0))
     table.apply(frame(spark, [event("O1", "PendingAssignment", DECEMBER)]), Batch("test", 1))
+    table.apply(frame(spark, [event("O2", "PendingAssignment", 0), event("O2", "Accepted", 1)]), Batch("test", 1))
     assert [row.month_of_order for row in table.read().collect()] == [12]
 
 

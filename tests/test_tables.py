@@ -1,6 +1,7 @@
 """Stored tables, declared types and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -41,6 +42,15 @@ def test_a_refused_replacement_leaves_the_table_as_it_was(spark, tmp_path, rows)
     assert_same_rows(table.read().collect(), [(1, "old")])
 
 
+def test_the_slower_of_two_writers_fails_rather_than_undoing_the_other(spark, tmp_path, rows):
+    def overtake(_):
+        Table(spark, str(tmp_path)).replace(rows((1, "faster")))
+
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(rows((1, "slower")), audit=overtake)
+    assert Table(spark, str(tmp_path)).read().first().value == "faster"
+
+
 def test_readers_keep_their_rows_and_see_later_changes_only_on_reading_again(spark, tmp_path, rows):
     reader, writer = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     writer.replace(rows((1, "old")))
@@ -104,6 +114,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     assert kept.exists() and not passing.exists()
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_an_iteration_keeps_only_its_latest_result(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

@@ -87,6 +87,10 @@ def test_a_dataset_may_hold_its_exports_as_files(spark, tmp_path):
     assert_same_rows(csv_ingest(spark, str(tmp_path)).collect(), [("R1", "O1", "P1", 1, "Accepted", MOMENT)])
 
 
+def test_an_empty_folder_has_no_events(spark, tmp_path):
+    assert read_exports(spark, str(tmp_path)).select(*EVENT_COLUMNS).collect() == []
+
+
 def test_a_strict_read_names_the_bad_line(spark, tmp_path):
     write_export(tmp_path, "a.csv", line("O1"), "R1,O2,P1,abc,Accepted," + TIME)
     with pytest.raises(BadExport, match="line 3 of a.csv has a bad pin_code"):
