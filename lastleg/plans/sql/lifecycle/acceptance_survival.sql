@@ -10,7 +10,7 @@ WITH minutes AS (
     JOIN (SELECT order_id, max(event_ts) AS last_event_at FROM delivery_log GROUP BY ALL) USING (order_id)
     GROUP BY ALL
 )
-SELECT *, product(1 - accepted / at_risk) OVER (PARTITION BY city_name ORDER BY wait_minute) AS still_waiting
+SELECT *, list_product(list(1 - accepted / at_risk) OVER (PARTITION BY city_name ORDER BY wait_minute)) AS still_waiting
 FROM (
     SELECT
         city_name,
