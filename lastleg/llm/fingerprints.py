@@ -21,6 +21,10 @@ from lastleg.llm.steps import let
 _SAMPLE_BITS = 32
 _RANK_SCALE = 2.0**24
 
+# The best rank of a text of W words is exponential with mean 1 / W, so it exceeds this many times that less often than
+# two samples collide by chance. A word whose rank must lie beyond is spared its logarithms.
+_HOPELESS = 23.0
+
 
 def signatures(
     documents: DataFrame, samples: int = 32, seed: int = 0, carry: Sequence[str] = ("doc_id",)
@@ -50,7 +54,7 @@ def as_hex(signature: Column) -> Column:
 
 
 def _weighted_terms(text: Column) -> Column:
-    """The hash of each distinct word as `term`, with the `log_weight` of its count."""
+    """The hash of each distinct word as `term`, with the `log_weight` of its count and its `share` of the words."""
 
     def count_runs(terms: Column) -> Column:
         def ends_run(term: Column, place: Column) -> Column:
@@ -59,7 +63,8 @@ def _weighted_terms(text: Column) -> Column:
         def weigh(ends: Column) -> Column:
             def entry(end: Column, run: Column) -> Column:
                 count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-                return F.struct(terms[end].alias("term"), F.ln(count).alias("log_weight"))
+                share = count / F.size(terms)
+                return F.struct(terms[end].alias("term"), F.ln(count).alias("log_weight"), share.alias("share"))
 
             return F.transform(ends, entry)
 
@@ -71,12 +76,16 @@ def _weighted_terms(text: Column) -> Column:
 
 def _ranked_sample(seed: int, number: int) -> Column:
     first, second = (F.xxhash64(F.xxhash64(F.lit(f"{seed} {number} {draw}")), "term") for draw in range(2))
-    step = -F.ln(_uniform(first, 0, 22) * _uniform(first, 22, 22))
-    phase = _uniform(first, 44, 20)
-    scale = -F.ln(_uniform(second, 0, 32) * _uniform(second, 32, 32))
+    # Minus the logarithm of a product of two uniform values is Gamma(2, 1).
+    step_draw = _uniform(first, 0, 22) * _uniform(first, 22, 22)
+    scale_draw = _uniform(second, 0, 32) * _uniform(second, 32, 32)
+    step, scale, phase = -F.ln(step_draw), -F.ln(scale_draw), _uniform(first, 44, 20)
     level = F.floor(F.col("log_weight") / step + phase)
     rank = F.floor((F.ln(scale) - step * (level - phase + 1)) * _RANK_SCALE)
-    return F.shiftleft(rank, _SAMPLE_BITS).bitwiseOR(_low_bits(F.col("term").bitwiseXOR(level), _SAMPLE_BITS))
+    ranked = F.shiftleft(rank, _SAMPLE_BITS).bitwiseOR(_low_bits(F.col("term").bitwiseXOR(level), _SAMPLE_BITS))
+    # The rank times the weight is at least this, since -ln(x) >= 2 (1 - x) / (1 + x).
+    at_least = step_draw * 2.0 * (1.0 - scale_draw) / (1.0 + scale_draw)
+    return F.when(at_least < _HOPELESS * F.col("share"), ranked)
 
 
 def _uniform(hashed: Column, skip: int, bits: int) -> Column:

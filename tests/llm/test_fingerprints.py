@@ -1,13 +1,15 @@
 """Collision rates of weighted samples against exact generalised Jaccard similarity."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lastleg.llm import fingerprints
 from lastleg.llm.fingerprints import as_hex, likeness, signatures
-from tests.llm.texts import ODD_ROWS, corpus, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, corpus, prose, with_clashing_columns
 
 
 def test_samples_collide_as_often_as_the_weights_overlap(spark):
@@ -27,6 +29,14 @@ def test_samples_collide_as_often_as_the_weights_overlap(spark):
         assert rates[number] == pytest.approx((left & right).total() / (left | right).total(), abs=0.02)
 
 
+def test_passing_over_hopeless_words_changes_no_sample(spark, monkeypatch):
+    draw = random.Random(21)
+    documents = corpus(spark, [(n, prose(draw, draw.randint(1, 2000))) for n in range(200)])
+    quick = sorted(signatures(documents, samples=4).collect())
+    monkeypatch.setattr(fingerprints, "_HOPELESS", math.inf)
+    assert sorted(signatures(documents, samples=4).collect()) == quick
+
+
 def test_odd_rows_and_equal_bags_of_words(spark):
     words = [f"word{n % 40}" for n in range(100)]
     shuffled = "\n".join(random.Random(11).sample(words, 100)).upper()
