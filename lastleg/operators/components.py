@@ -8,7 +8,8 @@ passes needed grow with the logarithm of the longest chain, and the list of edge
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _join_within_blocks(edges: DataFrame) -> DataFrame:
     """Link every `node` to the least `other` node that the edges of its block connect it to."""
 
-    def to_stars(block: pd.DataFrame) -> pd.DataFrame:
-        ends, names = pd.factorize(pd.concat([block["a"], block["b"]]), sort=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(names))
+    def to_stars(block: pa.Table) -> pa.Table:
+        names = pa.chunked_array([*block["a"].chunks, *block["b"].chunks]).unique().sort()
+        ends = np.stack([pc.index_in(block[end], names).to_numpy() for end in "ab"])
+        roots = np.arange(len(names))
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-        return pd.DataFrame({"node": names, "other": names[roots]})[roots != np.arange(len(names))]
+        return pa.table({"node": names, "other": names.take(roots)}).filter(roots != np.arange(len(names)))
 
     blocks = max(1, math.ceil(edges.count() / BLOCK_LINKS.get(edges.sparkSession)))
     dealt = edges.withColumn("block", F.pmod(F.xxhash64("a", "b"), F.lit(blocks))).groupBy("block")
-    return dealt.applyInPandas(to_stars, edges.selectExpr("a AS node", "b AS other").schema).distinct()
+    node_type = edges.schema["a"].dataType.simpleString()
+    return dealt.applyInArrow(to_stars, f"node {node_type}, other {node_type}").distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

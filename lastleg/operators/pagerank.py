@@ -1,78 +1,50 @@
-"""PageRank by block Jacobi iteration.
+"""PageRank by the power method: one join and one sum per pass, whatever the size of the graph.
 
-The nodes are dealt into blocks of bounded size. In each pass a task settles the ranks within its block, given
-what flows in from outside, and Spark then carries the flows between blocks by a join and a sum. Links inside a
-block cost no pass at all, so this never needs more shuffles than the plain power method and often far fewer.
+The links are partitioned and sorted by source once. A pass shuffles only the ranks, summed within each task first, and
+leaves them partitioned for the next. Every few passes the ranks are stored, which cuts the lineage, and tested.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import look_up
-from lastleg.settings import BLOCK_LINKS
 from lastleg.sources.scratch import iterate, materialize
 
+_PASSES_PER_CHECKPOINT = 10
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` of the edges (`source`, `target`, `weight`) with its `weight_out`, `weight_in` and `rank`.
 
-    The ranks sum to 1. A node without outgoing edges passes its rank to all nodes alike. That only scales the
-    solution, so it is left out of the iteration and restored by normalising at the end.
+    The ranks sum to 1, and passes go on until none changes by more than `tolerance` of itself. A node without outgoing
+    edges passes its rank to all nodes alike. That only scales the solution, so it is left out of the iteration and
+    restored by normalising at the end.
     """
     if not 0 < damping < 1:
         raise ValueError(f"the damping must lie between 0 and 1, not {damping}")
     edges = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    blocks = max(1, math.ceil(edges.count() / BLOCK_LINKS.get(edges.sparkSession)))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)")
     nodes = materialize(ends.groupBy("node").sum("weight_out", "weight_in").toDF(*ends.columns))
-    links = materialize(
-        look_up(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"]).select(
-            "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
-        )
+    shares = look_up(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"]).select(
+        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    is_inside = block_of("source") == block_of("target")
-    inside = links.where(is_inside).withColumn("block", block_of("source")).groupBy("block")
-    settle = _block_solver(steps=math.ceil(math.log(tolerance**2, damping)))
-
-    def next_pass(state: DataFrame) -> DataFrame:
-        inflows = state.select("node", "inflow", block_of("node").alias("block")).groupBy("block")
-        ranks = materialize(inflows.cogroup(inside).applyInPandas(settle, "node string, rank double"))
-        if blocks == 1:
-            return ranks.withColumn("change", F.lit(0.0))
-        crossing = look_up(links.where(~is_inside), ranks.withColumnRenamed("node", "source"), ["source"])
-        parts = (
-            crossing.selectExpr("target AS node", "0D AS rank", "share * rank AS inflow", "share * rank AS change")
-            .union(ranks.selectExpr("node", "rank", "1D", "1D"))
-            .union(state.selectExpr("node", "0D", "0D", "-inflow"))
-        )
-        return parts.groupBy("node").sum("rank", "inflow", "change").toDF(*parts.columns)
-
-    def is_settled(state: DataFrame) -> bool:
-        return state.where(F.abs("change") > tolerance * F.col("rank")).isEmpty()
-
-    ranks = iterate(nodes.withColumn("inflow", F.lit(1.0)), next_pass, until=is_settled)
+    # A link to itself that passes nothing keeps each node in the sum, and brings its last rank along.
+    links = shares.union(nodes.selectExpr("node", "node", "0D")).repartition("node").sortWithinPartitions("node")
+
+    def passes(ranks: DataFrame) -> DataFrame:
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            flows = links.join(ranks.select("node", "rank").hint("merge"), "node").groupBy("target")
+            ranks = flows.agg(F.expr("1 + sum(share * rank)"), F.expr("max(if(node = target, rank, NULL))"))
+            ranks = ranks.toDF("node", "rank", "before")
+        return ranks
+
+    def is_settled(ranks: DataFrame) -> bool:
+        return ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty()
+
+    links.persist()
+    try:
+        ranks = iterate(nodes.withColumn("rank", F.lit(1.0)), passes, until=is_settled)
+    finally:
+        links.unpersist()
     share = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
     return nodes.join(ranks.select("node", share.alias("rank")), "node")
-
-
-def _block_solver(steps: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The per-block function. As a closure it travels with the task, so executors need not have this package."""
-
-    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        sources, targets = (pd.Index(nodes["node"]).get_indexer(links[end]) for end in ("source", "target"))
-        shares = links["share"].to_numpy(float)
-        ranks = inflows = nodes["inflow"].to_numpy()
-        for _ in range(steps):
-            ranks = inflows + np.bincount(targets, weights=shares * ranks[sources], minlength=len(nodes))
-        return pd.DataFrame({"node": nodes["node"], "rank": ranks})
-
-    return settle

@@ -10,7 +10,7 @@ import pytest
 from lastleg.operators.components import connected_components
 from lastleg.operators.pagerank import pagerank
 from lastleg.plans import areas, lifecycle, partners
-from lastleg.settings import BLOCK_LINKS
+from lastleg.settings import BLOCK_LINKS, HOT_KEY_ROWS
 from tests.builders import event, frame, write_dataset
 from tests.compare import assert_same_rows, defined_rows
 
@@ -24,6 +24,13 @@ def test_long_chains_and_hubs_become_single_components(spark, configure, block_l
     assert_same_rows(connected_components(frame(spark, edges, "a int, b int")).collect(), list(expected.items()))
 
 
+def test_ids_that_differ_only_after_a_nul_are_in_different_rings(spark, tmp_path):
+    pairs = [("R\0a", "P1"), ("R\0b", "P2")]
+    log = [event(order, "DeliveryFailed", 0, partner, who) for who, partner in pairs for order in ("O1", "O2")]
+    expected = [(*member, pair[0], 1, 1) for pair in pairs for member in zip(("requestor", "partner"), pair)]
+    assert_same_rows(partners.failure_rings(spark, write_dataset(tmp_path, log)).collect(), expected)
+
+
 def solved_ranks(edges, damping):
     nodes = sorted({end for edge in edges for end in edge})
     flows = np.zeros((len(nodes), len(nodes)))
@@ -41,12 +48,12 @@ def test_reliance_is_the_fixed_point_of_the_handovers(spark, messy_dir):
     assert_same_rows(partners.partner_handover_rank(spark, messy_dir).collect(), solved_ranks(edges, 0.85))
 
 
-def test_pagerank_is_the_same_across_several_blocks(spark, configure):
-    configure(BLOCK_LINKS.key, 15)
+def test_pagerank_converges_with_dead_ends_and_a_closed_loop(spark):
     random = Random(0)
     edges = [(f"n{random.randrange(12)}", f"n{random.randrange(20)}") for _ in range(40)]
+    edges += [("n1", "x\0a"), ("x\0a", "x\0b"), ("x\0b", "x\0a")]
     weighted = frame(spark, [(*edge, 1) for edge in edges], "source string, target string, weight int")
-    assert_same_rows(pagerank(weighted, damping=0.3).collect(), solved_ranks(edges, 0.3))
+    assert_same_rows(pagerank(weighted).collect(), solved_ranks(edges, 0.85))
 
 
 def test_adjusted_pace_solves_the_ridge_regression(spark, messy_dir):
@@ -63,7 +70,9 @@ def test_adjusted_pace_solves_the_ridge_regression(spark, messy_dir):
     assert_same_rows(partners.partner_adjusted_pace(spark, messy_dir).collect(), expected)
 
 
-def test_outcome_odds_are_the_limit_of_following_the_moves(spark, messy_dir):
+@pytest.mark.parametrize("hot_rows", [60, 100_000])
+def test_outcome_odds_are_the_limit_of_following_the_moves(spark, messy_dir, configure, hot_rows):
+    configure(HOT_KEY_ROWS.key, hot_rows)
     pins = defined_rows("event_scan", messy_dir).groupby("order_id").pin_code.min()
     moves = {}
     for order, steps in defined_rows("order_steps", messy_dir).sort_values("step_no").groupby("order_id"):
@@ -85,15 +94,18 @@ def test_outcome_odds_are_the_limit_of_following_the_moves(spark, messy_dir):
     assert all((row.p_delivered == 0) == (delivered[row.pin_code, row.status_name] == 0) for row in found)
 
 
-@pytest.mark.parametrize(("cities", "block_links"), [(1, 1000), (3, 1000), (3, 10)])
-def test_territories_beat_the_zones_and_no_pin_would_rather_move(spark, tmp_path, configure, cities, block_links):
-    configure(BLOCK_LINKS.key, block_links)
-    random, pins = Random(cities), range(25)
-    served = {f"P{n}": {(n % 6 * 4 + random.randrange(5)) % 24 for _ in range(3)} for n in range(90)} | {"lone": {24}}
+@pytest.mark.parametrize("cities", [1, 3])
+def test_territories_beat_the_zones_and_no_pin_would_rather_move(spark, tmp_path, configure, cities):
+    random, pins = Random(cities), range(61)
+    served = {f"P{n}": {(n % 15 * 4 + random.randrange(5)) % 60 for _ in range(3)} for n in range(225)} | {"lone": {60}}
     log = [event(f"O{n}", "Delivered", None, who, pin=pin) for who in served for pin in served[who] for n in (1, 2)]
     log += [event("O1", "Delivered", 0, "passing by", pin=pin) for pin in pins] * 2
-    zoning = [(pin, f"Z{pin // 3}" if pin % 7 else None, f"C{pin // 9 % cities}") for pin in pins if pin != 5]
-    found = areas.service_territories(spark, write_dataset(tmp_path, log, areas=zoning)).orderBy("pin_code").toPandas()
+    zoning = [(pin, f"Z{pin // 3}" if pin % 7 else None, f"C{pin // 21 % cities}") for pin in pins if pin != 5]
+    data_dir = write_dataset(tmp_path, log, areas=zoning)
+    found = areas.service_territories(spark, data_dir).orderBy("pin_code").toPandas()
+    if cities > 1:
+        configure(BLOCK_LINKS.key, 10)
+        assert areas.service_territories(spark, data_dir).orderBy("pin_code").toPandas().equals(found)
 
     weights = np.zeros((len(pins), len(pins)))
     for one, other in (pair for own in served.values() for pair in combinations(own, 2)):
@@ -108,7 +120,7 @@ def test_territories_beat_the_zones_and_no_pin_would_rather_move(spark, tmp_path
     assert list(found.link_weight) == list(degrees)
     assert list(found.partners) == [sum(pin in own for own in served.values()) for pin in pins]
     assert list(labels) == list(found.groupby("territory_id").pin_code.transform("min"))
-    assert list(labels).count(24) == 1
+    assert list(labels).count(60) == 1
     assert modularity(labels) >= modularity([100 + pin // 3 if pin % 7 and pin != 5 else pin for pin in pins])
     for pin in pins:
         moved = (np.where(found.pin_code == pin, label, labels) for label in {*labels, -1})
