@@ -84,11 +84,10 @@ def find_anchors(events: DataFrame, anchor: Milestone = PENDING) -> DataFrame:
 
 def find_milestones(events: DataFrame, funnel: Funnel) -> DataFrame:
     """`order_id` and one column per milestone, for each order that has the funnel's anchor."""
-    hot = hot_orders(events)
-    return hot.route(
+    return hot_orders(events).route(
         _candidates(with_status(events), funnel),
         ordinary=lambda part: _search_gathered(part, funnel).drop("events"),
-        hot=lambda part: _search_by_depth(materialize(part), funnel, hot),
+        hot=lambda part: _search_by_depth(materialize(part), funnel),
     ).where(funnel[0].is_reached)
 
 
@@ -107,11 +106,15 @@ def reduce_with_milestones(
 
     def joined(part: DataFrame) -> DataFrame:
         part = materialize(part)
-        orders = _search_by_depth(part, funnel, hot)
-        return reduce(part.join(hot.broadcast(orders), "order_id", "left").withColumns(values))
+        orders = F.broadcast(_search_by_depth(part, funnel))
+        return reduce(part.join(orders, "order_id", "left").withColumns(values))
 
-    hot = HotKeys.find(events, "order_id")
-    return hot.route(with_status(events).selectExpr("order_id", *_EVENT_FIELDS, *keep), ordinary=gathered, hot=joined)
+    def unkeyed(part: DataFrame) -> DataFrame:
+        unreached = {milestone.name: F.when(F.lit(False), _event()) for milestone in funnel}
+        return reduce(part.withColumns(unreached).withColumns(values))
+
+    rows = with_status(events).selectExpr("order_id", *_EVENT_FIELDS, *keep)
+    return HotKeys.find(events, "order_id").route(rows, ordinary=gathered, hot=joined, unkeyed=unkeyed)
 
 
 def funnel_events(events: DataFrame, funnel: Funnel) -> DataFrame:
@@ -147,7 +150,7 @@ def _search_gathered(events: DataFrame, funnel: Funnel, keep: Sequence[str] = ()
     return orders.selectExpr("order_id", "events", f"inline(array(struct({found})))")
 
 
-def _search_by_depth(events: DataFrame, funnel: Funnel, hot: HotKeys) -> DataFrame:
+def _search_by_depth(events: DataFrame, funnel: Funnel) -> DataFrame:
     """Find the milestones of hot orders a level at a time, leaving their events spread over many tasks."""
 
     def candidates(level: Funnel) -> DataFrame:
@@ -161,6 +164,6 @@ def _search_by_depth(events: DataFrame, funnel: Funnel, hot: HotKeys) -> DataFra
     orders = candidates(roots).groupBy("order_id").agg(*earliest(roots))
     for level in levels:
         # The events of the roots keep an order in the join when it has none for this level.
-        gated = candidates(roots + level).join(hot.broadcast(orders), "order_id")
+        gated = candidates(roots + level).join(F.broadcast(orders), "order_id")
         orders = gated.groupBy(*orders.columns).agg(*earliest(level))
     return orders

@@ -6,14 +6,17 @@ and one that spreads a key over many tasks. A sample chooses between them, and s
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.settings import HOT_KEY_ROWS
 
-MAX_LISTED_KEYS = 1_000
+# Only so many of the heaviest keys count as hot, which bounds what is broadcast for them. Any further key holds under
+# one in this many of the rows, which is less than a task's share on even the largest cluster.
+MAX_HOT_KEYS = 100_000
 
 # How often a key right at the limit is expected in the sample. One with three times as many rows is then
 # missed less than once in 10**40.
@@ -24,39 +27,62 @@ Plan = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a column. `values` is None if they are too many to list; all keys then count as hot."""
+    """The hot values of a column: a small table of their hashes, if there are any, and whether null is one.
+
+    With `every_key`, the rows at hand are known to have none but hot keys.
+    """
 
     column: str
-    values: tuple | None
+    digests: DataFrame | None = None
+    has_null: bool = False
+    every_key: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Sample the one column. This runs a job, so pass the plain scan rather than what is built on it."""
         limit = HOT_KEY_ROWS.get(rows.sparkSession)
         fraction = min(1.0, _EXPECTED_HITS / limit)
-        counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
-        found = counts.where(F.col("count") > limit * fraction).orderBy(column).take(MAX_LISTED_KEYS + 1)
-        return cls(column, tuple(row[0] for row in found) if len(found) <= MAX_LISTED_KEYS else None)
+        counts = rows.select(column).sample(fraction, seed=0).groupBy(_digest(column).alias("_hot")).count()
+        heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "_hot").take(MAX_HOT_KEYS)
+        known = [digest for digest, _ in heaviest if digest is not None]
+        digests = rows.sparkSession.createDataFrame(pa.table({"_hot": known})) if known else None
+        return cls(column, digests, has_null=len(known) < len(heaviest))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._part(rows, hot=True)
+
+    def route(self, rows: DataFrame, ordinary: Plan, hot: Plan, unkeyed: Plan | None = None) -> DataFrame:
+        """Send each key's rows through the plan that suits it, and unite the results.
 
-    def route(self, rows: DataFrame, ordinary: Plan, hot: Plan) -> DataFrame:
-        """Send each key's rows through the plan that suits it, and unite the results."""
-        if self.values is None:
+        If null is hot and its rows need not be brought together at all, `unkeyed` is the plan for them.
+        """
+        if self.every_key:
             return hot(rows)
-        if not self.values:
+        if self.has_null and unkeyed:
+            is_null = F.col(self.column).isNull()
+            keyed = replace(self, has_null=False).route(rows.where(~is_null), ordinary, hot)
+            return keyed.unionByName(unkeyed(rows.where(is_null)))
+        if self.digests is None and not self.has_null:
             return ordinary(rows)
-        key = F.col(self.column)
-        listed = key.isin([value for value in self.values if value is not None])
-        is_hot = key.isNull() | listed if None in self.values else key.isNotNull() & listed
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        return ordinary(self._part(rows, hot=False)).unionByName(hot(self.among(rows)))
 
     def apart(self, rows: DataFrame, plan: Callable[[DataFrame, "HotKeys"], DataFrame]) -> DataFrame:
         """Split the rows once for a plan of several steps, telling it that its keys are all ordinary or all hot.
 
         Uniting the two kinds after each step would cost the ordinary keys their partitioning, and so a shuffle.
         """
-        none_hot, all_hot = HotKeys(self.column, ()), HotKeys(self.column, None)
+        none_hot, all_hot = HotKeys(self.column), HotKeys(self.column, every_key=True)
         return self.route(rows, ordinary=lambda part: plan(part, none_hot), hot=lambda part: plan(part, all_hot))
 
-    def broadcast(self, one_row_per_hot_key: DataFrame) -> DataFrame:
-        """Hint a broadcast if the list of keys bounds the size; otherwise leave the join to Spark."""
-        return one_row_per_hot_key if self.values is None else F.broadcast(one_row_per_hot_key)
+    def _part(self, rows: DataFrame, hot: bool) -> DataFrame:
+        is_hot = F.col(self.column).isNull() if self.has_null else F.lit(self.every_key)
+        if self.digests is not None:
+            rows = rows.join(F.broadcast(self.digests), _digest(self.column) == F.col("_hot"), "left")
+            is_hot |= F.col("_hot").isNotNull()
+        return rows.where(is_hot if hot else ~is_hot).drop("_hot")
+
+
+def _digest(column: str) -> Column:
+    """An ordinary key that shares its hash with a hot one merely takes the other plan."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))

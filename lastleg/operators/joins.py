@@ -57,15 +57,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `wanted` in all of its columns, which must have the same types.
+    """The rows that agree with some row of `wanted` in all of its columns, which must have the same types."""
+    return KeySet(wanted).among(rows)
 
-    If the keys are too many to broadcast, a Bloom filter keeps most other rows out of the shuffle.
-    """
-    wanted, is_small = _measured(wanted.distinct())
-    if is_small:
-        return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
-    likely = likely_matches(rows, wanted, BROADCAST_BYTES.get(rows.sparkSession))
-    return _join_around_hot_keys(rows if likely is None else materialize(likely), wanted, wanted.columns, "left_semi")
+
+class KeySet:
+    """Distinct `keys`, stored and measured, so that a caller can look at them before choosing what to search."""
+
+    def __init__(self, wanted: DataFrame):
+        self.keys, self._is_small = _measured(wanted.distinct())
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """If the keys are too many to broadcast, a Bloom filter keeps most other rows out of the shuffle."""
+        names = self.keys.columns
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self.keys), names, "left_semi")
+        likely = likely_matches(rows, self.keys, BROADCAST_BYTES.get(rows.sparkSession))
+        return _join_around_hot_keys(rows if likely is None else materialize(likely), self.keys, names, "left_semi")
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -77,7 +85,7 @@ def _join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]
     digest = F.xxhash64(*keys)
     rows = rows.withColumn("_digest", digest)
     hot = HotKeys.find(rows, "_digest")
-    hot_entries = table.where(digest.isin(*hot.values)) if hot.values else table
+    hot_entries = hot.among(table.withColumn("_digest", digest)).drop("_digest")
     return hot.route(
         rows,
         ordinary=lambda part: join_null_safe(part, table, keys, how),

@@ -4,7 +4,10 @@ It is built in two steps. Tallies are plain sums, so those of different orders a
 again, which is what lets a load be merged in. Publishing turns them into the declared columns.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import MINUTE, calendar_period, month_start
@@ -21,6 +24,35 @@ _GROUP = ("pin_code", "partner_id", "month")
 _TIMES = tuple(stage.summary_column for stage in STAGES)
 
 
+@dataclass(frozen=True)
+class _Counting:
+    """SQL for an event's group, whether it meets its order's stages there, and how often events and stages count."""
+
+    pin_code: str
+    month: str
+    meets_stages: str
+    count_weight: str
+    time_weight: str
+
+
+_COUNTING = {
+    Rules.CODED: _Counting(
+        pin_code="pin_code",
+        month="event_month",
+        meets_stages="pin_code = anchor_pin AND month = anchor_month",
+        count_weight=f"greatest(1, {' + '.join(f'int({time} IS NOT NULL)' for time in _TIMES)})",
+        time_weight="events",
+    ),
+    Rules.DOCUMENTED: _Counting(
+        pin_code="if(anchor_month IS NULL, pin_code, anchor_pin)",
+        month="coalesce(anchor_month, first_month, event_month)",
+        meets_stages="true",
+        count_weight="1",
+        time_weight="1",
+    ),
+}
+
+
 def delivery_statistics(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
     """The partner summary of an event log.
 
@@ -36,6 +68,12 @@ def partner_tallies(events: DataFrame, rules: Rules) -> DataFrame:
     return _add_up(_contributions(events, rules).withColumn("sign", F.lit(1)))
 
 
+def summaries_under_all_rules(events: DataFrame) -> DataFrame:
+    """The summary under each set of `rules`, from one shuffle of the events."""
+    tallies = _add_up(_contributions(events, *Rules).withColumn("sign", F.lit(1)), "rules")
+    return with_published_columns(tallies, F.col("rules"))
+
+
 def tally_changes(earlier: DataFrame, arrived: DataFrame, rules: Rules) -> DataFrame:
     """What new events add to the tallies, given all the earlier events of their orders.
 
@@ -54,11 +92,12 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*PARTNER_KEY).agg(*sums(*(name for name in tallies.columns if name not in PARTNER_KEY)))
 
 
-def with_published_columns(tallies: DataFrame, rules: Rules) -> DataFrame:
-    """Add the summary's totals and means to its tallies."""
+def with_published_columns(tallies: DataFrame, rules: Rules | Column) -> DataFrame:
+    """Add the summary's totals and means to its tallies. The rules may be named row by row."""
     # The coded rules leave the totals open for a group in which no event states a status at all.
-    is_known = "events_with_status > 0" if rules is Rules.CODED else "true"
-    totals = {total: F.expr(f"if({is_known}, {total}_sum, NULL)") for total in STATUS_TOTALS.values()}
+    is_coded = F.lit(rules is Rules.CODED) if isinstance(rules, Rules) else rules == Rules.CODED.value
+    is_known = ~is_coded | (F.col("events_with_status") > 0)
+    totals = {total: F.when(is_known, F.col(f"{total}_sum")) for total in STATUS_TOTALS.values()}
     means = {time: shift_point(divide_half_up(F.col(f"{time}_sum"), F.col(f"{time}_weight")), 2) for time in _TIMES}
     return tallies.withColumns({"total_orders": F.col("orders")} | totals | means)
 
@@ -83,52 +122,51 @@ def events_with_stages(events: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(events: DataFrame, rules: Rules) -> DataFrame:
+def _contributions(events: DataFrame, *rules: Rules) -> DataFrame:
     """What each order brings to each group: counts of events, stage times, and how often the two kinds count.
 
     Stage times are whole hundredths of a minute.
     """
-    values = {"anchor_pin": PENDING.pin, "anchor_month": month_start(PENDING.time)}
+    funnel, values = DELIVERY_FUNNEL, {"anchor_pin": PENDING.pin, "anchor_month": month_start(PENDING.time)}
     for stage, time in zip(STAGES, _TIMES):
         values |= {time: divide_half_up(stage.seconds * 100, MINUTE), f"{time}_by": stage.end.partner}
+    if Rules.DOCUMENTED in rules:
+        funnel, values = (*funnel, _FIRST_EVENT), values | {"first_month": month_start(_FIRST_EVENT.time)}
     marked = events.withColumn("has_status_text", F.col("order_status").isNotNull())
-    if rules is Rules.CODED:
-        return reduce_with_milestones(marked, DELIVERY_FUNNEL, values, _in_own_groups, ["has_status_text"])
-    values["first_month"] = month_start(_FIRST_EVENT.time)
-    funnel = (*DELIVERY_FUNNEL, _FIRST_EVENT)
-    return reduce_with_milestones(marked, funnel, values, _in_anchor_groups, ["has_status_text"])
-
+    return reduce_with_milestones(marked, funnel, values, partial(_count_per_order, rules=rules), ["has_status_text"])
 
-def _in_own_groups(events: DataFrame) -> DataFrame:
-    dated = events.withColumn("month", month_start("event_ts"))
-    counted = _count_per_order(dated, meets_stages="pin_code = anchor_pin AND month = anchor_month")
-    stages_met = " + ".join(f"int({time} IS NOT NULL)" for time in _TIMES)
-    return counted.selectExpr("*", f"greatest(1, {stages_met}) AS count_weight", "events AS time_weight")
 
+def _count_per_order(events: DataFrame, rules: tuple[Rules, ...]) -> DataFrame:
+    def term(name: str) -> str:
+        cases = (f"WHEN '{each.value}' THEN {getattr(_COUNTING[each], name)}" for each in rules)
+        return f"CASE rules {' '.join(cases)} END"
 
-def _in_anchor_groups(events: DataFrame) -> DataFrame:
-    place = {
-        "pin_code": F.expr("if(anchor_month IS NULL, pin_code, anchor_pin)"),
-        "month": F.coalesce("anchor_month", "first_month", month_start("event_ts")),
-    }
-    counted = _count_per_order(events.withColumns(place), meets_stages="true")
-    return counted.selectExpr("*", "1 AS count_weight", "1 AS time_weight")
+    def terms(*names: str) -> dict[str, Column]:
+        return {name: F.expr(term(name)) for name in names}
 
-
-def _count_per_order(events: DataFrame, meets_stages: str) -> DataFrame:
     figures = [
         "count(*) AS events",
         "sum(int(has_status_text)) AS events_with_status",
         *(f"sum(int(status <=> {status.value})) AS {total}" for status, total in STATUS_TOTALS.items()),
-        *(f"max(if({meets_stages} AND partner_id = {time}_by, {time}, NULL)) AS {time}" for time in _TIMES),
+        *(f"max(if({term('meets_stages')} AND partner_id = {time}_by, {time}, NULL)) AS {time}" for time in _TIMES),
     ]
-    return partner_events(events).groupBy("order_id", *_GROUP).agg(*map(F.expr, figures))
+    names = [each.value for each in rules]
+    name = F.explode(F.lit(names)) if len(names) > 1 else F.lit(names[0])
+    return (
+        partner_events(events)
+        .withColumns({"rules": name, "event_month": month_start("event_ts")})
+        .withColumns(terms("pin_code", "month"))
+        .groupBy("order_id", "rules", *_GROUP)
+        .agg(*map(F.expr, figures))
+        .withColumns(terms("count_weight", "time_weight"))
+    )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
+def _add_up(contributions: DataFrame, *also_by: str) -> DataFrame:
     terms = {"orders": "int(order_id IS NOT NULL)", "events": "events", "events_with_status": "events_with_status"}
     terms |= {f"{total}_sum": f"count_weight * {total}" for total in STATUS_TOTALS.values()}
     for time in _TIMES:
         terms |= {f"{time}_sum": f"time_weight * {time}", f"{time}_weight": f"time_weight * int({time} IS NOT NULL)"}
-    tallies = contributions.groupBy(*_GROUP).agg(*sums(**{name: f"sign * {term}" for name, term in terms.items()}))
+    signed = {name: f"sign * {term}" for name, term in terms.items()}
+    tallies = contributions.groupBy(*_GROUP, *also_by).agg(*sums(**signed))
     return tallies.select("*", *calendar_period("month")).drop("month")

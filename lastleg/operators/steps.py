@@ -33,14 +33,19 @@ def order_timeline(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def order_steps(events: DataFrame, catalog: DataFrame, hot: HotKeys, **measures: Measure) -> DataFrame:
-    """An order's steps: its distinct pairs of a time and a known status, with the catalog's columns."""
+def order_steps(
+    events: DataFrame, catalog: DataFrame, hot: HotKeys, *of_order: str, **measures: Measure
+) -> DataFrame:
+    """An order's steps: its distinct pairs of a time and a known status, with the catalog's columns.
+
+    `of_order` names further columns to keep, which must be the same for all of an order's events.
+    """
 
     def steps(known: DataFrame, hot: HotKeys) -> DataFrame:
         return along_steps(drop_repeats(known, ["order_id"], _STEP_ORDER, hot), hot, **measures)
 
     known = with_catalog_entry(timed_events(events), catalog, "inner")
-    return hot.apart(known.select("order_id", "event_ts", *catalog.columns), steps)
+    return hot.apart(known.select("order_id", "event_ts", *catalog.columns, *of_order), steps)
 
 
 def along_steps(steps: DataFrame, hot: HotKeys, **measures: Measure) -> DataFrame:

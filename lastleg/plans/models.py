@@ -14,7 +14,7 @@ from lastleg.models.calibration import reliability_table
 from lastleg.models.order_risks import CANCELLATION, FAILURE
 from lastleg.reports.requestors import requestor_habits
 from lastleg.sources.dataset import read_catalog, read_log
-from lastleg.sources.scratch import scratch_folder, scratch_scope
+from lastleg.sources.scratch import materialize, scratch_folder, scratch_scope
 from lastleg.sources.table import Table
 
 CUTOFF = date(2025, 2, 21)
@@ -91,6 +91,8 @@ def order_anomaly_scores(
 ) -> DataFrame:
     """Learn what normal timelines look like and score each order's oddness."""
     moves = anomalies.order_moves(read_log(spark, data_dir), read_catalog(spark, data_dir))
+    if train:
+        moves = materialize(moves)
     return anomalies.score(moves, _model(spark, output, "anomalies", train, lambda: anomalies.train(moves)))
 
 

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import month_start, seconds_between
@@ -66,7 +66,7 @@ def outcome_odds(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         by_order(events, partial(_open_moves, catalog=catalog))
         .groupBy("pin_code", "status_name", "next_status")
-        .agg(F.sum("count").alias("moves"))
+        .agg(F.count("*").alias("moves"))
         .groupBy("pin_code")
         .applyInPandas(
             _chain_solver(p_delivered=Status.Delivered.name, p_cancelled=Status.Cancelled.name),
@@ -76,15 +76,17 @@ def outcome_odds(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _open_moves(events: DataFrame, hot: HotKeys, catalog: DataFrame) -> DataFrame:
-    """Each order's smallest PIN, with the `count` of each move that it made before its first final status."""
+    """Each move that an order made before its first final status, with the order's smallest PIN."""
+
+    def join_pins(part: DataFrame) -> DataFrame:
+        pins = part.groupBy("order_id").agg(F.min("pin_code").alias("pin_code"))
+        return part.drop("pin_code").join(F.broadcast(pins), "order_id")
+
+    smallest = F.min("pin_code").over(Window.partitionBy("order_id"))
+    placed = hot.route(order_events(events), ordinary=lambda part: part.withColumn("pin_code", smallest), hot=join_pins)
     finals = running_sum(indicator(F.col("is_final")))
-    steps = order_steps(events, catalog, hot, finals_so_far=finals, next_status=following("status_name"))
-    moves = hot.route(
-        steps.where(F.col("finals_so_far") == 0).select("order_id", "status_name", "next_status"),
-        ordinary=lambda part: part.withColumn("count", F.lit(1)),
-        hot=lambda part: part.groupBy(part.columns).count(),
-    )
-    return moves.join(order_events(events).groupBy("order_id").agg(F.min("pin_code").alias("pin_code")), "order_id")
+    steps = order_steps(placed, catalog, hot, "pin_code", finals_so_far=finals, next_status=following("status_name"))
+    return steps.where(F.col("finals_so_far") == 0).select("pin_code", "status_name", "next_status")
 
 
 def _chain_solver(**endings: str) -> Callable[[pd.DataFrame], pd.DataFrame]:

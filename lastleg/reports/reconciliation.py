@@ -2,17 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lastleg.functions.clock import month_start, seconds_between
 from lastleg.functions.status import time_of
 from lastleg.operators.events import requestor_events, timed_events
 from lastleg.operators.funnel import DELIVERY_FUNNEL, PENDING, reduce_with_milestones
-from lastleg.operators.joins import having_keys, join_null_safe
+from lastleg.operators.joins import having_keys
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
-from lastleg.operators.partner_summary import delivery_statistics
+from lastleg.operators.partner_summary import summaries_under_all_rules
 from lastleg.operators.requestor_summary import dated, summarise_orders
 from lastleg.operators.stages import DELIVER, STAGES, Stage
-from lastleg.schema import PARTNER_KEY, REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules, Status
+from lastleg.schema import DELIVERY_STATISTICS, PARTNER_KEY, REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules, Status
+from lastleg.sources.declared import conform
 from lastleg.sources.scratch import materialize
 
 _COMPARED = {"orders": "total_orders", "delivered": "total_delivered", "minutes": "time_to_deliver"}
@@ -20,10 +22,10 @@ _COMPARED = {"orders": "total_orders", "delivered": "total_delivered", "minutes"
 
 def compare_rules(events: DataFrame) -> DataFrame:
     """The groups of the partner summary whose orders, deliveries or delivery time depend on the rules used."""
-    sides = [
-        delivery_statistics(events, rules).select(*PARTNER_KEY, F.struct(*_COMPARED.values()).alias(rules.value))
-        for rules in Rules
-    ]
+    both = summaries_under_all_rules(events)
+    declared = StructType([both.schema["rules"], *DELIVERY_STATISTICS])
+    figures = F.struct(*_COMPARED.values())
+    sides = [F.max(F.when(F.col("rules") == rules.value, figures)).alias(rules.value) for rules in Rules]
     coded, documented = (F.col(rules.value) for rules in Rules)
     found_in = F.when(documented.isNull(), "coded").when(coded.isNull(), "documented").otherwise("both")
     values = [
@@ -31,7 +33,7 @@ def compare_rules(events: DataFrame) -> DataFrame:
         for name, column in _COMPARED.items()
         for rules in Rules
     ]
-    differing = join_null_safe(*sides, PARTNER_KEY, "full").where(~coded.eqNullSafe(documented))
+    differing = conform(both, declared).groupBy(*PARTNER_KEY).agg(*sides).where(~coded.eqNullSafe(documented))
     return differing.select(*PARTNER_KEY, found_in.alias("found_in"), *values)
 
 

@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.session import get_session
 from lastleg.settings import BLOCK_LINKS, BROADCAST_BYTES, HOT_KEY_ROWS
@@ -46,6 +46,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def explain(capsys: pytest.CaptureFixture, configure: Callable[[str, object], None]) -> Callable[[DataFrame], str]:
+    """Gives the physical plan of a result as text, with nothing cut short."""
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+
+    def text_of(result: DataFrame) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    return text_of
+
+
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
     """Makes small inputs take the plans meant for hot keys, large graphs and sides too big to broadcast."""
@@ -56,13 +68,20 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def datasets() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(datasets: str) -> str:
+    return f"{datasets}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(datasets: str) -> str:
+    return f"{datasets}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from lastleg.operators import hot_keys
 from lastleg.operators.funnel import DELIVERY_FUNNEL, find_milestones
-from lastleg.operators.hot_keys import MAX_LISTED_KEYS, HotKeys
+from lastleg.operators.hot_keys import HotKeys
 from lastleg.settings import HOT_KEY_ROWS
 from tests.builders import event, frame
 
@@ -56,12 +57,14 @@ def test_milestones_are_the_first_events_after_their_gates(spark, configure, hot
 
 def test_a_sample_finds_the_key_with_a_third_of_the_rows(spark):
     rows = spark.range(1_200_000).selectExpr("if(id % 3 = 0, NULL, id div 8) AS key")
-    assert HotKeys.find(rows, "key").values == (None,)
+    assert HotKeys.find(rows, "key") == HotKeys("key", has_null=True)
 
 
-def test_all_keys_count_as_hot_when_they_are_too_many_to_list(spark, configure):
-    configure(HOT_KEY_ROWS.key, 1)
-    orders = [f"O{number}" for number in range(MAX_LISTED_KEYS + 1)]
+@pytest.mark.parametrize("most", [5000, 10])
+def test_ordinary_orders_keep_their_plan_however_many_are_hot(spark, configure, monkeypatch, most):
+    configure(HOT_KEY_ROWS.key, 2)
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", most)
+    orders = [f"O{number}" for number in (*range(3000), *range(1500))]
     events = frame(spark, [event(order, status, 0) for order in orders for status in ("PendingAssignment", "Accepted")])
-    assert HotKeys.find(events, "order_id").values is None
-    assert find_milestones(events, DELIVERY_FUNNEL).where("accepted IS NOT NULL").count() == len(orders)
+    assert HotKeys.find(events, "order_id").among(events).count() == 4 * min(most, 1500)
+    assert find_milestones(events, DELIVERY_FUNNEL).where("accepted IS NOT NULL").count() == 3000

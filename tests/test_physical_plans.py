@@ -6,19 +6,9 @@ import pytest
 
 from lastleg.operators.bloom import likely_matches
 from lastleg.operators.joins import broadcast_if_small, having_keys, look_up
-from lastleg.plans import events, lifecycle, partners, stages, summaries
+from lastleg.plans import events, lifecycle, partners, quality, stages, summaries
 from lastleg.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-
-
-@pytest.fixture
-def explain(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", 10_000)
-
-    def text_of(result):
-        result.explain()
-        return capsys.readouterr().out
-
-    return text_of
+from tests.builders import event, write_dataset
 
 
 @pytest.mark.parametrize(
@@ -30,6 +20,7 @@ def explain(capsys, configure):
         (lifecycle.lifecycle_conformance, 1),
         (summaries.delivery_statistics_dry_run, 2),
         (summaries.top_requestors, 3),
+        (quality.delivery_statistics_reconciliation, 3),
     ],
 )
 def test_the_log_is_scanned_once_and_shuffled_no_more_than_needed(spark, small_dir, explain, plan, shuffles):
@@ -39,6 +30,20 @@ def test_the_log_is_scanned_once_and_shuffled_no_more_than_needed(spark, small_d
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
+def test_outcome_odds_bring_each_order_together_once(spark, small_dir, explain):
+    text = explain(lifecycle.order_outcome_odds(spark, small_dir))
+    assert text.count("delivery_log.parquet") == text.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_a_mass_of_events_without_an_order_goes_straight_to_the_aggregate(spark, tmp_path, configure, explain):
+    configure(HOT_KEY_ROWS.key, 50)
+    log = [event(None, "Delivered", 0)] * 99 + [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30)]
+    summary = summaries.delivery_statistics_dry_run(spark, write_dataset(tmp_path, log))
+    text = explain(summary)
+    assert (text.count("FileScan"), len(re.findall(r"\bExchange ", text)), "Join" in text) == (2, 3, False)
+    assert summary.select("total_orders", "total_delivered", "time_to_deliver").collect() == [(1, 100, 30)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, explain):
     text = explain(stages.stage_metrics(spark, small_dir))
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(event_ts\)", text)

@@ -14,6 +14,12 @@ from tests.compare import assert_same_rows
 HOT_KEYS = pytest.mark.parametrize("hot", [(), ("a", None), None], ids=["none hot", "some hot", "all hot"])
 
 
+def hot_keys(spark, values):
+    if values is None:
+        return HotKeys("key", every_key=True)
+    return HotKeys.find(frame(spark, [(value,) for value in values] * 99, "key string"), "key")
+
+
 @HOT_KEYS
 def test_measures_see_the_whole_key(spark, configure, hot):
     configure(HOT_KEY_ROWS.key, 7)
@@ -23,7 +29,7 @@ def test_measures_see_the_whole_key(spark, configure, hot):
         frame(spark, random.sample(rows, len(rows)), "key string, place int, value int"),
         ["key"],
         ["place"],
-        HotKeys("key", hot),
+        hot_keys(spark, hot),
         number=position(),
         total=running_sum(F.col("value")),
         greatest=running_max(F.col("value")),
@@ -44,7 +50,7 @@ def test_measures_see_the_whole_key(spark, configure, hot):
 def test_identical_rows_are_cut_into_slices_too(spark, configure):
     configure(HOT_KEY_ROWS.key, 50)
     copies = spark.range(2000).selectExpr("'a' AS key", "0 AS place")
-    numbered = scan(copies, ["key"], ["place"], HotKeys("key", ("a",)), number=position())
+    numbered = scan(copies, ["key"], ["place"], hot_keys(spark, ["a"]), number=position())
     rows = numbered.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(rows["number"]) == list(range(1, 2001))
     assert rows["task"].value_counts().max() < 100
@@ -61,7 +67,7 @@ def test_each_row_gets_the_next_mark_of_its_key(spark, configure, hot):
         frame(spark, marks, "key string, mark timestamp_ntz"),
         "mark",
         ["key"],
-        HotKeys("key", hot),
+        hot_keys(spark, hot),
     )
     expected = [
         (key, start, min((mark for other, mark in marks if other == key and mark >= start), default=None))
