@@ -1,4 +1,4 @@
-"""The command line: `list` the plans, `refresh` a warehouse from a folder of exports, or run a plan by name."""
+"""The command line: `list` the plans, run one, `refresh` a warehouse, query it in `sql` or `clean` a table."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.catalog import Plan, all_plans, plans_by_topic
 from lastleg.maintenance.refresh import SUMMARIES, full_refresh
+from lastleg.maintenance.warehouse import clean_up, register_views
 from lastleg.schema import EVENTS, Rules
 from lastleg.session import get_session
 from lastleg.sources.dataset import read_parquet
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if save:
             result.write.parquet(save)
         else:
-            result.show(show, truncate=40)
+            result.show(show, truncate=job is not _clean and 40)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"lastleg: {error}") from error
 
@@ -43,6 +44,17 @@ def _refresh(
     return full_refresh(spark, uploads, output, opening_log, [only] if only else SUMMARIES, Rules(rules), strict)
 
 
+def _sql(spark: SparkSession, output: str, query: str) -> DataFrame:
+    """Run Spark SQL in which every stored table of a folder goes by its name."""
+    register_views(spark, output)
+    return spark.sql(query)
+
+
+def _clean(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite a stored table as just its live rows, and list the folders that can then be removed."""
+    return spark.createDataFrame([(folder,) for folder in clean_up(spark, table).left], "superseded_folder string")
+
+
 def _list_plans() -> None:
     for topic, plans in plans_by_topic().items():
         print(topic)
@@ -52,7 +64,7 @@ def _list_plans() -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastleg", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="{list,refresh,<plan>}")
+    commands = parser.add_subparsers(required=True, metavar="{list,refresh,sql,clean,<plan>}")
     commands.add_parser("list").set_defaults(job=None)
 
     def add_job(name: str, job: Plan) -> argparse.ArgumentParser:
@@ -69,6 +81,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--only", choices=SUMMARIES, help="rebuild just this summary")
     refresh.add_argument("--rules", choices=[rules.value for rules in Rules], default=Rules.CODED.value)
     refresh.add_argument("--strict", action="store_true", help="fail on orders without a month")
+    sql = add_job("sql", _sql)
+    sql.add_argument("output", help="the folder of the stored tables")
+    sql.add_argument("query")
+    add_job("clean", _clean).add_argument("table", help="the folder of one stored table")
     for name, plan in all_plans().items():
         _add_parameters(add_job(name, plan), plan)
     return parser

@@ -1,6 +1,7 @@
 """Tests and normal forms for text."""
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,24 @@ def fold_case_and_accents(text: Column | str) -> Column:
     return F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
 
 
+def fold_any_script(name: str) -> Column:
+    """Like `fold_case_and_accents`, for the letters of every script."""
+    bases = _unaccented_letters() | {"ς": "σ"}
+    unmarked = F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), "".join(bases), "".join(bases.values()))
+    return F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(unmarked)
+
+
+@cache
+def _unaccented_letters() -> dict[str, str]:
+    """Map every letter that is another with accents to that other one."""
+    parts = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0x10000)) if letter.isalpha()}
+    return {
+        letter: base
+        for letter, (base, *marks) in parts.items()
+        if marks and all(unicodedata.category(mark).startswith("M") for mark in marks)
+    }
+
+
 def is_not_blank(name: str) -> Column:
     """Whether the column holds more than spaces. False for null; a tab is not a space."""
     return F.expr(f"{name} IS NOT NULL AND trim({name}) != ''")

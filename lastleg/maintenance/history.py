@@ -1,9 +1,10 @@
 """The earlier events that an incremental job needs in order to revise what it has published."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lastleg.operators.events import order_events
-from lastleg.operators.joins import having_keys
+from lastleg.operators.joins import KeySet, having_keys
+from lastleg.sources.periods import PERIOD, Periods, read_around
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
 
@@ -11,13 +12,24 @@ from lastleg.sources.table import Batch, Table
 class EventHistory:
     """The batches a job has finished, on top of an optional log that is read where it lies.
 
+    They are partitioned by `period`, if there is one, and sorted by the `key` that they are looked up with.
+
     A job records a batch here last. If it stops before that, its next attempt finds the same history, so it
-    works out the same changes, and the tables that already have them skip them. Beyond `max_batches`
+    works out the same changes, and the tables that already have them skip them. Beyond `max_batches` in a period
     the newest are merged, so that a stream does not end up reading a mass of small files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, opening_log: DataFrame | None = None, max_batches: int = 64):
-        self._table = Table(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: Column | None = None,
+        key: str = "order_id",
+        opening_log: DataFrame | None = None,
+        max_batches: int = 16,
+    ):
+        self._layout = {} if period is None else {PERIOD: period}
+        self._table = Table(spark, path, list(self._layout), [key])
         self._opening_log = opening_log
         self._max_batches = max_batches
 
@@ -25,23 +37,22 @@ class EventHistory:
         return self._table.has_applied(batch)
 
     def record(self, events: DataFrame, batch: Batch) -> None:
-        self._table.append(events, batch)
-        if len(self._table.folders()) > self._max_batches:
-            self._table.merge_newest()
-
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The earlier events that agree with some row of `wanted` in all of its columns."""
-        return materialize(having_keys(self._read(), wanted))
-
-    def with_earlier(self, arrived: DataFrame, wanted: DataFrame) -> DataFrame:
+        self._table.append(events.withColumns(self._layout), batch, self._max_batches)
+        self._table.discard_superseded()
+
+    def matching(self, wanted: DataFrame, periods: Periods = None) -> DataFrame:
+        """The earlier events, of the given periods, that agree with some row of `wanted` in all of its columns."""
+        keys, earlier = KeySet(wanted), self._opening_log
+        if self._table.exists():
+            recorded = read_around(self._table, keys.keys, periods).drop(PERIOD)
+            earlier = recorded if earlier is None else earlier.unionByName(recorded)
+        return materialize(keys.among(earlier))
+
+    def with_earlier(self, arrived: DataFrame, wanted: DataFrame, periods: Periods = None) -> DataFrame:
         """A batch's events together with the `matching` earlier ones, if there is a history yet."""
-        return arrived if self._read() is None else arrived.unionByName(self.matching(wanted))
-
-    def _read(self) -> DataFrame | None:
-        if not self._table.exists():
-            return self._opening_log
-        recorded = self._table.read()
-        return recorded if self._opening_log is None else self._opening_log.unionByName(recorded)
+        if self._opening_log is None and not self._table.exists():
+            return arrived
+        return arrived.unionByName(self.matching(wanted, periods))
 
 
 def events_continued_by(feed: DataFrame, log: DataFrame) -> DataFrame:

@@ -3,8 +3,13 @@
 Each has `apply(events, batch)` and `read()`. A batch may hold late, repeated or out-of-order events, and one
 that has been applied is skipped, so the same classes serve weekly loads and live streams. The result lies at
 `path`, and what is needed to revise it in a table beside it.
+
+Summaries are stored by month and earlier events by day, and a batch reads only the periods that it touches. An order's
+id says nothing about time, so `apply` also takes the `days` on which the batch's orders have had events. A stream keeps
+those in Spark's state store. A load does not know them, and pays for one search by order instead.
 """
 
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.functions.clock import calendar_period
-from lastleg.maintenance.history import EventHistory
+from lastleg.maintenance.history import EventHistory, events_continued_by
 from lastleg.maintenance.staging import OPENING_LOG, feed_loads
 from lastleg.operators.events import order_events, timed_events, with_catalog_entry
 from lastleg.operators.funnel import DELIVERY_FUNNEL, funnel_events
+from lastleg.operators.joins import having_keys, join_null_safe
 from lastleg.operators.keys import require_key
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import add_tallies, partner_tallies, tally_changes, with_published_columns
@@ -24,9 +30,12 @@ from lastleg.operators.stages import stage_metrics
 from lastleg.schema import DELIVERY_STATISTICS, EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, Rules
 from lastleg.sources.declared import conform
 from lastleg.sources.keyed_table import KeyedTable
+from lastleg.sources.periods import day_period, month_period, months_of
 from lastleg.sources.scratch import materialize, scratch_scope
 from lastleg.sources.table import Batch
 
+Days = Collection[int] | None
+
 
 class Incremental(Protocol):
     """A stored result that takes in one batch at a time."""
@@ -36,6 +45,12 @@ class Incremental(Protocol):
     def read(self) -> DataFrame: ...
 
 
+class IncrementalByOrder(Incremental, Protocol):
+    """One that looks at the earlier events of a batch's orders, and can be told where they lie."""
+
+    def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None: ...
+
+
 def merge_feed(target: Incremental, log: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply the log and then each load of the feed, skipping those already applied, and return the result."""
     for events, batch in [(log, OPENING_LOG), *feed_loads(feed)]:
@@ -49,17 +64,17 @@ class StageMetrics:
 
     def __init__(self, spark: SparkSession, path: str):
         self._stages = KeyedTable(spark, path, ["order_id"])
-        self._history = EventHistory(spark, f"{path}_events")
+        self._history = EventHistory(spark, f"{path}_events", day_period("event_ts"))
 
     def read(self) -> DataFrame:
         return self._stages.read()
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
+    def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
         if self._history.has_recorded(batch):
             return
         arrived = funnel_events(events, DELIVERY_FUNNEL)
         orders = arrived.select("order_id").distinct()
-        self._stages.upsert(stage_metrics(self._history.with_earlier(arrived, orders)), batch, clear=orders)
+        self._stages.upsert(stage_metrics(self._history.with_earlier(arrived, orders, days)), batch, clear=orders)
         self._history.record(arrived, batch)
 
 
@@ -75,24 +90,36 @@ class PartnerSummary:
     def __init__(self, spark: SparkSession, path: str, rules: Rules, opening_log: DataFrame | None = None):
         self._rules = rules
         self._reads_log_in_place = opening_log is not None
-        self._summary = KeyedTable(spark, path, PARTNER_KEY)
-        self._history = EventHistory(spark, f"{path}_events", opening_log)
+        self._summary = KeyedTable(spark, path, PARTNER_KEY, period=month_period())
+        period = None if self._reads_log_in_place else day_period("event_ts")
+        self._history = EventHistory(spark, f"{path}_events", period, opening_log=opening_log)
 
     def read(self) -> DataFrame:
         return self._summary.read().select(DELIVERY_STATISTICS.names)
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
+    def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
         if not self._summary.exists():
-            self._summary.upsert(self._published(partner_tallies(events, self._rules)), batch)
+            self.rebuild(events, batch)
         elif not self._summary.has_applied(batch):
-            self._merge(events, batch)
+            earlier = self._history.matching(order_events(events).select("order_id"), days)
+            self._add(tally_changes(earlier, events, self._rules), batch)
         if not (batch == OPENING_LOG and self._reads_log_in_place):
             self._history.record(events, batch)
 
-    def _merge(self, events: DataFrame, batch: Batch) -> None:
-        earlier = self._history.matching(order_events(events).select("order_id"))
-        change = materialize(tally_changes(earlier, events, self._rules))
-        stored = self._summary.matching(change.select(*PARTNER_KEY))
+    def rebuild(self, events: DataFrame, batch: Batch) -> None:
+        """Make the summary that of just these events. They are not added to the history."""
+        if not self._summary.has_applied(batch):
+            self._summary.replace(self._published(partner_tallies(events, self._rules)), batch)
+
+    def withdraw(self, events: DataFrame, remaining: DataFrame, batch: Batch) -> None:
+        """Take some of the events of a `rebuild` out again, given the others."""
+        if not self._summary.has_applied(batch):
+            added = tally_changes(events_continued_by(events, remaining), events, self._rules)
+            self._add(added.withColumns({name: -F.col(name) for name in added.drop(*PARTNER_KEY).columns}), batch)
+
+    def _add(self, change: DataFrame, batch: Batch) -> None:
+        change = materialize(change)
+        stored = self._summary.matching(change.select(*PARTNER_KEY), month_period())
         tallies = add_tallies(change.unionByName(stored.selectExpr(*change.columns)))
         self._summary.upsert(self._published(tallies.where("events > 0")), batch, clear=change.where("events < 0"))
 
@@ -109,32 +136,52 @@ class RequestorSummary:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._summary = KeyedTable(spark, path, REQUESTOR_KEY)
-        self._orders = KeyedTable(spark, f"{path}_orders", [*REQUESTOR_KEY, "order_id"])
+        self._summary = KeyedTable(spark, path, REQUESTOR_KEY, period=month_period())
+        self._orders = KeyedTable(spark, f"{path}_orders", [*REQUESTOR_KEY, "order_id"], period=month_period())
 
     def read(self) -> DataFrame:
         return self._summary.read()
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
-        if self._orders.has_applied(batch):
-            return
-        if self._orders.exists():
-            before = materialize(self._orders.matching(events.select(*ORDER_KEY)))
+    def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
+        if not self._orders.exists():
+            self.rebuild(events, batch)
+        elif not self._orders.has_applied(batch):
+            before = materialize(self._orders.matching(events.select(*ORDER_KEY), months_of(days)))
             views = before.unionByName(order_progress(events), allowMissingColumns=True)
-            changed = materialize(_with_month(combine_progress(views)))
-            months = dated(before.unionByName(changed)).select(*REQUESTOR_KEY).distinct()
-            members = combine_progress(self._orders.matching(months).unionByName(changed))
-        else:
-            changed = members = materialize(_with_month(order_progress(events)))
-            before = months = None
-        rows = materialize(summarise_orders(dated(facts_from_progress(members))))
+            self._revise(before, combine_progress(views), batch)
+
+    def rebuild(self, events: DataFrame, batch: Batch) -> None:
+        """Make the summary that of just these events."""
+        if not self._orders.has_applied(batch):
+            orders = materialize(_with_month(order_progress(events)))
+            self._summary.replace(_checked_summary(orders), batch)
+            self._orders.replace(orders, batch)
+
+    def withdraw(self, events: DataFrame, remaining: DataFrame, batch: Batch) -> None:
+        """Take some events out again, given the others."""
+        if not self._orders.has_applied(batch):
+            orders = events.select(*ORDER_KEY)
+            before = materialize(self._orders.matching(orders))
+            self._revise(before, order_progress(having_keys(remaining, orders)), batch)
+
+    def _revise(self, before: DataFrame, progress: DataFrame, batch: Batch) -> None:
+        """Put the new progress of some orders in place of their stored rows."""
+        changed = materialize(_with_month(progress))
+        months = dated(before.unionByName(changed)).select(*REQUESTOR_KEY).distinct()
+        members = self._orders.matching(months, month_period())
+        unchanged = join_null_safe(members, before.select(*ORDER_KEY), ORDER_KEY, "left_anti")
         # An upsert replaces by key, so the whole table keeps its key as long as these rows do.
-        require_key(rows, REQUESTOR_KEY)
-        self._summary.upsert(rows, batch, clear=months)
+        self._summary.upsert(_checked_summary(unchanged.unionByName(changed)), batch, clear=months)
         # Last, so that a second attempt still finds the months that these orders are leaving.
         self._orders.upsert(changed, batch, clear=before)
 
 
+def _checked_summary(orders: DataFrame) -> DataFrame:
+    rows = materialize(summarise_orders(dated(facts_from_progress(orders))))
+    require_key(rows, REQUESTOR_KEY)
+    return rows
+
+
 def _with_month(progress: DataFrame) -> DataFrame:
     return progress.select("*", *calendar_period("placed_at"))
 

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.maintenance.staging import StagingLog
@@ -14,7 +16,7 @@ from lastleg.operators.orders import order_facts
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.requestor_summary import dated, summarise_orders, top_requestors
 from lastleg.schema import REQUESTOR_KEY, Rules
-from lastleg.sources.scratch import materialize, scratch_scope
+from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -22,6 +24,7 @@ logger = logging.getLogger(__name__)
 PARTNER_SUMMARY = "delivery_statistics"
 REQUESTOR_SUMMARY = "requestor_statistics"
 SUMMARIES = (PARTNER_SUMMARY, REQUESTOR_SUMMARY)
+TOP_REQUESTORS = "top_requestors"
 
 
 @dataclass(frozen=True)
@@ -48,27 +51,56 @@ def refresh_delivery_statistics(events: DataFrame, output: str, rules: Rules = R
     table = partner_table(events.sparkSession, output, rules)
     with scratch_scope():
         table.replace(delivery_statistics(events, rules))
-    return _report(table)
+    # The count comes from the footers of the files.
+    return _report(table, table.read().count())
 
 
 def refresh_requestor_statistics(
-    events: DataFrame, output: str, rules: Rules = Rules.CODED, strict: bool = False
+    events: DataFrame, output: str, rules: Rules = Rules.CODED, strict: bool = False, same_id: Column | None = None
 ) -> Refresh:
-    """Replace the stored requestor summary, after checking its key.
+    """Replace the stored requestor summary. It is written once, and its key is checked before the commit.
 
     Orders without any time give rows without a month. These are set aside in a table of their own, unless
-    `strict` is set: then they raise `KeyViolation` and the stored summary stays as it was.
+    `strict` is set: then they raise `KeyViolation` and the stored summary stays as it was. With `same_id`, requestors
+    for whom that expression is equal count as one in the key.
     """
     table = Table(events.sparkSession, table_path(output, REQUESTOR_SUMMARY, rules))
     undated = Table(events.sparkSession, f"{table.path}_undated")
+    is_undated, counts = F.col("month_of_order").isNull(), Observation()
+
+    def check_key(written: DataFrame) -> None:
+        rows = written if strict else dated(written)
+        require_key(rows if same_id is None else rows.withColumn("requestor_id", same_id), REQUESTOR_KEY)
+
     with scratch_scope():
-        summary = materialize(summarise_orders(order_facts(events, rules)))
-        require_key(summary if strict else dated(summary), REQUESTOR_KEY)
-        undated.replace(summary.where(F.col("month_of_order").isNull()))
-        table.replace(dated(summary))
-    if set_aside := undated.read().count():
+        summary = summarise_orders(order_facts(events, rules))
+        summary = summary.observe(counts, F.count("*").alias("all"), F.count("month_of_order").alias("dated"))
+        table.replace_except(summary, is_undated, undated, check_key)
+    if set_aside := counts.get["all"] - counts.get["dated"]:
         logger.warning("set aside %d row(s) without a month in %s", set_aside, undated.path)
-    return _report(table, set_aside)
+    return _report(table, counts.get["dated"], set_aside)
+
+
+def refresh_summaries(
+    events: DataFrame,
+    output: str,
+    summaries: Collection[str] = SUMMARIES,
+    rules: Rules = Rules.CODED,
+    strict: bool = False,
+) -> None:
+    """Rebuild the chosen summaries and the top ten. Neither summary needs the other, so their jobs run side by side."""
+
+    def partners() -> None:
+        refresh_delivery_statistics(events, output, rules)
+
+    def requestors() -> None:
+        refreshed = refresh_requestor_statistics(events, output, rules, strict)
+        Table(events.sparkSession, table_path(output, TOP_REQUESTORS, rules)).replace(top_requestors(refreshed.rows))
+
+    jobs, in_session = dict(zip(SUMMARIES, (partners, requestors))), inheritable_thread_target(events.sparkSession)
+    with ThreadPoolExecutor() as threads:
+        for running in [threads.submit(in_session(jobs[name])) for name in set(summaries)]:
+            running.result()
 
 
 def full_refresh(
@@ -91,36 +123,26 @@ def full_refresh(
         staging.open_with(opening_log)
     if upload_dir:
         staging.load_folder(upload_dir)
-    if PARTNER_SUMMARY in summaries:
-        refresh_delivery_statistics(staging.events(), output, rules)
-    if REQUESTOR_SUMMARY in summaries:
-        refreshed = refresh_requestor_statistics(staging.events(), output, rules, strict)
-        Table(spark, table_path(output, "top_requestors", rules)).replace(top_requestors(refreshed.rows))
+    refresh_summaries(staging.events(), output, summaries, rules, strict)
     tables = {name: Table(spark, table_path(output, name, rules)) for name in SUMMARIES}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
     return table_counts(staging=staging.events(), **stored)
 
 
 def table_counts(**tables: DataFrame) -> DataFrame:
-    """The rows and orders in the staging log and in either summary, one row for each table given."""
-    orders = {
-        "staging": F.count_distinct("order_id"),
-        PARTNER_SUMMARY: F.sum("total_orders"),
-        REQUESTOR_SUMMARY: F.sum("total_orders_placed"),
-    }
+    """The rows and orders in either summary or in a table with an `order_id`, one row for each table given."""
+    orders = {PARTNER_SUMMARY: F.sum("total_orders"), REQUESTOR_SUMMARY: F.sum("total_orders_placed")}
     counts = [
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.coalesce(orders[name], F.lit(0)).alias("order_count"),
+            F.coalesce(orders.get(name, F.count_distinct("order_id")), F.lit(0)).alias("order_count"),
         )
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
-def _report(table: Table, set_aside: int = 0) -> Refresh:
-    rows = table.read()
-    refresh = Refresh(rows, rows.count(), set_aside)
-    logger.info("wrote %d group(s) to %s", refresh.groups, table.path)
-    return refresh
+def _report(table: Table, groups: int, set_aside: int = 0) -> Refresh:
+    logger.info("wrote %d group(s) to %s", groups, table.path)
+    return Refresh(table.read(), groups, set_aside)

@@ -8,32 +8,42 @@ from pyspark.sql import functions as F
 from lastleg.functions.clock import midnight, month_start
 from lastleg.functions.status import has_status
 from lastleg.maintenance.refresh import partner_table
-from lastleg.operators.events import with_catalog_entry, with_status
+from lastleg.operators.events import order_events, with_catalog_entry, with_status
 from lastleg.operators.funnel import PENDING
+from lastleg.operators.joins import having_keys
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.stages import STAGES
 from lastleg.schema import EVENT_COLUMNS, Rules
-from lastleg.sources.scratch import scratch_scope
+from lastleg.sources.scratch import materialize, scratch_scope
 from lastleg.sources.table import Table
 
 
 def backfill_month(events: DataFrame, output: str, year: int, month: int) -> DataFrame:
     """Recompute one month of the stored partner summary under the coded rules, and return the whole table.
 
-    Stages count only in the month of their anchor. So of earlier events only those that could be an anchor
-    matter, and of later ones only those that could end a stage. The files of other months are not touched.
+    The files of other months are not touched.
     """
-    start, end = date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)
-    ends_stage = has_status(*(status for stage in STAGES for status in stage.end.statuses))
-    time = F.col("event_ts")
-    matters = ((time >= midnight(start)) | has_status(*PENDING.statuses)) & ((time < midnight(end)) | ends_stage)
     table = partner_table(events.sparkSession, output)
     with scratch_scope():
-        rows = delivery_statistics(with_status(events).where(matters), Rules.CODED)
+        rows = delivery_statistics(materialize(events_behind_month(events, year, month)), Rules.CODED)
         table.replace_partition(rows, year_of_order=year, month_of_order=month)
     return table.read()
 
 
+def events_behind_month(events: DataFrame, year: int, month: int) -> DataFrame:
+    """The month's own events, and those others of its orders that can decide their stages.
+
+    Stages count only in the month of their anchor. So of earlier events only those that could be an anchor
+    matter, and of later ones only those that could end a stage.
+    """
+    start, end = midnight(date(year, month, 1)), midnight(date(year + month // 12, month % 12 + 1, 1))
+    is_earlier, is_later = F.col("event_ts") < start, F.col("event_ts") >= end
+    own = events.where(~is_earlier & ~is_later)
+    ends_stage = has_status(*(status for stage in STAGES for status in stage.end.statuses))
+    others = with_status(events).where(is_earlier & has_status(*PENDING.statuses) | is_later & ends_stage)
+    return own.unionByName(having_keys(others.drop("status"), order_events(own).select("order_id")))
+
+
 def compact_log(events: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     """Store each distinct event once, with its number of `copies`, in a folder per month and one for no month.
 

@@ -4,15 +4,17 @@ Nothing is cleaned or deduplicated on the way in. Each row remembers the `load_n
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import having_keys, look_up
+from lastleg.reports.quality import duplicate_exports
 from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
-from lastleg.sources.csv_lines import bad_lines, parse_lines
+from lastleg.sources.csv_lines import bad_lines, good_lines
 from lastleg.sources.declared import conform, require_schema
 from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Batch, Table, no_rows, store
@@ -22,12 +24,21 @@ logger = logging.getLogger(__name__)
 
 OPENING_LOG = Batch("opening log")
 _UPLOADS = "uploads"
+_WITHDRAWAL = "withdrawal of load"
 
 
-def feed_loads(feed: DataFrame) -> Iterator[tuple[DataFrame, Batch]]:
-    """Each load's events, with `load_no`, in the order in which the loads apply."""
+def feed_loads(feed: DataFrame, *also: str) -> Iterator[tuple[DataFrame, Batch]]:
+    """Each load's events, with `load_no` and any further columns, in the order in which the loads apply."""
     for (load_no,) in sorted(feed.select("load_no").distinct().collect()):
-        yield feed.where(F.col("load_no") == load_no).select(*EVENT_COLUMNS, "load_no"), Batch(f"load {load_no}")
+        yield feed.where(F.col("load_no") == load_no).select(*EVENT_COLUMNS, "load_no", *also), _arrival(load_no)
+
+
+def _arrival(load_no: int) -> Batch:
+    return Batch(f"load {load_no}")
+
+
+def _withdrawal(load_no: int) -> Batch:
+    return Batch(f"{_WITHDRAWAL} {load_no}")
 
 
 class StagingLog:
@@ -35,7 +46,8 @@ class StagingLog:
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = Table(spark, f"{output}/staging")
+        self.path = f"{output}/staging"
+        self._table = Table(spark, self.path)
         self._verdicts = Table(spark, f"{output}/upload_verdicts", partition_by=["upload_no"])
         self._rejects = Table(spark, f"{output}/upload_rejects", partition_by=["upload_no"])
 
@@ -62,6 +74,21 @@ class StagingLog:
         for events, batch in feed_loads(feed):
             self.append(events, batch)
 
+    def revision(self) -> int:
+        """A number that rises with every change of the log but a withdrawal."""
+        return self._table.version() - sum(source.startswith(_WITHDRAWAL) for source in self._table.sources())
+
+    def holds_load(self, load_no: int) -> bool:
+        return self._table.has_applied(_arrival(load_no)) and not self._table.has_applied(_withdrawal(load_no))
+
+    def withdraw_load(self, load_no: int) -> None:
+        """Remove the rows that a load brought. It stays on record, so appending the feed does not bring it back."""
+        self._table.delete(F.col("load_no") == load_no, _withdrawal(load_no))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Put corrected rows in place of the whole log, keeping the record of loads and exports."""
+        self._table.replace(conform(rows, STAGING))
+
     def load_folder(self, upload_dir: str) -> None:
         """Append the folder's exports that have not been loaded yet, refusing any that holds a bad line.
 
@@ -71,13 +98,13 @@ class StagingLog:
         exports = folder.exports()
         if not exports:
             return
-        names = self._spark.createDataFrame(pa.table({"file_name": list(exports)}))
+        names = _names(self._spark, exports)
         if self._verdicts.exists():
             names = names.join(self.verdicts().where("is_loaded"), "file_name", "left_anti")
-        files = [uri for (name,) in names.collect() for uri in exports[name]]
-        if files:
+            exports = {name: exports[name] for (name,) in names.collect()}
+        if exports:
             with scratch_scope():
-                self._load(names, folder.parse(files))
+                self._load(names, folder.parse([uri for parts in exports.values() for uri in parts]))
 
     def verdicts(self) -> DataFrame:
         """One row per export and finished run that checked it: its records, bad lines and whether it was loaded."""
@@ -98,13 +125,56 @@ class StagingLog:
         # then, the next run takes the same number and writes over them.
         for record, rows in ((self._verdicts, verdicts), (self._rejects, bad_lines(parsed))):
             record.replace_partition(rows.withColumn("upload_no", F.lit(upload_no)), upload_no=upload_no)
-        refused = self._verdicts.read().where((F.col("upload_no") == upload_no) & ~F.col("is_loaded"))
-        accepted = look_up(parsed, refused.select("file_name"), ["file_name"], "left_anti")
+        refused = self._verdicts.read([upload_no]).where(~F.col("is_loaded")).select("file_name")
+        refusals = Observation()
+        accepted = look_up(parsed, refused.observe(refusals, F.count("*").alias("files")), ["file_name"], "left_anti")
         self.append(accepted, Batch(_UPLOADS, upload_no))
-        if count := refused.count():
+        if count := refusals.get["files"]:
             logger.warning("refused %d export(s); their bad lines are in %s", count, self._rejects.path)
 
 
-def quarantine_bad_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Check exports without loading them, and store each line that would stop a load, with the reason."""
-    return store(bad_lines(parse_lines(lines)), f"{output}/quarantine")
+def quarantine_bad_lines(parsed: DataFrame, output: str) -> DataFrame:
+    """Store each parsed line that would stop a load, with the reason."""
+    return store(bad_lines(parsed), f"{output}/quarantine")
+
+
+def check_folder(spark: SparkSession, upload_dir: str, log: DataFrame, output: str) -> DataFrame:
+    """Judge each export of a folder without loading it, and quarantine the bad lines.
+
+    An export is 'empty' without records, else 'refused' with a bad line, else a 'duplicate' if it repeats one with an
+    earlier name, else 'ready'. `known_lines` are its good records that the log has already.
+    """
+    folder = UploadFolder(spark, upload_dir)
+    parsed = folder.parse_all(keep_text=True)
+    first_bad = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason")))
+    quarantine_bad_lines(parsed, output)
+    records = good_lines(parsed)
+    known = having_keys(records, having_keys(log, records.select(*EVENT_COLUMNS)))
+    facts = [
+        parsed.groupBy("file_name").agg(
+            F.count("*").alias("record_lines"), F.count("reason").alias("bad_lines"), first_bad.alias("first")
+        ),
+        known.groupBy("file_name").agg(F.count("*").alias("known_lines")),
+        duplicate_exports(parsed),
+    ]
+    files = reduce(lambda rows, more: rows.join(more, "file_name", "left"), facts, _names(spark, folder.exports()))
+    verdict = (
+        F.when(F.col("record_lines") == 0, "empty")
+        .when(F.col("bad_lines") > 0, "refused")
+        .when(F.col("same_as").isNotNull(), "duplicate")
+        .otherwise("ready")
+    )
+    return files.fillna(0).select(
+        "file_name",
+        verdict.alias("verdict"),
+        "record_lines",
+        "bad_lines",
+        F.col("first.line_no").alias("first_bad_line"),
+        F.col("first.reason").alias("first_reason"),
+        F.col("same_as").alias("original_name"),
+        "known_lines",
+    )
+
+
+def _names(spark: SparkSession, exports: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_name": pa.array(list(exports), pa.string())}))

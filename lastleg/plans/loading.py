@@ -1,36 +1,61 @@
-"""Getting events into the staging log."""
+"""Getting events into the staging log.
+
+The plans that read CSV exports take their folder as `uploads`. Without it they use the dataset's `upload_lines`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.maintenance.refresh import full_refresh
 from lastleg.maintenance.rewrite import compact_log
-from lastleg.maintenance.staging import StagingLog, quarantine_bad_lines
+from lastleg.maintenance.staging import StagingLog, check_folder, quarantine_bad_lines
 from lastleg.reports.quality import duplicate_exports
-from lastleg.sources.dataset import read_all_events, read_catalog, read_feed, read_log, read_upload_lines, upload_folder
+from lastleg.sources.csv_lines import parse_lines
+from lastleg.sources.dataset import (
+    landed_exports,
+    read_all_events,
+    read_catalog,
+    read_feed,
+    read_log,
+    read_upload_lines,
+)
 from lastleg.sources.scratch import scratch_folder
-from lastleg.sources.uploads import read_exports
+from lastleg.sources.uploads import UploadFolder, read_exports
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the CSV exports as typed events, passing over bad lines."""
-    return read_exports(spark, upload_folder(spark, data_dir), strict=False)
+def csv_ingest(spark: SparkSession, data_dir: str, uploads: str | None = None, strict: bool = False) -> DataFrame:
+    """Read every CSV record as a typed event. A bad line comes back with its reason, or fails a strict read."""
+    return read_exports(spark, uploads or landed_exports(spark, data_dir), strict)
 
 
-def csv_load_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_load_staging(
+    spark: SparkSession, data_dir: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
     """Load the CSV exports into the staging log, refusing any file that holds a bad line."""
     staging = StagingLog(spark, output or scratch_folder(spark))
-    staging.load_folder(upload_folder(spark, data_dir))
+    staging.load_folder(uploads or landed_exports(spark, data_dir))
     return staging.events()
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_reject_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
     """Tell the sender of each export which lines would stop its load, and why."""
-    return quarantine_bad_lines(read_upload_lines(spark, data_dir), output or scratch_folder(spark))
+    parsed = UploadFolder(spark, uploads).parse_all() if uploads else parse_lines(read_upload_lines(spark, data_dir))
+    return quarantine_bad_lines(parsed, output or scratch_folder(spark))
 
 
-def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_uploads(spark: SparkSession, data_dir: str, uploads: str | None = None) -> DataFrame:
     """The exports that repeat another under a new name. Loading both would double their status totals."""
-    return duplicate_exports(read_upload_lines(spark, data_dir))
+    lines = UploadFolder(spark, uploads).parse_all(keep_text=True) if uploads else read_upload_lines(spark, data_dir)
+    return duplicate_exports(lines)
+
+
+def upload_folder_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, uploads: str | None = None
+) -> DataFrame:
+    """One verdict per export before it is loaded: its bad lines, the file it repeats and the events already logged."""
+    uploads = uploads or landed_exports(spark, data_dir)
+    return check_folder(spark, uploads, read_log(spark, data_dir), output or scratch_folder(spark))
 
 
 def staging_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,10 +66,12 @@ def staging_append(spark: SparkSession, data_dir: str, output: str | None = None
     return staging.read().drop("file_name")
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_refresh_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, uploads: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add the CSV exports to the log, rebuild both summaries and the top ten, and count what is stored."""
-    output = output or scratch_folder(spark)
-    return full_refresh(spark, upload_folder(spark, data_dir), output, opening_log=read_log(spark, data_dir))
+    output, uploads = output or scratch_folder(spark), uploads or landed_exports(spark, data_dir)
+    return full_refresh(spark, uploads, output, opening_log=read_log(spark, data_dir), strict=strict)
 
 
 def log_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,15 +20,20 @@ def delivery_statistics_documented(spark: SparkSession, data_dir: str, output: s
     return refresh.refresh_delivery_statistics(read_log(spark, data_dir), output, Rules.DOCUMENTED).rows
 
 
-def requestor_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def requestor_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild the summary per requestor and month under the coded rules."""
-    return refresh.refresh_requestor_statistics(read_log(spark, data_dir), output or scratch_folder(spark)).rows
+    output = output or scratch_folder(spark)
+    return refresh.refresh_requestor_statistics(read_log(spark, data_dir), output, Rules.CODED, strict).rows
 
 
-def requestor_statistics_documented(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def requestor_statistics_documented(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild the requestor summary with orders dated by their anchor and delivery times that are never negative."""
     output = output or scratch_folder(spark)
-    return refresh.refresh_requestor_statistics(read_log(spark, data_dir), output, Rules.DOCUMENTED).rows
+    return refresh.refresh_requestor_statistics(read_log(spark, data_dir), output, Rules.DOCUMENTED, strict).rows
 
 
 def requestor_statistics_republished(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,9 +53,9 @@ def requestor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return requestor_summary.requestor_report(requestor_summary.requestor_statistics(read_log(spark, data_dir)))
 
 
-def top_requestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten requestor-months with the most orders, busiest first."""
-    return requestor_summary.top_requestors(requestor_summary.requestor_statistics(read_log(spark, data_dir)))
+def top_requestors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The requestor-months with the most orders, busiest first."""
+    return requestor_summary.top_requestors(requestor_summary.requestor_statistics(read_log(spark, data_dir)), count)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

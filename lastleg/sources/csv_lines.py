@@ -29,11 +29,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_record(lines.where(F.col("line_no") != HEADER_LINE))
 
 
-def with_record(lines: DataFrame) -> DataFrame:
+def with_record(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Add the six event columns with their declared types, and the `reason` why a line is bad, if it is.
 
-    The reason is the first of 'quoting', 'field_count', 'pin_code' and 'event_ts' that applies. Only bad lines
-    keep their `line_text`.
+    The reason is the first of 'quoting', 'field_count', 'pin_code' and 'event_ts' that applies. Unless `keep_text`,
+    only bad lines keep their `line_text`.
     """
     closed = F.concat("line_text", F.lit(","))
     is_plain = ~F.col("line_text").contains('"')
@@ -54,7 +54,7 @@ def with_record(lines: DataFrame) -> DataFrame:
     parsed = split.select(*lines.columns, F.inline(F.array(record))).select(
         *lines.columns, *(F.col(field.name).try_cast(field.dataType) for field in EVENTS), reason.alias("reason")
     )
-    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull() | F.lit(keep_text), F.col("line_text")))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -41,10 +41,8 @@ def read_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, data_dir).unionByName(read_feed(spark, data_dir).select(*schema.EVENT_COLUMNS))
 
 
-def upload_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder of CSV exports: the dataset's own `uploads`, or else its landed lines put back into files."""
-    if Location(spark, f"{data_dir}/uploads").exists():
-        return f"{data_dir}/uploads"
+def landed_exports(spark: SparkSession, data_dir: str) -> str:
+    """A new folder in which the dataset's landed lines are CSV files again."""
     folder = f"{scratch_folder(spark)}/uploads"
     write_exports(read_upload_lines(spark, data_dir), folder)
     return folder

@@ -1,10 +1,22 @@
 """Small files and folder listings on whichever file system Spark is set up to reach."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class Freed:
+    """A number of removed files and their size in bytes."""
+
+    files: int = 0
+    size: int = 0
+
+    def __add__(self, other: "Freed") -> "Freed":
+        return Freed(self.files + other.files, self.size + other.size)
+
+
 class Location:
     """A path on HDFS, an object store or the local disk."""
 
@@ -43,7 +55,10 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. Fails if it is there already."""
+        """Create this file so that it appears whole or not at all. Fails if it is there already.
+
+        Two writers in the same instant are told apart only where a rename refuses to overwrite, as on HDFS.
+        """
         draft = Location(self._spark, f"{self._handle.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._handle, False)
         try:
@@ -53,8 +68,47 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"another writer has created {self.path}")
 
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path that is free, and follow it there."""
+        target = Location(self._spark, path)
+        self._system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise FileExistsError(f"cannot move {self.path} to {path}")
+        self.path, self._handle = path, target._handle
+
 
-class ScratchFolder(Location):
+class OwnFolder(Location):
+    """A path that is free when this run claims it. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} is there already")
+        self._names_when_moved: list[str] | None = None
+
+    def move_to(self, path: str) -> None:
+        super().move_to(path)
+        self._names_when_moved = self.names()
+
+    def is_unchanged(self) -> bool:
+        """Whether the place that it was moved to still holds its files, and not those of another run."""
+        return self.names() == self._names_when_moved
+
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or one of its subfolders."""
+        self._system.delete(Location(self._spark, f"{self.path}/{part}")._handle, True)
+
+    def free(self, part: str = "") -> Freed:
+        """Like `discard`, and tell what it held."""
+        target = Location(self._spark, f"{self.path}/{part}")
+        if not target.exists():
+            return Freed()
+        content = self._system.getContentSummary(target._handle)
+        self.discard(part)
+        return Freed(content.getFileCount(), content.getLength())
+
+
+class ScratchFolder(OwnFolder):
     """A new, uniquely named folder that is removed when the application ends, or sooner on request."""
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -62,6 +116,7 @@ class ScratchFolder(Location):
         self._system.mkdirs(self._handle)
         self._system.deleteOnExit(self._handle)
 
-    def discard(self) -> None:
-        self._system.delete(self._handle, True)
-        self._system.cancelDeleteOnExit(self._handle)
+    def discard(self, part: str = "") -> None:
+        super().discard(part)
+        if not part:
+            self._system.cancelDeleteOnExit(self._handle)

@@ -2,22 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastleg.operators.joins import having_keys, join_null_safe
+from lastleg.operators.joins import KeySet, join_null_safe
+from lastleg.sources.periods import PERIOD, Periods, read_around
 from lastleg.sources.table import Batch, Table
 
+_CHANGE_NO = "change_no"
+
 
 class KeyedTable:
     """A table stored as a base and the changes since. For each key, the rows of the latest change stand.
 
-    Beyond `max_changes` the newest changes are merged, which keeps reading cheap. Null is a key value like any other.
+    A `period`, which must follow from the key, partitions it. Beyond `max_changes` in a partition the newest are
+    merged, which keeps reading cheap. Null is a key value like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16, period: Column | None = None
+    ):
         self.key = tuple(key)
-        self._table = Table(spark, path)
+        self._layout = {} if period is None else {PERIOD: period}
+        self._table = Table(spark, path, list(self._layout), key)
         self._max_changes = max_changes
 
     def exists(self) -> bool:
@@ -27,39 +34,61 @@ class KeyedTable:
         return self._table.has_applied(batch)
 
     def read(self) -> DataFrame:
-        return _visible(self._latest(self._table.read(), changes=self._table.read_after(1)))
+        return visible_rows(self._table)
+
+    def matching(self, wanted: DataFrame, periods: Periods = None) -> DataFrame:
+        """The rows that agree with some row of `wanted` in all of its columns, which must be part of the key.
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns, which must be part of the key."""
-        if not set(wanted.columns) <= set(self.key):
-            raise ValueError(f"{wanted.columns} are not all part of the key {self.key}")
-        latest = F.max("change_no").over(Window.partitionBy(*self.key))
-        versions = having_keys(self._table.read(), wanted).withColumn("latest", latest)
-        return _visible(versions.where("change_no = latest").drop("latest"))
+        They must include its first column. Only the given periods are read.
+        """
+        if not {self.key[0]} <= set(wanted.columns) <= set(self.key):
+            raise ValueError(f"{wanted.columns} are not a leading part of the key {self.key}")
+        keys = KeySet(wanted)
+        latest = F.max(_CHANGE_NO).over(Window.partitionBy(*self.key))
+        versions = keys.among(read_around(self._table, keys.keys, periods)).withColumn("latest", latest)
+        return _published(versions.where(f"{_CHANGE_NO} = latest AND NOT is_deleted").drop("latest"))
 
     def upsert(self, rows: DataFrame, batch: Batch, clear: DataFrame | None = None) -> None:
         """Store the rows in place of those with their keys, and delete the other keys found in `clear`.
 
         Does nothing if the batch is in the table already.
         """
-        change_no = len(self._table.folders())
+        self._table.append(self._as_change(rows, clear if self.exists() else None), batch)
+        self._table.merge_newest(self._max_changes + 1, self._still_needed)
+
+    def replace(self, rows: DataFrame, batch: Batch) -> None:
+        """Make these rows the whole table, unless their batch is in it already."""
+        self._table.replace(self._as_change(rows, None), batch)
+
+    def _as_change(self, rows: DataFrame, clear: DataFrame | None) -> DataFrame:
         change = rows.withColumn("is_deleted", F.lit(False))
-        if change_no and clear is not None:
+        if clear is not None:
             change = change.unionByName(clear.selectExpr(*self.key, "true AS is_deleted"), allowMissingColumns=True)
-        self._table.append(change.withColumn("change_no", F.lit(change_no)), batch)
-        if change_no > self._max_changes:
-            self._table.merge_newest(self._as_one_change)
+        return change.withColumns({_CHANGE_NO: F.lit(self._table.version())} | self._layout)
 
-    def _as_one_change(self, newest: DataFrame, change_no: int) -> DataFrame:
+    def _still_needed(self, newest: DataFrame, has_older: bool) -> DataFrame:
         # A deletion has to be remembered only while there is an older folder that may hold its key.
-        needed = self._latest(newest, newest.where("change_no > 0")).where(F.lit(change_no > 0) | ~F.col("is_deleted"))
-        return needed.withColumn("change_no", F.lit(change_no))
+        return _latest(newest, newest, self.key).where(F.lit(has_older) | ~F.col("is_deleted"))
+
+
+def standing_rows(table: Table) -> DataFrame:
+    """The stored rows of any table that still count: all of them, unless it is updated by key."""
+    rows = table.read()
+    if _CHANGE_NO not in rows.columns:
+        return rows
+    return _latest(rows, table.read_additions(), table.key).where("NOT is_deleted")
+
+
+def visible_rows(table: Table) -> DataFrame:
+    """What a reader of any table gets."""
+    return _published(standing_rows(table))
+
 
-    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Each key's latest rows. A join spares the base a shuffle for as long as the changes are few."""
-        changed = changes.groupBy(*self.key).agg(F.max("change_no").alias("latest"))
-        return join_null_safe(stored, changed, self.key, "left").where("change_no = coalesce(latest, 0)").drop("latest")
+def _latest(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's latest rows. A join spares the base a shuffle for as long as the changes are few."""
+    changed = changes.groupBy(*key).agg(F.max(_CHANGE_NO).alias("latest"))
+    return join_null_safe(stored, changed, key, "left").where(f"latest IS NULL OR {_CHANGE_NO} = latest").drop("latest")
 
 
-def _visible(latest: DataFrame) -> DataFrame:
-    return latest.where("NOT is_deleted").drop("is_deleted", "change_no")
+def _published(rows: DataFrame) -> DataFrame:
+    return rows.drop("is_deleted", _CHANGE_NO, PERIOD)

@@ -4,31 +4,43 @@
     <table>/commits/<version>.json
 
 Spark writes each change to a new folder. It counts only once a commit file lists that folder, so a job that
-stops half way leaves the table as it was, and readers never see a partial write. Nothing is overwritten or
-removed. A table takes one writer at a time.
+stops half way leaves the table as it was, and readers never see a partial write. Nothing is overwritten, and a folder
+is removed only on request, by the run that wrote it. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.sources.declared import require_schema
-from lastleg.sources.files import Location
+from lastleg.sources.files import Freed, Location, OwnFolder
 
 Audit = Callable[[DataFrame], None]
 
+# The folders that this run has written and not removed, by the path of their table and by their name.
+_own_folders: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
+
+
+class ForeignBatch(ValueError):
+    """A batch is numbered by another stream than the one whose batches a table holds."""
+
 
 @dataclass(frozen=True)
 class Batch:
-    """Names a piece of input, so that a table can tell whether it has seen it. A source's numbers ascend."""
+    """Names a piece of input, so that a table can tell whether it has seen it.
+
+    A source's numbers ascend. If they could start again, `origin` says who counts them.
+    """
 
     source: str
     number: int = 0
+    origin: str | None = None
 
 
 @dataclass(frozen=True)
@@ -37,44 +49,81 @@ class _Commit:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
 
 class Table:
-    """A stored table that can be appended to, or replaced whole or by partition."""
+    """A stored table that can be appended to, or replaced whole or in part. Its files are sorted by `key`."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self.key = tuple(key)
         self._last_seen: _Commit | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the layout in which it was written."""
+        current = cls(spark, path)._current()
+        return cls(spark, path, current.partition_by, current.key)
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._current().version
+
     def exists(self) -> bool:
-        return self._current().version > 0
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not disturb the DataFrame."""
-        return self._scan(self._current())
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now, or just those with given values in the one partition column.
 
-    def read_after(self, folders: int) -> DataFrame:
-        """The rows of all but so many of the oldest folders."""
+        Other partitions are not even listed. Later changes do not disturb the DataFrame.
+        """
         current = self._current()
-        return self._scan(_Commit(schema=current.schema, folders=current.folders[folders:]))
+        if partitions is None:
+            return self._scan(current)
+        (column,) = self.partition_by
+        folders = _by_partition(current.folders)
+        chosen = [folder for value in set(partitions) for folder in folders[f"{column}={value}"]]
+        return self._scan(replace(current, folders=chosen)).where(F.col(column).isin(list(partitions)))
+
+    def read_additions(self) -> DataFrame:
+        """The rows of all but the oldest folder of each partition."""
+        current = self._current()
+        later = [folder for folders in _by_partition(current.folders).values() for folder in folders[1:]]
+        return self._scan(replace(current, folders=later))
+
+    def sources(self) -> list[str]:
+        """The sources of which the table has taken a batch."""
+        return list(self._current().applied)
 
     def last_applied(self, source: str) -> int:
         """The number of the source's latest batch in the table, or -1 if there is none."""
         return self._current().applied.get(source, -1)
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_applied(batch.source)
+        if batch is None:
+            return False
+        if self._current().origins.get(batch.source, batch.origin) != batch.origin:
+            raise ForeignBatch(f"{self.path} was written from another checkpoint of the stream {batch.source}")
+        return batch.number <= self.last_applied(batch.source)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, which must have the table's schema, unless their batch is in the table already."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, max_folders: int | None = None) -> None:
+        """Add rows, which must have the table's schema, unless their batch is in the table already.
+
+        With `max_folders`, `merge_newest` follows, so that frequent appends leave no mass of small files.
+        """
         if self.has_applied(batch):
             return
         current = self._current()
         if current.schema:
             require_schema(rows, StructType.fromJson(current.schema))
-        self._write(current, rows, current.folders, batch)
+        self._change(current, rows, current.folders, batch)
+        if max_folders:
+            self.merge_newest(max_folders)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> None:
         """Make these rows the whole table, unless their batch is in the table already.
@@ -82,7 +131,19 @@ class Table:
         `audit` sees the rows as written, before any reader does, and can refuse them by raising.
         """
         if not self.has_applied(batch):
-            self._write(self._current(), rows, [], batch, audit)
+            self._change(self._current(), rows, [], batch, audit)
+
+    def replace_except(self, rows: DataFrame, is_aside: Column, aside: "Table", audit: Audit) -> None:
+        """Like `replace`, but the few rows that meet a condition replace another table. All are computed once."""
+        current = self._current()
+        name, folder = self._new_folder(current)
+        rows.withColumn("aside", is_aside).write.partitionBy("aside").parquet(folder.path)
+        written = replace(current, schema=rows.schema.jsonValue(), folders=self._leaves([name], depth=1))
+        audit(self._scan(written))
+        parts = _by_partition(written.folders)
+        aside.replace(self._scan(replace(written, folders=parts["aside=true"])))
+        folder.discard("aside=true")
+        self._commit(replace(written, folders=parts["aside=false"]))
 
     def replace_partition(self, rows: DataFrame, **values: int) -> None:
         """Replace one partition with those of the rows that belong to it. Other files stay as they are."""
@@ -90,24 +151,61 @@ class Table:
             rows = rows.where(F.col(column) == values[column])
         partition = "".join(f"/{column}={values[column]}" for column in self.partition_by)
         current = self._current()
-        self._write(current, rows, [folder for folder in current.folders if not folder.endswith(partition)])
+        others = [folder for folder in current.folders if not folder.endswith(partition)]
+        self._change(current, rows, others, rebalance=False)
 
-    def merge_newest(self, tidy: Callable[[DataFrame, int], DataFrame] = lambda rows, kept: rows) -> None:
-        """Rewrite the newest of several appends as one. `tidy` gets their rows and the number of folders kept.
+    def delete(self, condition: Column, batch: Batch) -> None:
+        """Remove the rows that meet a condition, once, rewriting only the folders that hold any."""
+        if self.has_applied(batch):
+            return
+        current = self._current()
+        write = F.regexp_extract(F.input_file_name(), r".*/data/(write=[^/]+)/", 1)
+        writes = set(self._scan(current).where(condition).select(write.alias("w")).agg(F.collect_set("w")).first()[0])
+        touched = [folder for folder in current.folders if folder.partition("/")[0] in writes]
+        rest = self._scan(replace(current, folders=touched)).where(~condition.eqNullSafe(True))
+        self._change(current, rest, _without(current.folders, touched), batch)
 
-        A folder is kept while it outweighs all that came after it, so a large table is seldom rewritten.
+    def merge_newest(self, max_folders: int, tidy: Callable[[DataFrame, bool], DataFrame] | None = None) -> None:
+        """In each partition with too many folders, rewrite the newest as one.
+
+        A folder is kept while it outweighs all that came after it, so a large table is seldom rewritten. `tidy` gets
+        the rows to merge, and whether any older folder stays beneath them.
         """
-        current = self._current()
-        sizes = [Location(self.spark, self._data_folder(folder)).size() for folder in current.folders]
-        kept = 0
-        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        self._write(current, tidy(self.read_after(kept), kept), current.folders[:kept])
+        current, merged, has_older = self._current(), [], False
+        for folders in _by_partition(current.folders).values():
+            if len(folders) > max_folders:
+                sizes = [Location(self.spark, self._data_folder(folder)).size() for folder in folders]
+                kept = 0
+                while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+                    kept += 1
+                merged, has_older = merged + folders[kept:], has_older or kept > 0
+        if merged:
+            rows = self._scan(replace(current, folders=merged))
+            self._change(current, tidy(rows, has_older) if tidy else rows, _without(current.folders, merged))
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now. Any other under `data` may go once its readers are done."""
+        """The folders that hold the table now."""
         return [self._data_folder(folder) for folder in self._current().folders]
 
+    def superseded(self) -> list[str]:
+        """The folders that were replaced or never committed. They may go once their readers are done."""
+        writes = Location(self.spark, f"{self.path}/data").names()
+        return [self._data_folder(folder) for folder in self._unlisted(writes)]
+
+    def discard_superseded(self) -> Freed:
+        """Remove those `superseded` folders that this run wrote. DataFrames of older versions stop working."""
+        own, freed = _own_folders[self.path], Freed()
+        for folder in self._unlisted(list(own)):
+            name, _, partition = folder.partition("/")
+            freed += (own[name] if partition else own.pop(name)).free(partition)
+        return freed
+
+    def _unlisted(self, writes: list[str]) -> list[str]:
+        current = self._current()
+        depths = {folder.partition("/")[0]: folder.count("/") for folder in current.folders}
+        leaves = [leaf for name in writes for leaf in self._leaves([name], depths.get(name, 0))]
+        return _without(leaves, current.folders)
+
     def _current(self) -> _Commit:
         if self._last_seen is None:
             names = Location(self.spark, f"{self.path}/commits").names()
@@ -134,23 +232,49 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._data_folder, commit.folders)).selectExpr(*schema.names)
 
-    def _write(
-        self, current: _Commit, rows: DataFrame, kept: list[str], batch: Batch | None = None, audit: Audit | None = None
+    def _new_folder(self, current: _Commit) -> tuple[str, OwnFolder]:
+        name = f"write=v{current.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = _own_folders[self.path][name] = OwnFolder(self.spark, self._data_folder(name))
+        return name, folder
+
+    def _leaves(self, folders: list[str], depth: int) -> list[str]:
+        for _ in range(depth):
+            inside = ((folder, Location(self.spark, self._data_folder(folder)).names()) for folder in folders)
+            folders = [f"{folder}/{name}" for folder, names in inside for name in names]
+        return folders
+
+    def _change(
+        self,
+        current: _Commit,
+        rows: DataFrame,
+        kept: list[str],
+        batch: Batch | None = None,
+        audit: Audit | None = None,
+        rebalance: bool = True,
     ) -> None:
-        version = current.version + 1
-        written = [f"write=v{version}-{uuid.uuid4().hex[:12]}"]
-        rows.write.partitionBy(*self.partition_by).parquet(self._data_folder(written[0]))
-        for _ in self.partition_by:
-            written = [
-                f"{folder}/{name}"
-                for folder in written
-                for name in Location(self.spark, self._data_folder(folder)).names()
-            ]
-        applied = current.applied | ({batch.source: batch.number} if batch else {})
-        commit = _Commit(version, rows.schema.jsonValue(), kept + written, applied)
+        if self.partition_by and rebalance:
+            # Otherwise every task would write a file to every partition. Large partitions are still split.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        name, folder = self._new_folder(current)
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        written = self._leaves([name], len(self.partition_by))
+        changed = replace(current, schema=rows.schema.jsonValue(), folders=kept + written)
         if audit:
-            audit(self._scan(commit))
-        self._commit_file(version).create_text(json.dumps(asdict(commit)))
+            audit(self._scan(changed))
+        self._commit(changed, batch)
+
+    def _commit(self, changed: _Commit, batch: Batch | None = None) -> None:
+        commit = replace(
+            changed,
+            version=changed.version + 1,
+            applied=changed.applied | ({batch.source: batch.number} if batch else {}),
+            origins=changed.origins | ({batch.source: batch.origin} if batch and batch.origin else {}),
+            partition_by=self.partition_by,
+            key=self.key,
+        )
+        self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -164,3 +288,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with these columns."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(nulls).where("false")
+
+
+def _by_partition(folders: list[str]) -> dict[str, list[str]]:
+    """The folders of each partition, oldest first. An unpartitioned table has one, named by the empty string."""
+    partitions = defaultdict(list)
+    for folder in folders:
+        partitions[folder.partition("/")[2]].append(folder)
+    return partitions
+
+
+def _without(folders: list[str], unwanted: list[str]) -> list[str]:
+    dropped = set(unwanted)
+    return [folder for folder in folders if folder not in dropped]

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import broadcast_if_small
-from lastleg.schema import EVENT_COLUMNS, EVENTS
-from lastleg.sources.csv_lines import HEADER_LINE, LINE_END, bad_lines, good_lines, with_record
+from lastleg.schema import EVENT_COLUMNS, UPLOAD_LINES
+from lastleg.sources.csv_lines import HEADER_LINE, LINE_END, bad_lines, with_record
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import no_rows
 
-_PARTITION = "file_name="
+_DIGEST = "export"
+_NAMES = "_names/list"
 _GLOB_CHARACTERS = "\\*?[]{}"
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
@@ -24,33 +25,44 @@ class BadExport(ValueError):
 
 
 def read_exports(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """The events in a folder of exports. A bad line raises `BadExport`, or is passed over unless `strict`."""
-    folder = UploadFolder(spark, path)
-    files = [uri for parts in folder.exports().values() for uri in parts]
-    if not files:
-        return no_rows(spark, EVENTS)
-    parsed = folder.parse(files)
+    """Every record in a folder of exports, with its `file_name` and `line_no`. A bad line raises `BadExport`.
+
+    Unless `strict`, it comes back instead with its `reason` and `line_text`, and with nulls for the event.
+    """
+    parsed = UploadFolder(spark, path).parse_all()
     if strict and (bad := bad_lines(parsed).first()):
         raise BadExport(f"line {bad.line_no} of {bad.file_name} has a bad {bad.reason}")
-    return good_lines(parsed).select(*EVENT_COLUMNS)
+    event = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in EVENT_COLUMNS)
+    return parsed.select("file_name", "line_no", *event, "reason", "line_text")
 
 
 def write_exports(lines: DataFrame, path: str) -> None:
-    """Put a table of lines back into a new folder of exports. A long export is written in parts, by many tasks."""
-    in_order = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    in_order.drop("line_no").write.partitionBy("file_name").text(path, lineSep=LINE_END)
+    """Put a table of lines back into a new folder of exports. A long export is written in parts, by many tasks.
+
+    A name may be too long or too odd for a file system, so each export's subfolder is named by a digest of it.
+    """
+    digest = F.concat(F.lit("h"), F.sha2("file_name", 256)).alias(_DIGEST)
+    in_order = lines.select(digest, "line_no", "line_text").repartitionByRange(_DIGEST, "line_no")
+    in_order = in_order.sortWithinPartitions(_DIGEST, "line_no").drop("line_no")
+    in_order.write.partitionBy(_DIGEST).text(path, lineSep=LINE_END)
+    lines.select("file_name").distinct().select(digest, "file_name").write.parquet(f"{path}/{_NAMES}")
 
 
 class UploadFolder:
     """A folder of exports. Each is one file, or a subfolder whose parts, in name order, make up one file.
 
-    A subfolder may be called `file_name=<name>`, as Spark writes it.
+    An export is called what its file or subfolder is, except in a folder from `write_exports`, which lists the names.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._uri = Location(spark, path).uri()
         self._prefix = urlsplit(self._uri).path.rstrip("/") + "/"
+        self._names: dict[str, str] = {}
+        if Location(spark, f"{path}/{_NAMES}").exists():
+            reader = spark.read.schema(f"{_DIGEST} string, file_name string")
+            listed = reader.parquet(_literal_path(f"{self._uri}/{_NAMES}")).collect()
+            self._names = {f"{_DIGEST}={digest}": name for digest, name in listed}
 
     def exports(self) -> dict[str, list[str]]:
         """The files of each export, by the export's name."""
@@ -60,7 +72,12 @@ class UploadFolder:
             exports.setdefault(self._export_of(uri), []).append(uri)
         return exports
 
-    def parse(self, files: Sequence[str]) -> DataFrame:
+    def parse_all(self, keep_text: bool = False) -> DataFrame:
+        """`parse` every export of the folder."""
+        files = [uri for parts in self.exports().values() for uri in parts]
+        return self.parse(files, keep_text) if files else with_record(no_rows(self._spark, UPLOAD_LINES))
+
+    def parse(self, files: Sequence[str], keep_text: bool = False) -> DataFrame:
         """Like `parse_lines` for these files of the folder, each line with its `file_name` and `line_no`.
 
         Each task numbers the lines of its own block; only the sizes of the blocks are brought together.
@@ -72,7 +89,7 @@ class UploadFolder:
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
-        parsed = materialize(with_record(lines))
+        parsed = materialize(with_record(lines, keep_text))
         # A file with other line ends reads as one long header. Kept as a bad line, it is not taken for empty.
         is_record = (F.col("line_no") != HEADER_LINE) | F.col("line_text").contains("\n")
         return (
@@ -98,7 +115,7 @@ class UploadFolder:
 
     def _export_of(self, uri: str) -> str:
         name = unquote(urlsplit(uri).path.removeprefix(self._prefix).partition("/")[0])
-        return unquote(name.removeprefix(_PARTITION)) if name.startswith(_PARTITION) else name
+        return self._names.get(name, name)
 
 
 def _literal_path(uri: str) -> str:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import MINUTE, add_seconds
 from lastleg.maintenance.history import EventHistory
+from lastleg.maintenance.incremental import Days
 from lastleg.operators.funnel import ANSWERED, PENDING, find_milestones, funnel_events
 from lastleg.sources.keyed_table import KeyedTable
+from lastleg.sources.periods import day_period
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
 from lastleg.streaming.live import LiveTable, Sink
@@ -18,7 +20,7 @@ _FUNNEL = (PENDING, ANSWERED)
 
 def unassigned_alerts(feed: DataFrame, sink: Sink, minutes: int = 10) -> LiveTable:
     """Store an alert for each order that is neither accepted nor cancelled within so many minutes."""
-    return sink.maintain("unassigned_alerts", feed, partial(UnassignedAlerts, minutes=minutes))
+    return sink.maintain_by_order("unassigned_alerts", feed, partial(UnassignedAlerts, minutes=minutes))
 
 
 class UnassignedAlerts:
@@ -33,24 +35,26 @@ class UnassignedAlerts:
         self._alerts = KeyedTable(spark, path, ["order_id"])
         self._watched = Table(spark, f"{path}_watched")
         self._clock = Table(spark, f"{path}_clock")
-        self._history = EventHistory(spark, f"{path}_events")
+        self._history = EventHistory(spark, f"{path}_events", day_period("event_ts"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def apply(self, events: DataFrame, batch: Batch) -> None:
+    def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
         if self._history.has_recorded(batch):
             return
         self._advance_clock(events, batch)
         arrived = funnel_events(events, _FUNNEL)
         orders = arrived.select("order_id").distinct()
-        waiting = self._unanswered(self._history.with_earlier(arrived, orders))
+        waiting = self._unanswered(self._history.with_earlier(arrived, orders, days))
         if self._watched.exists():
             waiting = waiting.unionByName(self._watched.read().join(orders, "order_id", "left_anti"))
         waiting = materialize(waiting.withColumn("is_due", F.col("due_at") < self._clock.read().scalar()))
         self._alerts.upsert(waiting.where("is_due").drop("is_due"), batch, clear=orders)
         self._watched.replace(waiting.where("NOT is_due").drop("is_due"), batch)
         self._history.record(arrived, batch)
+        for working_table in (self._watched, self._clock):
+            working_table.discard_superseded()
 
     def _advance_clock(self, events: DataFrame, batch: Batch) -> None:
         times = events.select("received_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lastleg.schema import EVENT_COLUMNS
 from lastleg.sources.csv_lines import bad_lines, good_lines, parse_lines
 from lastleg.sources.table import Batch, Table
-from lastleg.streaming.live import LiveTable, Sink
+from lastleg.streaming.live import LiveTable, Sink, append_to
 
 
 def load_lines(lines: DataFrame, sink: Sink) -> LiveTable:
@@ -15,8 +15,8 @@ def load_lines(lines: DataFrame, sink: Sink) -> LiveTable:
     quarantine = Table(sink.spark, f"{sink.folder}/live_quarantine")
 
     def append(parsed: DataFrame, batch: Batch) -> None:
-        quarantine.append(bad_lines(parsed), batch)
-        staging.append(good_lines(parsed), batch)
+        append_to(quarantine)(bad_lines(parsed), batch)
+        append_to(staging)(good_lines(parsed), batch)
 
     return LiveTable(staging.read, [sink.start("csv_ingest", parse_lines(lines), append)])
 
@@ -25,7 +25,7 @@ def drop_replays(feed: DataFrame, sink: Sink) -> LiveTable:
     """Append each distinct event to `distinct_events` when it first arrives, however far apart its copies are."""
     events = Table(sink.spark, f"{sink.folder}/distinct_events")
     fresh = first_sightings(feed.select(*EVENT_COLUMNS))
-    return LiveTable(events.read, [sink.start("distinct_events", fresh, events.append)])
+    return LiveTable(events.read, [sink.start("distinct_events", fresh, append_to(events))])
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,19 @@
 """Running a stream into stored tables, exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lastleg.maintenance.incremental import Incremental
+from lastleg.maintenance.incremental import Incremental, IncrementalByOrder
 from lastleg.session import default_settings
+from lastleg.sources.files import Location
+from lastleg.sources.periods import day_period
 from lastleg.sources.scratch import materialize, scratch_scope
-from lastleg.sources.table import Batch
+from lastleg.sources.table import Batch, Table
 
 # State is kept however old it is, so it must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -20,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
+_MAX_APPENDS = 32
 
 
 @dataclass(frozen=True)
@@ -56,19 +61,51 @@ class Sink:
     every: str | None = None
 
     def start(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
-        """Hand the new or changed rows of each micro-batch to `apply`, which must skip a batch that it has seen."""
+        """Hand the new or changed rows of each micro-batch to `apply`, which must skip a batch that it has seen.
+
+        A batch names the checkpoint that numbered it. If that is lost and the tables stay, they refuse the new
+        numbers with `ForeignBatch` instead of taking them for batches that they have.
+        """
+        checkpoint = f"{self.folder}/checkpoints/{name}"
 
         def apply_batch(batch_rows: DataFrame, number: int) -> None:
+            query_id = json.loads(Location(self.spark, f"{checkpoint}/metadata").read_text())["id"]
             # Storing the batch reads the source once, and moves the rest to a session with adaptive execution.
             with scratch_scope():
-                apply(materialize(batch_rows, self.spark), Batch(name, number))
+                apply(materialize(batch_rows, self.spark), Batch(name, number, query_id))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_batch)
         with default_settings(self.spark, _STATE_ON_DISK):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            return writer.start(checkpointLocation=checkpoint)
 
     def maintain(self, name: str, rows: DataFrame, table_at: Callable[[SparkSession, str], Incremental]) -> LiveTable:
         """Merge each micro-batch into the table of this name."""
         table = table_at(self.spark, f"{self.folder}/{name}")
         return LiveTable(table.read, [self.start(name, rows, table.apply)])
+
+    def maintain_by_order(
+        self,
+        name: str,
+        events: DataFrame,
+        table_at: Callable[[SparkSession, str], IncrementalByOrder],
+        key: Sequence[str] = ("order_id",),
+    ) -> LiveTable:
+        """Like `maintain`, and tell the table on which days each micro-batch's orders have ever had events.
+
+        Spark's state store keeps that for every `key` whose first column is not null. It is a few days per order, and
+        is combined within tasks first, so even a stuck app's order stays small and spread out.
+        """
+        table = table_at(self.spark, f"{self.folder}/{name}")
+
+        def apply(rows: DataFrame, batch: Batch) -> None:
+            days = rows.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
+            table.apply(rows.where(F.col("days").isNull()).select(events.columns), batch, days)
+
+        orders = events.dropna(subset=key[0]).groupBy(*key).agg(F.collect_set(day_period("event_ts")).alias("days"))
+        return LiveTable(table.read, [self.start(name, orders.unionByName(events, allowMissingColumns=True), apply)])
+
+
+def append_to(table: Table) -> Callable[[DataFrame, Batch], None]:
+    """An `apply` that appends each micro-batch to a table, and now and then merges the small files."""
+    return lambda rows, batch: table.append(rows, batch, _MAX_APPENDS)

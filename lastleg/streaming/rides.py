@@ -11,6 +11,7 @@ from lastleg.maintenance.history import EventHistory
 from lastleg.operators.events import timed_events, with_status
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
+from lastleg.sources.periods import slot_period
 from lastleg.sources.table import Batch
 from lastleg.streaming.live import LiveTable, Sink
 
@@ -34,7 +35,8 @@ class Rides:
     def __init__(self, spark: SparkSession, path: str, max_minutes: int):
         self._max_seconds = max_minutes * MINUTE
         self._rides = KeyedTable(spark, path, _SLOT)
-        self._history = EventHistory(spark, f"{path}_events")
+        self._day = slot_period(F.col("slot"), self._max_seconds)
+        self._history = EventHistory(spark, f"{path}_events", self._day)
 
     def read(self) -> DataFrame:
         return self._rides.read().drop("slot")
@@ -50,7 +52,7 @@ class Rides:
             time_of(Status.PickedUp).alias("picked_up_at"),
             time_of(Status.Delivered).alias("delivered_at"),
         ).distinct()
-        self._rides.upsert(self._match(self._history.with_earlier(arrived, arrived.select(_SLOT))), batch)
+        self._rides.upsert(self._match(self._history.with_earlier(arrived, arrived.select(_SLOT), self._day)), batch)
         self._history.record(arrived, batch)
 
     def _match(self, ends: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from lastleg.operators.events import with_status
 from lastleg.operators.joins import having_keys, look_up
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
+from lastleg.sources.periods import slot_period
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch
 from lastleg.streaming.live import LiveTable, Sink
@@ -36,12 +37,18 @@ def partner_sessions(feed: DataFrame, sink: Sink, max_pause_minutes: int = 60) -
 
 
 class PartnerSessions:
-    """The sessions, beside what each partner did per slot and order. A batch redoes only the sessions next to it."""
+    """The sessions, beside what each partner did per slot and order. A batch redoes only the sessions next to it.
+
+    Activity is stored by day, and each session's span under every day that it reaches or borders on, so a batch reads
+    only its own days and those of the sessions that it reopens.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_pause_minutes: int):
         self._max_pause = max_pause_minutes * MINUTE
         self._sessions = KeyedTable(spark, path, _SESSION)
-        self._history = EventHistory(spark, f"{path}_activity")
+        self._by_day = KeyedTable(spark, f"{path}_by_day", [*_SESSION, "day"], period=F.col("day"))
+        self._day = slot_period(F.col("slot"), self._max_pause)
+        self._history = EventHistory(spark, f"{path}_activity", self._day, "partner_id")
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -54,17 +61,22 @@ class PartnerSessions:
                 F.bool_or(has_status(Status.Delivered)).alias("is_delivered"),
             )
         )
-        if not self._sessions.exists():
-            self._sessions.upsert(self._sessions_of(arrived), batch)
-        elif not self._sessions.has_applied(batch):
-            reopened = materialize(self._sessions_near(arrived))
-            activity = self._history.with_earlier(arrived, self._by_slot(reopened).select(_SLOT))
-            self._sessions.upsert(self._sessions_of(activity), batch, clear=reopened)
+        if not self._by_day.has_applied(batch):
+            activity, reopened = arrived, None
+            if self._by_day.exists():
+                reopened = materialize(self._sessions_near(arrived))
+                activity = self._history.with_earlier(arrived, self._by_slot(reopened).select(_SLOT), self._day)
+            sessions = materialize(self._sessions_of(activity))
+            self._sessions.upsert(sessions, batch, clear=reopened)
+            self._by_day.upsert(self._spans(sessions), batch, clear=reopened and self._spans(reopened))
         self._history.record(arrived, batch)
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        stored = self._sessions.matching(arrived.select("partner_id"))
-        return having_keys(self._by_slot(stored, margin=1), arrived.select(_SLOT)).drop("slot").distinct()
+        stored = self._by_day.matching(arrived.select("partner_id", self._day.alias("day")), F.col("day"))
+        return having_keys(self._by_slot(stored, margin=1), arrived.select(_SLOT)).drop("slot", "day").distinct()
+
+    def _spans(self, sessions: DataFrame) -> DataFrame:
+        return self._by_slot(sessions, margin=1).select(*_SESSION, "session_end", self._day.alias("day")).distinct()
 
     def _by_slot(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
         first, last = (slot_of(end, self._max_pause) for end in ("session_start", "session_end"))

@@ -5,21 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lastleg.maintenance.incremental import PartnerSummary, RequestorSummary, StageMetrics
+from lastleg.operators.events import requestor_events
 from lastleg.schema import EVENT_COLUMNS, Rules
 from lastleg.streaming.live import LiveTable, Sink
 
 
 def stage_metrics(feed: DataFrame, sink: Sink) -> LiveTable:
     """Insert, correct and withdraw the stages of orders as their events arrive."""
-    return sink.maintain("live_stage_metrics", feed.select(*EVENT_COLUMNS), StageMetrics)
+    return sink.maintain_by_order("live_stage_metrics", feed.select(*EVENT_COLUMNS), StageMetrics)
 
 
 def delivery_statistics(feed: DataFrame, sink: Sink) -> LiveTable:
     """Update the affected groups of the partner summary under the documented rules. Even a repeat counts."""
     summary = partial(PartnerSummary, rules=Rules.DOCUMENTED)
-    return sink.maintain("live_delivery_statistics", feed.select(*EVENT_COLUMNS), summary)
+    return sink.maintain_by_order("live_delivery_statistics", feed.select(*EVENT_COLUMNS), summary)
 
 
 def requestor_statistics(feed: DataFrame, sink: Sink) -> LiveTable:
     """Update the rows of the requestor summary that each micro-batch affects."""
-    return sink.maintain("live_requestor_statistics", feed.select(*EVENT_COLUMNS), RequestorSummary)
+    events = requestor_events(feed).select(*EVENT_COLUMNS)
+    return sink.maintain_by_order("live_requestor_statistics", events, RequestorSummary, ["requestor_id", "order_id"])

@@ -1,4 +1,8 @@
-"""Counts in windows of event time. Their state grows with the map and the calendar, not with the traffic."""
+"""Counts in windows of event time.
+
+The state of the status counts grows only with the map and the calendar. Counting distinct orders exactly, however late
+they come, takes a row of state for each order and window.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +12,10 @@ from lastleg.functions.status import has_status
 from lastleg.operators.events import timed_events, with_status
 from lastleg.schema import Status
 from lastleg.sources.keyed_table import KeyedTable
+from lastleg.sources.periods import day_period
 from lastleg.sources.table import Batch, Table
 from lastleg.streaming.ingest import first_sightings
-from lastleg.streaming.live import LiveTable, Sink
+from lastleg.streaming.live import LiveTable, Sink, append_to
 
 _COUNTED = {
     "pending": Status.PendingAssignment,
@@ -41,7 +46,7 @@ def status_windows(feed: DataFrame, sink: Sink, minutes: int = 15, max_lag_minut
         )
     )
     counting = sink.start("status_windows", changed, counts.upsert)
-    return LiveTable(counts.read, [counting, sink.start("late_events", feed.where(is_late), late.append)])
+    return LiveTable(counts.read, [counting, sink.start("late_events", feed.where(is_late), append_to(late))])
 
 
 def zone_demand(feed: DataFrame, areas: DataFrame, sink: Sink, minutes: int = 60, step_minutes: int = 15) -> LiveTable:
@@ -50,7 +55,7 @@ def zone_demand(feed: DataFrame, areas: DataFrame, sink: Sink, minutes: int = 60
     Each order adds one to a window when it is first seen there, so no window ever holds a set of its orders.
     """
     key = ["city_name", "zone_name", "window_start"]
-    counts = KeyedTable(sink.spark, f"{sink.folder}/zone_demand", key)
+    counts = KeyedTable(sink.spark, f"{sink.folder}/zone_demand", key, period=day_period("window_start"))
     requests = (
         with_status(timed_events(feed))
         .where(has_status(Status.PendingAssignment))
@@ -62,7 +67,7 @@ def zone_demand(feed: DataFrame, areas: DataFrame, sink: Sink, minutes: int = 60
     def add(fresh: DataFrame, batch: Batch) -> None:
         added = fresh.groupBy(*key).agg(F.count("*").alias("order_count"))
         if counts.exists():
-            both = added.unionByName(counts.matching(added.select(*key)))
+            both = added.unionByName(counts.matching(added.select(*key), day_period("window_start")))
             added = both.groupBy(*key).agg(F.sum("order_count").alias("order_count"))
         counts.upsert(added, batch)
 

@@ -27,6 +27,8 @@ def test_refresh_goes_from_exports_to_summaries(spark, tmp_path, capsys):
     main(["refresh", str(tmp_path / "tables"), "--uploads", str(tmp_path / "uploads"), "--rules", "documented"])
     assert "requestor_statistics" in capsys.readouterr().out
     assert Table(spark, f"{tmp_path}/tables/delivery_statistics_documented").read().first().time_to_deliver == 30
+    main(["sql", str(tmp_path / "tables"), "SELECT time_to_deliver FROM delivery_statistics_documented"])
+    assert "30.00" in capsys.readouterr().out
 
 
 def test_a_mistake_ends_in_one_line(spark, messy_dir, tmp_path):

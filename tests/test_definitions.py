@@ -15,6 +15,7 @@ SIZE_DEPENDENT = [
     "csv_load_staging",
     "delivery_statistics",
     "delivery_statistics_documented",
+    "delivery_statistics_reconciliation",
     "delivery_time_disagreements",
     "events_with_stages",
     "failed_delivery_returns",
@@ -62,7 +63,9 @@ def test_on_a_realistic_dataset(spark, small_dir, name):
         "requestor_recency_frequency",
         "failure_rings",
         "order_state_merge",
+        "storage_cleanup",
         "stream_unassigned_alerts",
+        "upload_folder_check",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):

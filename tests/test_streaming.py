@@ -6,6 +6,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lastleg.catalog import plans_by_topic
 from lastleg.schema import FEED
@@ -48,6 +49,13 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, configur
     assert len(Table(spark, f"{tmp_path}/distinct_events").folders()) == 3
 
 
+def test_tables_refuse_a_stream_that_has_lost_its_checkpoint(spark, messy_dir, tmp_path):
+    STREAMS["stream_event_dedup"](spark, messy_dir, str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first" / "distinct_events", tmp_path / "second" / "distinct_events")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        STREAMS["stream_event_dedup"](spark, messy_dir, str(tmp_path / "second"))
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """Starts a job on an empty feed. The function that comes back sends it events and gives its rows."""

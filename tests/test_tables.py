@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lastleg.operators.keys import KeyViolation, require_key
 from lastleg.schema import EVENTS, PIN_AREAS
@@ -69,9 +70,9 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, tmp_path, r
     assert_same_rows(table.read().collect(), [(1, "new"), (11, "b"), (None, "d")])
 
 
-@pytest.mark.parametrize("max_changes", [1, 16])
-def test_upserts_insert_update_and_delete_by_key(spark, tmp_path, rows, max_changes):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes)
+@pytest.mark.parametrize(("max_changes", "period"), [(1, None), (16, None), (1, "nvl(key % 2, 9)")])
+def test_upserts_insert_update_and_delete_by_key(spark, tmp_path, rows, max_changes, period):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes, period and F.expr(period))
     table.upsert(rows((1, "a"), (2, "b"), (3, "c"), (None, "d")), Batch("test", 0))
     table.upsert(rows((1, "e"), (None, "f")), Batch("test", 1), clear=rows((1, ""), (2, ""), (3, "")))
     table.upsert(rows((2, "g"), (4, "e")), Batch("test", 2))

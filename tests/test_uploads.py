@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastleg.maintenance.staging import StagingLog
-from lastleg.plans.loading import csv_ingest
+from lastleg.plans import loading
 from lastleg.schema import EVENT_COLUMNS, UPLOAD_LINES
 from lastleg.sources.csv_lines import parse_lines
 from lastleg.sources.uploads import BadExport, UploadFolder, read_exports, write_exports
-from tests.builders import frame
+from tests.builders import event, frame, write_dataset
 from tests.compare import assert_same_rows
 
 TIME = "2025-03-09 02:30:00"
@@ -82,9 +82,39 @@ def test_exports_survive_the_trip_through_files_that_are_split_among_tasks(spark
     assert_same_rows(parsed.collect(), parse_lines(lines).collect())
 
 
-def test_a_dataset_may_hold_its_exports_as_files(spark, tmp_path):
-    write_export(tmp_path / "uploads", "a.csv", line("O1"))
-    assert_same_rows(csv_ingest(spark, str(tmp_path)).collect(), [("R1", "O1", "P1", 1, "Accepted", MOMENT)])
+def test_every_line_comes_back_as_an_event_or_with_its_reason(spark, tmp_path):
+    write_export(tmp_path, "a.csv", line("O1"), "oops", line("O1"))
+    good = ("R1", "O1", "P1", 1, "Accepted", MOMENT, None, None)
+    expected = [("a.csv", 2, *good), ("a.csv", 3, *[None] * 6, "field_count", "oops"), ("a.csv", 4, *good)]
+    assert_same_rows(loading.csv_ingest(spark, "no dataset", uploads=str(tmp_path)).collect(), expected)
+    with pytest.raises(BadExport, match="line 3 of a.csv"):
+        loading.csv_ingest(spark, "no dataset", uploads=str(tmp_path), strict=True)
+
+
+def test_landed_exports_load_whatever_their_names(spark, tmp_path):
+    names = ["n" * 250, "n" * 2000, "%=:/ é" * 60, "", ".", "_hidden", "a\0b"]
+    lines = [(name, *numbered) for n, name in enumerate(names) for numbered in ((1, "header"), (2, line(f"O{n}")))]
+    write_export(tmp_path / "uploads", "not asked for.csv", line("O99"))
+    loading.csv_load_staging(spark, write_dataset(tmp_path, lines=lines), str(tmp_path / "tables"))
+    loaded = StagingLog(spark, str(tmp_path / "tables")).read().select("file_name", "order_id")
+    assert_same_rows(loaded.collect(), [(name, f"O{n}") for n, name in enumerate(names)])
+
+
+def test_the_checks_before_a_load_work_on_a_folder_of_files(spark, tmp_path):
+    data_dir, uploads = write_dataset(tmp_path, [event("O1", "Accepted", MOMENT)]), tmp_path / "incoming"
+    write_export(uploads, "a.csv", line("O1"), line("O2"), line("O1"))
+    write_export(uploads, "b.csv", line("O1"), line("O2"), line("O1"))
+    write_export(uploads, "c.csv", line("O1"), '"', "oops")
+    write_export(uploads, "d.csv")
+    assert sorted(loading.upload_folder_check(spark, data_dir, uploads=str(uploads)).collect()) == [
+        ("a.csv", "ready", 3, 0, None, None, None, 2),
+        ("b.csv", "duplicate", 3, 0, None, None, "a.csv", 2),
+        ("c.csv", "refused", 3, 2, 3, "quoting", None, 1),
+        ("d.csv", "empty", 0, 0, None, None, None, 0),
+    ]
+    assert loading.duplicate_uploads(spark, data_dir, str(uploads)).collect() == [("b.csv", "a.csv", 3)]
+    rejects = loading.csv_reject_report(spark, data_dir, uploads=str(uploads)).collect()
+    assert sorted(rejects) == [("c.csv", 3, "quoting", '"'), ("c.csv", 4, "field_count", "oops")]
 
 
 def test_an_empty_folder_has_no_events(spark, tmp_path):
