@@ -15,6 +15,22 @@ from lastleg.llm import language, line_dedup, mixing, packing, passages, pivot_s
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# What `nearest_vectors` returns, in DuckDB SQL that scores every pair.
+NEAREST_VECTORS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM whole q JOIN whole c ON q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")

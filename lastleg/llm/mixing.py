@@ -67,7 +67,7 @@ def training_order(documents: DataFrame, plan: DataFrame, position_as: str | Non
     All columns are kept, and the position is added under the given name, if there is one.
     """
     due = plan.select(*KEY, F.explode("positions").alias("position"))
-    ordered = by_key(documents, _source()).join(due, KEY).orderBy("position", *KEY)
+    ordered = due.join(by_key(documents, _source()), KEY).orderBy("position", *KEY)
     return unpack(ordered, **({position_as: F.col("position")} if position_as else {}))
 
 

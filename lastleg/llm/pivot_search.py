@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lastleg.llm.steps import stored
 
 _SORT_KEY = ["pivot", "distance", "id"]
-_RANGE_VECTORS = 2**17
+_RANGE_COMPONENTS = 2**23
 _BLOCK_VECTORS = 2048
 _BLOCK_QUERIES = 1024
 _ANNULUS_VECTORS = 256
@@ -51,14 +51,14 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 4096) -
     """
     number_type = _number_type(vectors)
     rows = stored(_usable(vectors, number_type))
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     sample = rows.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-    centres = _k_means(_matrix(sample, width or 1).astype(float), pivots)
+    centres = _k_means(_matrix(sample, width).astype(float), pivots)
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch["vector"], width or 1).astype(float)
+            points = _matrix(batch["vector"], width).astype(float)
             distances = _distances(points, shared.value)
             keys = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1), "square": _squares(points)}
             yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **keys})
@@ -68,10 +68,10 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 4096) -
             changes = np.flatnonzero(np.diff(batch["shell"].to_numpy())) + 1
             for start, end in pairwise([0, *changes.tolist(), len(batch)]):
                 for block in _chunks(batch[start:end], _BLOCK_VECTORS):
-                    yield _block_row(block, width or 1)
+                    yield _block_row(block, width)
 
     keyed = stored(rows.mapInArrow(key_rows, f"{rows.schema.toDDL()}, pivot long, distance double, square double"))
-    ranges = max(math.ceil(count / _RANGE_VECTORS), rows.sparkSession.sparkContext.defaultParallelism)
+    ranges = max(math.ceil(count * width / _RANGE_COMPONENTS), rows.sparkSession.sparkContext.defaultParallelism)
     ordered = keyed.repartitionByRange(ranges, *_SORT_KEY).sortWithinPartitions(*_SORT_KEY)
     blocks = stored(
         ordered.withColumn("shell", F.col("pivot") * 2**32 + F.spark_partition_id()).mapInArrow(
@@ -146,7 +146,8 @@ def _visit(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool, hom
             yield pa.record_batch({"query_id": query_ids[askers], "vec_id": found, "score": scores})
 
     routed = queries.mapInArrow(route, "shell long, query_ids binary, queries binary, floors binary")
-    meetings = index.blocks.select("shell", "pivot", "ids", "points").join(routed, "shell")
+    # A merge join holds a key's rows of its right side in memory. A shell is bounded, and its visitors are not.
+    meetings = routed.join(index.blocks.select("shell", "pivot", "ids", "points"), "shell")
     return meetings.mapInArrow(search, f"query_id long, vec_id long, score {index.number_type}")
 
 

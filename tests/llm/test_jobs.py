@@ -1,9 +1,10 @@
-"""The classifiers with their production settings, measured on the held-out part of a dataset."""
+"""Jobs with their production settings, against SQL or the held-out part of a dataset."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from lastleg.llm import jobs
+from tests.compare import assert_same_rows, connect
 
 
 def _held_out_accuracy(verdicts, truth, prediction, label):
@@ -27,3 +28,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_
 def test_held_out_languages_are_predicted(spark, medium_dir):
     verdicts = jobs.document_languages(spark, medium_dir)
     assert _held_out_accuracy(verdicts, jobs.read_documents(spark, medium_dir), "lang_pred", "lang") >= 0.98
+
+
+def test_nearest_vectors_are_those_that_sql_finds(spark, medium_dir):
+    with connect(medium_dir) as database:
+        expected = database.sql(jobs.NEAREST_VECTORS_SQL).fetchall()
+    assert_same_rows(jobs.nearest_vectors(spark, medium_dir).collect(), expected)
