@@ -5,10 +5,10 @@ hot key to one task. Operators therefore have two plans with the same result: th
 and one that spreads a key over many tasks. A sample chooses between them, and so never affects the result.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +45,11 @@ class HotKeys:
         counts = rows.select(column).sample(fraction, seed=0).groupBy(_digest(column).alias("_hot")).count()
         heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"), "_hot").take(MAX_HOT_KEYS)
         known = [digest for digest, _ in heaviest if digest is not None]
-        digests = rows.sparkSession.createDataFrame(pa.table({"_hot": known})) if known else None
-        return cls(column, digests, has_null=len(known) < len(heaviest))
+        hot = cls(column, has_null=len(known) < len(heaviest))
+        if not known:
+            return hot
+        listed = F.explode(F.from_json(F.lit(json.dumps(known)), "array<long>"))
+        return replace(hot, digests=rows.sparkSession.range(0, 1, numPartitions=1).select(listed.alias("_hot")))
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
