@@ -1,16 +1,24 @@
 """PageRank by the power method: one join and one sum per pass, whatever the size of the graph.
 
 The links are partitioned and sorted by source once. A pass shuffles only the ranks, summed within each task first, and
-leaves them partitioned for the next. Every few passes the ranks are stored, which cuts the lineage, and tested.
+leaves them partitioned for the next. Every few passes the ranks are stored, which cuts the lineage, and tested. They are
+then moved on to where their slowest error would end up; see Haveliwala et al., "Computing PageRank using Power
+Extrapolation" (2003).
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import look_up
+from lastleg.settings import BLOCK_LINKS
 from lastleg.sources.scratch import iterate, materialize
 
-_PASSES_PER_CHECKPOINT = 10
+# Errors that go round loops of up to four nodes have come full circle after so many passes.
+_PASSES_PER_CHECKPOINT = 12
+# Extrapolating from a slower decay than this could make other errors grow.
+_MOST_LEFT = 0.25
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -28,23 +36,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     shares = look_up(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"]).select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    # A link to itself that passes nothing keeps each node in the sum, and brings its last rank along.
-    links = shares.union(nodes.selectExpr("node", "node", "0D")).repartition("node").sortWithinPartitions("node")
+    # A link to itself that passes nothing keeps each node in the sum, and brings its earlier ranks along.
+    links = shares.union(nodes.selectExpr("node", "node", "0D"))
+    ranks = materialize(_settled_ranks(links, edges.count(), damping, tolerance), edges.sparkSession)
+    share = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+    return nodes.join(ranks.select("node", share.alias("rank")), "node")
+
 
-    def passes(ranks: DataFrame) -> DataFrame:
+def _settled_ranks(links: DataFrame, link_count: int, damping: float, tolerance: float) -> DataFrame:
+    # Every pass has the same plan and the same partitions, so adaptive execution would only plan it over and over.
+    session = links.sparkSession.newSession()
+    blocks = math.ceil(link_count / BLOCK_LINKS.get(links.sparkSession))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", max(blocks, session.sparkContext.defaultParallelism))
+    links = materialize(links, session).repartition("node").sortWithinPartitions("node").persist()
+    left = 0.0
+
+    def passes(last: DataFrame) -> DataFrame:
+        ahead = (F.col("rank") - left * F.col("start")) / (1 - left)
+        ranks = last.select("node", *(ahead.alias(name) for name in ("rank", "before", "start")))
         for _ in range(_PASSES_PER_CHECKPOINT):
-            flows = links.join(ranks.select("node", "rank").hint("merge"), "node").groupBy("target")
-            ranks = flows.agg(F.expr("1 + sum(share * rank)"), F.expr("max(if(node = target, rank, NULL))"))
-            ranks = ranks.toDF("node", "rank", "before")
+            own = (F.expr(f"max(if(node = target, {name}, NULL))") for name in ("rank", "before", "start"))
+            flows = links.join(ranks.hint("merge"), "node").groupBy("target")
+            ranks = flows.agg(F.expr("1 + sum(share * rank)"), *own).toDF("node", "rank", "before", "earlier", "start")
         return ranks
 
     def is_settled(ranks: DataFrame) -> bool:
-        return ranks.where(F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).isEmpty()
+        nonlocal left
+        change, previous_change = F.abs(F.col("rank") - F.col("before")), F.abs(F.col("before") - F.col("earlier"))
+        unsettled, decay = ranks.agg(
+            F.count_if(change > tolerance * F.col("rank")), F.try_divide(F.sum(change), F.sum(previous_change))
+        ).first()
+        is_safe = damping**_PASSES_PER_CHECKPOINT <= _MOST_LEFT
+        left = min(decay or 0, damping) ** _PASSES_PER_CHECKPOINT if is_safe else 0.0
+        return not unsettled
 
-    links.persist()
     try:
-        ranks = iterate(nodes.withColumn("rank", F.lit(1.0)), passes, until=is_settled)
+        even = links.select("node").distinct().withColumns({"rank": F.lit(1.0), "start": F.lit(1.0)})
+        return iterate(even, passes, until=is_settled).select("node", "rank")
     finally:
         links.unpersist()
-    share = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
-    return nodes.join(ranks.select("node", share.alias("rank")), "node")

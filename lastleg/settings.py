@@ -22,7 +22,7 @@ HOT_KEY_ROWS = Setting("spark.lastleg.hotKeyRows", 100_000)
 # The largest join side that is broadcast, as measured before the join.
 BROADCAST_BYTES = Setting("spark.lastleg.broadcastBytes", 64 * 2**20)
 
-# Connected components start from blocks of about this many links, each of which one task holds in memory.
+# A graph is cut into blocks of at most about this many links, each of which one task works on.
 BLOCK_LINKS = Setting("spark.lastleg.blockLinks", 1_000_000)
 
 # The most input that a micro-batch takes, so that a stream with a long backlog saves its progress on the way.
