@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.clock import DAY, HOUR, MINUTE, add_seconds, day_of, midnight, seconds_between, slot_of
+from lastleg.operators.joins import join_in_tiles
+from lastleg.sources.scratch import materialize
 
 # Periods meet in slots of about their own length: narrow ones keep strangers apart, and wide ones save
 # cutting a period that was left open for months into thousands of pieces.
@@ -29,6 +31,7 @@ def overlapping_pairs(periods: DataFrame, key: str, name: str) -> DataFrame:
     Two periods overlap when one starts inside the other. So each start is looked for only among the periods
     that cover its time slot, which finds every pair once and keeps the work close to the size of the result.
     """
+    periods = materialize(periods)
     width = F.when(seconds_between("start", "end") > _LONG_PERIOD, _WIDE_SLOT).otherwise(_NARROW_SLOT)
     first_slot, last_slot = (slot_of(moment, F.col("width")) for moment in ("start", add_seconds("end", -1)))
     covers = periods.withColumn("width", width).select(
@@ -42,7 +45,7 @@ def overlapping_pairs(periods: DataFrame, key: str, name: str) -> DataFrame:
     )
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        covers.join(starts, [key, "width", "slot"])
+        join_in_tiles(starts, covers, [key, "width", "slot"])
         .where((earlier < later) & (later["start"] < earlier["end"]))
         .select(
             key,

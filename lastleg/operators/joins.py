@@ -1,5 +1,6 @@
 """Joins on keys that may be null or hot, and broadcasts that are measured first."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.bloom import likely_matches
 from lastleg.operators.hot_keys import HotKeys
-from lastleg.settings import BROADCAST_BYTES
+from lastleg.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from lastleg.sources.scratch import materialize, materialize_with_size
 
 _BYTES_PER_VALUE = 32
 # Files that would fit even if their rows were this many times larger in memory are not read to find out.
 _GREATEST_EXPANSION = 64
+# Comparing so many pairs costs a task about as much as sorting one row.
+_PAIRS_PER_ROW = 10
 
 
 def fits_broadcast(stored_rows: DataFrame, stored_bytes: int) -> bool:
@@ -56,6 +59,22 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return _join_around_hot_keys(rows, table, keys, how)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which a crowded key's rows on the right are dealt over many tasks.
+
+    Adaptive execution would not split such a key: its inputs can be small while its pairs are very many.
+    """
+    rows_per_tile = math.isqrt(_PAIRS_PER_ROW * HOT_KEY_ROWS.get(right.sparkSession))
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+    crowded, tiles = broadcast_if_small(sizes.where("_tiles > 1")), F.coalesce("_tiles", F.lit(1))
+    every_tile, one_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(*right.columns), tiles)
+    left, right = (
+        side.join(crowded, list(keys), "left").withColumn("_tile", tile).drop("_tiles")
+        for side, tile in ((left, every_tile), (right, one_tile))
+    )
+    return left.join(right, [*keys, "_tile"]).drop("_tile")
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of `wanted` in all of its columns, which must have the same types."""
     return KeySet(wanted).among(rows)

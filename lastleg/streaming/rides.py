@@ -29,7 +29,7 @@ class Rides:
     """The matches, stored by order and by time slots as long as the longest ride.
 
     A delivery can only match pickups of its own slot or the one before. Joining and rewriting slot by slot keeps
-    the work small even for an order whose app repeats a status without end.
+    the work bounded even for an order whose app repeats a status without end: a slot has only so many seconds.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_minutes: int):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lastleg.operators.bloom import likely_matches
-from lastleg.operators.joins import broadcast_if_small, having_keys, look_up
+from lastleg.operators.joins import broadcast_if_small, having_keys, join_in_tiles, look_up
 from lastleg.plans import events, lifecycle, partners, quality, stages, summaries
 from lastleg.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.builders import event, write_dataset
@@ -74,6 +74,17 @@ def test_the_rows_of_a_hot_key_stay_spread_out_in_a_large_lookup(spark, configur
     assert found.task[found.key == 0].nunique() == 6
 
 
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 64)
+    configure(HOT_KEY_ROWS.key, 10)
+    left, right = (spark.range(300).selectExpr("if(id < 200, 0, id) AS key", f"id AS {name}") for name in "ab")
+    pairs = join_in_tiles(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(pairs) == len(pairs[["a", "b"]].drop_duplicates()) == 200 * 200 + 100
+    assert pairs.task.value_counts().max() < len(pairs) / 3
+
+
 def test_keys_too_many_to_broadcast_are_found_exactly_behind_a_bloom_filter(spark, configure):
     configure(BROADCAST_BYTES.key, 20_000)
     rows = spark.range(100_000).selectExpr("nullif(string(id), '0') AS key", "id")
