@@ -12,6 +12,11 @@ def get_session(name: str = "lastleg", settings: dict[str, str] | None = None) -
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows the building of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs of many steps repeat their plans, so let them reuse compiled code and describe each plan only briefly.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Split a skewed join even where that costs the next step its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }

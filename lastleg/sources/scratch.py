@@ -21,8 +21,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lastleg-"))
-    return context.getCheckpointDir()
+    # A local master has a single machine, so its temporary folder is shared.
+    return tempfile.gettempdir()
 
 
 def _new_folder(spark: SparkSession) -> ScratchFolder:
