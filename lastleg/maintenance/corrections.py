@@ -18,9 +18,10 @@ from lastleg.maintenance.refresh import (
     table_path,
 )
 from lastleg.maintenance.staging import StagingLog
-from lastleg.maintenance.warehouse import both_summaries
+from lastleg.maintenance.warehouse import both_summaries, publish, published_folder, retired_folders
 from lastleg.operators.joins import look_up
 from lastleg.schema import EVENT_COLUMNS, ID_WIDTHS, Rules
+from lastleg.sources.files import Location
 from lastleg.sources.scratch import materialize, scratch_scope
 from lastleg.sources.table import Batch, Table, store
 
@@ -94,8 +95,9 @@ def erase_inactive_requestors(spark: SparkSession, output: str, cutoff: date) ->
     """Erase each customer who has no event from the cutoff day on. Case and padding do not tell customers apart.
 
     Their events stay without a requestor, so no partner figure changes, and their rows leave the requestor summary,
-    its undated rows and its top list. The log changes last, so a rerun after a stop still knows whom to erase. Older
-    versions that this run wrote are removed; those of earlier runs are reported, and must go to finish the erasure.
+    its published copy, its undated rows and its top list. Refused CSV lines were never loaded, and are not searched.
+    The log changes last, so a rerun after a stop still knows whom to erase. Older versions that this run wrote are
+    removed; those of earlier runs are reported, and must go to finish the erasure.
     """
     staging = StagingLog(spark, output)
     summaries = [table_path(output, REQUESTOR_SUMMARY, rules) for rules in Rules]
@@ -108,9 +110,11 @@ def erase_inactive_requestors(spark: SparkSession, output: str, cutoff: date) ->
         if customers:
             for table in filter(Table.exists, tables):
                 table.replace(look_up(table.read(), ids, ["requestor_id"], "left_anti"))
+            if Location(spark, published_folder(output, REQUESTOR_SUMMARY)).exists():
+                publish(Table(spark, f"{output}/{REQUESTOR_SUMMARY}").read(), output, REQUESTOR_SUMMARY)
             cleared = F.when(F.col("is_erased").isNull(), F.col("requestor_id"))
             staging.rewrite(look_up(staging.read(), ids, ["requestor_id"]).withColumn("requestor_id", cleared))
-    left = []
+    left = retired_folders(spark, output, REQUESTOR_SUMMARY)
     for table in (*tables, Table(spark, staging.path)):
         table.discard_superseded()
         left += table.superseded()

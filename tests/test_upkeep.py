@@ -113,6 +113,7 @@ def test_an_erasure_survives_stops_and_leaves_the_ids_in_no_file(spark, tmp_path
     times = {"Gone": DECEMBER, " gone": None, "stays": DECEMBER, "STAYS ": datetime(2025, 1, 1), " ": DECEMBER}
     log = [event("O1", "Accepted", time, requestor=name) for name, time in times.items()]
     full_refresh(spark, None, str(tmp_path), frame(spark, log))
+    warehouse.publish(Table(spark, f"{tmp_path}/requestor_statistics").read(), str(tmp_path), "requestor_statistics")
 
     def erase():
         return corrections.erase_inactive_requestors(spark, str(tmp_path), date(2025, 1, 1))
