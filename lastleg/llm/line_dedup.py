@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lastleg.llm.documents import KEY, WORD, by_key, key_columns, unpack
 from lastleg.llm.edit_distance import banded_distance
-from lastleg.llm.steps import let, stored, stored_outcome
+from lastleg.llm.steps import constant, let, stored, stored_outcome
 from lastleg.operators.joins import broadcast_if_small
 
 
@@ -80,12 +80,12 @@ def _rebuilt(lines: Column) -> Column:
 
 def _near_copies(lines: DataFrame, max_edits: int, crowd: int, tile_lines: int) -> DataFrame:
     """The `line_id` of each line that is close to an earlier one."""
-    segments = [_segment_key(max_edits, number) for number in range(max_edits + 1)]
-    index = lines.select(F.explode(F.array(*segments)).alias("key"), F.col("line_id").alias("other_id"))
+    own = [{"number": number, "shorter_by": 0, "shift": 0} for number in range(max_edits + 1)]
+    index = _segment_keys(lines, max_edits, own).withColumnRenamed("line_id", "other_id")
     crowded = stored(index.groupBy("key").count().where(F.col("count") > crowd).select("key"))
     # A crowded segment keeps a single entry that names no line, so a probe learns only that it belongs there.
     index = index.join(broadcast_if_small(crowded), "key", "left_anti").unionByName(crowded, allowMissingColumns=True)
-    probes = lines.select(F.explode(F.array(*_probe_keys(max_edits))).alias("key"), "line_id")
+    probes = _segment_keys(lines, max_edits, _possible_segments(max_edits))
     hits = stored(probes.join(index, "key").where(~F.col("line_id").eqNullSafe(F.col("other_id"))))
 
     involved = hits.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct()
@@ -95,17 +95,19 @@ def _near_copies(lines: DataFrame, max_edits: int, crowd: int, tile_lines: int)
     return pairs.unionByName(crowds).distinct()
 
 
-def _segment_key(max_edits: int, number: int, shorter_by: int = 0, shift: int = 0) -> Column:
-    """The index key of a segment of a line `shorter_by` characters shorter, as it would stand in this one."""
-    length = F.col("length") - shorter_by
+def _segment_keys(lines: DataFrame, max_edits: int, segments: list[dict[str, int]]) -> DataFrame:
+    """Each line's `key` for each segment: the one with that `number`, of a line so much shorter, moved by `shift`."""
+    rows = lines.select("*", F.inline(constant(segments, "array<struct<number: int, shorter_by: int, shift: int>>")))
+    length, number = F.col("length") - F.col("shorter_by"), F.col("number")
     start, end = (F.floor(length.cast("long") * part / (max_edits + 1)).cast("int") for part in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substr("line", start + (shift + 1), end - start))
+    content = F.substr("line", start + F.col("shift") + 1, end - start)
+    return rows.select(F.xxhash64(length, number, content).alias("key"), "line_id")
 
 
-def _probe_keys(max_edits: int) -> list[Column]:
+def _possible_segments(max_edits: int) -> list[dict[str, int]]:
     """Some untouched segment has at most its number of edits before it and the rest after, which bounds its shift."""
     return [
-        _segment_key(max_edits, number, shorter_by, shift)
+        {"number": number, "shorter_by": shorter_by, "shift": shift}
         for shorter_by in range(max_edits + 1)
         for number in range(max_edits + 1)
         for shift in range(-number, number + 1)
