@@ -1,8 +1,8 @@
 """PageRank by the power method: one join and one sum per pass, whatever the size of the graph.
 
 The links are partitioned and sorted by source once. A pass shuffles only the ranks, summed within each task first, and
-leaves them partitioned for the next. Every few passes the ranks are stored, which cuts the lineage, and tested. They are
-then moved on to where their slowest error would end up; see Haveliwala et al., "Computing PageRank using Power
+leaves them partitioned for the next. Every few passes the ranks are stored, which cuts the lineage, and tested. They
+are then moved on to where their slowest error would end up; see Haveliwala et al., "Computing PageRank using Power
 Extrapolation" (2003).
 """
 
