@@ -23,8 +23,10 @@ from lastleg.llm.documents import text_or_empty
 from lastleg.llm.steps import constant, stored, total_before
 from lastleg.llm.tokens import Encoder
 from lastleg.operators.joins import broadcast_if_small
+from lastleg.session import default_settings
 
 _TEXT_BYTES_AT_ONCE = 2**21
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -66,10 +68,13 @@ def pack(
         for batch in batches:
             for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 yield _pieces(batch[rows], shared.value["encoder"], end_id, max_length, ranks)
+                pa.default_memory_pool().release_unused()
 
     shard = F.format_string("%s %010d", F.lit("") if shard is None else shard, F.spark_partition_id())
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty(), shard).toDF("doc_id", "text", "shard")
-    return _numbered(stored(texts.mapInArrow(cut, from_arrow_schema(_PIECES))), batch_tokens)
+    with default_settings(documents.sparkSession, _SMALL_BATCHES):
+        pieces = stored(texts.mapInArrow(cut, from_arrow_schema(_PIECES)))
+    return _numbered(pieces, batch_tokens)
 
 
 def file_order(documents: DataFrame) -> Column | None:

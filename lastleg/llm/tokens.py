@@ -1,5 +1,7 @@
 """Turning texts into token ids with a `tokenizers` file."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, whatever the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
