@@ -12,7 +12,6 @@ pivots and a line for each shell are broadcast. How much is skipped depends on h
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,10 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.llm.steps import stored
+from lastleg.llm.steps import stored, total_before
 
-_SORT_KEY = ["pivot", "distance", "id"]
-_RANGE_COMPONENTS = 2**23
+_BLOCK = "shell long, pivot long, inner double, outer double, square double, ids binary, points binary"
+_SHELL_COMPONENTS = 2**23
 _BLOCK_VECTORS = 2048
 _BLOCK_QUERIES = 1024
 _ANNULUS_VECTORS = 256
@@ -63,21 +62,28 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 4096) -
             keys = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1), "square": _squares(points)}
             yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **keys})
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            changes = np.flatnonzero(np.diff(batch["shell"].to_numpy())) + 1
-            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-                for block in _chunks(batch[start:end], _BLOCK_VECTORS):
-                    yield _block_row(block, width)
+    def to_block(members: pa.Table) -> pa.Table:
+        block = members.sort_by("place").combine_chunks().to_batches()[0]
+        return pa.table(
+            {
+                "shell": block["shell"][:1],
+                "pivot": block["pivot"][:1],
+                "inner": block["distance"][:1],
+                "outer": block["distance"][-1:],
+                "square": [block["square"].to_numpy().max()],
+                "ids": [block["id"].to_numpy().tobytes()],
+                "points": [_matrix(block["vector"], width).tobytes()],
+            }
+        )
 
     keyed = stored(rows.mapInArrow(key_rows, f"{rows.schema.toDDL()}, pivot long, distance double, square double"))
-    ranges = max(math.ceil(count * width / _RANGE_COMPONENTS), rows.sparkSession.sparkContext.defaultParallelism)
-    ordered = keyed.repartitionByRange(ranges, *_SORT_KEY).sortWithinPartitions(*_SORT_KEY)
+    block = F.floor(F.col("place") / _BLOCK_VECTORS)
+    shell = F.col("pivot") * 2**32 + F.floor(block / math.ceil(_SHELL_COMPONENTS / width / _BLOCK_VECTORS))
     blocks = stored(
-        ordered.withColumn("shell", F.col("pivot") * 2**32 + F.spark_partition_id()).mapInArrow(
-            to_blocks,
-            "shell long, pivot long, inner double, outer double, square double, ids binary, points binary",
-        )
+        total_before(keyed, ["pivot", "distance", "id"], F.lit(1), "place")
+        .withColumns({"shell": shell, "block": block})
+        .groupBy("shell", "block")
+        .applyInArrow(to_block, _BLOCK)
     )
     extent = [F.min(name).alias(name) for name in ("pivot", "inner")] + [F.max(n).alias(n) for n in ("outer", "square")]
     shells = blocks.groupBy("shell").agg(*extent).toArrow().sort_by("shell")
@@ -220,20 +226,6 @@ def _cap(
     return np.minimum((query_square + square - gap**2) / 2, lengths) + _SLACK * (query_square + square + reach**2)
 
 
-def _block_row(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "shell": block["shell"][:1],
-            "pivot": block["pivot"][:1],
-            "inner": block["distance"][:1],
-            "outer": block["distance"][-1:],
-            "square": [block["square"].to_numpy().max()],
-            "ids": [block["id"].to_numpy().tobytes()],
-            "points": [_matrix(block["vector"], width).tobytes()],
-        }
-    )
-
-
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     centres = np.unique(sample[:count], axis=0)
     for _ in range(_PIVOT_PASSES if len(sample) else 0):

@@ -21,7 +21,9 @@ def _brute_force(vectors, query_ids, k):
     return sorted(hits)
 
 
-def test_clusters_ties_and_a_crowd_of_copies_are_searched_exactly(spark):
+def test_clusters_ties_and_a_crowd_of_copies_are_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "_BLOCK_VECTORS", 300)
+    monkeypatch.setattr(pivot_search, "_SHELL_COMPONENTS", 600 * 6)
     draw = np.random.default_rng(4)
     centres = draw.integers(-60, 60, (12, 6))
     points = centres[draw.integers(12, size=3000)] + draw.integers(-3, 4, (3000, 6))
