@@ -1,4 +1,4 @@
-"""Undoing leetspeak, spaced-out letters and stretched letters, by decoding a noisy channel.
+"""Undoing leetspeak, spaces inside words and stretched letters, by decoding a noisy channel.
 
 Each character offers some readings, each with the cost of having been written that way. Viterbi decoding finds the
 path through that lattice which is likeliest under those costs and a character language model of the corpus. Plain
@@ -51,7 +51,7 @@ _SPACED_OUT = math.log(0.2)
 _SYMBOLS = 32
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-# A letter written twice is in doubt only if the model finds the second less likely than this.
+# A doubled letter or a space between words is in doubt only if the model finds it less likely than this.
 _UNUSUAL = math.log(0.001)
 
 _OTHER, _LETTER, _SIGN, _INNER_SIGN, _SEPARATOR = range(5)
@@ -167,7 +167,7 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 
 def _doubtful_stretches(codes: np.ndarray, characters: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Words with a sign or a stretched letter, words split by a mark, and three or more lone characters in a row."""
+    """Words with a sign or a stretched letter, or split by a mark or an odd space, and 3 or more lone characters."""
     kinds = per_character(codes, _kind)
     is_letter = kinds == _LETTER
     in_word = is_letter | (kinds == _SIGN)
@@ -176,15 +176,30 @@ def _doubtful_stretches(codes: np.ndarray, characters: np.ndarray) -> Iterator[t
     if not len(starts):
         return iter(())
 
+    grams = _grams(codes)
     again = is_letter & (codes == np.roll(codes, 1))
     is_odd = in_word & ~is_letter | again & np.roll(again, 1)
-    is_odd[again] |= characters[_grams(codes)[again]] < _UNUSUAL
+    is_odd[again] |= characters[grams[again]] < _UNUSUAL
     is_lone = ends - starts == 1
-    separated = (starts[1:] - ends[:-1] == 1) & (kinds[ends[:-1]] == _SEPARATOR)
-    by_mark = separated & (codes[ends[:-1]] != ord(" "))
-    is_odd[ends[:-1][by_mark]] = True
-    first = np.flatnonzero(np.append(True, ~(by_mark | separated & is_lone[1:] & is_lone[:-1])))
+    gaps = ends[:-1]
+    separated = (starts[1:] - gaps == 1) & (kinds[gaps] == _SEPARATOR)
+    is_split = separated & ((codes[gaps] != ord(" ")) | (_log_odds_of_breaks(gaps, grams, characters) < _UNUSUAL))
+    is_odd[gaps[is_split]] = True
+    first = np.flatnonzero(np.append(True, ~(is_split | separated & is_lone[1:] & is_lone[:-1])))
     words = np.diff(first, append=len(starts))
     has_letter, has_odd = (np.logical_or.reduceat(flags, starts[first]) for flags in (is_letter, is_odd))
     doubtful = has_letter & (has_odd | (words >= 3))
     return zip(starts[first[doubtful]].tolist(), ends[(first + words - 1)[doubtful]].tolist())
+
+
+def _log_odds_of_breaks(gaps: np.ndarray, grams: np.ndarray, characters: np.ndarray) -> np.ndarray:
+    """How much likelier the text is with each break than without. Only the symbols that can look back at it differ."""
+    grams = np.pad(grams, (0, _ORDER))
+    odds, contexts = characters[grams[gaps]], grams[gaps] // _SYMBOLS
+    for ahead in range(1, _ORDER):
+        apart = grams[gaps + ahead]
+        symbols = apart % _SYMBOLS
+        joined = contexts * _SYMBOLS + symbols
+        odds += characters[apart] - characters[joined]
+        contexts = np.where(symbols > 0, joined % _CONTEXTS, 0)
+    return odds

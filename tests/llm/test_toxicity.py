@@ -16,6 +16,9 @@ DISGUISES = {
     "n i t w i t": "nitwit",
     "b.l.0.c.k.h.3.@.d": "blockhead",
     "block-head": "blockhead",
+    "nit wit": "nitwit",
+    "blo ckh ead": "blockhead",
+    "dimwit s": "dimwits",
     "bloooooockheaddd": "blockhead",
     "dimwwit$": "dimwits",
 }
@@ -44,7 +47,12 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restore(plain, model.characters) == plain
 
 
-@pytest.mark.parametrize("written", ["n1tw1t", "k 4 l 0", "m111", "t3nnn-ur", "9|8$$"])
+def test_a_split_word_is_joined_at_the_end_of_a_text_but_never_across_texts_or_lines(model):
+    apart = ["kalo nit", "wit tenur", "nit\nwit"]
+    assert restore([*apart, "nitwi t"], model.characters) == [*apart, "nitwit"]
+
+
+@pytest.mark.parametrize("written", ["n1tw1t", "nit wit", "k 4 l 0", "m111", "t3nnn-ur", "9|8$$"])
 def test_viterbi_finds_the_best_of_all_paths(model, written):
     scores = {}
     for path in product(*lattice(written)):
