@@ -78,6 +78,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text if the model knows no language, are `und` with score 0. Ties go to
     the first language. Nothing but the text is looked at, and other columns of these two names are replaced.
+    The probability is among the learned languages only, so a text in another one may score high as the nearest.
     """
     verdicts = _with_verdicts(documents, model)
     return unpack(verdicts, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
