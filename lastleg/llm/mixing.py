@@ -31,7 +31,8 @@ def plan_mix(
 
     The sources share `budget` times the corpus's words. None supplies more than `max_epochs` times its own words; what
     it cannot supply is shared among the others by weight. A source is read in an order shuffled by `seed`, again and
-    again. Documents are taken whole, so it ends within half a document of its target.
+    again. Documents are taken whole, so its last pass adds or leaves out the shortest ones to meet the target. It ends
+    within half a document of it, and that is a short one if the source has enough of them.
 
     Every row, repeated or not, gets one row with `doc_id`, `source`, its words (`size`), its source's (`source_size`),
     the source's `target`, the words `taken` and the `positions` (0 to 1) at which it is due. Null is a source like any
@@ -45,11 +46,11 @@ def plan_mix(
     sources = total_before(sources, ["source"], F.col("source_size"), "source_start")
     sources = _with_targets(stored(look_up(sources, _demand_curves(schedule), ["source"])), budget, max_epochs)
 
-    middle = F.col("before") - F.col("source_start") + F.col("size") / 2
+    middle = _middle("before")
     epochs = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda n: middle + n * F.col("source_size"))
     due = F.filter(epochs, lambda words: (words < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda words: _moment_of(words / F.col("target") * F.col("weight")))
-    return look_up(queue, sources, ["source"]).select(
+    return _fitted_to_targets(look_up(queue, sources, ["source"])).select(
         "doc_id",
         "size",
         "source_size",
@@ -112,6 +113,24 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
         level = raised
 
 
+def _fitted_to_targets(queue: DataFrame) -> DataFrame:
+    """Move a few documents across the place where their source's last pass ends, and count the words `before` anew.
+
+    Those that the pass reaches are ranked from long to short and then the others from short to long, so that its end
+    falls among the shortest. A document too long for one side of that end is ranked with the larger side.
+    """
+    size, rest = F.col("size"), F.try_mod("target", "source_size")
+    spare = F.col("source_size") - rest
+    is_reached = F.when(size > F.least(rest, spare), rest > spare).otherwise(_middle("before") < rest)
+    ranked = total_before(queue, ["source", F.when(is_reached, -size).otherwise(size), "before"], size, "outranked_by")
+    return total_before(ranked, ["source", _middle("outranked_by") >= rest, "before"], size, "before")
+
+
+def _middle(total: str) -> Column:
+    """Where a document's middle lies among its source's words, in the order of a running total."""
+    return F.col(total) - F.col("source_start") + F.col("size") / 2
+
+
 def _moment_of(area: Column) -> Column:
     """The moment by which the row's weights have swept a positive area, from the quadratic of the step it lies in."""
     weights, areas = F.col("weights"), F.col("areas")

@@ -32,6 +32,19 @@ def test_full_sources_pass_their_excess_on_until_none_is_over_its_limit(spark):
     assert in_any_order(again) == in_any_order(plan)
 
 
+def test_long_documents_do_not_throw_a_source_off_its_target(spark):
+    draw = random.Random(2)
+    sizes = [400, 500, 900, *(draw.randint(1, 30) for _ in range(60))]
+    rows = [(n, "x " * size, f"s{source}") for source in range(12) for n, size in enumerate(sizes)]
+    schedule = _schedule(spark, **{f"s{source}": [1.0 + source] for source in range(12)})
+    plan = plan_mix(corpus(spark, rows, "source string"), schedule).collect()
+
+    for source, target in {row.source: row.target for row in plan}.items():
+        own = [row for row in plan if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= 15
+        assert {len(row.positions) - target // sum(sizes) for row in own} <= {0, 1}
+
+
 def test_the_training_order_follows_each_integrated_schedule(spark):
     draw = random.Random(1)
     weights = {"fading": [4.0, 0.0], "late": [0.0, 0.0, 1.0, 5.0], "steady": [1.0]}
