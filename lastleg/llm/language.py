@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _MOST_CELLS = 2**24
 _SMOOTHING = 0.1
 _SPACE = ord(" ")
+_USUAL_SHARE_OF_SPACES = 1 / 6
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -78,7 +79,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, and any text if the model knows no language, are `und` with score 0. Ties go to
     the first language. Nothing but the text is looked at, and other columns of these two names are replaced.
-    The probability is among the learned languages only, so a text in another one may score high as the nearest.
+
+    The languages compete with an unknown one, which is as rare as the rarest and prefers no spelling. So a text unlike
+    anything learned, as in another script, scores near 0. A close relative of a language may still pass for it.
     """
     verdicts = _with_verdicts(documents, model)
     return unpack(verdicts, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
@@ -94,27 +97,39 @@ def keep_languages(
 
 
 def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names = pa.array([*model.languages, UNDETERMINED])
-    log_priors, longest, bits = model.log_priors, model.longest, model.bucket_bits
+    learned, longest, bits = len(model.languages), model.longest, model.bucket_bits
+    with_unknown = np.vstack([model.log_probabilities, _unknown_language(longest, bits)])
+    matrix = documents.sparkSession.sparkContext.broadcast(with_unknown)
+    log_priors = np.append(model.log_priors, model.log_priors.min(initial=0))
 
     def judge(batch: pa.Array) -> pa.Array:
         texts = strings(batch)
-        best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-        if len(log_priors):
+        best, score = np.full(len(texts), learned), np.zeros(len(texts))
+        if learned:
             rows, columns, counts = _sparse_counts(texts, longest, bits)
             evidence = [np.bincount(rows, counts * logs.take(columns), len(texts)) for logs in matrix.value]
             # Every character is counted once for each length of n-gram, so the evidence is scaled back to once.
             joint = np.stack(evidence, axis=1) / longest + log_priors
             known = np.array([any(map(str.isalpha, text)) for text in texts])
-            best[known] = joint.argmax(axis=1)[known]
-            score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[known]
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            best[known] = joint[known, :learned].argmax(axis=1)
+            score[known] = odds[known, best[known]] / odds[known].sum(axis=1)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
     verdict = of_text(judge, "struct<lang_pred: string, score: double>")
     return documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
 
 
+def _unknown_language(longest: int, bits: int) -> np.ndarray:
+    """The log-probabilities of a language that has spaces between its words, and all other n-grams equally often."""
+    _, space = _ngrams(*_letters([""]), 1, bits)
+    spaces = _USUAL_SHARE_OF_SPACES / longest
+    shares = np.full(2**bits, (1 - spaces) / 2**bits, np.float32)
+    shares[space] += spaces
+    return np.log(shares)
+
+
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, owners = code_points([f" {text} " for text in texts])
     codes = per_character(codes, _fold, np.uint32)

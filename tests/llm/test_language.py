@@ -35,6 +35,17 @@ def test_held_out_texts_are_identified_in_any_case(spark, model):
     assert all(row.lang_pred == row.truth and 0.9 < row.score <= 1 for row in found)
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark, model):
+    draw = random.Random(21)
+    foreign = [("αλ", "φα", "βη", "τος"), ("日", "本", "語", "文"), ("qw", "zyx", "fj", "gc")]
+    texts = [prose(draw, words, syllables) for syllables in foreign for words in (12, 20_000)]
+    documents = corpus(spark, enumerate([prose(draw, 12), *texts]))
+
+    found = identify_languages(documents, model).where("doc_id > 0").collect()
+    assert all(row.lang_pred in LANGUAGES and 0 <= row.score < 0.01 for row in found)
+    assert [row.doc_id for row in keep_languages(documents, model).collect()] == [0]
+
+
 def test_the_whole_text_decides(spark, model):
     draw = random.Random(18)
     text = f"{prose(draw, 20_000, LANGUAGES['aa'])} {prose(draw, 60_000, LANGUAGES['bb'])}"

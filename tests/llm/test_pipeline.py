@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
         (24, f"{texts[1]} with an ending"),
     ]
     rows = [(n, text, "aa", f"s{(n or 0) % 3}") for n, text in [*enumerate(texts), *planted]]
-    rows += [(*row, None, None) for row in ODD_ROWS]
+    rows += [(*row, f"own{row[0]}", None) for row in ODD_ROWS]
+    rows += [(25, prose(draw, 50), None, None), (26, prose(draw, 50, ("αλ", "φα", "βη", "τος")), None, None)]
     documents = with_clashing_columns(corpus(spark, rows, COLUMNS).withColumn("n_chars", F.length("text").cast("long")))
 
     results = [documents]
@@ -36,7 +37,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     def gone(before, after):
         return Counter(row.doc_id for row in before) - Counter(row.doc_id for row in after)
 
-    assert gone(given, identified) == Counter([20, 900, 901, 902, None])
+    assert gone(given, identified) == Counter([20, 26, 900, 901, 902, None])
     assert gone(identified, deduplicated) == Counter([23, 905])
     assert [(row.text, row.n_chars) for row in deduplicated if row.doc_id == 22] == [("Quite another matter.", 21)]
     assert gone(deduplicated, distinct) == Counter([24])
