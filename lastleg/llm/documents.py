@@ -29,8 +29,13 @@ def key_columns(*also: Column) -> list[Column]:
 
 
 def by_key(documents: DataFrame, *also: Column) -> DataFrame:
-    """Each `KEY` once, with one of its rows as the struct `row`. A join on the key needs no further shuffle."""
-    return documents.select(*key_columns(*also), F.struct("*").alias("row")).dropDuplicates(KEY)
+    """Each `KEY` once, with one of its rows as the struct `row`. A join on the key needs no further shuffle.
+
+    Of rows that differ only in other columns, the one whose columns come first as JSON text is chosen, on every run.
+    """
+    keyed = documents.select(*key_columns(*also), F.struct("*").alias("row"))
+    keyed = keyed.withColumn("others", F.to_json(F.col("row").dropFields("text")))
+    return keyed.groupBy(*KEY).agg(F.min_by("row", "others").alias("row"))
 
 
 def unpack(rows: DataFrame, **columns: Column) -> DataFrame:

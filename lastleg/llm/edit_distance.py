@@ -1,84 +1,88 @@
-"""Bounded Levenshtein distance as a column expression.
+"""Bounded Levenshtein distance, and the places where two strings part, as Spark SQL expressions.
 
 See Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances" (2003). Only a band of
 diagonals around the main one can hold a distance within the bound. The differences between neighbouring cells of that
 band fit in two words, and a few bit operations move them on by one character.
-"""
-
-from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return SQL text, which reaches the JVM in one call however large the expression.
+"""
 
-from lastleg.llm.steps import constant, let
+from lastleg.llm.steps import sql_let
 
 _WIDEST_BOUND = 30
 
+# A pair of places is one number: that in the text above that in the model.
+_DOWN, _ACROSS = 2**32, 1
+
 
-def banded_distance(left: Column, right: Column, bound: int) -> Column:
+def banded_distance(left: str, right: str, bound: int) -> str:
     """The edit distance in code points between two strings, or `bound` + 1 if it is greater or either is null."""
     if not 0 <= bound <= _WIDEST_BOUND:
         raise ValueError(f"the bound must be from 0 to {_WIDEST_BOUND}")
 
-    def middles(head: Column) -> Column:
-        def cut(tail: Column) -> Column:
-            return F.array(*(_characters(F.substr(s, head + 1, F.length(s) - head - tail)) for s in (left, right)))
-
-        return let(_shared_length(F.right, left, right, shorter - head), cut)
-
-    shorter = F.least(F.length(left), F.length(right))
-    differing = let(_shared_length(F.left, left, right, shorter), middles)
-    distance = let(differing, lambda both: _scan_band(both[0], both[1], bound))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= bound, distance).otherwise(bound + 1)
-
-
-def _characters(text: Column) -> Column:
-    return F.array_remove(F.split(text, ""), "")
-
-
-def _shared_length(end: Callable[[Column, Column], Column], left: Column, right: Column, most: Column) -> Column:
-    """How many characters the strings share at one end, by bisection. They add nothing to the distance."""
-
-    def search(limit: Column) -> Column:
-        def widen(known: Column, step: Column) -> Column:
-            agree = (step <= limit - known) & (end(left, known + step) == end(right, known + step))
-            return F.when(agree, known + step).otherwise(known)
-
-        return F.aggregate(constant([2**power for power in range(30, -1, -1)], "array<int>"), F.lit(0), widen)
-
-    return let(most, search)
-
-
-def _scan_band(down: Column, across: Column, bound: int) -> Column:
+    def middle(text: str) -> str:
+        return f"array_remove(split(substr({text}, _head + 1, length({text}) - _head - _tail), ''), '')"
+
+    distance = sql_let(
+        _scan_band("_down", "_across", bound),
+        _shorter=f"least(length({left}), length({right}))",
+        _head=_shared_length("left", left, right, "_shorter"),
+        _tail=sql_let(_shared_length("right", left, right, "_most"), _most="_shorter - _head"),
+        _down=middle(left),
+        _across=middle(right),
+    )
+    return f"if(abs(length({left}) - length({right})) <= {bound}, {distance}, {bound + 1})"
+
+
+def departures(text: str, model: str, bound: int) -> str:
+    """The places in `model` at which `text` stops following it, if up to `bound` edits may each bring it back.
+
+    The first is the length of their common prefix. Two texts within `bound` edits share a place, whatever the model:
+    if one leaves it sooner than the other, their first edit lies there and turns that one towards the model.
+    """
+    in_text, in_model = f"int(_at div {_DOWN}) + 1", f"int(_at % {_DOWN}) + 1"
+    run = sql_let(
+        _shared_length("left", "_own", "_its", "_most"),
+        _own=f"substr({text}, {in_text})",
+        _its=f"substr({model}, {in_model})",
+        _most="least(length(_own), length(_its))",
+    )
+    goes_on = f"substr({text}, {in_text}, 1) = substr({model}, {in_model}, 1)"
+    follow = f"_at -> if({goes_on}, _at + {_DOWN + _ACROSS} * {run}, _at)"
+    edited = f"flatten(transform(_stops, _at -> array(_at + {_DOWN + _ACROSS}, _at + {_DOWN}, _at + {_ACROSS})))"
+    stops = f"""aggregate(
+        array_repeat(0, {bound}),
+        transform(array(0L), {follow}),
+        (_stops, _edit) -> array_union(_stops, transform(array_except({edited}, _stops), {follow})))"""
+    return f"transform({stops}, _at -> int(_at % {_DOWN}))"
+
+
+def _shared_length(end: str, one: str, other: str, most: str) -> str:
+    """How many characters two strings share at their `left` or `right` end, by bisection."""
+    more = "_known + shiftleft(1, _power)"
+    return f"""aggregate(
+        sequence(int(log2({most} + 1D)), 0, -1),
+        0,
+        (_known, _power) -> if({more} <= {most} AND {end}({one}, {more}) = {end}({other}, {more}), {more}, _known))"""
+
+
+def _scan_band(down: str, across: str, bound: int) -> str:
     """Bit t of the state stands for the cell t - bound rows below the main diagonal."""
-    width = 2 * bound + 1
-    band = F.lit(2**width - 1).cast("long")
-    last_diagonal = F.size(down) - F.size(across)
-
-    def state(column: Column, rising: Column, falling: Column, distance: Column) -> Column:
-        return F.struct(
-            column.alias("column"), rising.alias("rising"), falling.alias("falling"), distance.alias("distance")
-        )
-
-    def advance(now: Column, character: Column) -> Column:
-        def unchanged_diagonals(equal: Column) -> Column:
-            carried = (equal.bitwiseAND(now["rising"]) + now["rising"]).bitwiseXOR(now["rising"])
-            return carried.bitwiseOR(equal).bitwiseOR(now["falling"]).bitwiseAND(band)
-
-        def next_state(unchanged: Column) -> Column:
-            grows = now["falling"].bitwiseOR(unchanged.bitwiseOR(now["rising"]).bitwiseXOR(band))
-            shrinks, below = unchanged.bitwiseAND(now["rising"]), F.shiftright(unchanged, 1)
-            return state(
-                now["column"] + 1,
-                shrinks.bitwiseOR(below.bitwiseOR(grows).bitwiseXOR(band)),
-                below.bitwiseAND(grows),
-                now["distance"] + 1 - F.getbit(unchanged, bound + last_diagonal),
-            )
-
-        matches = (F.get(down, now["column"] + (bit - bound)) == character for bit in range(width))
-        equal = sum(F.when(match, 1 << bit).otherwise(0).cast("long") for bit, match in enumerate(matches))
-        return F.when(now["distance"] > bound, now).otherwise(let(let(equal, unchanged_diagonals), next_state))
-
-    above = F.lit(2**bound - 1).cast("long")
-    start = state(F.lit(0), band - above, above, F.abs(last_diagonal))
-    return F.aggregate(across, start, advance)["distance"]
+    width, last_diagonal = 2 * bound + 1, f"size({down}) - size({across})"
+    band, above = f"{2**width - 1}L", f"{2**bound - 1}L"
+    matches = (f"if(get({down}, _now.step + {bit - bound}) = _character, {1 << bit}L, 0L)" for bit in range(width))
+    advanced = sql_let(
+        f"""named_struct(
+            'step', _now.step + 1,
+            'rising', (_unchanged & _now.rising) | ((shiftright(_unchanged, 1) | _grows) ^ {band}),
+            'falling', shiftright(_unchanged, 1) & _grows,
+            'distance', _now.distance + 1 - getbit(_unchanged, {bound} + {last_diagonal}))""",
+        _equal=" | ".join(matches),
+        _unchanged=f"((((_equal & _now.rising) + _now.rising) ^ _now.rising) | _equal | _now.falling) & {band}",
+        _grows=f"_now.falling | ((_unchanged | _now.rising) ^ {band})",
+    )
+    return f"""aggregate(
+        {across},
+        named_struct('step', 0, 'rising', {band} - {above}, 'falling', {above}, 'distance', abs({last_diagonal})),
+        (_now, _character) -> if(_now.distance > {bound}, _now, {advanced}),
+        _now -> _now.distance)"""

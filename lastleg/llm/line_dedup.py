@@ -1,19 +1,14 @@
 """Removing lines that repeat an earlier line exactly or within a few edits. Built-in Spark functions only.
 
-See Li et al., "Pass-Join" (2011). A line is cut into one segment more than the edits allowed, so a close line holds one
-of them untouched, near its old place. Segments are indexed by their line's length and their number, each line probes
-that index with the few substrings that could match, and the candidates are verified by bit-parallel edit distance.
-
-Equal lines are merged before any of this. A segment that many distinct lines share yields no pairs: its lines are
-split further by a second lossless rule, and each then stops at the first earlier line that it is close to.
+Equal lines are merged by a partial aggregate, and `edit_join` finds the near copies among those that remain.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.documents import KEY, WORD, by_key, key_columns, unpack
-from lastleg.llm.edit_distance import banded_distance
-from lastleg.llm.steps import constant, let, stored, stored_outcome
+from lastleg.llm.edit_join import near_copies
+from lastleg.llm.steps import let, stored, stored_outcome
 from lastleg.operators.joins import broadcast_if_small
 
 
@@ -24,25 +19,24 @@ def dedup_lines(
     drop_emptied: bool = False,
     count_as: str | None = "removed_lines",
     crowd: int = 16,
-    tile_lines: int = 2048,
 ) -> DataFrame:
     """The documents without the lines that have come before. Their number is added as `count_as`, if that is given.
 
     Lines end at a line feed and come in the order of `doc_id`, null last, and then of their place in the text. A line
     goes if any earlier one, kept or not, equals it, or if both have `min_chars` code points and are at most `max_edits`
     insertions, deletions and substitutions apart. Blank lines always stay and a null text stays null. A document that
-    loses all its words stays too, unless `drop_emptied`. Rows that repeat both id and text come out once. Other columns
-    are kept.
+    loses all its words stays too, unless `drop_emptied`. Rows that repeat both id and text come out once, as `by_key`
+    chooses. Other columns are kept whatever their names, and an empty table stays empty. A text of any length is read
+    whole, which takes a few times its size in memory.
 
-    A segment of more than `crowd` lines counts as crowded, and one task compares a line with about `tile_lines` others
-    at most. Neither changes the result.
+    A segment that more than `crowd` lines share is split again instead of yielding pairs. That never changes the result.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, or segments would be empty")
 
     def kept_numbers() -> DataFrame:
         lines = stored(_first_occurrences(documents))
-        near = _near_copies(lines.where(F.col("length") >= min_chars), max_edits, crowd, tile_lines)
+        near = near_copies(lines.where(F.col("length") >= min_chars), max_edits, crowd)
         kept = lines.join(broadcast_if_small(near), "line_id", "left_anti").select("place.*")
         return kept.groupBy(*KEY).agg(F.collect_list("number").alias("kept"))
 
@@ -76,86 +70,3 @@ def _rebuilt(lines: Column) -> Column:
         return F.struct(text.alias("text"), F.coalesce(F.size(lines) - F.size(numbers), F.lit(0)).alias("removed"))
 
     return let(F.sort_array(F.concat(F.coalesce("kept", F.array()), blank)), join)
-
-
-def _near_copies(lines: DataFrame, max_edits: int, crowd: int, tile_lines: int) -> DataFrame:
-    """The `line_id` of each line that is close to an earlier one."""
-    own = [{"number": number, "shorter_by": 0, "shift": 0} for number in range(max_edits + 1)]
-    index = _segment_keys(lines, max_edits, own).withColumnRenamed("line_id", "other_id")
-    crowded = stored(index.groupBy("key").count().where(F.col("count") > crowd).select("key"))
-    # A crowded segment keeps a single entry that names no line, so a probe learns only that it belongs there.
-    index = index.join(broadcast_if_small(crowded), "key", "left_anti").unionByName(crowded, allowMissingColumns=True)
-    probes = _segment_keys(lines, max_edits, _possible_segments(max_edits))
-    hits = stored(probes.join(index, "key").where(~F.col("line_id").eqNullSafe(F.col("other_id"))))
-
-    involved = hits.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct()
-    lines = stored(lines.join(broadcast_if_small(involved), "line_id", "left_semi"))
-    pairs = _later_of_close_pairs(hits.where(F.col("other_id").isNotNull()), lines, max_edits)
-    crowds = _later_in_crowds(hits.where(F.col("other_id").isNull()), lines, max_edits, tile_lines)
-    return pairs.unionByName(crowds).distinct()
-
-
-def _segment_keys(lines: DataFrame, max_edits: int, segments: list[dict[str, int]]) -> DataFrame:
-    """Each line's `key` for each segment: the one with that `number`, of a line so much shorter, moved by `shift`."""
-    rows = lines.select("*", F.inline(constant(segments, "array<struct<number: int, shorter_by: int, shift: int>>")))
-    length, number = F.col("length") - F.col("shorter_by"), F.col("number")
-    start, end = (F.floor(length.cast("long") * part / (max_edits + 1)).cast("int") for part in (number, number + 1))
-    content = F.substr("line", start + F.col("shift") + 1, end - start)
-    return rows.select(F.xxhash64(length, number, content).alias("key"), "line_id")
-
-
-def _possible_segments(max_edits: int) -> list[dict[str, int]]:
-    """Some untouched segment has at most its number of edits before it and the rest after, which bounds its shift."""
-    return [
-        {"number": number, "shorter_by": shorter_by, "shift": shift}
-        for shorter_by in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= max_edits - number
-    ]
-
-
-def _later_of_close_pairs(hits: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    ends = ("line_id", "other_id")
-    pairs = hits.select(F.least(*ends).alias("a_id"), F.greatest(*ends).alias("b_id")).distinct()
-    for side in "ab":
-        pairs = pairs.join(lines.select(F.col("line_id").alias(f"{side}_id"), F.struct("*").alias(side)), f"{side}_id")
-    later = F.when(F.col("a.place") > F.col("b.place"), F.col("a_id")).otherwise(F.col("b_id"))
-    close = pairs.where(banded_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits)
-    return close.select(later.alias("line_id"))
-
-
-def _later_in_crowds(hits: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """Deal the alphabet into classes, and compare only lines that read the same in one class.
-
-    An edit touches two classes at most, so one more than twice the edits leaves a class in which close lines agree.
-    For the same reason the parities of their character counts differ little, which spares most verifications.
-    """
-    classes = 2 * max_edits + 1
-
-    def describe(codes: Column) -> Column:
-        def reading(kind: Column) -> Column:
-            return F.xxhash64(kind, F.filter(codes, lambda code: code % classes == kind))
-
-        def flip(bits: Column, code: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), code % 61))
-
-        readings = F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), reading)
-        return F.struct(readings.alias("readings"), F.aggregate(codes, F.lit(0).cast("long"), flip).alias("parities"))
-
-    members = lines.join(hits.groupBy("line_id").agg(F.collect_set("key").alias("keys")), "line_id")
-    described = let(F.transform(F.split("line", ""), lambda character: F.ascii(character)), describe)
-    members = stored(members.select("*", F.inline(F.array(described))))
-    cells = F.flatten(F.transform("keys", lambda key: F.transform("readings", lambda text: F.xxhash64(key, text))))
-    members = members.select(F.explode(cells).alias("cell"), "line_id", "line", "place", "parities")
-    sizes = members.groupBy("cell").count().where(F.col("count") > 1)
-    tiles = sizes.select("cell", F.ceil(F.col("count") / tile_lines).alias("tiles"))
-    members = members.join(broadcast_if_small(tiles), "cell")
-
-    seekers = members.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("a")
-    others = members.withColumn("tile", F.pmod(F.xxhash64("line_id"), "tiles")).alias("b")
-    is_close = F.when(
-        F.expr(f"bit_count(a.parities ^ b.parities) <= {2 * max_edits} AND b.place < a.place"),
-        banded_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits,
-    )
-    return seekers.join(others, F.expr("a.cell = b.cell AND a.tile = b.tile") & is_close, "left_semi").select("line_id")

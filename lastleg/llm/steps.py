@@ -11,7 +11,7 @@ from lastleg.session import default_settings
 from lastleg.sources.scratch import scratch_folder, scratch_scope
 
 # Once a result is stored, nothing reads the shuffles that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def stored_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataF
     path = f"{scratch_folder(spark)}/rows"
     with scratch_scope():
         rows = steps()
-        with default_settings(spark, _FREE_SHUFFLES):
+        with default_settings(spark, FREE_SHUFFLES):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -35,12 +35,34 @@ def total_before(rows: DataFrame, order: Sequence[Column | str], amount: Column,
     The rows are cut into ranges that are summed side by side, and only one total per range is collected. The input is
     read twice, so store it first if it is costly.
     """
-    ranges = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = _in_ranges(rows, order)
     totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     starts = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    return ranges.withColumn(name, constant(starts, "array<long>")[F.col("_range")] + within).drop("_range")
+    total = constant(starts, "array<long>")[F.col("_range")] + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return ranges.repartitionById(len(starts), "_range").withColumn(name, total).drop("_range")
+
+
+def rank_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in the order. A large group is numbered by many tasks side by side.
+
+    Only a group that runs on from one range into the next needs a count from outside, so a line per range is collected.
+    """
+    ranges = _in_ranges(rows, [group, *order])
+    counted = ranges.groupBy("_range", group).count().select("_range", F.struct(group, "count").alias("run"))
+    ends = sorted(counted.groupBy("_range").agg(F.min("run"), F.max("run")).collect())
+    carried, open_group, open_rows = [0] * (ends[-1][0] + 1 if ends else 1), None, 0
+    for number, (first, _), (last, last_rows) in ends:
+        carried[number] = open_rows if first == open_group else 0
+        open_group, open_rows = last, last_rows + (carried[number] if first == last else 0)
+    in_range = Window.partitionBy("_range")
+    row, groups_first = F.row_number().over(in_range.orderBy(group, *order)), F.rank().over(in_range.orderBy(group))
+    before = F.when(groups_first == 1, constant(carried, "array<long>")[F.col("_range")]).otherwise(0)
+    return ranges.repartitionById(len(carried), "_range").withColumn(name, before + row - groups_first).drop("_range")
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
@@ -51,3 +73,10 @@ def constant(value: list | dict, data_type: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once for a body that uses it often. Spark shares no work inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def sql_let(body: str, /, **values: str) -> str:
+    """Like `let` in SQL text. Each value goes by its name in those after it and in the body."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (_value, _none) -> _value, {name} -> {body})"
+    return body

@@ -1,13 +1,14 @@
 """Line deduplication against full edit-distance tables of all pairs."""
 
 import random
+from os.path import commonprefix
 
 import pytest
-from pyspark.sql import functions as F
 
-from lastleg.llm.edit_distance import banded_distance
+from lastleg.llm.edit_distance import banded_distance, departures
+from lastleg.llm.edit_join import find_candidates
 from lastleg.llm.line_dedup import dedup_lines
-from tests.llm.texts import LONG_TEXT, ODD_ROWS, corpus, in_any_order, with_clashing_columns
+from tests.llm.texts import LONG_TEXT, ODD_ROWS, corpus, in_any_order, prose, with_clashing_columns
 
 
 def _levenshtein(a, b):
@@ -31,15 +32,25 @@ def test_the_band_gives_the_distance_up_to_its_bound(spark):
     texts = ["".join(draw.choices("ab😀", k=draw.choice([0, 1, 3, 8, 20, 90]))) for _ in range(1500)]
     pairs = [(text, _edited(draw, text, draw.randint(0, 8), "ab😀")) for text in texts]
     table = spark.createDataFrame(pairs, "a string, b string")
-    for a, b, *found in table.select("*", *(banded_distance(F.col("a"), F.col("b"), n) for n in bounds)).collect():
+    for a, b, *found in table.selectExpr("*", *(banded_distance("a", "b", n) for n in bounds)).collect():
         distance = _levenshtein(a, b)
         assert found == [min(distance, bound + 1) for bound in bounds]
 
 
-@pytest.mark.parametrize(
-    ("max_edits", "tuning"), [(2, {"crowd": 1000}), (2, {"crowd": 1, "tile_lines": 4}), (3, {"crowd": 3})]
-)
-def test_lines_go_exactly_if_an_earlier_one_is_close(spark, max_edits, tuning):
+def test_close_texts_depart_from_any_model_at_a_common_place(spark):
+    draw, triples = random.Random(16), []
+    for _ in range(2000):
+        model = "".join(draw.choices("aaab😀", k=draw.choice([0, 2, 9, 40])))
+        text = _edited(draw, model, draw.randint(0, 6), "ab😀")
+        triples.append((model, text, _edited(draw, text, 2, "ab😀")))
+    table = spark.createDataFrame(triples, "model string, a string, b string")
+    places = [departures(name, "model", 2) for name in "ab"]
+    for model, a, of_a, of_b in table.selectExpr("model", "a", *places).collect():
+        assert set(of_a) & set(of_b) and of_a[0] == len(commonprefix([model, a]))
+
+
+@pytest.mark.parametrize(("max_edits", "crowd"), [(2, 1000), (2, 1), (3, 3)])
+def test_lines_go_exactly_if_an_earlier_one_is_close(spark, max_edits, crowd):
     draw, alphabet = random.Random(15), "abcdé日xyz01"
     patterns = ["".join(draw.choices(alphabet, k=length)) for length in (5, 8, 9, 17, 30)]
     lines = [_edited(draw, draw.choice(patterns), draw.randint(0, 6), alphabet) for _ in range(300)]
@@ -51,7 +62,42 @@ def test_lines_go_exactly_if_an_earlier_one_is_close(spark, max_edits, tuning):
     kept = [None if any(is_repeat(line, other) for other in lines[:n]) else line for n, line in enumerate(lines)]
     documents = corpus(spark, [(n, "\n".join(lines[n : n + 6])) for n in reversed(range(0, 300, 6))])
     expected = [(n, "\n".join(filter(None, kept[n : n + 6])), kept[n : n + 6].count(None)) for n in range(0, 300, 6)]
-    assert in_any_order(dedup_lines(documents, max_edits, 8, **tuning).collect()) == in_any_order(expected)
+    assert in_any_order(dedup_lines(documents, max_edits, 8, crowd=crowd).collect()) == in_any_order(expected)
+
+
+def _numbered_notices(draw, count):
+    return [f"Your order number {n:07} has been shipped, thank you" for n in draw.sample(range(10**7), count)]
+
+
+def _copies_with_one_change(draw, count, words=80, lengths=(4,)):
+    line = prose(random.Random(17), words)
+    places = [draw.randrange(len(line)) for _ in range(count)]
+    return [line[:at] + "".join(draw.choices("cfgjqwxyz", k=draw.choice(lengths))) + line[at + 1 :] for at in places]
+
+
+def test_copies_that_were_changed_in_different_places_lose_no_link(spark):
+    lines = list(dict.fromkeys(_copies_with_one_change(random.Random(18), 150, words=9, lengths=(1, 2, 3, 4))))
+    kept = [n for n, line in enumerate(lines) if all(_levenshtein(line, other) > 2 for other in lines[:n])]
+    rest = dedup_lines(corpus(spark, enumerate(lines)), drop_emptied=True, crowd=4)
+    assert sorted(row.doc_id for row in rest.collect()) == kept and 30 < len(kept) < 120
+
+
+@pytest.mark.parametrize("make_lines", [_numbered_notices, _copies_with_one_change])
+def test_twice_the_similar_lines_cost_about_twice_the_comparisons(spark, make_lines):
+    def comparisons(count):
+        lines = corpus(spark, enumerate(make_lines(random.Random(19), count))).toDF("rank", "line")
+        found = find_candidates(lines, max_edits=2, crowd=16)
+        return found.tested.count() + found.pairs.count()
+
+    fewer, more = comparisons(5_000), comparisons(10_000)
+    print(fewer, more)
+    assert more < 2.6 * fewer and more < 40 * 10_000
+
+
+def test_the_same_one_of_two_rows_with_one_id_and_text_stays(spark):
+    rows = [(1, "the same text", "second"), (1, "the same text", "first")]
+    for ordered in (rows, rows[::-1]):
+        assert dedup_lines(corpus(spark, ordered, "source string"), count_as=None).collect() == rows[1:]
 
 
 def test_odd_rows_blank_lines_and_a_very_long_near_copy(spark):
