@@ -1,17 +1,18 @@
 """Handling Arrow batches of texts inside a task, a small slice at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.llm.documents import text_or_empty
 
 _SLICE_BYTES = 2**18
+_PORTION_BYTES = 2**20
 _BYTES_PER_ROW = 64
 
 
@@ -22,13 +23,55 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with about a megabyte of `text` at a time. What each portion took is handed back to the system."""
+    for batch in batches:
+        for rows in slices(batch["text"], _PORTION_BYTES):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
+
+
+def per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments: object) -> Callable[[], T]:
+    """Gives tasks an object that each worker makes once, from plain values, and drops when it goes on to other work."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def get() -> T:
+        if "made" not in shared.value:
+            shared.value["made"] = make(*shared.value["arguments"])
+        return shared.value["made"]
+
+    return get
+
+
+def offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive runs starts, and at last where they end."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The whole-numbered sum between each two of the `offsets`."""
+    return np.diff(offsets(values)[borders])
+
+
+def byte_strings(content: np.ndarray, borders: np.ndarray) -> pa.BinaryArray:
+    """The bytes of an array between each two of the `offsets`, without a copy."""
+    in_bytes = pa.array(borders * content.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, in_bytes.buffers()[1], pa.py_buffer(content)])
+
+
+def equal_runs(*columns: np.ndarray) -> Iterator[slice]:
+    """The ranges of consecutive rows that agree in all the columns."""
+    changes = np.flatnonzero(np.any([np.diff(column) != 0 for column in columns], axis=0)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *changes.tolist(), len(columns[0])]) if stop)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings, with U+FFFD for bytes that are not UTF-8."""
     return [text.decode(errors="replace") for text in utf8(texts)]
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def of_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:

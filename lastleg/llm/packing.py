@@ -9,7 +9,6 @@ Tokens are never shuffled. Tasks number their own pieces, and the tasks' counts
 
 from collections import Counter
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lastleg.llm.batches import slices
+from lastleg.llm.batches import byte_strings, equal_runs, offsets, portions
 from lastleg.llm.documents import text_or_empty
 from lastleg.llm.steps import constant, stored, total_before
-from lastleg.llm.tokens import Encoder
+from lastleg.llm.tokens import Encoder, shared_encoder
 from lastleg.operators.joins import broadcast_if_small
-from lastleg.session import default_settings
 
-_TEXT_BYTES_AT_ONCE = 2**21
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -54,27 +50,22 @@ def pack(
     sequence as little-endian unsigned 32-bit numbers. `sequence_id` counts from 0 through the buckets, longest first,
     and `batch` numbers the runs of `batch_tokens` within a bucket. Buckets keep the order of the input: by the string
     `shard` if there is one, then by partition and row. Every row is packed, also a repeated one or one with a null id.
-    Other columns are ignored. The tokenizer's file is read where the job is started.
+    Other columns are ignored, and an empty table has no sequences. The tokenizer's file is read where the job is
+    started. A worker holds the tokenizer, a bounded cache and a megabyte of texts, or some twenty times a longer text.
     """
     if max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    encoder = shared_encoder(documents.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast between tasks, and with it the words that the encoder has learned.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
         ranks = Counter()
-        for batch in batches:
-            for rows in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-                yield _pieces(batch[rows], shared.value["encoder"], end_id, max_length, ranks)
-                pa.default_memory_pool().release_unused()
+        for batch in portions(batches):
+            for rows in equal_runs(batch["shard"].dictionary_encode().indices.to_numpy()):
+                yield _pieces(batch[rows], encoder(), end_id, max_length, ranks)
 
     shard = F.format_string("%s %010d", F.lit("") if shard is None else shard, F.spark_partition_id())
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty(), shard).toDF("doc_id", "text", "shard")
-    with default_settings(documents.sparkSession, _SMALL_BATCHES):
-        pieces = stored(texts.mapInArrow(cut, from_arrow_schema(_PIECES)))
-    return _numbered(pieces, batch_tokens)
+    return _numbered(stored(texts.mapInArrow(cut, from_arrow_schema(_PIECES))), batch_tokens)
 
 
 def file_order(documents: DataFrame) -> Column | None:
@@ -91,22 +82,25 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.sortWithinPartitions("length", "sequence_id").write.partitionBy("length").parquet(path)
 
 
-def piece_lengths(tokens: int, max_length: int) -> list[int]:
-    """As many full pieces as fit, and then the binary digits of the rest."""
-    full, rest = divmod(tokens, max_length)
-    return [max_length] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
+def decompose(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the length of each piece: as many full ones as fit, and then the binary digits of the rest."""
+    powers = max_length >> np.arange(max_length.bit_length())
+    counts = tokens[:, None] // powers
+    counts[:, 1:] %= 2
+    return np.arange(len(tokens)).repeat(counts.sum(axis=1)), np.tile(powers, len(tokens)).repeat(counts.ravel())
 
 
 def _pieces(batch: pa.RecordBatch, encoder: Encoder, end_id: int, max_length: int, ranks: Counter) -> pa.RecordBatch:
-    pieces, encoded = [], encoder.encode(batch["text"])
-    for doc_id, shard, ids in zip(batch["doc_id"].to_pylist(), batch["shard"].to_pylist(), encoded):
-        ids, start = np.append(ids, end_id).astype("<u4"), 0
-        for length in piece_lengths(len(ids), max_length):
-            content = ids[start : start + length].tobytes()
-            pieces.append((doc_id, start, length, len(ids), content, shard, ranks[shard, length]))
-            ranks[shard, length] += 1
-            start += length
-    return pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+    """Cut documents of one shard. The pieces are views of one array of ids."""
+    ids, tokens = encoder.encode_documents(batch["text"], end_id)
+    owners, lengths = decompose(tokens, max_length)
+    shard, borders, rank = batch["shard"][0].as_py(), offsets(lengths), np.zeros_like(lengths)
+    for length, count in zip(*np.unique(lengths, return_counts=True)):
+        rank[lengths == length] = ranks[shard, length] + np.arange(count)
+        ranks[shard, length] += count
+    starts, content = borders[:-1] - offsets(tokens)[owners], byte_strings(ids.astype("<u4", copy=False), borders)
+    columns = batch["doc_id"].take(owners), starts, lengths, tokens[owners], content, batch["shard"].take(owners), rank
+    return pa.record_batch(list(columns), schema=_PIECES)
 
 
 def _numbered(pieces: DataFrame, batch_tokens: int) -> DataFrame:

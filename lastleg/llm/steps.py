@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from lastleg.session import default_settings
 from lastleg.sources.scratch import scratch_folder, scratch_scope
 
-# Once a result is stored, nothing reads the shuffles that led to it.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+THRIFTY = {
+    # Once a result is stored, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and a Python worker hold a batch outside the heap, and workers live on from one step to the next.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def stored_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataF
     path = f"{scratch_folder(spark)}/rows"
     with scratch_scope():
         rows = steps()
-        with default_settings(spark, FREE_SHUFFLES):
+        with default_settings(spark, THRIFTY):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,18 +1,57 @@
-"""Turning texts into token ids with a `tokenizers` file."""
+"""Turning texts into token ids with a `tokenizers` file, within a fixed budget of memory for each worker."""
 
 import os
+from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lastleg.llm.batches import slices, strings
+from lastleg.llm.batches import per_worker, slices, strings
 
 _REMEMBERED_BYTES = 32 * 2**20
+_SLOTS = 2**22
 _PROBE = " It's one  test,\tof 12 3\nwords: é .\r\n\x0b\x0cend "
 
 
+class WordCache:
+    """Remembers what a costly function makes of words. Common words come early, so it simply stops growing when full.
+
+    A word has one slot, by its hash, and is compared with the one stored there. A look-up touches nothing else.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], most_bytes: int):
+        self._function, self._most_bytes = function, most_bytes
+        self._rows = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([b""])
+        self._values = function(self._words)
+
+    @property
+    def nbytes(self) -> int:
+        return self._words.nbytes + self._values.nbytes
+
+    def get(self, words: pa.BinaryArray) -> pa.Array:
+        """The value of each word. Those not remembered are worked out together, so pass each word once."""
+        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % _SLOTS
+        rows = self._rows[slots]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        new, known = self._function(new_words), self._values.take(rows[~is_new])
+        is_free = rows[is_new] == 0
+        self._remember(slots[is_new][is_free], new_words.filter(is_free), new.filter(is_free))
+        return pa.concat_arrays([new, known]).take(np.where(is_new, is_new.cumsum(), len(new) + (~is_new).cumsum()) - 1)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, values: pa.Array) -> None:
+        if len(words) and self.nbytes + words.nbytes + values.nbytes <= self._most_bytes:
+            self._rows[slots] = len(self._words) + np.arange(len(words))
+            self._words = pa.concat_arrays([self._words, words])
+            self._values = pa.concat_arrays([self._values, values])
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word only once, if white space leaves no trace in its tokens.
 
@@ -20,40 +59,43 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        # A task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._encode_each = partial(encode_each, load_tokenizer(definition))
         whole, apart = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.equals(apart)
-        self._words = pa.array([""])
-        self._word_ids = self._encode_each(self._words)
+        self._cache = WordCache(self._encode_each, _REMEMBERED_BYTES) if whole.equals(apart) else None
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens added."""
-        if not self._by_word:
-            return [ids.values.to_numpy() for ids in self._encode_each(texts)]
+        if self._cache is None:
+            return self._encode_each(texts)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]])
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Common words come early, so the memory simply stops growing once it is full."""
-        places = np.full(len(words), -1)
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        kind, parts = pa.list_(pa.uint32()), []
-        for rows in slices(texts):
-            encodings = self._tokenizer.encode_batch_fast(strings(texts[rows]), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], kind))
-        return pa.chunked_array(parts, kind).combine_chunks()
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        ids = self._cache.get(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, each followed by `end_id`, and how many each has with that."""
+        ids = self.encode(texts)
+        lengths = ids.value_lengths().to_numpy().astype(np.int64)
+        return np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id), lengths + 1
+
+
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """Gives a task its worker's encoder. The file is read where the job is started."""
+    return per_worker(spark, Encoder, Path(tokenizer_file).read_text("utf-8"))
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    # A task has one core, whatever the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    kind, parts = pa.list_(pa.uint32()), []
+    for rows in slices(texts):
+        encodings = tokenizer.encode_batch_fast(strings(texts[rows]), add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
+    return pa.chunked_array(parts, kind).combine_chunks()

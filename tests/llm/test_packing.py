@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lastleg.llm import jobs, tokens
-from lastleg.llm.packing import file_order, pack, piece_lengths, write_buckets
+from lastleg.llm.packing import decompose, file_order, pack, write_buckets
 from tests.llm.texts import ODD_ROWS, corpus, in_any_order, prose, with_clashing_columns
 
 
@@ -27,19 +27,28 @@ def tokenizer_and_encoder(request):
 def test_the_encoder_agrees_with_the_tokenizer(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])] == expected
+    assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
 
 
-def test_the_encoder_goes_on_when_its_memory_is_full(tokenizer_and_encoder, monkeypatch):
-    tokenizer, encoder = tokenizer_and_encoder
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
-    for text in ("unheard of words", "words unheard of before"):
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_the_cache_stays_within_its_budget_and_goes_on_when_full(monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 64)
+    asked = []
+
+    def reverse(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word[::-1] for word in words.to_pylist()], pa.binary())
+
+    cache = tokens.WordCache(reverse, most_bytes=500)
+    cache.get(pa.array([b"common"]))
+    for start in range(0, 300, 5):
+        words = [b"", *(b"word%d" % number for number in range(start, start + 10)), b"common"]
+        assert cache.get(pa.array(words)).to_pylist() == [word[::-1] for word in words]
+    assert cache.nbytes <= 500 and asked.count(b"common") == 1
 
 
 def test_lengths_are_binary_digits():
-    assert piece_lengths(4096 + 1024 + 5, 2048) == [2048, 2048, 1024, 4, 1]
-    assert piece_lengths(2048, 2048) == [2048]
+    owners, lengths = decompose(np.array([4096 + 1024 + 5, 2048]), 2048)
+    assert list(zip(owners, lengths)) == [(0, 2048), (0, 2048), (0, 1024), (0, 4), (0, 1), (1, 2048)]
 
 
 def test_every_id_of_every_row_lies_in_one_sequence(spark):
