@@ -10,10 +10,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.llm import language, line_dedup, mixing, packing, passages, pivot_search, quality, simhash, toxicity
+from lastleg.llm import (
+    alignment,
+    language,
+    line_dedup,
+    merkle,
+    mixing,
+    packing,
+    passages,
+    pivot_search,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+)
+from lastleg.sources.scratch import scratch_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
+END_OF_STORED_DOCUMENT = 2
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # What `nearest_vectors` returns, in DuckDB SQL that scores every pair.
 NEAREST_VECTORS_SQL = """
@@ -36,9 +53,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The production tokenizer, in the given folder or else in the one that `TOKENIZER_DIR` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER_NAME) -> str:
+    """A tokenizer in the given folder, or else in the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +133,30 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.dedup_passages(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def manifest_audit(documents: DataFrame) -> DataFrame:
+    """Each document's place in a Merkle manifest by language, and whether its `received_text` is the listed text."""
+    entries = merkle.audit(documents, MANIFEST_COLUMNS, "lang", received={"text": "received_text"})
+    proof = "sha2(array_join(flatten(proof.siblings), ''), 256) AS proof_sha256"
+    return entries.selectExpr("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens correspond between two tokenizers, and how usual its links are in the corpus."""
+    documents = read_documents(spark, data_dir)
+    counts = alignment.count_links(documents, *(tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    return alignment.align_documents(documents, counts).selectExpr("* EXCEPT (groups)", digest)
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, fetch each back through the index, and give a checksum of its ids."""
+    folder, tokenizer = output or scratch_folder(spark), tokenizer_file(tokenizer_dir)
+    files = token_files.write_tokens(read_documents(spark, data_dir), folder, tokenizer, END_OF_STORED_DOCUMENT)
+    return files.fetch(files.keys(spark)).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row belongs to a fold. A null id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
