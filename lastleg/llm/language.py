@@ -1,27 +1,30 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 A text is read as its letters in lower case, with one space for whatever lies between them. Training counts the n-grams
-of every labelled text, summed in each task and then by Spark. The model is a matrix of languages by hash buckets
-whatever the size of the corpus, and scoring multiplies it with each batch's sparse counts.
+of every labelled text, summed in each task and then by Spark. The model is a matrix of languages by hash buckets, of
+which only the cells that were seen are stored, and scoring multiplies it with each batch's sparse counts.
 """
 
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.batches import code_points, of_text, per_character, slices, strings
 from lastleg.llm.documents import text_or_empty, unpack
+from lastleg.llm.steps import stored
+from lastleg.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
-_MOST_CELLS = 2**24
+_LANGUAGES_IN_MEMORY = 64
 _SMOOTHING = 0.1
 _SPACE = ord(" ")
 _USUAL_SHARE_OF_SPACES = 1 / 6
@@ -30,29 +33,40 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, with the log of each one's share of documents and of each bucket's share of its n-grams."""
+    """The sorted languages, with the log of each one's share of documents and of each bucket's share of its n-grams.
+
+    `cells` are the ascending numbers of the matrix cells that were seen, row after row, with their `log_probabilities`.
+    All other cells of a language have its `log_unseen`.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
+    cells: np.ndarray
     log_probabilities: np.ndarray
+    log_unseen: np.ndarray
     longest: int
     bucket_bits: int
 
 
-def fit_languages(documents: DataFrame, longest: int = 4, bucket_bits: int = 16) -> LanguageModel:
+def fit_languages(
+    documents: DataFrame, longest: int = 4, bucket_bits: int = 16, max_cells: int = 2**24
+) -> LanguageModel:
     """Learn n-grams of 1 to `longest` characters from all rows that have a `lang` and a letter in their `text`.
 
-    Repeated rows count each time. Without such rows the model knows no language. A matrix of over 2**24 cells is
-    refused, which by default allows 256 languages; fewer `bucket_bits` make room for more.
+    Repeated rows count each time. Without such rows the model knows no language. There may be any number of languages.
+    Should they use more than `max_cells` cells, which bounds the broadcast, all are hashed with as many fewer bits as
+    that takes. By default it needs over 256 languages that each fill every bucket.
     """
     labelled = documents.select(F.col("lang").cast("string"), text_or_empty()).toDF("lang", "text")
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    buckets = 2**bucket_bits
-    most = _MOST_CELLS // buckets
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
-    if len(sizes) > most:
-        raise ValueError(f"more than {most} languages do not fit {bucket_bits} bucket bits")
-    languages = list(sizes)
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    numbers, buckets = {language: number for number, language in enumerate(sizes)}, 2**bucket_bits
+
+    def drain(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            language, total = totals.popitem()
+            used = np.flatnonzero(total)
+            yield pa.record_batch({"cell": numbers[language] * buckets + used, "n": total[used]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(buckets, np.int64))
@@ -62,23 +76,31 @@ def fit_languages(documents: DataFrame, longest: int = 4, bucket_bits: int = 16)
                 for rows in slices(texts):
                     _, hashed = _ngrams(*_letters(strings(texts[rows])), longest, bucket_bits)
                     totals[language] += np.bincount(hashed, minlength=buckets)
-        for language, total in totals.items():
-            used = np.flatnonzero(total)
-            yield pa.record_batch({"cell": languages.index(language) * buckets + used, "n": total[used]})
-
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), buckets), _SMOOTHING)
-    counts.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
+                if len(totals) > _LANGUAGES_IN_MEMORY:
+                    yield from drain(totals)
+        yield from drain(totals)
+
+    def summed(counts: DataFrame, cell: str) -> DataFrame:
+        return stored(counts.groupBy(F.expr(f"{cell} AS cell")).agg(F.sum("n").alias("n")))
+
+    with scratch_scope():
+        counts, bits = summed(labelled.mapInArrow(count, "cell long, n long"), "cell"), bucket_bits
+        while bits > 1 and counts.count() > max_cells:
+            counts, bits = summed(counts, "cell div 2"), bits - 1
+        cells, seen = (column.to_numpy() for column in counts.toArrow().sort_by("cell").columns)
+    totals = np.bincount(cells >> bits, seen, len(sizes)) + _SMOOTHING * 2**bits
+    shares = (seen + _SMOOTHING) / totals[cells >> bits], _SMOOTHING / totals
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(priors), np.log(shares).astype(np.float32), longest, bucket_bits)
+    logs = (np.log(share).astype(np.float32) for share in shares)
+    return LanguageModel(list(sizes), np.log(priors), cells, *logs, longest, bits)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with `lang_pred`, the likeliest language of its whole `text`, and that one's probability as `score`.
 
     A null text, one without a letter, and any text if the model knows no language, are `und` with score 0. Ties go to
-    the first language. Nothing but the text is looked at, and other columns of these two names are replaced.
+    the first language. Nothing but the text is looked at, other columns of these two names are replaced, and an empty
+    table stays empty. A very long text needs about a hundred times its size in a worker's memory.
 
     The languages compete with an unknown one, which is as rare as the rarest and prefers no spelling. So a text unlike
     anything learned, as in another script, scores near 0. A close relative of a language may still pass for it.
@@ -90,17 +112,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     documents: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are identified as a wanted language (by default any) with at least this score."""
+    """The rows, unchanged, that are identified as a wanted language (by default any) with at least this score.
+
+    A model that knows no language cannot judge any. Unless some are wanted, it rejects only the texts without a letter.
+    """
+    if wanted is None and not model.languages:
+        return documents.where(_has_letter())
     wanted = [language for language in (model.languages if wanted is None else wanted) if language != UNDETERMINED]
     accepted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score)
     return unpack(_with_verdicts(documents, model).where(accepted))
 
 
+def _has_letter() -> Column:
+    return text_or_empty().rlike(r"\p{L}")
+
+
 def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     names = pa.array([*model.languages, UNDETERMINED])
     learned, longest, bits = len(model.languages), model.longest, model.bucket_bits
-    with_unknown = np.vstack([model.log_probabilities, _unknown_language(longest, bits)])
-    matrix = documents.sparkSession.sparkContext.broadcast(with_unknown)
+    matrix = documents.sparkSession.sparkContext.broadcast((model.cells, model.log_probabilities, model.log_unseen))
     log_priors = np.append(model.log_priors, model.log_priors.min(initial=0))
 
     def judge(batch: pa.Array) -> pa.Array:
@@ -108,7 +138,8 @@ def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         best, score = np.full(len(texts), learned), np.zeros(len(texts))
         if learned:
             rows, columns, counts = _sparse_counts(texts, longest, bits)
-            evidence = [np.bincount(rows, counts * logs.take(columns), len(texts)) for logs in matrix.value]
+            languages = chain(_matrix_rows(*matrix.value, bits), [_unknown_language(longest, bits)])
+            evidence = [np.bincount(rows, counts * logs.take(columns), len(texts)) for logs in languages]
             # Every character is counted once for each length of n-gram, so the evidence is scaled back to once.
             joint = np.stack(evidence, axis=1) / longest + log_priors
             known = np.array([any(map(str.isalpha, text)) for text in texts])
@@ -121,6 +152,15 @@ def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
 
 
+def _matrix_rows(cells: np.ndarray, logs: np.ndarray, log_unseen: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The log-probabilities of all buckets, for one language at a time."""
+    borders = np.searchsorted(cells, np.arange(len(log_unseen) + 1) << bits)
+    for number, (start, end) in enumerate(pairwise(borders)):
+        row = np.full(2**bits, log_unseen[number])
+        row[cells[start:end] - (number << bits)] = logs[start:end]
+        yield row
+
+
 def _unknown_language(longest: int, bits: int) -> np.ndarray:
     """The log-probabilities of a language that has spaces between its words, and all other n-grams equally often."""
     _, space = _ngrams(*_letters([""]), 1, bits)

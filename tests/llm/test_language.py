@@ -1,6 +1,9 @@
-"""Language identification against held-out texts in made-up languages."""
+"""Language identification against plain naive Bayes and held-out texts in made-up languages."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -68,6 +71,53 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     assert keep_languages(documents.where("doc_id < 903"), model, wanted=["aa"]).collect() == []
 
 
+def _buckets(text, bits):
+    letters = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+    for start in range(len(letters)):
+        hashed = 0
+        for character in letters[start : start + 4]:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+            hashed ^= hashed >> 15
+            yield hashed >> (32 - bits)
+
+
+@pytest.mark.parametrize("max_cells", [2**24, 1500])
+def test_the_scores_are_those_of_plain_naive_bayes(spark, max_cells):
+    rows = _rows(22, 60)
+    model = fit_languages(corpus(spark, rows, "lang string"), max_cells=max_cells)
+    bits, sizes, counts = model.bucket_bits, Counter(name for *_, name in rows), defaultdict(Counter)
+    assert len(model.cells) <= max_cells and (bits == 16) == (max_cells == 2**24)
+    for _, text, name in rows:
+        counts[name].update(_buckets(text, bits))
+
+    def joint(text, size, chance):
+        return size * math.prod(chance(bucket) ** (1 / 4) for bucket in _buckets(text, bits))
+
+    space = next(_buckets("", bits))
+    for row in identify_languages(corpus(spark, enumerate(["a", "Ak, 7 ka!", "ne не", "q", "tenur"])), model).collect():
+        unknown = joint(row.text, min(sizes.values()), lambda bucket: (23 / 2**bits + (bucket == space)) / 24)
+        joints = {
+            name: joint(row.text, sizes[name], lambda bucket: (seen[bucket] + 0.1) / (seen.total() + 0.1 * 2**bits))
+            for name, seen in counts.items()
+        }
+        assert row.lang_pred == max(joints, key=joints.get)
+        assert row.score == pytest.approx(joints[row.lang_pred] / (sum(joints.values()) + unknown), rel=1e-4)
+
+
+def test_hundreds_of_languages_are_told_apart_and_a_tie_goes_to_the_first(spark):
+    scripts = [[chr(0x4E00 + 5 * n + letter) for letter in range(5)] for n in range(400)]
+    rows = [(n, prose(random.Random(n), 80, script), f"l{n:03}") for n, script in enumerate(scripts)]
+    model = fit_languages(corpus(spark, [*rows, (400, rows[0][1], "twin")], "lang string"))
+    found = identify_languages(corpus(spark, rows, "truth string"), model).collect()
+    assert model.bucket_bits == 16 and all(row.lang_pred == row.truth for row in found)
+    assert min(found).score == pytest.approx(0.5)
+
+
+def test_without_any_known_language_only_texts_without_a_letter_are_rejected(spark):
+    documents = corpus(spark, [(1, "kalo", None), (2, "12", None), (3, None, None)], "lang string")
+    assert keep_languages(documents, fit_languages(documents)).collect() == [(1, "kalo", None)]
+
+
 def test_an_empty_table_teaches_no_language(spark):
     empty = corpus(spark, [], "lang string")
     model = fit_languages(empty)
