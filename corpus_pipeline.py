@@ -13,7 +13,10 @@ from lastleg.llm.steps import stored_outcome
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own `lang`, and drop texts without a letter or a likely language."""
+    """Learn the languages from the documents' own `lang`, and drop texts without a letter or a likely language.
+
+    If no document has a `lang` there is nothing to learn, and only the texts without a letter go.
+    """
     return language.keep_languages(docs, language.fit_languages(docs))
 
 
