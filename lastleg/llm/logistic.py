@@ -1,8 +1,27 @@
 """Logistic regression on a bounded sample that has been fetched."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of `width` columns, given by its cells that are not zero. Every row has one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns])
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.columns, self.values**power * row_weights[self.rows], self.width)
+
+
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -13,15 +32,43 @@ def fit_logistic(margins: np.ndarray, ridge: float) -> np.ndarray:
     For examples with labels, pass the negative ones with their sign turned. Without rows the weights are 0.
     """
 
+    def newton_step(weights: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+        curvature = margins.T * (wrong * (1 - wrong)) @ margins + ridge * np.eye(len(weights))
+        return np.linalg.solve(curvature, wrong @ margins - ridge * weights)
+
+    return _minimise(margins, np.zeros(margins.shape[1]), ridge, newton_step)
+
+
+def fit_sparse_logistic(margins: SparseRows, ridge: float) -> np.ndarray:
+    """Like `fit_logistic` for any number of columns. Conjugate gradients find each step without a square matrix."""
+
+    def newton_step(weights: np.ndarray, wrong: np.ndarray) -> np.ndarray:
+        doubt, rest = wrong * (1 - wrong), margins.column_sums(wrong) - ridge * weights
+        diagonal = margins.column_sums(doubt, power=2) + ridge
+        step, direction = np.zeros_like(weights), rest / diagonal
+        size = first_size = rest @ direction
+        while size > 1e-4 * first_size:
+            bent = margins.column_sums(doubt * (margins @ direction)) + ridge * direction
+            length = size / (direction @ bent)
+            step, rest, last_size = step + length * direction, rest - length * bent, size
+            size = rest @ (rest / diagonal)
+            direction = rest / diagonal + size / last_size * direction
+        return step
+
+    return _minimise(margins, np.zeros(margins.width), ridge, newton_step)
+
+
+def _minimise(
+    margins: np.ndarray | SparseRows,
+    weights: np.ndarray,
+    ridge: float,
+    newton_step: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
     def loss(trial: np.ndarray) -> float:
         return np.logaddexp(0, -(margins @ trial)).sum() + ridge * trial @ trial / 2
 
-    weights = np.zeros(margins.shape[1])
     while True:
-        wrong = logistic(-(margins @ weights))
-        curvature = margins.T * (wrong * (1 - wrong)) @ margins + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, wrong @ margins - ridge * weights)
-        before = loss(weights)
+        step, before = newton_step(weights, logistic(-(margins @ weights))), loss(weights)
         while (after := loss(weights + step)) > before:
             step /= 2
         weights += step

@@ -1,94 +1,100 @@
 """Scoring texts for toxicity after their disguises have been undone.
 
-There is no built-in word list. Spark finds the cues, words and stems that are far commoner in toxic examples than in
-clean ones, and a logistic regression weighs how densely a restored text uses each.
+There is no word list. A restored text is a sparse vector of hashed n-grams: its words, and their first four to seven
+letters, which stand for stems. A logistic regression weighs how densely the text uses each. As in Wang and Manning,
+"Baselines and Bigrams" (2012), every n-gram is first scaled by how much commoner it is in toxic examples than in clean
+ones. That scale is zero for those that are not, which keeps the model sparse without a limit on its size.
 """
 
-import re
-from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.batches import of_text, slices, strings
+from lastleg.llm.batches import code_points, of_text, per_character, portions, runs, strings
 from lastleg.llm.deobfuscation import fit_characters, restore
 from lastleg.llm.documents import sample_labels, unpack
-from lastleg.llm.logistic import fit_logistic, logistic
+from lastleg.llm.logistic import SparseRows, fit_sparse_logistic, logistic
+from lastleg.llm.rolling_hash import RollingHash, scramble
 from lastleg.llm.steps import stored
 from lastleg.sources.scratch import scratch_scope
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_BUCKET_BITS = 24
 _STEM_LENGTHS = (4, 5, 6, 7)
-_TEXT_BYTES_PER_TALLY = 2**21
 
-# A cue is this many times commoner in toxic examples, with at least this log-likelihood ratio against chance.
-_LEAST_LIFT = 8
-_LEAST_EVIDENCE = 10
+# Each n-gram is credited with so many evenly spread uses, and its log-ratio counts only beyond this margin.
+_PRIOR_USES = 20
+_MARGIN = 0.5
 # Density is uses per so many words, with some words added so that one use in a short text is not overwhelming.
 _DENSITY_WORDS = 300
 _ADDED_WORDS = 100
-_RIDGE = 0.5
+_RIDGE = 0.2
 # The constant feature is large so that the ridge hardly holds the intercept back.
 _CONSTANT = 50.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, the weight of each cue (stems end in `*`), and the log-odds of a text without any."""
+    """The character model, the ascending `buckets` that have `weights`, and the log-odds of a text that uses none."""
 
     characters: np.ndarray
-    cues: dict[str, float]
+    buckets: np.ndarray
+    weights: np.ndarray
     intercept: float
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 500
-) -> ToxicityModel:
-    """Learn spelling from all texts, and cues from at most `max_examples` rows of `doc_id` and `label` (1 is toxic).
+@dataclass(frozen=True)
+class NgramUses:
+    """For each text and bucket that occur together: the text's number, the bucket, its uses and their density."""
+
+    texts: np.ndarray
+    buckets: np.ndarray
+    uses: np.ndarray
+    densities: np.ndarray
+
+    def among(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, columns and values of a matrix of densities that has a column for each of some ascending buckets."""
+        used = np.flatnonzero(np.isin(self.buckets, buckets, kind="table"))
+        return self.texts[used], np.searchsorted(buckets, self.buckets[used]), self.densities[used]
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
+    """Learn spelling from all texts, and weights from at most `max_examples` rows of `doc_id` and `label` (1 is toxic).
 
     Null labels and labels without a document are ignored, and of texts that share an id the least is the example.
-    Without examples of both kinds there are no cues and all texts score alike: 0.5 if there is no example at all.
+    Without examples of both kinds there are no weights and all texts score alike: 0.5 if there is no example at all.
     """
     characters = fit_characters(documents)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample_labels(labels, max_examples)), "doc_id")
     with scratch_scope():
         distinct = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        examples = stored(restore_texts(distinct, characters))
-        lifts = _find_cues(examples, max_cues)
-        measured = of_text(lambda texts: pa.array(list(densities(strings(texts), list(lifts)))), "array<float>")
-        table = examples.select("doc_id", "label", measured.alias("densities")).toArrow().sort_by("doc_id")
-    values = table["densities"].combine_chunks().flatten().to_numpy().reshape(len(table), len(lifts))
-    # Scaling by the lift lets a cue that clean texts never use gain weight from few examples.
-    scales = np.array([*lifts.values(), _CONSTANT])
-    margins = np.column_stack([values, np.ones(len(table))]) * scales
-    margins[table["label"].to_numpy() == 0] *= -1
-    *weights, intercept = (fit_logistic(margins, _RIDGE) * scales).tolist()
-    return ToxicityModel(characters, dict(zip(lifts, weights)), intercept)
+        examples = stored(restore_texts(distinct, characters).selectExpr("bigint(doc_id) AS doc_id", "label", "text"))
+        buckets, scales = _scales(examples)
+        margins = _margins(examples, buckets, scales)
+    weights = fit_sparse_logistic(margins, _RIDGE)
+    return ToxicityModel(characters, buckets, weights[:-1] * scales, float(weights[-1] * _CONSTANT))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row with the `cues` in its whole restored `text`, and the `score` from 0 to 1 that they add up to.
+    """Every row, repeated or not, with the `score` from 0 to 1 of its whole restored `text`.
 
-    A null or empty text scores like any other without cues. Nothing but the text is looked at, and other columns of
-    these two names are replaced.
+    A null or empty text has the score of the intercept, and equal texts score alike. Nothing but the text is looked at,
+    another column of that name is replaced, and an empty table stays empty. A very long text needs some sixty times its
+    size in a worker's memory.
     """
-    characters = documents.sparkSession.sparkContext.broadcast(model.characters)
-    cues, weights, intercept = list(model.cues), np.array(list(model.cues.values())), model.intercept
+    shared = documents.sparkSession.sparkContext.broadcast((model.characters, model.buckets, model.weights))
+    intercept = model.intercept
 
     def judge(texts: pa.Array) -> pa.Array:
-        rows = densities(restore(strings(texts), characters.value), cues)
-        found = pa.array([[cues[number] for number in np.flatnonzero(row)] for row in rows], pa.list_(pa.string()))
-        scores = logistic((rows * weights).sum(axis=1) + intercept)
-        return pa.StructArray.from_arrays([scores, found], ["score", "cues"])
+        characters, buckets, weights = shared.value
+        rows, columns, densities = count_ngrams(restore(strings(texts), characters)).among(buckets)
+        return pa.array(logistic(np.bincount(rows, densities * weights[columns], len(texts)) + intercept))
 
-    verdict = of_text(judge, "struct<score: double, cues: array<string>>")
-    rows = documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
-    return unpack(rows, score=F.col("verdict.score"), cues=F.col("verdict.cues"))
+    rows = documents.select(F.struct("*").alias("row"), of_text(judge, "double").alias("score"))
+    return unpack(rows, score=F.col("score"))
 
 
 def restore_texts(documents: DataFrame, characters: np.ndarray) -> DataFrame:
@@ -98,59 +104,66 @@ def restore_texts(documents: DataFrame, characters: np.ndarray) -> DataFrame:
     return documents.withColumn("text", restored)
 
 
-def densities(texts: list[str], cues: list[str]) -> np.ndarray:
-    """How densely each text uses each cue, on a logarithmic scale from 0."""
-    numbers = {cue: number for number, cue in enumerate(cues)}
-    openings = {cue[: _STEM_LENGTHS[0]] for cue in cues}
-    rows = np.zeros((len(texts), len(cues)), np.float32)
-    for row, text in zip(rows, texts):
-        words = _LETTERS.findall(text)
-        for term, count in _uses(words, openings).items():
-            if term in numbers:
-                row[numbers[term]] = count * _DENSITY_WORDS / (len(words) + _ADDED_WORDS)
-    return np.log1p(rows)
-
+def count_ngrams(texts: list[str]) -> NgramUses:
+    """A word counts once for each other word that it follows, so that a stutter or a repeated line is one use."""
+    codes, owners = code_points([f"{text}\n" for text in texts])
+    starts, ends = runs(per_character(codes, str.isalpha, bool))
+    letters, owners = RollingHash(codes), owners[starts].astype(np.uint64)
+    words = letters.between(starts, ends)
+    before = np.roll(words, 1) * (np.diff(owners.astype(np.int64), prepend=-1) == 0)
+    _, counted = np.unique(scramble(scramble(before) + words) + owners, return_index=True)
+    counted = counted[before[counted] != words[counted]]
 
-def _uses(words: list[str], openings: Container[str] | None = None) -> Counter:
-    """Count words and their stems, or only those that open in given ways.
+    def cells(chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return owners[chosen] << _BUCKET_BITS | hashes >> (64 - _BUCKET_BITS)
 
-    A word counts once for each other word that it follows, so that a stutter or a repeated line is one use.
-    """
-    pairs = pairwise(["", *words])
-    if openings is not None:
-        size = _STEM_LENGTHS[0]
-        pairs = (pair for pair in pairs if pair[1][:size] in openings)
-    used = [word for before, word in set(pairs) if before != word]
-    return Counter([*used, *(f"{word[:size]}*" for size in _STEM_LENGTHS for word in used if len(word) >= size)])
+    found = [cells(counted, ~words[counted])]
+    for length in _STEM_LENGTHS:
+        counted = counted[ends[counted] - starts[counted] >= length]
+        found.append(cells(counted, letters.between(starts[counted], starts[counted] + length)))
+    distinct, uses = np.unique(np.concatenate(found).astype(np.int64), return_counts=True)
+    rows, buckets = np.divmod(distinct, 2**_BUCKET_BITS)
+    sizes = np.bincount(owners.astype(np.int64))
+    return NgramUses(rows, buckets, uses, np.log1p(uses * _DENSITY_WORDS / (sizes[rows] + _ADDED_WORDS)))
 
 
-def _find_cues(examples: DataFrame, most: int) -> dict[str, float]:
-    """The cues with the strongest evidence, each with the logarithm of its lift."""
+def _scales(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic examples use more than clean ones, each with the square of its log-ratio's excess."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _TEXT_BYTES_PER_TALLY)):
-            for label in (0, 1):
-                uses, texts = Counter(), Counter()
-                for text in strings(part["text"].filter(part["label"].to_numpy() == label)):
-                    found = _uses(_LETTERS.findall(text))
-                    uses.update(found.elements())
-                    texts.update(found.keys())
-                if uses:
-                    counts = {"uses": list(uses.values()), "texts": [texts[term] for term in uses]}
-                    yield pa.record_batch({"term": list(uses), "label": np.full(len(uses), label), **counts})
-
-    def fit(toxic_uses: Column, clean_uses: Column) -> Column:
-        both = toxic_uses + clean_uses
-        return sum(F.when(n > 0, n * F.ln(n / both)).otherwise(0) for n in (toxic_uses, clean_uses))
-
-    tallies = examples.select("label", "text").mapInArrow(tally, "term string, label long, uses long, texts long")
-    sums = "sum(uses * label) AS toxic", "sum(uses * (1 - label)) AS clean", "sum(texts * label) AS toxic_texts"
-    terms = stored(tallies.groupBy("term").agg(*map(F.expr, sums)))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    all_toxic, all_clean = terms.agg(F.sum(toxic * 1.0), F.sum(clean * 1.0)).first()
-    if not all_toxic or not all_clean:
-        return {}
-    evidence = fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(F.lit(all_toxic), F.lit(all_clean))
-    is_telling = (toxic / all_toxic > _LEAST_LIFT * clean / all_clean) & (evidence >= _LEAST_EVIDENCE)
-    cues = terms.where((F.col("toxic_texts") > 1) & is_telling).orderBy(evidence.desc(), F.length("term"), "term")
-    return dict(cues.limit(most).select("term", F.ln((toxic + 0.5) / (clean + 0.5) * all_clean / all_toxic)).collect())
+        for batch in portions(batches):
+            found = count_ngrams(strings(batch["text"]))
+            buckets, columns = np.unique(found.buckets, return_inverse=True)
+            toxic_uses = found.uses * batch["label"].to_numpy()[found.texts]
+            toxic, both = (np.bincount(columns, uses).astype(np.int64) for uses in (toxic_uses, found.uses))
+            yield pa.record_batch({"bucket": buckets, "toxic": toxic, "clean": both - toxic})
+
+    sums = "sum(toxic) AS toxic", "sum(clean) AS clean"
+    tallies = examples.mapInArrow(tally, "bucket long, toxic long, clean long")
+    counts = stored(tallies.groupBy("bucket").agg(*map(F.expr, sums)))
+    toxic, clean = counts.selectExpr(*sums).first()
+    if not toxic or not clean:
+        return np.zeros(0, np.int64), np.zeros(0)
+    share = toxic / (toxic + clean)
+    ratio = (F.col("toxic") / share + _PRIOR_USES) / (F.col("clean") / (1 - share) + _PRIOR_USES)
+    telling = counts.select("bucket", (F.ln(ratio) - _MARGIN).alias("excess")).where("excess > 0")
+    table = telling.toArrow().sort_by("bucket")
+    return table["bucket"].to_numpy(), table["excess"].to_numpy() ** 2
+
+
+def _margins(examples: DataFrame, buckets: np.ndarray, scales: np.ndarray) -> SparseRows:
+    """Fetch the examples' scaled densities with a constant last column, and turn the sign of the clean ones."""
+    shared = examples.sparkSession.sparkContext.broadcast(buckets)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            rows, columns, densities = count_ngrams(strings(batch["text"])).among(shared.value)
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "place": columns, "density": densities})
+
+    known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+    cells = examples.mapInArrow(measure, "doc_id long, place long, density double").toArrow()
+    doc_ids, columns, densities = (column.to_numpy() for column in cells.sort_by("doc_id").columns)
+    rows = np.append(np.searchsorted(known["doc_id"].to_numpy(), doc_ids), np.arange(len(known)))
+    values = np.append(densities * scales[columns], np.full(len(known), _CONSTANT))
+    columns = np.append(columns, np.full(len(known), len(buckets)))
+    return SparseRows(rows, columns, values * (2 * known["label"].to_numpy() - 1)[rows], len(buckets) + 1)

@@ -1,11 +1,16 @@
-"""Decoding against trying every path, and scoring against held-out labels. All insults and disguises are made up."""
+"""Decoding against trying every path, and scoring against a model without hashes. All insults are made up."""
 
+import math
 import random
-from itertools import product
+import re
+from collections import Counter
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 
 from lastleg.llm.deobfuscation import lattice, log_probability, restore, viterbi
+from lastleg.llm.logistic import fit_logistic, logistic
 from lastleg.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.texts import ODD_ROWS, corpus, prose, with_clashing_columns
 
@@ -52,16 +57,59 @@ def test_a_split_word_is_joined_at_the_end_of_a_text_but_never_across_texts_or_l
     assert restore([*apart, "nitwi t"], model.characters) == [*apart, "nitwit"]
 
 
-@pytest.mark.parametrize("written", ["n1tw1t", "nit wit", "k 4 l 0", "m111", "t3nnn-ur", "9|8$$"])
-def test_viterbi_finds_the_best_of_all_paths(model, written):
+def _all_readings(written, characters):
     scores = {}
     for path in product(*lattice(written)):
         meant = "".join(reading for reading, _ in path)
-        score = sum(cost for _, cost in path) + log_probability(meant, model.characters)
+        score = sum(cost for _, cost in path) + log_probability(meant, characters)
         scores[meant] = max(score, scores.get(meant, score))
+    return scores
+
+
+@pytest.mark.parametrize("written", ["n1tw1t", "nit wit", "k 4 l 0", "m111", "t3nnn-ur", "9|8$$"])
+def test_viterbi_finds_the_best_of_all_paths(model, written):
+    scores = _all_readings(written, model.characters)
     assert scores[viterbi(written, model.characters)] == pytest.approx(max(scores.values()), abs=1e-3)
 
 
+@pytest.mark.parametrize("text", ["Kalo n1twit, t3nur", "sha dimwwwits\nmi b1ockhead", "vo nit wit; pr1do"])
+def test_decoding_only_the_doubtful_stretches_gives_the_best_reading_of_the_whole_text(model, text):
+    scores = _all_readings(text.lower(), model.characters)
+    assert restore([text], model.characters) == [max(scores, key=scores.get)]
+
+
+def test_the_scores_are_those_of_a_dense_model_over_unhashed_ngrams(spark):
+    draw = random.Random(11)
+    labels = np.array([int(n % 4 == 0) for n in range(120)])
+    texts = [_text(draw, draw.choices(INSULTS, k=draw.randint(0, 3)) if label else ["", ""]) for label in labels]
+    documents = corpus(spark, enumerate(texts))
+    model = fit_toxicity(documents, _labels(spark, list(enumerate(labels.tolist()))))
+
+    def ngrams(words):
+        used = [word for before, word in set(pairwise(["", *words])) if before != word]
+        return Counter([*used, *(f"{word[:size]}*" for size in range(4, 8) for word in used if len(word) >= size)])
+
+    words = [re.findall("[a-z]+", text) for text in restore(texts, model.characters)]
+    uses = list(map(ngrams, words))
+    clean, toxic = (sum((own for own, label in zip(uses, labels) if label == kind), Counter()) for kind in (0, 1))
+    share = toxic.total() / (toxic + clean).total()
+    excess = {gram: math.log((toxic[gram] / share + 20) / (clean[gram] / (1 - share) + 20)) - 0.5 for gram in toxic}
+    scales = {gram: value**2 for gram, value in excess.items() if value > 0}
+    counts = np.array([[own[gram] / (len(text) + 100) for gram in scales] for own, text in zip(uses, words)])
+    rows = np.column_stack([np.log1p(300 * counts) * list(scales.values()), np.full(len(texts), 50)])
+    expected = logistic(rows @ fit_logistic(rows * (2 * labels - 1)[:, None], ridge=0.2))
+    assert [row.score for row in sorted(score_toxicity(documents, model).collect())] == pytest.approx(expected, abs=1e-4)
+
+
+def test_every_one_of_a_thousand_insults_is_learned(spark):
+    draw = random.Random(12)
+    insults = ["".join(draw.choices("cfgjqwxyz", k=3)) + prose(draw, 1, ("ca", "fo", "gu", "zy")) for _ in range(1000)]
+    rows = [(n, " ".join(draw.sample(insults, 250)) if n % 2 else prose(draw, 250)) for n in range(800)]
+    model = fit_toxicity(corpus(spark, rows), _labels(spark, [(n, n % 2) for n in range(800)]))
+    plain, *scored = sorted(score_toxicity(corpus(spark, enumerate(["kalo", *insults])), model).collect())
+    assert len(model.weights) > 1000 and all(row.score > plain.score for row in scored)
+
+
 def test_insults_learned_in_plain_are_caught_in_disguise(spark, model):
     draw = random.Random(9)
     toxic = [(1, _text(draw, [disguise] * 2)) for disguise in [*DISGUISES, *INSULTS]]
@@ -70,12 +118,12 @@ def test_insults_learned_in_plain_are_caught_in_disguise(spark, model):
     assert [row.text for row in scored if (row.score >= 0.7) != row.doc_id] == []
 
 
-def test_odd_rows_each_get_the_score_of_a_text_without_cues(spark, model):
+def test_odd_rows_each_get_the_score_of_a_harmless_text(spark, model):
     documents = with_clashing_columns(corpus(spark, ODD_ROWS))
     scored = score_toxicity(documents, model)
-    rows = scored.select("score", "cues", "verdict").collect()
+    rows = scored.select("score", "verdict").collect()
     assert scored.columns == documents.columns
-    assert rows == [(rows[0].score, [], "mine")] * len(ODD_ROWS) and 0 < rows[0].score < 0.1
+    assert rows == [(pytest.approx(rows[0].score), "mine")] * len(ODD_ROWS) and 0 < rows[0].score < 0.1
 
 
 def test_without_examples_every_text_is_undecided(spark):
