@@ -1,200 +1,207 @@
 """Finding and removing repeated passages with a sparse suffix array.
 
 Of every window of `min_words` words, only the suffix at its minimiser is kept: the place where the short run of words
-with the least hash begins. Equal windows choose alike, so no repeat is missed, while about one suffix in sixteen
-remains. Suffixes whose opening words (their head) occur nowhere else are set aside. The others are sorted, neighbours
-are compared to extend each match to the right, and the words before them extend it to the left.
+with the least hash, its head, begins. Equal windows choose alike, so no repeat is missed, while about one suffix in
+sixteen remains. A window that has come before in its own text adds none, so a repetitive text has very few.
+
+The suffixes are range-sorted twice. The first sort moves only hashes, and settles the suffixes that are unique or plain
+copies. The others are sorted again with their words, and neighbours are compared to extend each match to the right and
+left. Ranges and blocks are cut wherever they fill up, also inside the commonest passage, and the matches that reach a
+border are carried across it. So no key ever gathers in one task.
 
-A head with too many suffixes for one task has its windows counted by an aggregate instead, with the same result.
 Words are compared by 32-bit hashes, so about one match in four billion runs on over a word that differs.
 """
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from lastleg.llm.batches import of_text, runs, utf8
-from lastleg.llm.documents import KEY, WORD, by_key, key_columns, unpack
+from lastleg.llm.batches import portions, runs, utf8
+from lastleg.llm.documents import KEY, by_key, key_columns, text_or_empty, unpack
+from lastleg.llm.rolling_hash import RollingHash
 from lastleg.llm.steps import stored, stored_outcome
+from lastleg.llm.suffix_array import (
+    ANCHOR,
+    CARRIED,
+    COPY,
+    FINDING,
+    ORIGINAL,
+    SELF_REPEAT,
+    UNDECIDED,
+    compare_contexts,
+    compare_suffixes,
+)
+from lastleg.operators.joins import having_keys
 
-_WORD_BYTES = 4
 _WINDOWS_AT_ONCE = 2**15
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ANCHOR = ["head", "position", "first", "last"]
-_SPAN = "id long, digest long, start long, end long, is_copy boolean"
-_OUTCOME = "struct<text: binary, starts: array<long>, ends: array<long>, repeated: long, removed: long>"
-
-
-def dedup_passages(documents: DataFrame, min_words: int = 50, group_size: int = 256) -> DataFrame:
+_SPAN = (*KEY, "first", "last", "status")
+_STRETCHES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_OUTCOME = {
+    "text": pa.binary(),
+    "repeats": _STRETCHES,
+    "self_repeats": _STRETCHES,
+    "repeated_words": pa.int64(),
+    "removed_words": pa.int64(),
+}
+
+
+def dedup_passages(documents: DataFrame, min_words: int = 50, block_size: int = 10_000) -> DataFrame:
     """The documents with the later copies of repeated passages cut out of `text`.
 
-    A passage is repeated if its `min_words` words occur anywhere else, in any document, whatever the white space
-    between them. Its first occurrence, by `doc_id` with null last and then by place, always stays. `repeats` lists the
-    stretches of the original text that are repeated, as word numbers from 0 with the end excluded, `repeated_words`
-    is their total and `removed_words` the part that went. A null, short or unrepeated text is unchanged. Rows that
-    repeat both id and text are one document and come out once. Other columns are kept. `group_size` is the most
-    suffixes that are compared as one group, and never changes the result.
+    A passage is repeated if its `min_words` words occur anywhere else, whatever the white space between them. Its first
+    occurrence, by `doc_id` with null last and then by place, always stays. `repeats` lists the stretches of the original
+    text that another document has too, and `self_repeats` those that it has twice itself, as word numbers from 0 with
+    the end excluded. `repeated_words` counts the words in either, and `removed_words` those that went.
+
+    A null, short or unrepeated text is unchanged, and an empty table stays empty. Rows that repeat both id and text are
+    one document and come out once, as `by_key` chooses. Other columns are kept, or replaced if they have these names. A
+    very long text needs some thirty times its size in a worker's memory. `block_size` is the most suffixes that are
+    compared at a time, and never changes the result.
     """
 
     def gather() -> DataFrame:
-        spans = repeated_spans(documents, min_words, group_size)
-        return spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "is_copy")).alias("spans"))
+        spans = repeated_windows(documents, min_words, block_size)
+        return spans.groupBy(*KEY).agg(F.collect_set(F.struct("first", "last", "status")).alias("spans"))
+
+    def cut_copies(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        untouched, pairs = (None, [], [], 0, 0), zip(utf8(texts), spans)
+        outcomes = [_cut(text, found.values, min_words) if found.is_valid else untouched for text, found in pairs]
+        return pa.array(outcomes, pa.struct(_OUTCOME))
 
     rows = by_key(documents).join(stored_outcome(documents.sparkSession, gather), KEY, "left")
-    affected = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("string")).otherwise("")
-    rows = rows.select("row", F.arrow_udf(_cut_copies, _OUTCOME)(affected, "spans").alias("new"))
-    return unpack(
-        rows,
-        text=F.coalesce(F.col("new.text").cast("string"), "row.text"),
-        repeats=F.zip_with("new.starts", "new.ends", lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
-        repeated_words=F.col("new.repeated"),
-        removed_words=F.col("new.removed"),
-    )
+    affected = F.expr("if(spans IS NULL, '', string(row.text))")
+    outcome = F.arrow_udf(cut_copies, from_arrow_type(pa.struct(_OUTCOME)))(affected, "spans")
+    columns = {name: F.col(f"new.{name}") for name in _OUTCOME} | {"text": F.expr("nvl(string(new.text), row.text)")}
+    return unpack(rows.select("row", outcome.alias("new")), **columns)
+
+
+def repeated_windows(documents: DataFrame, min_words: int, block_size: int) -> DataFrame:
+    """Ranges of windows, from `first` to `last`, by document key and with their `status`. They may overlap."""
+    texts = documents.select(*key_columns(), text_or_empty().alias("text"))
+
+    def by_hashes() -> DataFrame:
+        found = stored(find_anchors(texts, min_words))
+        # The task's number lets the ranges part even the anchors of a crowd of identical rows.
+        ordered = found.where(f"status = {UNDECIDED}").selectExpr(*ANCHOR, "spark_partition_id() AS task")
+        ordered = ordered.orderBy("head", "context", *KEY, "task").drop("task")
+        return ordered.mapInArrow(compare_contexts, found.schema).union(found.where(f"status = {SELF_REPEAT}"))
+
+    anchors = stored_outcome(documents.sparkSession, by_hashes)
+    suffixes = stored(_with_words(anchors.where(f"status = {UNDECIDED}"), texts, min_words)).orderBy("right", *KEY)
+    findings = stored(suffixes.mapInArrow(partial(compare_suffixes, min_words, block_size), _longs(*FINDING)))
+    within = anchors.select(*_SPAN).union(findings.select(*_SPAN)).where(f"status NOT IN ({UNDECIDED}, {CARRIED})")
+    return within.union(_across_borders(findings.where(f"status = {CARRIED}")))
+
+
+def find_anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """A row of `ANCHOR` with a `status` for each retained suffix, and one more for a text that repeats itself.
 
+    `first` and `last` are the windows that chose the suffix at `position`, and `context` is the hash of all their words.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            found = [_anchors(_word_hashes(text), min_words) for text in utf8(batch["text"])]
+            owners = np.arange(len(found)).repeat([anchors.shape[1] for anchors in found])
+            yield pa.record_batch([*batch.select(KEY).take(owners).columns, *np.hstack(found)], [*ANCHOR, "status"])
+
+    return texts.mapInArrow(find, _longs(*ANCHOR, "status"))
 
-def repeated_spans(documents: DataFrame, min_words: int, group_size: int) -> DataFrame:
-    """Overlapping stretches of words by document key, each made of first occurrences or else of copies."""
-    suffixes = stored_outcome(documents.sparkSession, lambda: _shared_suffixes(documents, min_words))
-    ordered = suffixes.where(F.col("count") <= group_size).repartition("head").sortWithinPartitions("head", "right")
-    compared = ordered.mapInArrow(partial(_compare_groups, min_words), _SPAN)
-    return compared.unionByName(_count_windows(suffixes.where(F.col("count") > group_size), min_words))
+
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, text.split()), np.uint32)
 
 
-def _minimisers(words: np.ndarray, min_words: int) -> np.ndarray:
-    """The rows of `_ANCHOR`: each minimiser's hash and place, and the first and last window that chose it."""
+def _first_alike(words: RollingHash, min_words: int) -> np.ndarray:
+    """For each window of a text, the first that equals it."""
+    _, first, kind = np.unique(words.windows(min_words), return_index=True, return_inverse=True)
+    return first[kind]
+
+
+def _anchors(words: np.ndarray, min_words: int) -> np.ndarray:
+    """One text's rows of `find_anchors` without its key, as columns."""
+    mark = np.array([[0, 0, 0, 0, -1, SELF_REPEAT]]).T
     if len(words) < min_words:
-        return np.empty((len(_ANCHOR), 0), np.int64)
-    head_words = max(1, min_words * 2 // 5)
-    heads = np.convolve(words.astype(np.uint64), np.full(head_words, _MULTIPLIER).cumprod(), "valid").view(np.int64)
+        return mark[:, :0]
+    hashed, head_words = RollingHash(words), max(1, min_words * 2 // 5)
+    heads = hashed.windows(head_words).view(np.int64)
     windows = sliding_window_view(heads, min_words - head_words + 1)
     least = [windows[at : at + _WINDOWS_AT_ONCE].argmin(axis=1) for at in range(0, len(windows), _WINDOWS_AT_ONCE)]
     chosen = np.concatenate(least) + np.arange(len(windows))
-    positions, first, count = np.unique(chosen, return_index=True, return_counts=True)
-    return np.stack([heads[positions], positions, first, first + count - 1])
-
-
-def _shared_suffixes(documents: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes whose head occurs `count` > 1 times, with the words of their windows to the `left` and `right`."""
-
-    def find_anchors(texts: pa.Array) -> pa.Array:
-        found = [_minimisers(_word_hashes(text), min_words) for text in utf8(texts)]
-        offsets = np.cumsum([0, *(anchors.shape[1] for anchors in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(np.hstack(found)), _ANCHOR))
-
-    def words_between(start: Column, end: Column) -> Column:
-        return F.substr("words", (start * _WORD_BYTES + 1).cast("int"), ((end - start) * _WORD_BYTES).cast("int"))
-
-    def suffix(anchor: Column) -> Column:
-        return F.struct(
-            *(anchor[name].alias(name) for name in ("head", "position", "count")),
-            words_between(anchor["first"], anchor["position"]).alias("left"),
-            words_between(anchor["position"], anchor["last"] + min_words).alias("right"),
-        )
-
-    found = of_text(find_anchors, f"array<struct<{', '.join(f'{name}: long' for name in _ANCHOR)}>>")
-    anchors = stored(documents.select(*key_columns(), found.alias("found")).select(*KEY, F.inline("found")))
-    shared = anchors.join(stored(anchors.groupBy("head").count().where(F.col("count") > 1)), "head")
-    wanted = stored(shared.groupBy(*KEY).agg(F.collect_set(F.struct(*_ANCHOR, "count")).alias("anchors")))
-    texts = by_key(documents.select("doc_id", "text")).join(wanted, KEY).select(*KEY, "anchors", "row.text")
-    words = of_text(lambda batch: pa.array([_word_hashes(text).tobytes() for text in utf8(batch)]), "binary")
-    return texts.select(*KEY, "anchors", words.alias("words")).select(*KEY, F.inline(F.transform("anchors", suffix)))
-
-
-def _compare_groups(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through sorted suffixes, holding back each batch's last head in case the next batch has more of it."""
-    held = []
-    for batch in batches:
-        suffixes = pa.concat_batches([*held, batch])
-        heads = suffixes["head"].to_numpy()
-        complete = int(np.searchsorted(heads, heads[-1]))
-        if complete:
-            yield from _extend_matches(suffixes[:complete], min_words)
-        held = [suffixes[complete:]]
-    for suffixes in held:
-        yield from _extend_matches(suffixes, min_words)
-
-
-def _extend_matches(suffixes: pa.RecordBatch, min_words: int) -> Iterator[pa.RecordBatch]:
-    """Suffixes share the window that starts `back` words early if they agree that far left, and the rest right."""
-    right, right_words = _word_matrix(suffixes["right"], min_words, bytes.ljust)
-    left, left_words = _word_matrix(suffixes["left"], min_words, bytes.rjust)
-    ids, digests, positions = (suffixes[name].to_numpy() for name in (*KEY, "position"))
-    seniority = np.lexsort((positions, digests, ids)).argsort()
-    common = np.concatenate([[0], np.logical_and.accumulate(right[1:] == right[:-1], axis=1).sum(axis=1)])
-
-    has_earlier, has_later = np.zeros((2, len(ids), min_words + 1), bool)
-    left_hash = np.zeros(len(ids), np.uint64)
-    for back in range(left_words.max() + 1):
-        right_run = np.cumsum(common < min_words - back)
-        rows = np.flatnonzero((left_words >= back) & (right_words >= min_words - back))
-        rows = rows[np.lexsort((seniority[rows], left_hash[rows], right_run[rows]))]
-        matched = (np.diff(right_run[rows]) == 0) & (np.diff(left_hash[rows]) == 0)
-        has_earlier[rows[1:][matched], back] = has_later[rows[:-1][matched], back] = True
-        left_hash = (left_hash + left[:, -1 - back]) * _MULTIPLIER
-
-    for is_copy, windows in ((True, has_earlier), (False, has_later & ~has_earlier)):
-        opened, closed = runs(windows.ravel())
-        rows, nearest = np.divmod(opened, windows.shape[1])
-        last = positions[rows] - nearest
-        spans = {"start": last - (closed - opened - 1), "end": last + min_words, "is_copy": np.full(len(rows), is_copy)}
-        yield pa.record_batch({"id": ids[rows], "digest": digests[rows], **spans})
-
-
-def _word_matrix(column: pa.Array, width: int, justify: Callable[..., bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed word hashes as rows of equal width, and how many words each row really has."""
-    packed = column.to_pylist()
-    padded = b"".join(justify(words, width * _WORD_BYTES, b"\0") for words in packed)
-    return np.frombuffer(padded, np.uint32).reshape(-1, width), np.fromiter(map(len, packed), int) // _WORD_BYTES
-
-
-def _count_windows(suffixes: DataFrame, min_words: int) -> DataFrame:
-    context, span = F.col("context"), min_words * _WORD_BYTES
-    first = F.col("position") - F.floor(F.length("left") / _WORD_BYTES)
-    offsets = F.sequence(F.lit(1), F.length(context) - span + 1, F.lit(_WORD_BYTES))
-    contents = F.transform(offsets, lambda offset: F.xxhash64(F.substr(context, offset, F.lit(span))))
-    windows = (
-        suffixes.select(*KEY, "head", first.alias("first"), F.concat("left", "right").alias("context"))
-        .select(*KEY, "head", "first", F.posexplode(contents).alias("number", "content"))
-        .select("head", "content", F.struct(*KEY, (F.col("first") + F.col("number")).alias("start")).alias("place"))
-    )
-    tallies = windows.groupBy("content", "head").agg(F.min("place").alias("earliest"), F.count("*").alias("count"))
-    return windows.join(stored(tallies.where(F.col("count") > 1)), ["content", "head"]).select(
-        "place.*",
-        (F.col("place.start") + min_words).alias("end"),
-        (F.col("place") != F.col("earliest")).alias("is_copy"),
-    )
-
-
-def _cut_copies(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    untouched = (None, [], [], 0, 0)
-    outcomes = [_cut(text, found.values) if found.is_valid else untouched for text, found in zip(utf8(texts), spans)]
-    places, count = pa.list_(pa.int64()), pa.int64()
-    fields = {"text": pa.binary(), "starts": places, "ends": places, "repeated": count, "removed": count}
-    return pa.array(outcomes, pa.struct(fields))
-
-
-def _cut(text: bytes, spans: pa.StructArray) -> tuple[bytes, np.ndarray, np.ndarray, int, int]:
-    """A removed word takes the white space after it along."""
-    offsets = [*(word.start() for word in re.finditer(WORD.encode(), text)), len(text)]
-    starts, ends, is_copy = (field.to_numpy(zero_copy_only=False) for field in spans.flatten())
-
-    def covered(chosen: np.ndarray) -> np.ndarray:
-        opened, closed = (np.bincount(places[chosen], minlength=len(offsets)) for places in (starts, ends))
-        return np.cumsum(opened - closed) > 0
-
-    copies, originals = covered(is_copy), covered(~is_copy)
-    repeated, removed = copies | originals, copies & ~originals
-    cuts = [0, *(offsets[word] for word in np.column_stack(runs(removed)).ravel()), len(text)]
+    first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
+    positions, last = chosen[first], np.append(first[1:], len(windows)) - 1
+    contexts = hashed.between(first, last + min_words).view(np.int64)
+    anchors = np.array([heads[positions], contexts, positions, first, last, np.full(len(first), UNDECIDED)])
+    if len(set(anchors[0].tolist())) == len(first):
+        return anchors
+    is_new = _first_alike(hashed, min_words) == np.arange(len(windows))
+    return anchors if is_new.all() else np.hstack([anchors[:, np.logical_or.reduceat(is_new, first)], mark])
+
+
+def _with_words(anchors: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The suffixes at some anchors, with the words of their windows to the `left` and `right`.
+
+    Only the texts that have such an anchor are shuffled.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            words = [_word_hashes(text) for text in utf8(batch["text"])]
+            owners = np.arange(len(batch)).repeat(batch["anchors"].value_lengths().to_numpy())
+            positions, first, last = (field.to_numpy() for field in batch["anchors"].flatten().flatten())
+            left, right = (
+                [words[owner][start:end].tobytes() for owner, start, end in zip(owners, starts, ends)]
+                for starts, ends in ((first, positions), (positions, last + min_words))
+            )
+            yield pa.record_batch([*batch.select(KEY).take(owners).columns, positions, left, right], names)
+
+    names = [*KEY, "position", "left", "right"]
+    wanted = anchors.groupBy(*KEY).agg(F.expr("collect_set(struct(position, first, last)) AS anchors"))
+    rows = having_keys(texts, anchors.select(*KEY)).dropDuplicates(KEY).join(wanted, KEY)
+    return rows.mapInArrow(spell, f"{_longs(*KEY, 'position')}, left binary, right binary")
+
+
+def _across_borders(carried: DataFrame) -> DataFrame:
+    """Match up the windows that blocks have carried to their borders. Each block brings one document for a window."""
+    extremes = "min(struct(id, digest)) AS earliest", "max(struct(id, digest)) AS latest"
+    shared = stored(carried.groupBy("content").agg(*map(F.expr, extremes)).where("earliest != latest"))
+    status = f"if(struct(id, digest) = earliest, {ORIGINAL}, {COPY})"
+    return carried.join(shared, "content").selectExpr(*KEY, "first", "last", status)
+
+
+def _cut(text: bytes, spans: pa.StructArray, min_words: int) -> tuple:
+    """The fields of `_OUTCOME`. A removed word takes the white space after it along."""
+    content = np.frombuffer(text, np.uint8)
+    offsets = np.append(runs((content != 32) & ((content < 9) | (content > 13)))[0], len(text))
+    first, last, status = (field.to_numpy() for field in spans.flatten())
+    windows = np.arange(len(offsets) - min_words)
+    alike = _first_alike(RollingHash(_word_hashes(text)), min_words) if SELF_REPEAT in status else windows
+
+    def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(starts, minlength=len(offsets)) - np.bincount(ends, minlength=len(offsets))) > 0
+
+    def words_of(chosen: np.ndarray) -> np.ndarray:
+        return covered(windows[chosen], windows[chosen] + min_words)
+
+    def like_any_of(chosen: np.ndarray) -> np.ndarray:
+        return np.isin(alike, alike[covered(first[chosen], last[chosen] + 1)[windows]], kind="table")
+
+    # What other documents have of a window is known for one of its occurrences in this one, and holds for them all.
+    is_shared, is_copy = like_any_of(status != SELF_REPEAT), like_any_of(status == COPY)
+    is_twice, is_later = np.bincount(alike)[alike] > 1, is_copy | (alike != windows)
+    shared, twice = words_of(is_shared), words_of(is_twice)
+    removed = words_of(is_later) & ~words_of((is_shared | is_twice) & ~is_later)
+    cuts = [0, *offsets[np.column_stack(runs(removed)).ravel()], len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-    return kept, *runs(repeated), int(repeated.sum()), int(removed.sum())
+    return kept, list(zip(*runs(shared))), list(zip(*runs(twice))), int((shared | twice).sum()), int(removed.sum())

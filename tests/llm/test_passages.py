@@ -1,11 +1,11 @@
 """Repeated passages against a table of every window of words."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from lastleg.llm.passages import dedup_passages
+from lastleg.llm.passages import dedup_passages, find_anchors
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, corpus, in_any_order, with_clashing_columns
 
 
@@ -14,16 +14,21 @@ def _brute_force(texts, length):
     for doc_id, words in enumerate(texts):
         for start in range(len(words) - length + 1):
             places[tuple(words[start : start + length])].append((doc_id, start))
-    originals, copies = defaultdict(set), defaultdict(set)
+    originals, copies, shared, twice = (defaultdict(set) for _ in range(4))
     for found in places.values():
+        holders = Counter(doc_id for doc_id, _ in found)
         for number, (doc_id, start) in enumerate(found if len(found) > 1 else []):
-            (copies if number else originals)[doc_id].update(range(start, start + length))
-    return [(originals[n] | copies[n], copies[n] - originals[n]) for n in range(len(texts))]
+            words = range(start, start + length)
+            (copies if number else originals)[doc_id].update(words)
+            shared[doc_id].update(words if len(holders) > 1 else [])
+            twice[doc_id].update(words if holders[doc_id] > 1 else [])
+    return [(shared[n], twice[n], copies[n] - originals[n]) for n in range(len(texts))]
 
 
-@pytest.mark.parametrize(("length", "vocabulary", "group_size"), [(50, 500, 256), (50, 500, 3), (12, 2, 100)])
-def test_exactly_the_repeated_windows_are_found(spark, configure, length, vocabulary, group_size):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+@pytest.mark.parametrize(("length", "vocabulary", "block_size"), [(50, 500, 256), (50, 500, 3), (12, 2, 100)])
+def test_exactly_the_repeated_windows_are_found(spark, configure, length, vocabulary, block_size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17 if vocabulary > 2 else 170)
     draw = random.Random(19)
 
     def fresh(count):
@@ -37,13 +42,15 @@ def test_exactly_the_repeated_windows_are_found(spark, configure, length, vocabu
     for size in (length - 1, length):
         passage = fresh(size)
         texts += [["before", *passage], [*passage, "after"]]
+    texts += [shared[: 2 * length] * 2, shared[length:] + fresh(5) + shared[: 3 * length], *[texts[5]] * 30, texts[0]]
 
     documents = corpus(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
-    rows = sorted(dedup_passages(documents, length, group_size).collect())
-    for row, words, (repeated, removed) in zip(rows, texts, _brute_force(texts, length), strict=True):
-        assert {word for start, end in row.repeats for word in range(start, end)} == repeated
+    rows = sorted(dedup_passages(documents, length, block_size).collect())
+    for row, words, (elsewhere, twice, removed) in zip(rows, texts, _brute_force(texts, length), strict=True):
+        assert {word for start, end in row.repeats for word in range(start, end)} == elsewhere
+        assert {word for start, end in row.self_repeats for word in range(start, end)} == twice
         assert row.text.split() == [word for n, word in enumerate(words) if n not in removed]
-        assert (row.repeated_words, row.removed_words) == (len(repeated), len(removed))
+        assert (row.repeated_words, row.removed_words) == (len(elsewhere | twice), len(removed))
 
 
 def test_odd_rows_stay_as_they_are_and_a_very_long_copy_goes(spark):
@@ -52,10 +59,18 @@ def test_odd_rows_stay_as_they_are_and_a_very_long_copy_goes(spark):
     result = dedup_passages(documents)
     expected = [(*row, 0) for row in set(ODD_ROWS)] + [(950, "Ünï\nend", 120_000)]
 
-    assert result.columns == [*documents.columns, "repeats", "repeated_words", "removed_words"]
+    assert result.columns == [*documents.columns, "repeats", "self_repeats", "repeated_words", "removed_words"]
     found = result.where("spans = 'mine'").select("doc_id", "text", "removed_words")
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
+def test_a_million_repetitive_words_keep_a_handful_of_suffixes(spark):
+    documents = corpus(spark, [(1, "la " * 10**6), (2, "do re mi " * 333_333), (3, "la " * 60)])
+    assert find_anchors(documents.selectExpr("doc_id AS id", "0L AS digest", "text"), 50).count() < 12
+    rows = sorted(dedup_passages(documents).collect())
+    assert [len(row.text.split()) for row in rows] == [50, 52, 0]
+    assert [row.repeats for row in rows] == [[(0, 10**6)], [], [(0, 60)]]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_passages(corpus(spark, [])).collect() == []
