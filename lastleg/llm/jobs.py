@@ -73,15 +73,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the 20 other vectors of highest inner product, with components floored to 64ths."""
-
-    def quantize(component: Column) -> Column:
-        scaled = component.cast("double") * 64
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    vectors = vectors.select("vec_id", F.transform("embedding", quantize).alias("embedding"))
-    queries = vectors.where(F.col("vec_id") % 20 == 0)
-    return pivot_search.top_k(pivot_search.build_index(vectors), queries, k=20, skip_own_id=True)
+    # Spark's floor gives a long. A double that is too large for that is a whole number as it is.
+    quantized = "transform(embedding, x -> if(abs(x) < 1e14, double(floor(64D * x)), 64D * x)) AS embedding"
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").selectExpr("vec_id", quantized)
+    index = pivot_search.build_index(vectors, whole=True)
+    return pivot_search.top_k(index, vectors.where("vec_id % 20 = 0"), k=20, skip_own_id=True)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ by that key. By the triangle inequality, a query is at least as far from a vecto
 differ, and that caps the score of a whole annulus. A query first searches the shell that it lies in. Its k-th score
 there is a floor, and it then visits only the shells, and inside them only the annuli, whose cap reaches the floor.
 
-The range sort spreads a crowded pivot over many shells. Queries and vectors meet in blocks of fixed size, and only the
-pivots and a line for each shell are broadcast. How much is skipped depends on how clustered the vectors are.
+The sorted vectors are cut into tiles of equal size, and a shell is what one pivot has in one tile. A query travels once
+to each tile that it needs, however many shells it visits there. A tile with more visitors than vectors serves them in
+several lanes, so that even where the bounds spare nothing, every task gets as many of the one as of the other.
 """
 
 import math
@@ -15,96 +16,113 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.llm.annuli import HIGHEST, LOWEST, cap, distances, search_annuli, squares
+from lastleg.llm.batches import equal_runs
 from lastleg.llm.steps import stored, total_before
+from lastleg.operators.joins import broadcast_if_small
 
-_BLOCK = "shell long, pivot long, inner double, outer double, square double, ids binary, points binary"
-_SHELL_COMPONENTS = 2**23
+_BLOCK = "tile long, pivot long, inner double, outer double, square double, ids binary, points binary"
+_TILE_COMPONENTS = 2**23
 _BLOCK_VECTORS = 2048
 _BLOCK_QUERIES = 1024
-_ANNULUS_VECTORS = 256
 _PIVOT_PASSES = 8
-# Distances are rounded, so caps are raised by this share of the squared lengths in them.
-_SLACK = 1e-9
+_SAMPLES_PER_PIVOT = 32
+# Beyond so many tiles, consecutive ones share their shells. That bounds the list of shells, which is broadcast.
+_MOST_ZONES = 2**16
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`blocks` holds the sorted vectors. `shells` has the `pivot`, `inner` and `outer` radius of each run of them."""
+    """`blocks` holds the sorted vectors. `shells` has the `zone`, `pivot`, `inner` and `outer` radius of each run.
+
+    A zone is `zone_tiles` tiles of `tile_vectors` each.
+    """
 
     pivots: np.ndarray
     shells: dict[str, np.ndarray]
     blocks: DataFrame
+    tile_vectors: int
+    zone_tiles: int
     number_type: str
+    score_type: str
 
 
-def build_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 4096) -> PivotIndex:
+def build_index(
+    vectors: DataFrame, pivots: int | None = None, sample_size: int = 2**16, whole: bool = False
+) -> PivotIndex:
     """Index every row of `vec_id` and `embedding`. The pivots are k-means centres of at most `sample_size` of them.
 
-    Whole-numbered vectors are scored exactly, others in double precision. Short vectors are padded with zeros. A row
-    takes no part if its id, its vector or a component is null, if a component is not finite, or if a whole-numbered
-    vector's squared length needs over 63 bits. Of rows that share an id, the least vector counts.
+    By default their number is a quarter of the square root of the rows, as far as the sample allows. Integer vectors
+    are scored exactly, as are floating-point ones that are declared to hold `whole` numbers, however large. Others are
+    scored in double precision. Short vectors are padded with zeros. A row takes no part if its id, its vector or a
+    component is null, or if a component is not finite. Of rows that share an id, the least vector counts. Other columns
+    are ignored, and an empty table gives an index in which nothing is found.
     """
-    number_type = _number_type(vectors)
+    number_type, context = _number_type(vectors), vectors.sparkSession.sparkContext
     rows = stored(_usable(vectors, number_type))
-    count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-    sample = rows.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-    centres = _k_means(_matrix(sample, width).astype(float), pivots)
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
+    count, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    pivots = pivots or max(1, min(math.isqrt(count) // 4, sample_size // _SAMPLES_PER_PIVOT))
+    sample = rows.orderBy(F.xxhash64("id")).limit(min(sample_size, pivots * _SAMPLES_PER_PIVOT)).toArrow()
+    centres = _k_means(_matrix(sample["vector"].combine_chunks(), width).astype(float), pivots)
+    shared = context.broadcast(centres)
 
     def key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = _matrix(batch["vector"], width).astype(float)
-            distances = _distances(points, shared.value)
-            keys = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1), "square": _squares(points)}
-            yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **keys})
+        for block in (block for batch in batches for block in _chunks(batch, _BLOCK_VECTORS)):
+            points = _matrix(block["vector"], width).astype(float)
+            nearest = _nearest(points, shared.value)
+            keys = {"pivot": nearest, "distance": np.sqrt(squares(points - shared.value[nearest]))}
+            yield pa.record_batch({"id": block["id"], "vector": block["vector"], **keys})
 
     def to_block(members: pa.Table) -> pa.Table:
         block = members.sort_by("place").combine_chunks().to_batches()[0]
-        return pa.table(
-            {
-                "shell": block["shell"][:1],
-                "pivot": block["pivot"][:1],
-                "inner": block["distance"][:1],
-                "outer": block["distance"][-1:],
-                "square": [block["square"].to_numpy().max()],
-                "ids": [block["id"].to_numpy().tobytes()],
-                "points": [_matrix(block["vector"], width).tobytes()],
-            }
-        )
-
-    keyed = stored(rows.mapInArrow(key_rows, f"{rows.schema.toDDL()}, pivot long, distance double, square double"))
-    block = F.floor(F.col("place") / _BLOCK_VECTORS)
-    shell = F.col("pivot") * 2**32 + F.floor(block / math.ceil(_SHELL_COMPONENTS / width / _BLOCK_VECTORS))
+        points = _matrix(block["vector"], width)
+        extent = {"inner": block["distance"][:1], "outer": block["distance"][-1:], "square": [squares(points).max()]}
+        content = {"ids": [block["id"].to_numpy().tobytes()], "points": [points.tobytes()]}
+        return pa.table({"tile": block["tile"][:1], "pivot": block["pivot"][:1], **extent, **content})
+
+    keyed = stored(rows.mapInArrow(key_rows, f"{rows.schema.toDDL()}, pivot long, distance double"))
+    tile_vectors = math.ceil(min(_TILE_COMPONENTS / width, max(count / context.defaultParallelism, _BLOCK_VECTORS)))
     blocks = stored(
         total_before(keyed, ["pivot", "distance", "id"], F.lit(1), "place")
-        .withColumns({"shell": shell, "block": block})
-        .groupBy("shell", "block")
+        .selectExpr("*", f"place div {tile_vectors} AS tile", f"place % {tile_vectors} div {_BLOCK_VECTORS} AS block")
+        .groupBy("tile", "pivot", "block")
         .applyInArrow(to_block, _BLOCK)
     )
-    extent = [F.min(name).alias(name) for name in ("pivot", "inner")] + [F.max(n).alias(n) for n in ("outer", "square")]
-    shells = blocks.groupBy("shell").agg(*extent).toArrow().sort_by("shell")
-    return PivotIndex(centres, {name: shells[name].to_numpy() for name in shells.column_names}, blocks, number_type)
+    zone_tiles = max(1, math.ceil(count / tile_vectors / _MOST_ZONES))
+    extent = F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("square").alias("square")
+    listed = blocks.groupBy(F.expr(f"tile div {zone_tiles} AS zone"), "pivot").agg(*extent).toArrow()
+    listed = listed.sort_by([("zone", "ascending"), ("pivot", "ascending")])
+    shells = {name: listed[name].to_numpy() for name in listed.column_names}
+    return PivotIndex(centres, shells, blocks, tile_vectors, zone_tiles, number_type, "long" if whole else number_type)
 
 
-def top_k(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = False) -> DataFrame:
+def top_k(
+    index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = False, pairs_scored: Accumulator | None = None
+) -> DataFrame:
     """Each query's k highest inner products, or all if fewer: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries are rows like those indexed, of the same kind of number, and take no part for the same reasons. Ties go to
-    the smaller `vec_id`. With `skip_own_id`, a query does not find the vector that has its id.
+    the smaller `vec_id`. With `skip_own_id`, a query does not find the vector that has its id. The job fails only if a
+    score that it returns is too large for its type. `pairs_scored` counts the work that the bounds did not spare.
     """
     if _number_type(queries) != index.number_type:
         raise ValueError("queries and indexed vectors must both be whole-numbered, or neither")
     rows = stored(_usable(queries, index.number_type))
     tasks = math.ceil(rows.count() / _BLOCK_QUERIES) or 1
-    unbounded = rows.withColumn("floor", F.lit(None).cast(index.number_type))
-    at_home = stored(_best(_visit(index, unbounded.repartition(tasks), k, skip_own_id, home=True), k))
-    floors = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    elsewhere = _visit(index, rows.join(floors, "id", "left").repartition(tasks), k, skip_own_id, home=False)
-    return _best(elsewhere.unionByName(at_home.drop("rank")), k).select("query_id", "rank", "vec_id", "score")
+
+    def visit(asking: DataFrame, home: bool) -> DataFrame:
+        return _search(index, _route(index, asking.repartition(tasks), home), k, skip_own_id, pairs_scored)
+
+    at_home = stored(_best(visit(rows.withColumn("floor", F.lit(None).cast(index.score_type)), home=True), k))
+    floors = at_home.where(f"rank = {k} AND score != {LOWEST}").selectExpr("query_id AS id", "score AS floor")
+    best = _best(visit(rows.join(floors, "id", "left"), home=False).unionByName(at_home.drop("rank")), k)
+    limit = HIGHEST if index.score_type == "long" else "double('inf')"
+    overflow = "raise_error(concat('the score of vector ', vec_id, ' for query ', query_id, ' overflows'))"
+    return best.selectExpr("query_id", "rank", "vec_id", f"if(abs(score) < {limit}, score, {overflow}) AS score")
 
 
 def _number_type(vectors: DataFrame) -> str:
@@ -113,10 +131,9 @@ def _number_type(vectors: DataFrame) -> str:
 
 
 def _usable(vectors: DataFrame, number_type: str) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number_type}>"))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = F.col("id").isNotNull() & (square < (2.0**63 if number_type == "long" else math.inf))
-    return rows.toDF("id", "vector").where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = vectors.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS array<{number_type}>) AS vector")
+    usable = rows.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
@@ -125,115 +142,85 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def _visit(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool, home: bool) -> DataFrame:
-    """Send each query to its home shell, or else to every other that can reach its floor, and search there."""
+def _route(index: PivotIndex, queries: DataFrame, home: bool) -> DataFrame:
+    """Parties of queries for each `tile`, with the `pivots` of its shells and which of those each query `visits`."""
     shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.shells))
-    width = index.pivots.shape[1]
-    dtype, lowest = (np.int64, -(2**63)) if index.number_type == "long" else (np.float64, -math.inf)
+    width, lowest = index.pivots.shape[1], LOWEST if index.score_type == "long" else -math.inf
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots, shells = shared.value
         for block in (block for batch in batches for block in _chunks(batch, _BLOCK_QUERIES) if len(pivots)):
-            parts = {
-                "query_ids": block["id"].to_numpy(),
-                "queries": _matrix(block["vector"], width),
-                "floors": block["floor"].fill_null(lowest).to_numpy(),
-            }
-            for shell, chosen in _destinations(parts["queries"], parts["floors"], pivots, shells, home):
-                yield pa.record_batch({"shell": [shell]} | {n: [part[chosen].tobytes()] for n, part in parts.items()})
+            ids, asked, floors = block["id"].to_numpy(), _matrix(block["vector"], width), block["floor"]
+            parts = {"query_ids": ids, "queries": asked, "floors": floors.fill_null(lowest).to_numpy()}
+            rounded = floors.cast(pa.float64(), safe=False).fill_null(-math.inf).to_numpy()
+            for zone, own_pivots, visits in _destinations(asked, rounded, pivots, shells, home):
+                if (goes := visits.any(axis=1)).any():
+                    party = {name: [part[goes].tobytes()] for name, part in (parts | {"visits": visits}).items()}
+                    yield pa.record_batch({"zone": [zone], "size": [goes.sum()], "pivots": [own_pivots], **party})
+
+    schema = "zone long, size long, pivots array<long>, query_ids binary, queries binary, floors binary, visits binary"
+    tiles = f"explode(sequence(zone * {index.zone_tiles}, (zone + 1) * {index.zone_tiles} - 1)) AS tile"
+    return stored(queries.mapInArrow(route, schema)).selectExpr("* EXCEPT (zone)", tiles)
+
+
+def _search(
+    index: PivotIndex, parties: DataFrame, k: int, skip_own_id: bool, pairs_scored: Accumulator | None
+) -> DataFrame:
+    centres, width = parties.sparkSession.sparkContext.broadcast(index.pivots), index.pivots.shape[1]
+    number, score = (np.int64 if name == "long" else np.float64 for name in (index.number_type, index.score_type))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (one.to_pylist()[0] for batch in batches for one in _chunks(batch, 1)):
-            points, asked = (np.frombuffer(row[name], dtype).reshape(-1, width) for name in ("points", "queries"))
-            ids, query_ids = (np.frombuffer(row[name], np.int64) for name in ("ids", "query_ids"))
-            barred = query_ids[:, None] == ids if skip_own_id else np.zeros((len(asked), len(ids)), bool)
-            floors, pivot = np.frombuffer(row["floors"], dtype), shared.value[0][row["pivot"]]
-            askers, found, scores = search_annuli(asked, floors, points, ids, pivot, barred, k)
-            yield pa.record_batch({"query_id": query_ids[askers], "vec_id": found, "score": scores})
-
-    routed = queries.mapInArrow(route, "shell long, query_ids binary, queries binary, floors binary")
-    # A merge join holds a key's rows of its right side in memory. A shell is bounded, and its visitors are not.
-    meetings = routed.join(index.blocks.select("shell", "pivot", "ids", "points"), "shell")
-    return meetings.mapInArrow(search, f"query_id long, vec_id long, score {index.number_type}")
+            visits = np.frombuffer(row["visits"], bool).reshape(row["size"], -1)[:, row["pivots"].index(row["pivot"])]
+            if not visits.any():
+                continue
+            points, asked = (np.frombuffer(row[name], number).reshape(-1, width) for name in ("points", "queries"))
+            ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)[visits]
+            barred, floors = (query_ids[:, None] == ids) & skip_own_id, np.frombuffer(row["floors"], score)[visits]
+            hits = search_annuli(asked[visits], floors, points, ids, centres.value[row["pivot"]], barred, k)
+            if pairs_scored:
+                pairs_scored.add(hits.pairs_scored)
+            yield pa.record_batch({"query_id": query_ids[hits.askers], "vec_id": hits.ids, "score": hits.scores})
+
+    lanes = broadcast_if_small(parties.groupBy("tile").agg(F.expr(f"ceil(sum(size) / {index.tile_vectors}) AS lanes")))
+    visitors = parties.join(lanes, "tile").selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(query_ids), lanes) AS lane")
+    hosts = index.blocks.join(lanes, "tile")
+    hosts = hosts.selectExpr("tile", "pivot", "ids", "points", "explode(sequence(0L, lanes - 1)) AS lane")
+    # A merge join holds a key's rows of its right side in memory, and a tile is bounded.
+    meetings = visitors.join(hosts.hint("merge"), ["tile", "lane"]).where("array_contains(pivots, pivot)")
+    return meetings.mapInArrow(search, f"query_id long, vec_id long, score {index.score_type}")
 
 
 def _destinations(
     queries: np.ndarray, floors: np.ndarray, pivots: np.ndarray, shells: dict[str, np.ndarray], home: bool
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shell that some query has to visit, with those that do."""
-    reaches, squares = _distances(queries, pivots), _squares(queries)
-    nearest = np.where(np.isin(np.arange(len(pivots)), shells["pivot"]), reaches, np.inf).argmin(axis=1)
-    housed = np.zeros(len(queries), bool)
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each zone, the pivots of its shells, and which queries visit which: their home, or else all others in reach."""
+    reaches, lengths = distances(queries, pivots), squares(queries)[:, None]
+    occupied = np.unique(shells["pivot"])
+    nearest, housed = occupied[reaches[:, occupied].argmin(axis=1), None], np.zeros((len(queries), 1), bool)
     is_outermost = np.diff(shells["pivot"], append=-1) != 0
-    for shell, pivot, inner, outer, square, is_last in zip(*shells.values(), is_outermost):
-        at_home = ~housed & (nearest == pivot) & (is_last | (reaches[:, pivot] <= outer))
-        housed |= at_home
-        chosen = at_home if home else ~at_home & (_cap(squares, reaches[:, pivot], inner, outer, square) >= floors)
-        if chosen.any():
-            yield shell, chosen
-
-
-def search_annuli(
-    queries: np.ndarray,
-    floors: np.ndarray,
-    points: np.ndarray,
-    ids: np.ndarray,
-    pivot: np.ndarray,
-    barred: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, ...]:
-    """The query numbers, ids and scores of each query's best k points that reach its floor and are not barred.
-
-    The points are sorted by distance from the pivot. Each query takes the annuli from the highest cap down, raising its
-    floor as it goes, and stops at the first whose cap is below it.
-    """
-    starts = np.arange(0, len(points), _ANNULUS_VECTORS)
-    radii, query_squares, squares = _distances(points, pivot[None])[:, 0], _squares(queries), _squares(points)
-    inner, outer = np.minimum.reduceat(radii, starts), np.maximum.reduceat(radii, starts)
-    reach = _distances(queries, pivot[None])
-    caps = _cap(query_squares[:, None], reach, inner, outer, np.maximum.reduceat(squares, starts))
-    # Floating point multiplies much faster, and is exact for whole numbers while no sum can pass 2**53.
-    if math.sqrt(query_squares.max()) * math.sqrt(squares.max()) < 2**52:
-        queries, points = queries.astype(float), points.astype(float)
-
-    floors, everyone = floors.copy(), np.arange(len(queries))
-    best = everyone[:0], ids[:0], floors[:0]
-    for next_annulus in np.argsort(-caps, axis=1).T:
-        going_on = caps[everyone, next_annulus] >= floors
-        if not going_on.any():
-            break
-        hits = [best]
-        for annulus in np.unique(next_annulus[going_on]):
-            askers = np.flatnonzero(going_on & (next_annulus == annulus))
-            ring = slice(starts[annulus], starts[annulus] + _ANNULUS_VECTORS)
-            scores = (queries[askers] @ points[ring].T).astype(floors.dtype)
-            rows, columns = np.nonzero((scores >= floors[askers, None]) & ~barred[askers, ring])
-            hits.append((askers[rows], ids[ring][columns], scores[rows, columns]))
-        askers, found, scores = (np.concatenate(part) for part in zip(*hits))
-        order = np.lexsort((found, -scores, askers))
-        place = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
-        floors[askers[order[place == k - 1]]] = scores[order[place == k - 1]]
-        best = tuple(part[order[place < k]] for part in (askers, found, scores))
-    return best
-
-
-def _cap(
-    query_square: ArrayLike, reach: ArrayLike, inner: ArrayLike, outer: ArrayLike, square: ArrayLike
-) -> np.ndarray:
-    """The highest inner product with any vector of at most that squared length in an annulus around the pivot."""
-    gap = np.maximum(np.maximum(inner - reach, reach - outer), 0)
-    lengths = np.sqrt(query_square) * np.sqrt(square)
-    return np.minimum((query_square + square - gap**2) / 2, lengths) + _SLACK * (query_square + square + reach**2)
+    for rows in equal_runs(shells["zone"]):
+        own, inner, outer, square = (shells[name][rows] for name in ("pivot", "inner", "outer", "square"))
+        at_home = ~housed & (nearest == own) & (is_outermost[rows] | (reaches[:, own] <= outer))
+        housed |= at_home.any(axis=1, keepdims=True)
+        in_reach = cap(lengths, reaches[:, own], inner, outer, square) >= floors[:, None]
+        yield shells["zone"][rows.start], own, at_home if home else ~at_home & in_reach
 
 
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
+    # Any point will do for a pivot, so keep them where their squares are finite.
+    sample = sample.clip(-(2.0**200), 2.0**200)
     centres = np.unique(sample[:count], axis=0)
     for _ in range(_PIVOT_PASSES if len(sample) else 0):
-        nearest = _distances(sample, centres).argmin(axis=1)
+        nearest = _nearest(sample, centres)
         centres = np.stack([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
     return centres
 
 
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return (squares(pivots) - 2 * points @ pivots.T).argmin(axis=1)
+
+
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows of one width. Beyond the widest indexed vector, a query's components add nothing."""
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
@@ -242,13 +229,5 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return rows[:, :width]
 
 
-def _squares(points: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", points, points, dtype=float)
-
-
-def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.stack([_squares(points - pivot) for pivot in pivots], axis=1))
-
-
 def _chunks(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, len(batch), rows))

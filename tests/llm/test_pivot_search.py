@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lastleg.llm import jobs, pivot_search
-from lastleg.llm.pivot_search import build_index, search_annuli, top_k
+from lastleg.llm.annuli import LOWEST, search_annuli
+from lastleg.llm.pivot_search import build_index, top_k
 
 
 def _vectors(spark, rows, kind="long"):
@@ -21,9 +23,12 @@ def _brute_force(vectors, query_ids, k):
     return sorted(hits)
 
 
-def test_clusters_ties_and_a_crowd_of_copies_are_searched_exactly(spark, monkeypatch):
+@pytest.mark.parametrize("tile_vectors", [600, 30])
+def test_clusters_ties_and_a_crowd_of_copies_are_searched_exactly(spark, monkeypatch, tile_vectors):
     monkeypatch.setattr(pivot_search, "_BLOCK_VECTORS", 300)
-    monkeypatch.setattr(pivot_search, "_SHELL_COMPONENTS", 600 * 6)
+    monkeypatch.setattr(pivot_search, "_TILE_COMPONENTS", tile_vectors * 6)
+    monkeypatch.setattr(pivot_search, "_BLOCK_QUERIES", 40)
+    monkeypatch.setattr(pivot_search, "_MOST_ZONES", 20)
     draw = np.random.default_rng(4)
     centres = draw.integers(-60, 60, (12, 6))
     points = centres[draw.integers(12, size=3000)] + draw.integers(-3, 4, (3000, 6))
@@ -34,15 +39,13 @@ def test_clusters_ties_and_a_crowd_of_copies_are_searched_exactly(spark, monkeyp
     assert sorted(map(tuple, found.collect())) == _brute_force(vectors, range(0, 3000, 20), 7)
 
 
-def test_bounds_spare_most_shells_of_clustered_vectors(spark):
+def test_bounds_spare_most_pairs_of_clustered_vectors(spark):
     draw = np.random.default_rng(5)
     points = np.repeat(np.eye(16), 60, axis=0) + draw.normal(0, 0.02, (960, 16))
     table = _vectors(spark, enumerate(points.tolist()), "double")
-    index, queries = build_index(table), points[::40]
-    best = np.sort(queries @ points.T)[:, :-6:-1]
-    visits = pivot_search._destinations(queries, best[:, -1], index.pivots, index.shells, home=False)
-    assert sum(chosen.sum() for _, chosen in visits) < 0.25 * len(queries) * len(index.shells["shell"])
-    found = top_k(index, table.where("vec_id % 40 = 0"), 5).orderBy("query_id", "rank").collect()
+    best, scored = np.sort(points[::40] @ points.T)[:, :-6:-1], spark.sparkContext.accumulator(0)
+    found = sorted(top_k(build_index(table, pivots=32), table.where("vec_id % 40 = 0"), 5, pairs_scored=scored).collect())
+    assert 0 < scored.value < 0.25 * 24 * 960
     assert [row.score for row in found] == pytest.approx(best.ravel())
 
 
@@ -51,19 +54,34 @@ def test_stopping_between_annuli_loses_nothing():
     points, pivot = draw.integers(-40, 40, (2000, 2)), np.array([35.0, 35.0])
     points = points[np.argsort(np.linalg.norm(points - pivot, axis=1))]
     ids, queries = draw.permutation(2000), points[::50]
-    askers, found, _ = search_annuli(queries, np.full(40, -(2**63)), points, ids, pivot, np.zeros((40, 2000), bool), 9)
+    hits = search_annuli(queries, np.full(40, LOWEST), points, ids, pivot, np.zeros((40, 2000), bool), 9)
     for number, query in enumerate(queries):
-        assert found[askers == number].tolist() == ids[np.lexsort((ids, -(points @ query)))][:9].tolist()
+        assert hits.ids[hits.askers == number].tolist() == ids[np.lexsort((ids, -(points @ query)))][:9].tolist()
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
-    usable = {0: [0.5, -0.26], 20: [0.01, 1.0], 1: [0.5], 2: [], 3: [-0.001, 2.0]}
-    odd = [(40, None), (60, [1.0, None]), (4, [math.nan, 1.0]), (5, [math.inf]), (6, [1e30]), (None, [1.0])]
+    usable = {0: [0.5, -0.26], 20: [0.01, 1.0], 1: [0.5], 2: [], 3: [-0.001, 2.0], 6: [1e8, 0.0]}
+    odd = [(40, None), (60, [1.0, None]), (4, [math.nan, 1.0]), (5, [math.inf]), (None, [1.0])]
     table = _vectors(spark, [*usable.items(), *odd, (3, usable[3])], "float")
     table.selectExpr("*", "1 AS id", "2 AS score", "3 AS pivot").write.parquet(f"{tmp_path}/embeddings.parquet")
     whole = {n: [math.floor(64 * x) for x in vector] for n, vector in usable.items()}
     assert sorted(map(tuple, jobs.nearest_vectors(spark, str(tmp_path)).collect())) == _brute_force(whole, [0, 20], 20)
 
 
+def test_vectors_of_any_size_take_part_and_only_a_returned_score_can_overflow(spark):
+    huge = 2**100
+    vectors = {0: [1, 1], 1: [2**61 + 2**10, 1], 2: [huge, -huge], 3: [-huge, 0], 4: [2, 3], 5: [-(2**600), 1], 6: [-1]}
+    table = _vectors(spark, [(n, list(map(float, vector))) for n, vector in vectors.items()], "double")
+    index, query = build_index(table, whole=True), table.where("vec_id = 0")
+    assert sorted(map(tuple, top_k(index, query, 4, skip_own_id=True).collect())) == _brute_force(vectors, [0], 4)
+    with pytest.raises(SparkRuntimeException, match="vector 3 for query 0 overflows"):
+        top_k(index, query, 5, skip_own_id=True).collect()
+
+
+def test_the_pivots_grow_with_the_vectors(spark):
+    grid = spark.range(40_000).selectExpr("id AS vec_id", "array(id % 200, id div 200) AS embedding")
+    assert [len(build_index(grid.where(f"vec_id < {count}")).pivots) for count in (400, 40_000)] == [5, 50]
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert top_k(build_index(_vectors(spark, [])), _vectors(spark, [(1, [2, 3])]), 3).collect() == []
