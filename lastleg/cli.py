@@ -1,4 +1,4 @@
-"""The command line: `list` the plans, run one, `refresh` a warehouse, query it in `sql` or `clean` a table."""
+"""The command line: `list` the plans and run one, or work on a warehouse folder with one command for each job."""
 
 import argparse
 import inspect
@@ -10,9 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.catalog import Plan, all_plans, plans_by_topic
-from lastleg.maintenance.refresh import SUMMARIES, full_refresh
+from lastleg.maintenance.corrections import refresh_with_merged_ids
+from lastleg.maintenance.erasure import UnfinishedErasure, erase_inactive_requestors
+from lastleg.maintenance.export import export_summaries
+from lastleg.maintenance.refresh import SUMMARIES, full_refresh, load_staging, stored_counts
+from lastleg.maintenance.revisions import append_loads, withdraw_load
 from lastleg.maintenance.warehouse import clean_up, register_views
-from lastleg.schema import EVENTS, Rules
+from lastleg.schema import EVENTS, FEED, Rules
 from lastleg.session import get_session
 from lastleg.sources.dataset import read_parquet
 
@@ -32,16 +36,51 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(save)
         else:
             result.show(show, truncate=job is not _clean and 40)
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, UnfinishedErasure) as error:
         raise SystemExit(f"lastleg: {error}") from error
 
 
 def _refresh(
-    spark: SparkSession, output: str, uploads: str | None, log: str | None, only: str | None, rules: str, strict: bool
+    spark: SparkSession,
+    output: str,
+    uploads: str | None,
+    log: str | None,
+    only: str | None,
+    rules: str,
+    strict: bool,
+    merge_ids: bool,
 ) -> DataFrame:
     """Load new CSV exports, rebuild the summaries and the top ten, and count what is stored."""
     opening_log = read_parquet(spark, log, EVENTS) if log else None
-    return full_refresh(spark, uploads, output, opening_log, [only] if only else SUMMARIES, Rules(rules), strict)
+    if not merge_ids:
+        return full_refresh(spark, uploads, output, opening_log, [only] if only else SUMMARIES, Rules(rules), strict)
+    if only or strict or Rules(rules) is not Rules.CODED:
+        raise ValueError("--merge-ids rebuilds both summaries under the coded rules, and takes no other choice")
+    refresh_with_merged_ids(load_staging(spark, uploads, output, opening_log).events(), output)
+    return stored_counts(spark, output)
+
+
+def _append(spark: SparkSession, output: str, feed: str) -> DataFrame:
+    """Append the new loads of a feed to the log, and update the summary groups that each affects."""
+    append_loads(read_parquet(spark, feed, FEED), output)
+    return stored_counts(spark, output)
+
+
+def _withdraw(spark: SparkSession, output: str, load_no: int) -> DataFrame:
+    """Take a load back out of the log and the summaries, for good."""
+    withdraw_load(spark, output, load_no)
+    return stored_counts(spark, output)
+
+
+def _erase(spark: SparkSession, output: str, cutoff: date) -> DataFrame:
+    """Erase the customers who have no event from the cutoff day on. Fails while any old folder still names one."""
+    erased = erase_inactive_requestors(spark, output, cutoff)
+    return spark.sql(f"SELECT {erased.customers} AS erased_customers, {erased.rows} AS cleared_rows")
+
+
+def _export(spark: SparkSession, output: str, export: str | None) -> DataFrame:
+    """Export the published summaries as CSV files, and count the rows that were exported and set aside."""
+    return export_summaries(spark, output, export or output).groupBy("table_name", "exported").count()
 
 
 def _sql(spark: SparkSession, output: str, query: str) -> DataFrame:
@@ -50,9 +89,10 @@ def _sql(spark: SparkSession, output: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def _clean(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a stored table as just its live rows, and list the folders that can then be removed."""
-    return spark.createDataFrame([(folder,) for folder in clean_up(spark, table).left], "superseded_folder string")
+def _clean(spark: SparkSession, table: str, merge: bool) -> DataFrame:
+    """List the superseded folders of a stored table, which can be removed, with their rows and bytes."""
+    left = [(folder, held.rows, held.size) for folder, held in clean_up(spark, table, merge).left.items()]
+    return spark.createDataFrame(left, "superseded_folder string, rows long, bytes long")
 
 
 def _list_plans() -> None:
@@ -64,7 +104,8 @@ def _list_plans() -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastleg", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="{list,refresh,sql,clean,<plan>}")
+    names = "{list,refresh,append,withdraw,erase,export,sql,clean,<plan>}"
+    commands = parser.add_subparsers(required=True, metavar=names)
     commands.add_parser("list").set_defaults(job=None)
 
     def add_job(name: str, job: Plan) -> argparse.ArgumentParser:
@@ -74,17 +115,26 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
         return command
 
-    refresh = add_job("refresh", _refresh)
-    refresh.add_argument("output", help="the folder of the stored tables")
+    def on_warehouse(name: str, job: Plan) -> argparse.ArgumentParser:
+        command = add_job(name, job)
+        command.add_argument("output", help="the folder of the stored tables")
+        return command
+
+    refresh = on_warehouse("refresh", _refresh)
     refresh.add_argument("--uploads", metavar="FOLDER", help="the CSV exports to load")
     refresh.add_argument("--log", metavar="PARQUET", help="an existing log with which the staging table starts")
     refresh.add_argument("--only", choices=SUMMARIES, help="rebuild just this summary")
     refresh.add_argument("--rules", choices=[rules.value for rules in Rules], default=Rules.CODED.value)
     refresh.add_argument("--strict", action="store_true", help="fail on orders without a month")
-    sql = add_job("sql", _sql)
-    sql.add_argument("output", help="the folder of the stored tables")
-    sql.add_argument("query")
-    add_job("clean", _clean).add_argument("table", help="the folder of one stored table")
+    refresh.add_argument("--merge-ids", action="store_true", help="take ids that differ in case or accents as one")
+    on_warehouse("append", _append).add_argument("feed", help="the Parquet table of arrivals")
+    on_warehouse("withdraw", _withdraw).add_argument("load_no", type=int)
+    on_warehouse("erase", _erase).add_argument("cutoff", type=date.fromisoformat, help="a day such as 2024-12-21")
+    on_warehouse("export", _export).add_argument("--export", metavar="FOLDER", help="by default the warehouse")
+    on_warehouse("sql", _sql).add_argument("query")
+    clean = add_job("clean", _clean)
+    clean.add_argument("table", help="the folder of one stored table")
+    clean.add_argument("--merge", action="store_true", help="first rewrite the live rows, which supersedes all files")
     for name, plan in all_plans().items():
         _add_parameters(add_job(name, plan), plan)
     return parser

@@ -1,63 +1,15 @@
-"""Changing the past: withdrawing a faulty load, merging the spellings of ids, and erasing customers."""
+"""Merging the spellings of ids, as a store that ignores case and accents would."""
 
-import logging
-from dataclasses import dataclass
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.clock import midnight
 from lastleg.functions.text import fold_any_script, is_not_blank
-from lastleg.maintenance.incremental import PartnerSummary, RequestorSummary
-from lastleg.maintenance.refresh import (
-    REQUESTOR_SUMMARY,
-    TOP_REQUESTORS,
-    refresh_delivery_statistics,
-    refresh_requestor_statistics,
-    table_path,
-)
-from lastleg.maintenance.staging import StagingLog
-from lastleg.maintenance.warehouse import both_summaries, publish, published_folder, retired_folders
+from lastleg.maintenance.refresh import refresh_delivery_statistics, refresh_requestor_statistics
+from lastleg.maintenance.warehouse import both_summaries
 from lastleg.operators.joins import look_up
-from lastleg.schema import EVENT_COLUMNS, ID_WIDTHS, Rules
-from lastleg.sources.files import Location
+from lastleg.schema import ID_WIDTHS
 from lastleg.sources.scratch import materialize, scratch_scope
-from lastleg.sources.table import Batch, Table, store
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Erasure:
-    """How many customers and staging rows were erased, and the folders of earlier runs that may still name some."""
-
-    customers: int
-    rows: int
-    left: list[str]
-
-
-def withdraw_load(spark: SparkSession, output: str, load_no: int) -> DataFrame:
-    """Take one load back out of the staging log, and return `both_summaries` as if it had never come.
-
-    The summaries are first stored if they are behind the log, and then corrected in just the groups that the load
-    affects. The log changes last, so a rerun after a stop still finds the load's rows. An unknown or withdrawn load
-    changes nothing.
-    """
-    staging = StagingLog(spark, output)
-    partners = PartnerSummary(spark, f"{output}/corrected_delivery_statistics", Rules.CODED)
-    requestors = RequestorSummary(spark, f"{output}/corrected_requestor_statistics")
-    revision, is_held = staging.revision(), staging.holds_load(load_no)
-    of_load = F.col("load_no").eqNullSafe(load_no)
-    withdrawn, remaining = (staging.read().where(rows).select(*EVENT_COLUMNS) for rows in (of_load, ~of_load))
-    for summary in (partners, requestors):
-        with scratch_scope():
-            summary.rebuild(staging.events(), Batch("staging", revision))
-            if is_held:
-                summary.withdraw(withdrawn, remaining, Batch(f"withdrawal of load {load_no}", revision))
-    if is_held:
-        staging.withdraw_load(load_no)
-    return both_summaries(partners.read(), requestors.read())
+from lastleg.sources.table import store
 
 
 def refresh_with_merged_ids(events: DataFrame, output: str) -> DataFrame:
@@ -89,47 +41,3 @@ def respellings(events: DataFrame) -> DataFrame:
     ids = spellings.groupBy("column_name", "folded").agg(commonest, F.count("*").alias("spellings"))
     merged = look_up(spellings, ids.where(F.col("spellings") > 1), ["column_name", "folded"])
     return merged.where(F.col("spelling") != F.col("kept")).select("column_name", "spelling", "kept")
-
-
-def erase_inactive_requestors(spark: SparkSession, output: str, cutoff: date) -> Erasure:
-    """Erase each customer who has no event from the cutoff day on. Case and padding do not tell customers apart.
-
-    Their events stay without a requestor, so no partner figure changes, and their rows leave the requestor summary,
-    its published copy, its undated rows and its top list. Refused CSV lines were never loaded, and are not searched.
-    The log changes last, so a rerun after a stop still knows whom to erase. Older versions that this run wrote are
-    removed; those of earlier runs are reported, and must go to finish the erasure.
-    """
-    staging = StagingLog(spark, output)
-    summaries = [table_path(output, REQUESTOR_SUMMARY, rules) for rules in Rules]
-    tops = [table_path(output, TOP_REQUESTORS, rules) for rules in Rules]
-    tables = [Table(spark, path) for path in (*summaries, *(f"{path}_undated" for path in summaries), *tops)]
-    with scratch_scope():
-        erased = materialize(_inactive_ids(staging.events(), cutoff))
-        customers, rows = erased.agg(F.count_distinct("customer"), F.coalesce(F.sum("rows"), F.lit(0))).first()
-        ids = erased.select("requestor_id", F.lit(True).alias("is_erased"))
-        if customers:
-            for table in filter(Table.exists, tables):
-                table.replace(look_up(table.read(), ids, ["requestor_id"], "left_anti"))
-            if Location(spark, published_folder(output, REQUESTOR_SUMMARY)).exists():
-                publish(Table(spark, f"{output}/{REQUESTOR_SUMMARY}").read(), output, REQUESTOR_SUMMARY)
-            cleared = F.when(F.col("is_erased").isNull(), F.col("requestor_id"))
-            staging.rewrite(look_up(staging.read(), ids, ["requestor_id"]).withColumn("requestor_id", cleared))
-    left = retired_folders(spark, output, REQUESTOR_SUMMARY)
-    for table in (*tables, Table(spark, staging.path)):
-        table.discard_superseded()
-        left += table.superseded()
-    logger.info("erased %d customer(s) from %d row(s)", customers, rows)
-    if left:
-        logger.warning("remove these folders of earlier runs to finish the erasure: %s", ", ".join(left))
-    return Erasure(customers, rows, left)
-
-
-def _inactive_ids(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each `requestor_id` of an inactive `customer`, with its number of `rows`."""
-    ids = materialize(
-        events.where(is_not_blank("requestor_id"))
-        .groupBy("requestor_id")
-        .agg(F.count("*").alias("rows"), F.max("event_ts").alias("last_seen"))
-        .withColumn("customer", F.lower(F.trim("requestor_id")))
-    )
-    return ids.join(ids.where(F.col("last_seen") >= midnight(cutoff)).select("customer"), "customer", "left_anti")

@@ -2,15 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lastleg.operators.events import order_events
-from lastleg.operators.joins import KeySet, having_keys
+from lastleg.operators.joins import KeySet
 from lastleg.sources.periods import PERIOD, Periods, read_around
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import Batch, Table
 
 
 class EventHistory:
-    """The batches a job has finished, on top of an optional log that is read where it lies.
+    """The batches a job has finished.
 
     They are partitioned by `period`, if there is one, and sorted by the `key` that they are looked up with.
 
@@ -25,12 +24,10 @@ class EventHistory:
         path: str,
         period: Column | None = None,
         key: str = "order_id",
-        opening_log: DataFrame | None = None,
         max_batches: int = 16,
     ):
         self._layout = {} if period is None else {PERIOD: period}
         self._table = Table(spark, path, list(self._layout), [key])
-        self._opening_log = opening_log
         self._max_batches = max_batches
 
     def has_recorded(self, batch: Batch) -> bool:
@@ -42,19 +39,11 @@ class EventHistory:
 
     def matching(self, wanted: DataFrame, periods: Periods = None) -> DataFrame:
         """The earlier events, of the given periods, that agree with some row of `wanted` in all of its columns."""
-        keys, earlier = KeySet(wanted), self._opening_log
-        if self._table.exists():
-            recorded = read_around(self._table, keys.keys, periods).drop(PERIOD)
-            earlier = recorded if earlier is None else earlier.unionByName(recorded)
-        return materialize(keys.among(earlier))
+        keys = KeySet(wanted)
+        return materialize(keys.among(read_around(self._table, keys.keys, periods).drop(PERIOD)))
 
     def with_earlier(self, arrived: DataFrame, wanted: DataFrame, periods: Periods = None) -> DataFrame:
         """A batch's events together with the `matching` earlier ones, if there is a history yet."""
-        if self._opening_log is None and not self._table.exists():
+        if not self._table.exists():
             return arrived
         return arrived.unionByName(self.matching(wanted, periods))
-
-
-def events_continued_by(feed: DataFrame, log: DataFrame) -> DataFrame:
-    """The log's events of the orders in a feed. As the opening log, they spare each load a scan of the whole."""
-    return materialize(having_keys(log, order_events(feed).select("order_id")))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.functions.clock import calendar_period
-from lastleg.maintenance.history import EventHistory, events_continued_by
+from lastleg.maintenance.history import EventHistory
 from lastleg.maintenance.staging import OPENING_LOG, feed_loads
 from lastleg.operators.events import order_events, timed_events, with_catalog_entry
 from lastleg.operators.funnel import DELIVERY_FUNNEL, funnel_events
-from lastleg.operators.joins import having_keys, join_null_safe
+from lastleg.operators.joins import join_null_safe
 from lastleg.operators.keys import require_key
 from lastleg.operators.orders import ORDER_KEY, combine_progress, facts_from_progress, order_progress
 from lastleg.operators.partner_summary import add_tallies, partner_tallies, tally_changes, with_published_columns
@@ -83,39 +83,23 @@ class PartnerSummary:
 
     A batch adds what its orders contribute now and takes away what they contributed before. Only the groups
     that those orders touch are written, and none of their other orders is looked at.
-
-    Pass the `opening_log` to have it read in place rather than copied into the job's history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules, opening_log: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, rules: Rules):
         self._rules = rules
-        self._reads_log_in_place = opening_log is not None
         self._summary = KeyedTable(spark, path, PARTNER_KEY, period=month_period())
-        period = None if self._reads_log_in_place else day_period("event_ts")
-        self._history = EventHistory(spark, f"{path}_events", period, opening_log=opening_log)
+        self._history = EventHistory(spark, f"{path}_events", day_period("event_ts"))
 
     def read(self) -> DataFrame:
         return self._summary.read().select(DELIVERY_STATISTICS.names)
 
     def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
         if not self._summary.exists():
-            self.rebuild(events, batch)
+            self._summary.replace(self._published(partner_tallies(events, self._rules)), batch)
         elif not self._summary.has_applied(batch):
             earlier = self._history.matching(order_events(events).select("order_id"), days)
             self._add(tally_changes(earlier, events, self._rules), batch)
-        if not (batch == OPENING_LOG and self._reads_log_in_place):
-            self._history.record(events, batch)
-
-    def rebuild(self, events: DataFrame, batch: Batch) -> None:
-        """Make the summary that of just these events. They are not added to the history."""
-        if not self._summary.has_applied(batch):
-            self._summary.replace(self._published(partner_tallies(events, self._rules)), batch)
-
-    def withdraw(self, events: DataFrame, remaining: DataFrame, batch: Batch) -> None:
-        """Take some of the events of a `rebuild` out again, given the others."""
-        if not self._summary.has_applied(batch):
-            added = tally_changes(events_continued_by(events, remaining), events, self._rules)
-            self._add(added.withColumns({name: -F.col(name) for name in added.drop(*PARTNER_KEY).columns}), batch)
+        self._history.record(events, batch)
 
     def _add(self, change: DataFrame, batch: Batch) -> None:
         change = materialize(change)
@@ -144,26 +128,14 @@ class RequestorSummary:
 
     def apply(self, events: DataFrame, batch: Batch, days: Days = None) -> None:
         if not self._orders.exists():
-            self.rebuild(events, batch)
+            orders = materialize(_with_month(order_progress(events)))
+            self._summary.replace(_checked_summary(orders), batch)
+            self._orders.replace(orders, batch)
         elif not self._orders.has_applied(batch):
             before = materialize(self._orders.matching(events.select(*ORDER_KEY), months_of(days)))
             views = before.unionByName(order_progress(events), allowMissingColumns=True)
             self._revise(before, combine_progress(views), batch)
 
-    def rebuild(self, events: DataFrame, batch: Batch) -> None:
-        """Make the summary that of just these events."""
-        if not self._orders.has_applied(batch):
-            orders = materialize(_with_month(order_progress(events)))
-            self._summary.replace(_checked_summary(orders), batch)
-            self._orders.replace(orders, batch)
-
-    def withdraw(self, events: DataFrame, remaining: DataFrame, batch: Batch) -> None:
-        """Take some events out again, given the others."""
-        if not self._orders.has_applied(batch):
-            orders = events.select(*ORDER_KEY)
-            before = materialize(self._orders.matching(orders))
-            self._revise(before, order_progress(having_keys(remaining, orders)), batch)
-
     def _revise(self, before: DataFrame, progress: DataFrame, batch: Batch) -> None:
         """Put the new progress of some orders in place of their stored rows."""
         changed = materialize(_with_month(progress))

@@ -1,13 +1,13 @@
-"""Rebuilding the stored summaries from the whole staging log. A rerun leaves the same tables."""
+"""Rebuilding the published summaries from the whole staging log. A rerun leaves the same tables."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.maintenance.staging import StagingLog
@@ -15,7 +15,8 @@ from lastleg.operators.keys import require_key
 from lastleg.operators.orders import order_facts
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.requestor_summary import dated, summarise_orders, top_requestors
-from lastleg.schema import REQUESTOR_KEY, Rules
+from lastleg.schema import DELIVERY_STATISTICS, REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules
+from lastleg.sources.published import PublishedSummary, Volume
 from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Table
 
@@ -25,60 +26,112 @@ PARTNER_SUMMARY = "delivery_statistics"
 REQUESTOR_SUMMARY = "requestor_statistics"
 SUMMARIES = (PARTNER_SUMMARY, REQUESTOR_SUMMARY)
 TOP_REQUESTORS = "top_requestors"
+NO_MONTH = 0
+
+_SCHEMAS = {PARTNER_SUMMARY: DELIVERY_STATISTICS, REQUESTOR_SUMMARY: REQUESTOR_STATISTICS}
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a refresh left: the stored rows, their number, and how many more were set aside."""
+    """What a refresh left: the published rows, how many it wrote, and how many more it set aside.
+
+    `freed` is what it replaced and removed. `left` is what earlier runs wrote, which waits for its owner to remove it.
+    """
 
     rows: DataFrame
     groups: int
-    set_aside: int = 0
+    set_aside: int
+    freed: Volume
+    left: Volume
+
 
+def table_name(name: str, rules: Rules) -> str:
+    """Each set of rules has tables of its own, so that their figures are never mixed."""
+    return name if rules is Rules.CODED else f"{name}_{rules.value}"
 
-def table_path(output: str, name: str, rules: Rules) -> str:
-    """Where a table lies. Each set of rules has tables of its own, so that their figures are never mixed."""
-    return f"{output}/{name}" if rules is Rules.CODED else f"{output}/{name}_{rules.value}"
 
+def summary_table(spark: SparkSession, output: str, name: str, rules: Rules = Rules.CODED) -> PublishedSummary:
+    """The one stored copy of a summary. Refreshes, loads, backfills, withdrawals and erasures all change this."""
+    return PublishedSummary(spark, output, table_name(name, rules), _SCHEMAS[name])
 
-def partner_table(spark: SparkSession, output: str, rules: Rules = Rules.CODED) -> Table:
-    """The stored partner summary. It has a folder per month, so one month can be read or replaced alone."""
-    return Table(spark, table_path(output, PARTNER_SUMMARY, rules), partition_by=["year_of_order", "month_of_order"])
 
+def undated_table(spark: SparkSession, output: str, rules: Rules = Rules.CODED) -> Table:
+    """The rows of the requestor summary that were set aside for having no month."""
+    return Table(spark, f"{output}/{table_name(REQUESTOR_SUMMARY, rules)}_undated")
 
-def refresh_delivery_statistics(events: DataFrame, output: str, rules: Rules = Rules.CODED) -> Refresh:
-    """Replace the stored partner summary."""
-    table = partner_table(events.sparkSession, output, rules)
+
+def refresh_delivery_statistics(
+    events: DataFrame, output: str, rules: Rules = Rules.CODED, basis: str | None = None
+) -> Refresh:
+    """Replace the partner summary. If the events are the staging log's, `basis` is its state."""
     with scratch_scope():
-        table.replace(delivery_statistics(events, rules))
-    # The count comes from the footers of the files.
-    return _report(table, table.read().count())
+        return publish_partners(delivery_statistics(events, rules), output, rules, basis=basis)
 
 
 def refresh_requestor_statistics(
-    events: DataFrame, output: str, rules: Rules = Rules.CODED, strict: bool = False, same_id: Column | None = None
+    events: DataFrame,
+    output: str,
+    rules: Rules = Rules.CODED,
+    strict: bool = False,
+    same_id: Column | None = None,
+    basis: str | None = None,
+    with_top: bool = False,
 ) -> Refresh:
-    """Replace the stored requestor summary. It is written once, and its key is checked before the commit.
+    """Replace the requestor summary. It is written once, and its key is checked before anyone can read it.
 
     Orders without any time give rows without a month. These are set aside in a table of their own, unless
-    `strict` is set: then they raise `KeyViolation` and the stored summary stays as it was. With `same_id`, requestors
+    `strict` is set: then they raise `KeyViolation` and the summary stays as it was. With `same_id`, requestors
     for whom that expression is equal count as one in the key.
     """
-    table = Table(events.sparkSession, table_path(output, REQUESTOR_SUMMARY, rules))
-    undated = Table(events.sparkSession, f"{table.path}_undated")
-    is_undated, counts = F.col("month_of_order").isNull(), Observation()
 
     def check_key(written: DataFrame) -> None:
         rows = written if strict else dated(written)
         require_key(rows if same_id is None else rows.withColumn("requestor_id", same_id), REQUESTOR_KEY)
 
     with scratch_scope():
-        summary = summarise_orders(order_facts(events, rules))
-        summary = summary.observe(counts, F.count("*").alias("all"), F.count("month_of_order").alias("dated"))
-        table.replace_except(summary, is_undated, undated, check_key)
-    if set_aside := counts.get["all"] - counts.get["dated"]:
+        rows = summarise_orders(order_facts(events, rules))
+        return publish_requestors(rows, output, rules, basis=basis, audit=check_key, with_top=with_top)
+
+
+def publish_partners(
+    rows: DataFrame, output: str, rules: Rules, months: Collection[int] | None = None, basis: str | None = None
+) -> Refresh:
+    """Put rows in place of some months of the partner summary, or of all."""
+    table = summary_table(rows.sparkSession, output, PARTNER_SUMMARY, rules)
+    with table.replacing(rows, months, basis) as draft:
+        # The count comes from the footers of the files.
+        groups = draft.rows().count()
+    return _report(table, groups, 0, draft.freed)
+
+
+def publish_requestors(
+    rows: DataFrame,
+    output: str,
+    rules: Rules,
+    months: Collection[int] | None = None,
+    basis: str | None = None,
+    audit: Callable[[DataFrame], None] = lambda written: require_key(dated(written), REQUESTOR_KEY),
+    with_top: bool = False,
+) -> Refresh:
+    """The same for the requestor summary, its undated rows and, if it has or is to have one, its top ten.
+
+    The summary changes last, so a rerun after a stop does not take the other two for done.
+    """
+    spark = rows.sparkSession
+    table, undated = summary_table(spark, output, REQUESTOR_SUMMARY, rules), undated_table(spark, output, rules)
+    top = Table(spark, f"{output}/{table_name(TOP_REQUESTORS, rules)}")
+    with table.replacing(rows, months, basis) as draft:
+        audit(written := draft.rows())
+        groups, set_aside = written.selectExpr("count(month_of_order)", "count_if(month_of_order IS NULL)").first()
+        if months is None or NO_MONTH in months:
+            undated.replace(draft.take_out(NO_MONTH))
+        if with_top or top.exists():
+            top.replace(top_requestors(draft.whole()))
+    for side_table in (undated, top):
+        side_table.discard_superseded()
+    if set_aside:
         logger.warning("set aside %d row(s) without a month in %s", set_aside, undated.path)
-    return _report(table, counts.get["dated"], set_aside)
+    return _report(table, groups, set_aside, draft.freed)
 
 
 def refresh_summaries(
@@ -87,20 +140,22 @@ def refresh_summaries(
     summaries: Collection[str] = SUMMARIES,
     rules: Rules = Rules.CODED,
     strict: bool = False,
-) -> None:
-    """Rebuild the chosen summaries and the top ten. Neither summary needs the other, so their jobs run side by side."""
-
-    def partners() -> None:
-        refresh_delivery_statistics(events, output, rules)
-
-    def requestors() -> None:
-        refreshed = refresh_requestor_statistics(events, output, rules, strict)
-        Table(events.sparkSession, table_path(output, TOP_REQUESTORS, rules)).replace(top_requestors(refreshed.rows))
-
-    jobs, in_session = dict(zip(SUMMARIES, (partners, requestors))), inheritable_thread_target(events.sparkSession)
+    basis: str | None = None,
+) -> list[Refresh]:
+    """Rebuild the chosen summaries and the top ten. One that fails its checks stays as it was published."""
+    jobs = {
+        PARTNER_SUMMARY: refresh_delivery_statistics,
+        REQUESTOR_SUMMARY: partial(refresh_requestor_statistics, strict=strict, with_top=True),
+    }
+    chosen = [partial(job, events, output, rules, basis=basis) for name, job in jobs.items() if name in summaries]
+    return side_by_side(events.sparkSession, chosen)
+
+
+def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run jobs that do not need each other at the same time, and wait for them all."""
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as threads:
-        for running in [threads.submit(in_session(jobs[name])) for name in set(summaries)]:
-            running.result()
+        return [running.result() for running in [threads.submit(in_session(job)) for job in jobs]]
 
 
 def full_refresh(
@@ -112,21 +167,32 @@ def full_refresh(
     rules: Rules = Rules.CODED,
     strict: bool = False,
 ) -> DataFrame:
-    """Load new CSV exports, rebuild the chosen summaries and the top ten, and return `table_counts`.
+    """Load new CSV exports, rebuild the chosen summaries and the top ten, and return `stored_counts`.
 
     Every step commits on its own and can be repeated, so after a stop it is enough to run this again.
     """
     if unknown := set(summaries) - set(SUMMARIES):
         raise ValueError(f"no such summary: {', '.join(sorted(unknown))}")
+    staging = load_staging(spark, upload_dir, output, opening_log)
+    refresh_summaries(staging.events(), output, summaries, rules, strict, staging.state())
+    return stored_counts(spark, output, rules)
+
+
+def load_staging(spark: SparkSession, upload_dir: str | None, output: str, opening_log: DataFrame | None) -> StagingLog:
+    """The staging log, after taking in whatever is new of an opening log and a folder of exports."""
     staging = StagingLog(spark, output)
     if opening_log is not None:
         staging.open_with(opening_log)
     if upload_dir:
         staging.load_folder(upload_dir)
-    refresh_summaries(staging.events(), output, summaries, rules, strict)
-    tables = {name: Table(spark, table_path(output, name, rules)) for name in SUMMARIES}
+    return staging
+
+
+def stored_counts(spark: SparkSession, output: str, rules: Rules = Rules.CODED) -> DataFrame:
+    """The `table_counts` of the staging log and of the summaries that are there."""
+    tables = {name: summary_table(spark, output, name, rules) for name in SUMMARIES}
     stored = {name: table.read() for name, table in tables.items() if table.exists()}
-    return table_counts(staging=staging.events(), **stored)
+    return table_counts(staging=StagingLog(spark, output).events(), **stored)
 
 
 def table_counts(**tables: DataFrame) -> DataFrame:
@@ -143,6 +209,11 @@ def table_counts(**tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _report(table: Table, groups: int, set_aside: int = 0) -> Refresh:
-    logger.info("wrote %d group(s) to %s", groups, table.path)
-    return Refresh(table.read(), groups, set_aside)
+def _report(table: PublishedSummary, groups: int, set_aside: int, freed: Volume) -> Refresh:
+    """Give the new rows their name in this session's SQL, and say what became of the old ones."""
+    rows, folders = table.read(), table.superseded()
+    rows.createOrReplaceTempView(table.name)
+    logger.info("wrote %d group(s) to %s, and freed %d row(s) in %d byte(s)", groups, table.path, freed.rows, freed.size)
+    if (left := table.volume(folders)).size:
+        logger.warning("%d row(s) in %d byte(s) of earlier runs are left in %s", left.rows, left.size, ", ".join(folders))
+    return Refresh(rows, groups, set_aside, freed, left)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.clock import midnight, month_start
 from lastleg.functions.status import has_status
-from lastleg.maintenance.refresh import partner_table
+from lastleg.maintenance.refresh import publish_partners
 from lastleg.operators.events import order_events, with_catalog_entry, with_status
 from lastleg.operators.funnel import PENDING
 from lastleg.operators.joins import having_keys
@@ -23,11 +23,10 @@ def backfill_month(events: DataFrame, output: str, year: int, month: int) -> Dat
 
     The files of other months are not touched.
     """
-    table = partner_table(events.sparkSession, output)
     with scratch_scope():
         rows = delivery_statistics(materialize(events_behind_month(events, year, month)), Rules.CODED)
-        table.replace_partition(rows, year_of_order=year, month_of_order=month)
-    return table.read()
+        own = rows.where((F.col("year_of_order") == year) & (F.col("month_of_order") == month))
+        return publish_partners(own, output, Rules.CODED, months=[year * 100 + month]).rows
 
 
 def events_behind_month(events: DataFrame, year: int, month: int) -> DataFrame:

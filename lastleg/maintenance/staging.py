@@ -3,6 +3,7 @@
 Nothing is cleaned or deduplicated on the way in. Each row remembers the `load_no` or `file_name` that brought it.
 """
 
+import hashlib
 import logging
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lastleg.maintenance.retention import ErasureLog, cleared, inactive_customers
 from lastleg.operators.joins import having_keys, look_up
 from lastleg.reports.quality import duplicate_exports
 from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
@@ -24,7 +26,6 @@ logger = logging.getLogger(__name__)
 
 OPENING_LOG = Batch("opening log")
 _UPLOADS = "uploads"
-_WITHDRAWAL = "withdrawal of load"
 
 
 def feed_loads(feed: DataFrame, *also: str) -> Iterator[tuple[DataFrame, Batch]]:
@@ -37,8 +38,8 @@ def _arrival(load_no: int) -> Batch:
     return Batch(f"load {load_no}")
 
 
-def _withdrawal(load_no: int) -> Batch:
-    return Batch(f"{_WITHDRAWAL} {load_no}")
+def withdrawal(load_no: int) -> Batch:
+    return Batch(f"withdrawal of load {load_no}")
 
 
 class StagingLog:
@@ -50,6 +51,15 @@ class StagingLog:
         self._table = Table(spark, self.path)
         self._verdicts = Table(spark, f"{output}/upload_verdicts", partition_by=["upload_no"])
         self._rejects = Table(spark, f"{output}/upload_rejects", partition_by=["upload_no"])
+        self._erasures = ErasureLog(spark, output)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, output: str) -> "StagingLog":
+        """The log of a warehouse that is to be corrected. A mistyped folder must not pass for an empty log."""
+        staging = cls(spark, output)
+        if not staging._table.exists():
+            raise FileNotFoundError(f"no table has been written at {staging.path}")
+        return staging
 
     def read(self) -> DataFrame:
         """Everything loaded so far."""
@@ -59,11 +69,27 @@ class StagingLog:
         """Just the six event columns."""
         return self.read().select(*EVENT_COLUMNS)
 
-    def append(self, events: DataFrame, batch: Batch) -> None:
-        """Add a batch of events, once. It is refused unless its event columns have exactly the declared types."""
+    def has_applied(self, batch: Batch) -> bool:
+        return self._table.has_applied(batch)
+
+    def admitted(self, events: DataFrame) -> DataFrame:
+        """Events as they would be stored. They are refused unless their columns have exactly the declared types.
+
+        After an erasure, they lose the id of any customer who still has no event from its cutoff on. So a late or
+        repeated event brings nobody back, although no list of the erased is kept. Whoever orders again is a customer.
+        """
         require_schema(events.select([name for name in EVENT_COLUMNS if name in events.columns]), EVENTS)
         absent = {name: F.lit(None) for name in STAGING.names if name not in events.columns}
-        self._table.append(conform(events.withColumns(absent), STAGING), batch)
+        rows = conform(events.withColumns(absent), STAGING)
+        if cutoff := self._erasures.cutoff():
+            inactive = inactive_customers(self.read().unionByName(rows), cutoff)
+            return cleared(rows, "requestor_id", F.col("requestor_id"), inactive)
+        return rows
+
+    def append(self, events: DataFrame, batch: Batch) -> None:
+        """Add a batch of events as they are `admitted`, once."""
+        if not self.has_applied(batch):
+            self._table.append(self.admitted(events), batch)
 
     def open_with(self, log: DataFrame) -> None:
         """Start the table from an existing log. Does nothing the second time."""
@@ -74,20 +100,17 @@ class StagingLog:
         for events, batch in feed_loads(feed):
             self.append(events, batch)
 
-    def revision(self) -> int:
-        """A number that rises with every change of the log but a withdrawal."""
-        return self._table.version() - sum(source.startswith(_WITHDRAWAL) for source in self._table.sources())
+    def state(self, after: Batch | None = None) -> str:
+        """A digest of the batches that have come and gone, now or after one more. It tells if a summary is current."""
+        applied = self._table.applied() | ({after.source: after.number} if after else {})
+        return hashlib.sha256(repr(sorted(applied.items())).encode()).hexdigest()
 
     def holds_load(self, load_no: int) -> bool:
-        return self._table.has_applied(_arrival(load_no)) and not self._table.has_applied(_withdrawal(load_no))
+        return self._table.has_applied(_arrival(load_no)) and not self._table.has_applied(withdrawal(load_no))
 
     def withdraw_load(self, load_no: int) -> None:
         """Remove the rows that a load brought. It stays on record, so appending the feed does not bring it back."""
-        self._table.delete(F.col("load_no") == load_no, _withdrawal(load_no))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Put corrected rows in place of the whole log, keeping the record of loads and exports."""
-        self._table.replace(conform(rows, STAGING))
+        self._table.delete(F.col("load_no") == load_no, withdrawal(load_no))
 
     def load_folder(self, upload_dir: str) -> None:
         """Append the folder's exports that have not been loaded yet, refusing any that holds a bad line.

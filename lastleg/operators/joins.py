@@ -94,6 +94,12 @@ class KeySet:
         likely = likely_matches(rows, self.keys, BROADCAST_BYTES.get(rows.sparkSession))
         return _join_around_hot_keys(rows if likely is None else materialize(likely), self.keys, names, "left_semi")
 
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self.keys), self.keys.columns, "left_anti")
+        return _join_around_hot_keys(rows, self.keys, self.keys.columns, "left_anti")
+
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     rows, stored_bytes = materialize_with_size(rows)

@@ -2,27 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.maintenance.history import events_continued_by
-from lastleg.maintenance.incremental import OrderStates, PartnerSummary, RequestorSummary, merge_feed
-from lastleg.maintenance.refresh import partner_table, refresh_delivery_statistics
+from lastleg.maintenance import refresh
+from lastleg.maintenance.incremental import OrderStates, merge_feed
+from lastleg.maintenance.revisions import append_loads
 from lastleg.maintenance.rewrite import backfill_month
 from lastleg.reports import arrivals, reconciliation
-from lastleg.schema import Rules
 from lastleg.sources.dataset import read_all_events, read_catalog, read_feed, read_log
 from lastleg.sources.scratch import scratch_folder
 
 
 def delivery_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the partner summary current by merging each load into the groups that it affects."""
-    log, feed = read_log(spark, data_dir), read_feed(spark, data_dir)
-    path = f"{output or scratch_folder(spark)}/merged_delivery_statistics"
-    return merge_feed(PartnerSummary(spark, path, Rules.CODED, events_continued_by(feed, log)), log, feed)
+    return _after_all_loads(spark, data_dir, output or scratch_folder(spark), refresh.PARTNER_SUMMARY)
 
 
 def requestor_statistics_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the requestor summary current load by load, even where a late event moves an order to another month."""
-    summary = RequestorSummary(spark, f"{output or scratch_folder(spark)}/merged_requestor_statistics")
-    return merge_feed(summary, read_log(spark, data_dir), read_feed(spark, data_dir))
+    return _after_all_loads(spark, data_dir, output or scratch_folder(spark), refresh.REQUESTOR_SUMMARY)
 
 
 def order_state_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,8 +32,8 @@ def month_backfill(
 ) -> DataFrame:
     """Recompute one month of the partner summary with the feed's late events, leaving the others as published."""
     output = output or scratch_folder(spark)
-    if not partner_table(spark, output).exists():
-        refresh_delivery_statistics(read_log(spark, data_dir), output)
+    if not refresh.summary_table(spark, output, refresh.PARTNER_SUMMARY).exists():
+        refresh.refresh_delivery_statistics(read_log(spark, data_dir), output)
     return backfill_month(read_all_events(spark, data_dir), output, year, month)
 
 
@@ -54,3 +50,9 @@ def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark which arrivals are replays that would inflate the status totals, and which are new."""
     return arrivals.replay_audit(read_log(spark, data_dir), read_feed(spark, data_dir))
+
+
+def _after_all_loads(spark: SparkSession, data_dir: str, output: str, summary: str) -> DataFrame:
+    refresh.load_staging(spark, None, output, read_log(spark, data_dir))
+    append_loads(read_feed(spark, data_dir), output, [summary])
+    return refresh.summary_table(spark, output, summary).read()

@@ -40,6 +40,10 @@ class Location:
         """The absolute, percent-encoded form in which Spark reports the files it reads."""
         return self._system.makeQualified(self._handle).toUri().toString()
 
+    def address(self) -> str:
+        """The absolute form of the path, which means the same to any process."""
+        return self._system.makeQualified(self._handle).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones. Empty if there is no such folder."""
         if not self.exists():
@@ -84,15 +88,6 @@ class OwnFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(f"{path} is there already")
-        self._names_when_moved: list[str] | None = None
-
-    def move_to(self, path: str) -> None:
-        super().move_to(path)
-        self._names_when_moved = self.names()
-
-    def is_unchanged(self) -> bool:
-        """Whether the place that it was moved to still holds its files, and not those of another run."""
-        return self.names() == self._names_when_moved
 
     def discard(self, part: str = "") -> None:
         """Remove the folder, or one of its subfolders."""

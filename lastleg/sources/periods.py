@@ -25,6 +25,17 @@ def month_period() -> Column:
     return F.coalesce(F.col("year_of_order") * 100 + F.col("month_of_order"), F.lit(0))
 
 
+def in_months(moment: str, months: Collection[int]) -> Column:
+    """Whether a time lies in any `month_period`. It is a test of ranges, by which a scan can skip files."""
+
+    def start(year: int, month: int) -> str:
+        return f"make_timestamp_ntz({year + (month - 1) // 12}, {(month - 1) % 12 + 1}, 1, 0, 0, 0)"
+
+    dated = [divmod(period, 100) for period in sorted(months) if period]
+    tests = [f"{moment} >= {start(year, month)} AND {moment} < {start(year, month + 1)}" for year, month in dated]
+    return F.expr(" OR ".join([*tests, f"{moment} IS NULL" if 0 in months else "false"]))
+
+
 def slot_period(slot: Column, seconds: int) -> Column:
     """The number of the day, from 1970, on which a time slot of that length begins."""
     return F.floor(slot * seconds / DAY).cast("int")

@@ -96,9 +96,9 @@ class Table:
         later = [folder for folders in _by_partition(current.folders).values() for folder in folders[1:]]
         return self._scan(replace(current, folders=later))
 
-    def sources(self) -> list[str]:
-        """The sources of which the table has taken a batch."""
-        return list(self._current().applied)
+    def applied(self) -> dict[str, int]:
+        """The latest batch of each source of which the table has taken any."""
+        return dict(self._current().applied)
 
     def last_applied(self, source: str) -> int:
         """The number of the source's latest batch in the table, or -1 if there is none."""
@@ -133,18 +133,6 @@ class Table:
         if not self.has_applied(batch):
             self._change(self._current(), rows, [], batch, audit)
 
-    def replace_except(self, rows: DataFrame, is_aside: Column, aside: "Table", audit: Audit) -> None:
-        """Like `replace`, but the few rows that meet a condition replace another table. All are computed once."""
-        current = self._current()
-        name, folder = self._new_folder(current)
-        rows.withColumn("aside", is_aside).write.partitionBy("aside").parquet(folder.path)
-        written = replace(current, schema=rows.schema.jsonValue(), folders=self._leaves([name], depth=1))
-        audit(self._scan(written))
-        parts = _by_partition(written.folders)
-        aside.replace(self._scan(replace(written, folders=parts["aside=true"])))
-        folder.discard("aside=true")
-        self._commit(replace(written, folders=parts["aside=false"]))
-
     def replace_partition(self, rows: DataFrame, **values: int) -> None:
         """Replace one partition with those of the rows that belong to it. Other files stay as they are."""
         for column in self.partition_by:
@@ -187,6 +175,10 @@ class Table:
         """The folders that hold the table now."""
         return [self._data_folder(folder) for folder in self._current().folders]
 
+    def is_own(self) -> bool:
+        """Whether this run wrote all of those, so that it can free them again."""
+        return all(folder.partition("/")[0] in _own_folders[self.path] for folder in self._current().folders)
+
     def superseded(self) -> list[str]:
         """The folders that were replaced or never committed. They may go once their readers are done."""
         writes = Location(self.spark, f"{self.path}/data").names()
