@@ -67,7 +67,7 @@ def equal_runs(*columns: np.ndarray) -> Iterator[slice]:
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings, with U+FFFD for bytes that are not UTF-8."""
-    return [text.decode(errors="replace") for text in utf8(texts)]
+    return [text.decode("utf-8", "replace") for text in utf8(texts)]
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -34,7 +34,7 @@ from lastleg.llm import perfect_hash
 from lastleg.llm.batches import byte_strings, equal_runs, offsets, portions, utf8
 from lastleg.llm.documents import KEY, key_columns, text_or_empty
 from lastleg.llm.steps import THRIFTY, rank_within, stored, total_before
-from lastleg.llm.tokens import load_tokenizer, shared_encoder
+from lastleg.llm.tokens import load_tokenizer, narrowest_id_type, shared_encoder
 from lastleg.session import default_settings
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import scratch_scope
@@ -153,8 +153,7 @@ def write_tokens(
     target = Location(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    highest = max(end_id, *load_tokenizer(Path(tokenizer_file).read_text("utf-8")).get_vocab().values())
-    id_type = "<u2" if highest < 2**16 else "<u4"
+    id_type = narrowest_id_type(load_tokenizer(Path(tokenizer_file).read_text("utf-8")), end_id)
     with scratch_scope(), default_settings(spark, THRIFTY):
         _write_shards(documents, f"{folder}/shards", tokenizer_file, end_id, id_type, shard_tokens)
         places = _places(spark, f"{folder}/shards/kind=contents", id_type)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lastleg.llm.batches import per_worker, slices, strings
 
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 40 * 2**20
 _SLOTS = 2**22
 _PROBE = " It's one  test,\tof 12 3\nwords: é .\r\n\x0b\x0cend "
 
@@ -21,7 +21,7 @@ _PROBE = " It's one  test,\tof 12 3\nwords: é .\r\n\x0b\x0cend "
 class WordCache:
     """Remembers what a costly function makes of words. Common words come early, so it simply stops growing when full.
 
-    A word has one slot, by its hash, and is compared with the one stored there. A look-up touches nothing else.
+    A word's hash gives it three slots, and it is compared with those stored there. A look-up touches nothing else.
     """
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], most_bytes: int):
@@ -36,12 +36,15 @@ class WordCache:
 
     def get(self, words: pa.BinaryArray) -> pa.Array:
         """The value of each word. Those not remembered are worked out together, so pass each word once."""
-        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % _SLOTS
-        rows = self._rows[slots]
-        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
-        new_words = words.filter(is_new)
-        new, known = self._function(new_words), self._values.take(rows[~is_new])
-        is_free = rows[is_new] == 0
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+        slots, is_new, seeking = np.zeros_like(hashes), np.ones(len(words), bool), np.arange(len(words))
+        for shift in (0, 21, 42):
+            slots[seeking] = (hashes[seeking] >> shift) % _SLOTS
+            rows = self._rows[slots[seeking]]
+            is_new[seeking] = pc.not_equal(self._words.take(rows), words.take(seeking))
+            seeking = seeking[is_new[seeking] & (rows > 0)]
+        new_words, is_free = words.filter(is_new), self._rows[slots[is_new]] == 0
+        new, known = self._function(new_words), self._values.take(self._rows[slots[~is_new]])
         self._remember(slots[is_new][is_free], new_words.filter(is_free), new.filter(is_free))
         return pa.concat_arrays([new, known]).take(np.where(is_new, is_new.cumsum(), len(new) + (~is_new).cumsum()) - 1)
 
@@ -59,7 +62,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._encode_each = partial(encode_each, load_tokenizer(definition))
+        tokenizer = load_tokenizer(definition)
+        self._encode_each = partial(encode_each, tokenizer, id_type=pa.from_numpy_dtype(narrowest_id_type(tokenizer)))
         whole, apart = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
         self._cache = WordCache(self._encode_each, _REMEMBERED_BYTES) if whole.equals(apart) else None
 
@@ -76,7 +80,7 @@ class Encoder:
         """The ids of the texts end to end, each followed by `end_id`, and how many each has with that."""
         ids = self.encode(texts)
         lengths = ids.value_lengths().to_numpy().astype(np.int64)
-        return np.insert(ids.flatten().to_numpy(), lengths.cumsum(), end_id), lengths + 1
+        return np.insert(ids.flatten().to_numpy().astype(np.uint32), lengths.cumsum(), end_id), lengths + 1
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
@@ -93,8 +97,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    kind, parts = pa.list_(pa.uint32()), []
+def narrowest_id_type(tokenizer: Tokenizer, *more_ids: int) -> str:
+    return "<u2" if max([*tokenizer.get_vocab().values(), *more_ids]) < 2**16 else "<u4"
+
+
+def encode_each(tokenizer: Tokenizer, texts: pa.Array, id_type: pa.DataType = pa.uint32()) -> pa.ListArray:
+    kind, parts = pa.list_(id_type), []
     for rows in slices(texts):
         encodings = tokenizer.encode_batch_fast(strings(texts[rows]), add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], kind))
