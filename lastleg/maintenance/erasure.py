@@ -133,6 +133,8 @@ def _erase_from(holder: Holder, erased: KeySet) -> None:
         holder.replace(rows.drop("customer"))
     if is_table:
         holder.discard_superseded()
+    else:
+        holder.finish()
 
 
 def _naming(holder: Holder, folders: list[str], erased: KeySet) -> list[str]:

@@ -104,6 +104,7 @@ def _follow(output: str, changed: DataFrame | None, events: DataFrame, batch: Ba
     for name in SUMMARIES:
         for rules in Rules:
             table = summary_table(spark, output, name, rules)
+            table.finish()
             if not table.exists() or table.basis() == after:
                 continue
             if table.basis() == before and rules is Rules.CODED:

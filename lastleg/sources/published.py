@@ -104,7 +104,8 @@ class PublishedFolder:
         """The folders that earlier or stopped runs have left behind. Their owner may remove them at any time."""
         parents, current = (self._retired, f"{self._work}/incoming"), self.files()
         folders = [f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()]
-        return [folder for folder in folders if not any(file.startswith(f"{folder}/") for file in current)]
+        unused = (folder for folder in folders if not any(file.startswith(f"{folder}/") for file in current))
+        return [folder for folder in unused if Location(self.spark, folder).size()]
 
     def volume(self, paths: list[str]) -> Volume:
         size = sum(Location(self.spark, path).size() for path in paths)
@@ -121,8 +122,7 @@ class PublishedFolder:
     ) -> Iterator[Draft]:
         """Put rows in place of some parts, or of all. The block sees them first, and refuses them by raising."""
         latest, token = self._latest(), uuid.uuid4().hex[:12]
-        if latest.version:
-            self._settle(latest)
+        self.finish()
         replaced = set(map(str, parts or ()))
         kept = {name: at for name, at in latest.files.items() if parts is not None and _part_of(name) not in replaced}
         incoming = OwnFolder(self.spark, f"{self._work}/incoming/{token}")
@@ -140,6 +140,11 @@ class PublishedFolder:
         draft.freed = self._settle(change, is_own=True)
         incoming.discard()
 
+    def finish(self) -> None:
+        """Do any moves of the last change that a stop left undone."""
+        if (latest := self._latest()).version:
+            self._settle(latest)
+
     def replace(self, rows: DataFrame) -> None:
         """Put corrected rows in place of all, and keep their basis."""
         with self.replacing(rows, basis=self.basis()):

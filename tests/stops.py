@@ -7,6 +7,7 @@ from unittest.mock import patch
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from lastleg.sources import published, table
 from lastleg.sources.files import Location
 
 
@@ -14,6 +15,12 @@ class Stop(Exception):
     """Ends a run after the files of a change are written and before they count."""
 
 
+def forget_this_run() -> None:
+    """Leave the library knowing no more of which files it wrote than a new process would."""
+    table._own_folders.clear()
+    published._own_files.clear()
+
+
 def run_with_stops(job: Callable[[], DataFrame], commits: Sequence[int]) -> DataFrame:
     """Start the job again and again, allowing each run so many commits, and at last let it finish."""
     for run, allowed in enumerate(commits):

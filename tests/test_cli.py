@@ -6,7 +6,6 @@ import pytest
 
 from lastleg.catalog import all_plans
 from lastleg.cli import main
-from lastleg.sources.table import Table
 
 
 def test_every_plan_is_listed_and_in_the_readme(capsys):
@@ -26,7 +25,8 @@ def test_refresh_goes_from_exports_to_summaries(spark, tmp_path, capsys):
     (tmp_path / "uploads" / "day.csv").write_bytes("\r\n".join(lines).encode())
     main(["refresh", str(tmp_path / "tables"), "--uploads", str(tmp_path / "uploads"), "--rules", "documented"])
     assert "requestor_statistics" in capsys.readouterr().out
-    assert Table(spark, f"{tmp_path}/tables/delivery_statistics_documented").read().first().time_to_deliver == 30
+    published = spark.read.parquet(f"{tmp_path}/tables/published/delivery_statistics_documented")
+    assert published.first().time_to_deliver == 30
     main(["sql", str(tmp_path / "tables"), "SELECT time_to_deliver FROM delivery_statistics_documented"])
     assert "30.00" in capsys.readouterr().out
 

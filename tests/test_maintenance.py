@@ -8,10 +8,12 @@ import pytest
 from lastleg.maintenance.history import EventHistory
 from lastleg.maintenance.incremental import PartnerSummary, RequestorSummary, StageMetrics
 from lastleg.maintenance.refresh import (
+    PARTNER_SUMMARY,
+    REQUESTOR_SUMMARY,
     full_refresh,
-    partner_table,
     refresh_delivery_statistics,
     refresh_requestor_statistics,
+    summary_table,
 )
 from lastleg.maintenance.rewrite import backfill_month
 from lastleg.maintenance.staging import StagingLog
@@ -40,7 +42,7 @@ def test_orders_without_a_month_are_set_aside_or_fail_a_strict_refresh(spark, tm
     assert Table(spark, f"{tmp_path}/requestor_statistics_undated").read().first().requestor_id == "undated"
     with pytest.raises(KeyViolation, match="undated"):
         refresh_requestor_statistics(events.where("order_id = 'O2'"), str(tmp_path), strict=True)
-    assert Table(spark, f"{tmp_path}/requestor_statistics").read().first().requestor_id == "R1"
+    assert summary_table(spark, str(tmp_path), REQUESTOR_SUMMARY).read().first().requestor_id == "R1"
 
 
 def test_one_summary_can_be_rebuilt_alone(spark, tmp_path):
@@ -59,11 +61,11 @@ def test_a_load_with_the_wrong_types_is_refused(spark, tmp_path):
 def test_a_backfill_rewrites_only_its_month(spark, tmp_path):
     published = [event("O1", "Accepted", DECEMBER), event("O2", "Accepted", 0)]
     refresh_delivery_statistics(frame(spark, published), str(tmp_path))
-    before = set(partner_table(spark, str(tmp_path)).folders())
+    table = summary_table(spark, str(tmp_path), PARTNER_SUMMARY)
+    before = set(table.files())
     rows = backfill_month(frame(spark, published * 2), str(tmp_path), 2024, 12)
     assert dict(rows.select("month_of_order", "total_accepted").collect()) == {12: 2, 1: 1}
-    (untouched,) = before & set(partner_table(spark, str(tmp_path)).folders())
-    assert untouched.endswith("year_of_order=2025/month_of_order=1")
+    assert list(before & set(table.files())) == table.files([202501])
 
 
 @pytest.mark.parametrize(

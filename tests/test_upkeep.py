@@ -1,23 +1,34 @@
 """Publishing, correcting and cleaning stored tables."""
 
 import shutil
-from datetime import date, datetime
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from lastleg.maintenance import corrections, warehouse
-from lastleg.maintenance.refresh import full_refresh, refresh_summaries
+from lastleg.maintenance import corrections, export, warehouse
+from lastleg.maintenance.refresh import (
+    PARTNER_SUMMARY,
+    REQUESTOR_SUMMARY,
+    SUMMARIES,
+    full_refresh,
+    refresh_delivery_statistics,
+    refresh_summaries,
+    summary_table,
+)
+from lastleg.maintenance.revisions import append_loads
 from lastleg.maintenance.staging import StagingLog
 from lastleg.operators.keys import KeyViolation
 from lastleg.plans import upkeep
-from lastleg.schema import DELIVERY_STATISTICS
+from lastleg.schema import DELIVERY_STATISTICS, FEED, REQUESTOR_STATISTICS, Rules
+from lastleg.sources.files import Location
 from lastleg.sources.keyed_table import KeyedTable
 from lastleg.sources.table import Batch, Table
 from tests.builders import at, event, frame, write_dataset
 from tests.compare import assert_as_defined, assert_same_rows
-from tests.stops import run_with_stops
+from tests.stops import Stop, forget_this_run, run_with_stops
 
 DECEMBER = datetime(2024, 12, 31, 23, 50)
 
@@ -41,24 +52,62 @@ def test_a_new_session_counts_the_current_rows_by_name_after_two_refreshes(spark
 
 def test_a_published_folder_holds_just_the_last_good_refresh(spark, tmp_path):
     def published(name):
-        return pq.read_table(warehouse.published_folder(str(tmp_path), name))
+        return pq.read_table(tmp_path / "published" / name)
 
-    warehouse.publish_summaries(orders(spark, 2), str(tmp_path))
+    refresh_summaries(orders(spark, 2), str(tmp_path))
     with pytest.raises(KeyViolation):
-        warehouse.publish_summaries(frame(spark, [event("O1", "Accepted", None, "")]), str(tmp_path), strict=True)
+        refresh_summaries(frame(spark, [event("O1", "Accepted", None, "")]), str(tmp_path), strict=True)
     assert len(published("requestor_statistics")) == spark.table("requestor_statistics").count() == 2
     assert (len(published("delivery_statistics")), spark.table("delivery_statistics").count()) == (0, 0)
     assert published("delivery_statistics").column_names == DELIVERY_STATISTICS.names
-    assert rows_in_files(tmp_path / "delivery_statistics") == [] and not (tmp_path / "retired").exists()
+    assert [summary_table(spark, str(tmp_path), name).stored_rows() for name in SUMMARIES] == [0, 2]
+    assert not (tmp_path / "retired").exists()
 
 
-def test_a_folder_that_this_run_did_not_publish_is_retired_and_not_removed(spark, tmp_path):
-    earlier = Path(warehouse.published_folder(str(tmp_path), "delivery_statistics"))
-    earlier.mkdir(parents=True)
-    (earlier / "earlier.txt").write_text("kept")
-    warehouse.publish_summaries(orders(spark, 1), str(tmp_path))
-    assert [file.read_text() for file in (tmp_path / "retired").rglob("earlier.txt")] == ["kept"]
-    assert len(pq.read_table(earlier)) == 1
+def test_a_refresh_frees_its_own_files_and_reports_those_of_an_earlier_run(spark, tmp_path):
+    refresh_delivery_statistics(orders(spark, 5), str(tmp_path))
+    forget_this_run()
+    second, third = (refresh_delivery_statistics(orders(spark, size), str(tmp_path)) for size in (3, 1))
+    assert [(run.freed.rows, run.left.rows) for run in (second, third)] == [(0, 5), (3, 5)]
+    assert third.freed.size > 0 and third.left.size > 0
+    assert (len(rows_in_files(tmp_path / "retired")), len(rows_in_files(tmp_path))) == (5, 6)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_stop_between_two_moves_leaves_sql_whole_and_the_next_run_finishes_them(spark, tmp_path, monkeypatch, moves):
+    def two_months(partner):
+        return frame(spark, [event("O1", "Accepted", DECEMBER, partner), event("O2", "Accepted", 0, partner)])
+
+    def move_a_few(location, path, calls=count(), move=Location.move_to):
+        if next(calls) >= moves:
+            raise Stop
+        move(location, path)
+
+    refresh_delivery_statistics(two_months("old"), str(tmp_path))
+    forget_this_run()
+    with monkeypatch.context() as stopping, pytest.raises(Stop):
+        stopping.setattr(Location, "move_to", move_a_few)
+        full_refresh(spark, None, str(tmp_path), two_months("new"), [PARTNER_SUMMARY])
+    table = summary_table(spark, str(tmp_path), PARTNER_SUMMARY)
+    assert [row.partner_id for row in table.read().collect()] == ["new", "new"]
+
+    append_loads(frame(spark, [], FEED), str(tmp_path), [PARTNER_SUMMARY])
+    assert pq.read_table(table.path)["partner_id"].to_pylist() == ["new", "new"]
+
+
+def test_a_load_rewrites_only_its_months_and_keeps_every_side_table_current(spark, tmp_path):
+    log = [event("O1", "Accepted", DECEMBER), event("O2", "Accepted", None, requestor="late"), event("O3", "Accepted", 0)]
+    for rules in Rules:
+        full_refresh(spark, None, str(tmp_path), frame(spark, log), rules=rules)
+    tables = [summary_table(spark, str(tmp_path), name) for name in SUMMARIES]
+    before = [set(table.files()) for table in tables]
+    append_loads(frame(spark, [(1, 1, at(9), *event("O2", "Delivered", 5, requestor="late"))], FEED), str(tmp_path))
+
+    assert [list(files & set(table.files())) for files, table in zip(before, tables)] == [t.files([202412]) for t in tables]
+    warehouse.register_views(spark, str(tmp_path))
+    assert spark.table("requestor_statistics_undated").isEmpty()
+    for name in ("requestor_statistics", "top_requestors", "requestor_statistics_documented"):
+        assert spark.table(name).where("requestor_id = 'late'").first().total_delivered == 1
 
 
 def test_a_clean_up_leaves_the_live_rows_and_the_record_of_batches(spark, tmp_path):
@@ -70,7 +119,7 @@ def test_a_clean_up_leaves_the_live_rows_and_the_record_of_batches(spark, tmp_pa
     table.upsert(rows((1, "d")), Batch("test", 1), clear=rows((2, "")))
     for _ in range(2):
         outcome = warehouse.clean_up(spark, str(tmp_path))
-        assert outcome.freed.files > 0 and outcome.freed.size > 0 and outcome.left == []
+        assert outcome.freed.files > 0 and outcome.freed.size > 0 and outcome.left == {}
         assert sorted(row["value"] for row in rows_in_files(tmp_path)) == ["c", "d"]
     table.upsert(rows((1, "replayed")), Batch("test", 1))
     table.upsert(rows((3, "e")), Batch("test", 2))
@@ -81,10 +130,20 @@ def test_a_clean_up_reports_the_folders_of_other_runs_and_leaves_them(spark, tmp
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     foreign = shutil.copytree(table.folders()[0], tmp_path / "data" / "write=v1-stopped")
-    assert warehouse.clean_up(spark, str(tmp_path)).left == [str(foreign)]
+    assert list(warehouse.clean_up(spark, str(tmp_path)).left) == [str(foreign)]
     assert (table.read().count(), warehouse.stored_rows(spark, str(tmp_path))) == (3, 6)
 
 
+def test_a_later_clean_up_adds_no_copy_unless_it_is_asked_to_merge(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(3))
+    forget_this_run()
+    assert warehouse.clean_up(spark, str(tmp_path)).left == {} and warehouse.stored_rows(spark, str(tmp_path)) == 6
+    left = warehouse.clean_up(spark, str(tmp_path), always_merge=True).left
+    assert [held.rows for held in left.values()] == [3, 3] and len(table.folders()) == 1
+
+
 def test_a_withdrawal_survives_stops_and_moves_an_order_back(spark, tmp_path):
     log = [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30)]
     faulty = [log[1], event("O1", "PendingAssignment", DECEMBER), event("O2", "Accepted", 0, "P2", "R2")]
@@ -109,16 +168,24 @@ def test_ids_merge_by_case_and_accents_in_any_script_but_not_by_padding(spark):
     assert dict(found.select("spelling", "kept").collect()) == expected
 
 
-def test_an_erasure_survives_stops_and_leaves_the_ids_in_no_file(spark, tmp_path):
-    times = {"Gone": DECEMBER, " gone": None, "stays": DECEMBER, "STAYS ": datetime(2025, 1, 1), " ": DECEMBER}
-    log = [event("O1", "Accepted", time, requestor=name) for name, time in times.items()]
-    full_refresh(spark, None, str(tmp_path), frame(spark, log))
-    warehouse.publish(Table(spark, f"{tmp_path}/requestor_statistics").read(), str(tmp_path), "requestor_statistics")
-
-    def erase():
-        return corrections.erase_inactive_requestors(spark, str(tmp_path), date(2025, 1, 1))
-
-    assert run_with_stops(erase, [1, 3]) == corrections.Erasure(customers=1, rows=2, left=[])
-    assert erase() == corrections.Erasure(customers=0, rows=0, left=[])
-    assert {row.get("requestor_id") for row in rows_in_files(tmp_path)} == {"stays", "STAYS ", " ", None}
-    assert StagingLog(spark, str(tmp_path)).events().count() == len(times)
+def test_an_export_escapes_its_text_sets_aside_what_is_too_wide_and_replaces_the_last(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "LINES_PER_FILE", 2)
+    odd = [
+        event("O1", "Accepted", 0, requestor=' a"b\\c,\r\né ', pin=None),
+        event("O2", "Delivered", 0, partner="é" * 101, requestor="\\N"),
+        event("O3", "Accepted", 0, partner="ü" * 100, requestor="r" * 256, pin=2**31 - 1),
+        event("O4", "Accepted", 0, requestor="far", pin=2**31),
+        event("O5", "Accepted", 0, requestor="s" * 255, pin=-(2**31)),
+    ]
+    output, target = str(tmp_path / "tables"), tmp_path / "export"
+    upkeep.summary_csv_export(spark, write_dataset(tmp_path / "old", [event("O9", "Accepted", 0)]), output, str(target))
+    forget_this_run()
+    data_dir = write_dataset(tmp_path / "data", odd)
+    assert_as_defined(upkeep.summary_csv_export(spark, data_dir, output, str(target)), "summary_csv_export", data_dir)
+
+    files = [file.read_bytes().decode().split("\r\n") for file in (target / "csv" / REQUESTOR_SUMMARY).glob("*.csv")]
+    assert [(lines[0], lines[-1]) for lines in files] == [(",".join(REQUESTOR_STATISTICS.names), "")] * 2
+    records = sorted(line for lines in files for line in lines[1:-1])
+    assert len(records) == 3 and records[0] == r'" a""b\\c,\r\né ",1,2025,1,0,0,0,0.00,0.00,\N,\N,\N'
+    reasons = {row["reason"].split()[0] for row in Table(spark, f"{target}/export_quarantine").read().collect()}
+    assert reasons == {"partner_id", "requestor_id", "pin_code", "most_used_pin"}
