@@ -168,7 +168,7 @@ def _with_words(anchors: DataFrame, texts: DataFrame, min_words: int) -> DataFra
 
     names = [*KEY, "position", "left", "right"]
     wanted = anchors.groupBy(*KEY).agg(F.expr("collect_set(struct(position, first, last)) AS anchors"))
-    rows = having_keys(texts, anchors.select(*KEY)).dropDuplicates(KEY).join(wanted, KEY)
+    rows = having_keys(texts, anchors.select("id")).dropDuplicates(KEY).join(wanted, KEY)
     return rows.mapInArrow(spell, f"{_longs(*KEY, 'position')}, left binary, right binary")
 
 
