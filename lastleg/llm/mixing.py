@@ -37,7 +37,8 @@ def plan_mix(
     Every row, repeated or not, gets one row with `doc_id`, `source`, its words (`size`), its source's (`source_size`),
     the source's `target`, the words `taken` and the `positions` (0 to 1) at which it is due. Null is a source like any
     other. A text without words, and a source that has no weight, are never taken. Null and negative weights count
-    as 0, and of several schedules for a source the greatest counts.
+    as 0, and of several schedules for a source the greatest counts. Other columns are ignored, an empty table has an
+    empty plan, and of a text, however long, only its size is kept.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sizes = stored(documents.select("doc_id", *key_columns(_source()), _source().alias("source"), size.alias("size")))

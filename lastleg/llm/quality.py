@@ -57,7 +57,8 @@ def score_quality(
     chance of being preferred to a fixed rival, chosen so that exactly the kept documents reach `pass_mark`.
 
     A null text is an empty one, repeated rows and null ids are scored like any other, and equal strengths are kept or
-    dropped together. Without labels of both kinds all strengths are 0. Other columns are ignored.
+    dropped together. Without labels of both kinds all strengths are 0. Other columns are ignored, and an empty table
+    stays empty. A very long text needs some thirty times its size in a worker's memory.
     """
     features = stored(describe(documents))
     examples = _with_features(features, sample_labels(labels, max_examples))

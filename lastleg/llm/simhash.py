@@ -35,6 +35,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3
     the XXH64 hashes of the text's shingles, with A-Z in lower case. A text shorter than a shingle is one shingle; a
     null text or one without words has fingerprint zero. Repeated rows each get a row. A null id links like any other,
     but names a group only if it has no other. `bucket_size` bounds the work on one bucket and never changes the result.
+    Other columns are ignored, and an empty table stays empty. A very long text needs some ten times its size in memory.
     """
     rows = _with_roots(documents, shingle_words, radius, bucket_size)
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("members"))

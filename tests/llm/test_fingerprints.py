@@ -1,5 +1,6 @@
 """Collision rates of weighted samples against exact generalised Jaccard similarity."""
 
+import hashlib
 import math
 import random
 from collections import Counter
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lastleg.llm import fingerprints
 from lastleg.llm.fingerprints import as_hex, likeness, signatures
+from lastleg.llm.revisions import compare_revisions
 from tests.llm.texts import ODD_ROWS, corpus, prose, with_clashing_columns
 
 
@@ -49,3 +51,21 @@ def test_odd_rows_and_equal_bags_of_words(spark):
     assert prints[900] == prints[901] == prints[902] == "0" * 32
     assert {len(text) for _, text in rows} == {32}
     assert signatures(corpus(spark, []), samples=4).collect() == []
+
+
+def test_a_revision_is_compared_with_its_text_and_that_with_the_next(spark):
+    first, second = (" ".join(f"{stem}{n}" for n in range(300)) for stem in ("wörd😀", "term"))
+    rows = [(-5, first, f"{first} {second}"), (3, second, second), (4, None, None), (9, "", "new"), (None, first, "")]
+    documents = with_clashing_columns(corpus(spark, rows[::-1] + rows[:1], "edited_text string"))
+    result = compare_revisions(documents)
+    found = {row.doc_id: row for row in result.collect()}
+
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,n_chars:bigint,edited_sha256:string,fingerprint:string,edited_fingerprint:string,"
+        "near_edited:double,near_next:double>"
+    )
+    for doc_id, text, edited in rows:
+        assert found[doc_id][1:3] == (len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+    assert [found[doc_id].near_edited for doc_id, *_ in rows] == [pytest.approx(0.5, abs=0.25), 1, 1, 0, 0]
+    assert [found[doc_id].near_next for doc_id, *_ in rows] == [0, 0, 1, 0, 1]
+    assert result.count() == len(rows) and compare_revisions(documents.where("false")).collect() == []

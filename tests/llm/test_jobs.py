@@ -1,9 +1,14 @@
 """Jobs with their production settings, against SQL or the held-out part of a dataset."""
 
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lastleg.llm import jobs
+from lastleg.llm.simhash import simhash
 from tests.compare import assert_same_rows, connect
 
 
@@ -34,3 +39,54 @@ def test_nearest_vectors_are_those_that_sql_finds(spark, medium_dir):
     with connect(medium_dir) as database:
         expected = database.sql(jobs.NEAREST_VECTORS_SQL).fetchall()
     assert_same_rows(jobs.nearest_vectors(spark, medium_dir).collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def texts(spark, small_dir):
+    return {row.doc_id: row.text or "" for row in jobs.read_documents(spark, small_dir).collect()}
+
+
+def _leading_columns(result, declared):
+    assert result.schema.simpleString().startswith(f"struct<{declared}")
+    return result.collect()
+
+
+def test_the_mix_reports_sizes_targets_and_words_taken(spark, small_dir, texts):
+    columns = "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint"
+    rows = _leading_columns(jobs.curriculum_mix(spark, small_dir), columns)
+    assert sorted(row[:2] for row in rows) == sorted((n, len(text.encode().split())) for n, text in texts.items())
+    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(row.size for row in rows))
+    assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
+
+
+def test_near_duplicate_groups_are_named_by_their_least_id(spark, small_dir, texts):
+    columns = "doc_id:bigint,fingerprint:string,component_id:bigint"
+    rows = _leading_columns(jobs.near_duplicate_groups(spark, small_dir), columns)
+    assert sorted(row[:2] for row in rows) == sorted((n, f"{simhash(t.encode(), 3) % 2**64:016x}") for n, t in texts.items())
+    for row in rows:
+        linked = [other for other in rows if (int(row[1], 16) ^ int(other[1], 16)).bit_count() <= 3]
+        assert all(other.component_id == row.component_id <= other.doc_id for other in linked)
+
+
+def test_the_sequence_manifest_has_the_checksum_and_offset_of_every_piece(spark, small_dir, texts):
+    names = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    rows = _leading_columns(jobs.packed_sequences(spark, small_dir), ",".join(f"{name}:bigint" for name in names))
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for n, text in texts.items()}
+    assert sorted(row.sequence_id for row in rows) == list(range(len(rows)))
+    assert sum(row.length for row in rows) == sum(map(len, ids.values()))
+    for row in rows:
+        own = ids[row.doc_id]
+        assert (row.ids_crc32, row.doc_tokens, row.offset) == (zlib.crc32(own[row.start :][: row.length]), len(own), 0)
+
+
+def test_line_and_passage_deduplication_account_for_all_that_they_remove(spark, small_dir, texts):
+    lines = _leading_columns(jobs.deduplicated_lines(spark, small_dir), "doc_id:bigint,text:string,removed_lines:int")
+    kept = [line for row in lines for line in (row.text or "").split("\n") if line.strip()]
+    assert sorted(row.doc_id for row in lines) == sorted(texts) and len(kept) == len(set(kept))
+    assert all((row.removed_lines == 0) == ((row.text or "") == texts[row.doc_id]) for row in lines)
+
+    passages = _leading_columns(jobs.deduplicated_passages(spark, small_dir), "doc_id:bigint,text:string,repeats")
+    words = {row.doc_id: len((row.text or "").encode().split()) + row.removed_words for row in passages}
+    assert words == {n: len(text.encode().split()) for n, text in texts.items()}
+    assert any(row.removed_lines for row in lines) and any(row.removed_words for row in passages)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -32,6 +33,24 @@ def test_full_sources_pass_their_excess_on_until_none_is_over_its_limit(spark):
     assert in_any_order(again) == in_any_order(plan)
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_random_sources_get_the_targets_of_resharing_by_hand(spark, seed):
+    draw = random.Random(seed)
+    sizes = {name: round(draw.lognormvariate(3, 2)) for name in [*sorted(f"s{n}" for n in range(25)), None]}
+    weights = {name: 1 + place % 3 for place, name in enumerate(sizes)}
+    targets, excess = dict.fromkeys(sizes, Fraction(0)), Fraction(sum(sizes.values()))
+    while excess:
+        takers = [name for name in sizes if targets[name] < 3 * sizes[name]]
+        for name in takers:
+            targets[name] += excess * weights[name] / sum(map(weights.get, takers))
+        excess = sum(max(targets[name] - 3 * sizes[name], 0) for name in sizes)
+        targets = {name: min(targets[name], 3 * sizes[name]) for name in sizes}
+
+    documents = corpus(spark, [(n, "x " * size, name) for n, (name, size) in enumerate(sizes.items())], "source string")
+    plan = plan_mix(documents, tiered_schedule(documents)).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx({name: float(n) for name, n in targets.items()})
+
+
 def test_long_documents_do_not_throw_a_source_off_its_target(spark):
     draw = random.Random(2)
     sizes = [400, 500, 900, *(draw.randint(1, 30) for _ in range(60))]

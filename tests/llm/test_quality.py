@@ -1,11 +1,11 @@
-"""Quality ranking against held-out texts. The junk is made up for the tests."""
+"""Quality ranking against a plain fit and held-out texts. The junk is made up for the tests."""
 
 import random
 
 import numpy as np
 import pytest
 
-from lastleg.llm.quality import describe, fit_ranker, rank, score_quality
+from lastleg.llm.quality import describe, fit_ranker, rank, score_quality, text_features
 from tests.llm.texts import ODD_ROWS, corpus, prose, with_clashing_columns
 
 SPOILERS = (lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word} {word} {word}")
@@ -29,6 +29,32 @@ def test_the_default_cut_drops_the_junk_among_unlabelled_documents(spark, rows):
     assert all((row.score >= 0.3) == row.kept and 0 <= row.score <= 1 for row in scored)
 
 
+def test_the_strengths_are_those_of_a_plain_bradley_terry_fit(spark):
+    draw = np.random.default_rng(13)
+    features = draw.random((40, text_features([""]).size)).astype(np.float32)
+    features[:2] = [[0], [1]]
+    pairs = [(0, 1), *((a, b) for a, b in draw.integers(40, size=(300, 2)).tolist() if features[a, 0] > features[b, 0])]
+    quarters = np.array([[min(max(4 * value - piece, 0), 1) for value in row for piece in range(4)] for row in features])
+    weights = np.zeros(quarters.shape[1])
+    for _ in range(4000):
+        worth = np.exp(quarters @ weights)
+        pull = sum((quarters[a] - quarters[b]) * worth[b] / (worth[a] + worth[b]) for a, b in pairs)
+        weights += 0.004 * (pull - weights)
+
+    described = spark.createDataFrame(list(enumerate(features.tolist())), "doc_id long, features array<float>")
+    ranker = fit_ranker(described, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
+    found = [strength for _, strength in sorted(rank(described, ranker).collect())]
+    assert found == pytest.approx(quarters @ weights, abs=2e-3)
+
+
+def test_the_cut_is_the_quantile_of_the_sorted_strengths(spark, rows):
+    labels = _labels(spark, [(n, int(n % 5 > 0)) for n in range(150)])
+    scored = score_quality(corpus(spark, rows + rows[:40]), labels, drop_share=0.37).collect()
+    possible = {sum(other.strength < row.strength for other in scored) for row in scored}
+    dropped = min(sorted(possible), key=lambda count: abs(count - 0.37 * len(scored)))
+    assert [row.kept for row in sorted(scored, key=lambda row: row.strength)] == [n >= dropped for n in range(340)]
+
+
 def test_a_given_quantile_covers_all_rows_however_odd(spark, rows):
     labels = _labels(spark, [(n, int(n % 5 > 0)) for n in range(150)] + [(1, 1), (None, 0), (905, None), (7777, 1)])
     documents = with_clashing_columns(corpus(spark, rows + ODD_ROWS))
