@@ -25,7 +25,7 @@ _PROBE = "It's one  of the\ttests, in 12 3\n words: é  .\r\n\n end "
 _WIDE_SPACES = [
     int.from_bytes(character.encode())
     for character in map(chr, range(0x80, 0x3001))
-    if character.isspace() or character in f"᠎{_SPACE_MARK}"
+    if character.isspace() or character in f"\u180e{_SPACE_MARK}"
 ]
 
 

@@ -92,7 +92,7 @@ def _rounded_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def _whole_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Floating point is fast, and exact while no sum can pass 2**53. Longer vectors are multiplied as Python integers."""
+    """Floating point is fast, and exact while no sum can pass 2**53. Longer vectors take Python's integers."""
     with np.errstate(over="ignore", invalid="ignore"):
         scores = (queries.astype(float, copy=False) @ points.astype(float, copy=False).T).astype(np.int64)
     long_queries, long_points = (np.flatnonzero(squares(side) >= 2**52) for side in (queries, points))

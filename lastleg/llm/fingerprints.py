@@ -33,8 +33,8 @@ def signatures(
 
     Equal texts have equal signatures. A null text, or one without words, has zeros. Carried values may be null, and
     rows that repeat both them and the text come out once. The `likeness` of two signatures has a standard error of at
-    most 0.5 / sqrt(samples). Other columns are ignored whatever their names, and an empty table stays empty. A very long
-    text needs some twenty times its size on the heap.
+    most 0.5 / sqrt(samples). Other columns are ignored whatever their names, and an empty table stays empty. A very
+    long text needs some twenty times its size on the heap.
     """
     keys = [f"carried_{number}" for number in range(len(carry))]
     rows = documents.select(*carry, text_or_empty()).toDF(*keys, "text").withColumn("digest", F.xxhash64("text"))

@@ -55,7 +55,8 @@ def build_manifest(
     """Hash the `columns` of every row, and build one tree over them by way of a subtree for each value of `group`.
 
     Leaves ascend by `doc_id`, null last, and then by digest. Groups ascend as UTF-8 text, null first. While a level has
-    several nodes, each run of `fanout` becomes one, even a last run of a single node. So a lone leaf is its own subroot.
+    several nodes, each run of `fanout` becomes one, even a last run of a single node. So a lone leaf is its own
+    subroot.
 
     Every row is a leaf, also a repeated one, and null differs from empty in any column. Other columns are ignored
     whatever their names. Texts are read once, whole, and only their digests go further.

@@ -56,9 +56,9 @@ def dedup_passages(documents: DataFrame, min_words: int = 50, block_size: int =
     """The documents with the later copies of repeated passages cut out of `text`.
 
     A passage is repeated if its `min_words` words occur anywhere else, whatever the white space between them. Its first
-    occurrence, by `doc_id` with null last and then by place, always stays. `repeats` lists the stretches of the original
-    text that another document has too, and `self_repeats` those that it has twice itself, as word numbers from 0 with
-    the end excluded. `repeated_words` counts the words in either, and `removed_words` those that went.
+    occurrence, by `doc_id` with null last and then by place, always stays. `repeats` lists the stretches of the
+    original text that another document has too, and `self_repeats` those that it has twice itself, as word numbers from
+    0 with the end excluded. `repeated_words` counts the words in either, and `removed_words` those that went.
 
     A null, short or unrepeated text is unchanged, and an empty table stays empty. Rows that repeat both id and text are
     one document and come out once, as `by_key` chooses. Other columns are kept, or replaced if they have these names. A
@@ -103,7 +103,8 @@ def repeated_windows(documents: DataFrame, min_words: int, block_size: int) -> D
 def find_anchors(texts: DataFrame, min_words: int) -> DataFrame:
     """A row of `ANCHOR` with a `status` for each retained suffix, and one more for a text that repeats itself.
 
-    `first` and `last` are the windows that chose the suffix at `position`, and `context` is the hash of all their words.
+    `first` and `last` are the windows that chose the suffix at `position`, and `context` is the hash of all their
+    words.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

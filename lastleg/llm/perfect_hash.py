@@ -33,7 +33,7 @@ def slots(keys: np.ndarray, their_seeds: np.ndarray, size: ArrayLike) -> np.ndar
 
 
 def build(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds for distinct keys, and the number of the key in each slot. All buckets of one load try a seed at once."""
+    """The seeds for distinct keys, and the number of the key in each slot. Buckets of one load try seeds together."""
     size = len(keys)
     if (np.diff(np.sort(keys)) == 0).any():
         raise ValueError("the keys of a perfect hash must be distinct")

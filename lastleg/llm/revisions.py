@@ -35,7 +35,8 @@ def compare_revisions(documents: DataFrame, samples: int = 32) -> DataFrame:
     """
     rows = keyed_texts(documents, "edited_text")
     versions = rows.selectExpr(*KEY, "doc_id", "posexplode(array(text, nvl(edited_text, ''))) AS (version, text)")
-    described = versions.selectExpr("*", "bigint(length(text)) AS n_chars", "if(version = 1, sha2(text, 256), '') AS sha")
+    facts = "bigint(length(text)) AS n_chars", "if(version = 1, sha2(text, 256), '') AS sha"
+    described = versions.selectExpr("*", *facts)
     signed = stored(signatures(described, samples, carry=[*KEY, "doc_id", "version", "n_chars", "sha"]))
 
     own = signed.where("version = 0")

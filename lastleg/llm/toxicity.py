@@ -56,7 +56,7 @@ class NgramUses:
     densities: np.ndarray
 
     def among(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of a matrix of densities that has a column for each of some ascending buckets."""
+        """The rows, columns and values of a matrix of densities with a column for each of some ascending buckets."""
         used = np.flatnonzero(np.isin(self.buckets, buckets, kind="table"))
         return self.texts[used], np.searchsorted(buckets, self.buckets[used]), self.densities[used]
 

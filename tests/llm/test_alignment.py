@@ -20,7 +20,7 @@ from lastleg.llm.alignment import align_documents, count_links
 from lastleg.settings import BROADCAST_BYTES
 from tests.llm.texts import ODD_ROWS, corpus, in_any_order, prose, with_clashing_columns
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0᠎ ▁　﻿é日😀1.", "  ", " a", "the", "'s", "<s>", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x1c\x85\xa0\u180e\u2003▁\u3000\ufeffé日😀1.", "  ", " a", "the", "'s", "<s>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +55,9 @@ def plainly(files):
             for own, (start, end) in zip(a, pairwise(at_a))
             for other in b[bisect_right(at_b, start) - 1 : bisect_left(at_b, end)]
         ]
+        sides = (a, at_a), (b, at_b)
         groups = [
-            "|".join(",".join(map(str, ids[bisect_left(at, x) : bisect_left(at, y)])) for ids, at in ((a, at_a), (b, at_b)))
+            "|".join(",".join(map(str, ids[bisect_left(at, x) : bisect_left(at, y)])) for ids, at in sides)
             for x, y in pairwise(sorted(set(at_a) & set(at_b)))
         ]
         return len(a), len(b), groups, links

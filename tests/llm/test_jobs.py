@@ -62,7 +62,8 @@ def test_the_mix_reports_sizes_targets_and_words_taken(spark, small_dir, texts):
 def test_near_duplicate_groups_are_named_by_their_least_id(spark, small_dir, texts):
     columns = "doc_id:bigint,fingerprint:string,component_id:bigint"
     rows = _leading_columns(jobs.near_duplicate_groups(spark, small_dir), columns)
-    assert sorted(row[:2] for row in rows) == sorted((n, f"{simhash(t.encode(), 3) % 2**64:016x}") for n, t in texts.items())
+    expected = [(n, f"{simhash(text.encode(), 3) % 2**64:016x}") for n, text in texts.items()]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
     for row in rows:
         linked = [other for other in rows if (int(row[1], 16) ^ int(other[1], 16)).bit_count() <= 3]
         assert all(other.component_id == row.component_id <= other.doc_id for other in linked)

@@ -52,7 +52,7 @@ def _rows(sizes):
 
 
 def test_an_audit_flags_exactly_the_changed_texts(spark):
-    rows = _rows({"en": 513, "de": 64, "": 1, "￿": 8, "😀": 9, "Z": 65, "a": 2, "é": 1})
+    rows = _rows({"en": 513, "de": 64, "": 1, "\uffff": 8, "😀": 9, "Z": 65, "a": 2, "é": 1})
     documents = with_clashing_columns(corpus(spark, rows, COLUMNS)).withColumn("tree", F.lit(1))
     # The changes are made up for the test.
     received = documents.withColumn("received_text", F.expr("if(doc_id % 4 = 0, upper(text), text)"))

@@ -44,7 +44,8 @@ def test_bounds_spare_most_pairs_of_clustered_vectors(spark):
     points = np.repeat(np.eye(16), 60, axis=0) + draw.normal(0, 0.02, (960, 16))
     table = _vectors(spark, enumerate(points.tolist()), "double")
     best, scored = np.sort(points[::40] @ points.T)[:, :-6:-1], spark.sparkContext.accumulator(0)
-    found = sorted(top_k(build_index(table, pivots=32), table.where("vec_id % 40 = 0"), 5, pairs_scored=scored).collect())
+    index = build_index(table, pivots=32)
+    found = sorted(top_k(index, table.where("vec_id % 40 = 0"), 5, pairs_scored=scored).collect())
     assert 0 < scored.value < 0.25 * 24 * 960
     assert [row.score for row in found] == pytest.approx(best.ravel())
 

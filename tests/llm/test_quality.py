@@ -34,7 +34,7 @@ def test_the_strengths_are_those_of_a_plain_bradley_terry_fit(spark):
     features = draw.random((40, text_features([""]).size)).astype(np.float32)
     features[:2] = [[0], [1]]
     pairs = [(0, 1), *((a, b) for a, b in draw.integers(40, size=(300, 2)).tolist() if features[a, 0] > features[b, 0])]
-    quarters = np.array([[min(max(4 * value - piece, 0), 1) for value in row for piece in range(4)] for row in features])
+    quarters = np.array([[min(max(4 * x - piece, 0), 1) for x in row for piece in range(4)] for row in features])
     weights = np.zeros(quarters.shape[1])
     for _ in range(4000):
         worth = np.exp(quarters @ weights)

@@ -70,7 +70,8 @@ def test_the_job_reports_starts_lengths_and_checksums(spark, small_dir, encode):
     starts = accumulate(map(len, ids), initial=0)
     result = jobs.stored_tokens(spark, small_dir)
     assert result.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
-    assert sorted(result.collect()) == [(n, at, len(own), zlib.crc32(own)) for (n, _), at, own in zip(texts, starts, ids)]
+    expected = [(n, start, len(own), zlib.crc32(own)) for (n, _), start, own in zip(texts, starts, ids)]
+    assert sorted(result.collect()) == expected
 
 
 def test_an_empty_table_gives_files_without_documents_and_no_folder_is_written_twice(spark, tmp_path):

@@ -98,7 +98,8 @@ def test_the_scores_are_those_of_a_dense_model_over_unhashed_ngrams(spark):
     counts = np.array([[own[gram] / (len(text) + 100) for gram in scales] for own, text in zip(uses, words)])
     rows = np.column_stack([np.log1p(300 * counts) * list(scales.values()), np.full(len(texts), 50)])
     expected = logistic(rows @ fit_logistic(rows * (2 * labels - 1)[:, None], ridge=0.2))
-    assert [row.score for row in sorted(score_toxicity(documents, model).collect())] == pytest.approx(expected, abs=1e-4)
+    scored = sorted(score_toxicity(documents, model).collect())
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-4)
 
 
 def test_every_one_of_a_thousand_insults_is_learned(spark):
