@@ -49,7 +49,7 @@ class _Mention:
     clears: str | None = None
 
 
-# A CSV line has its requestor first: in quotes, there also with an export's escapes, or bare, or after an unclosed quote.
+# A CSV line has its requestor first: in quotes, perhaps with an export's escapes, or bare, or after an unclosed quote.
 _QUOTED_FIELD = """replace(regexp_extract(line_text, '^"((?:[^"]++|"")*+)"'), '""', '"')"""
 _LINE_BREAKS = r"text -> replace(replace(text, r'\r', '\r'), r'\n', '\n')"
 _FIRST_FIELDS = (

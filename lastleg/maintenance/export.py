@@ -95,6 +95,6 @@ def _judged_lines(rows: DataFrame, name: str) -> DataFrame:
 
     limits = {column: f"length({column}) > {width}" for column, width in _WIDTHS.items()}
     limits |= {column: f"{column} NOT BETWEEN {-(2**31)} AND {2**31 - 1}" for column in _PINS}
-    cases = " ".join(f"WHEN {limits[column]} THEN '{column} does not fit'" for column in rows.columns if column in limits)
+    cases = " ".join(f"WHEN {limits[key]} THEN '{key} does not fit'" for key in rows.columns if key in limits)
     line = F.concat_ws(",", *(field(*column) for column in rows.dtypes))
     return rows.select(F.lit(name), line, F.expr(f"CASE {cases} END")).toDF("table_name", "line_text", "reason")

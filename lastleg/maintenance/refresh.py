@@ -213,7 +213,7 @@ def _report(table: PublishedSummary, groups: int, set_aside: int, freed: Volume)
     """Give the new rows their name in this session's SQL, and say what became of the old ones."""
     rows, folders = table.read(), table.superseded()
     rows.createOrReplaceTempView(table.name)
-    logger.info("wrote %d group(s) to %s, and freed %d row(s) in %d byte(s)", groups, table.path, freed.rows, freed.size)
+    logger.info("wrote %d group(s) to %s, freed %d row(s) in %d byte(s)", groups, table.path, freed.rows, freed.size)
     if (left := table.volume(folders)).size:
-        logger.warning("%d row(s) in %d byte(s) of earlier runs are left in %s", left.rows, left.size, ", ".join(folders))
+        logger.warning("earlier runs left %d row(s) in %d byte(s): %s", left.rows, left.size, ", ".join(folders))
     return Refresh(rows, groups, set_aside, freed, left)

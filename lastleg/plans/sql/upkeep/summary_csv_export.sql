@@ -18,7 +18,8 @@ fields AS (
 ),
 escaped AS (
     SELECT * REPLACE (
-        [replace(replace(replace(replace(t, '\', '\\'), '"', '""'), chr(13), '\r'), chr(10), '\n') FOR t IN texts] AS texts
+        [replace(replace(replace(replace(t, '\', '\\'), '"', '""'), chr(13), '\r'), chr(10), '\n')
+            FOR t IN texts] AS texts
     )
     FROM fields
 )

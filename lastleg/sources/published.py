@@ -12,6 +12,7 @@ removed if this run wrote them. Those of earlier runs are never removed: they ar
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -66,22 +67,23 @@ class Draft:
         return self.scan([self.written.pop(name) for name in list(self.written) if _part_of(name) == str(part)])
 
 
-class PublishedFolder:
+class PublishedFolder(ABC):
     """Rows in numbered parts, each of which can be replaced alone. A subclass says how they are written and read."""
 
     ending: str
 
     def __init__(self, spark: SparkSession, root: str, name: str, path: str):
         self.spark, self.name, self.path = spark, name, path
-        self._work, self._retired = f"{root}/publishing/{name}", f"{root}/retired/{name}"
+        self._changes, self._incoming = f"{root}/publishing/{name}/changes", f"{root}/publishing/{name}/incoming"
+        self._retired = f"{root}/retired/{name}"
 
+    @abstractmethod
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder, in subfolders `part=<number>` or else as one part."""
-        raise NotImplementedError
 
+    @abstractmethod
     def scan(self, paths: list[str]) -> DataFrame:
         """The rows in some files, or anywhere below some folders."""
-        raise NotImplementedError
 
     def exists(self) -> bool:
         return self._latest().version > 0
@@ -94,7 +96,7 @@ class PublishedFolder:
         """Where the current files are, or those of some parts."""
         moved, wanted = set(Location(self.spark, self.path).names()), set(map(str, parts or ()))
         chosen = {name: at for name, at in self._latest().files.items() if parts is None or _part_of(name) in wanted}
-        return [f"{self.path}/{name}" if name in moved else f"{self._work}/incoming/{at}" for name, at in chosen.items()]
+        return [f"{self.path}/{name}" if name in moved else f"{self._incoming}/{at}" for name, at in chosen.items()]
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows. The DataFrame works until its files are replaced."""
@@ -102,7 +104,7 @@ class PublishedFolder:
 
     def superseded(self) -> list[str]:
         """The folders that earlier or stopped runs have left behind. Their owner may remove them at any time."""
-        parents, current = (self._retired, f"{self._work}/incoming"), self.files()
+        parents, current = (self._retired, self._incoming), self.files()
         folders = [f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()]
         unused = (folder for folder in folders if not any(file.startswith(f"{folder}/") for file in current))
         return [folder for folder in unused if Location(self.spark, folder).size()]
@@ -113,7 +115,7 @@ class PublishedFolder:
 
     def stored_rows(self) -> int:
         """The rows in all files that are there, current or not."""
-        folders = self.path, f"{self._work}/incoming", self._retired
+        folders = self.path, self._incoming, self._retired
         return self.scan([folder for folder in folders if Location(self.spark, folder).exists()]).count()
 
     @contextmanager
@@ -125,18 +127,19 @@ class PublishedFolder:
         self.finish()
         replaced = set(map(str, parts or ()))
         kept = {name: at for name, at in latest.files.items() if parts is not None and _part_of(name) not in replaced}
-        incoming = OwnFolder(self.spark, f"{self._work}/incoming/{token}")
+        incoming = OwnFolder(self.spark, f"{self._incoming}/{token}")
         try:
-            draft = Draft(self.scan, self._written(rows, incoming.path, token), [f"{self.path}/{name}" for name in kept])
+            written = self._written(rows, incoming.path, token)
+            draft = Draft(self.scan, written, [f"{self.path}/{name}" for name in kept])
             yield draft
             if not kept and not draft.written:
                 draft.written = self._written(self.scan([]), f"{incoming.path}/empty", token)
         except Exception:
             incoming.discard()
             raise
-        files = kept | {name: at.removeprefix(f"{self._work}/incoming/") for name, at in draft.written.items()}
+        files = kept | {name: at.removeprefix(f"{self._incoming}/") for name, at in draft.written.items()}
         change = _Change(latest.version + 1, token, files, basis)
-        Location(self.spark, f"{self._work}/changes/{change.version:010}.json").create_text(json.dumps(asdict(change)))
+        Location(self.spark, f"{self._changes}/{change.version:010}.json").create_text(json.dumps(asdict(change)))
         draft.freed = self._settle(change, is_own=True)
         incoming.discard()
 
@@ -151,10 +154,10 @@ class PublishedFolder:
             pass
 
     def _latest(self) -> _Change:
-        names = Location(self.spark, f"{self._work}/changes").names()
+        names = Location(self.spark, self._changes).names()
         if not names:
             return _Change()
-        return _Change(**json.loads(Location(self.spark, f"{self._work}/changes/{names[-1]}").read_text()))
+        return _Change(**json.loads(Location(self.spark, f"{self._changes}/{names[-1]}").read_text()))
 
     def _written(self, rows: DataFrame, folder: str, token: str) -> dict[str, str]:
         """Write rows, and give each file the name under which it is to be published."""
@@ -179,7 +182,7 @@ class PublishedFolder:
             if name in change.files:
                 if is_own:
                     _own_files[f"{address}/{name}"] = OwnFolder(self.spark, path)
-                Location(self.spark, f"{self._work}/incoming/{change.files[name]}").move_to(path)
+                Location(self.spark, f"{self._incoming}/{change.files[name]}").move_to(path)
             elif own[name]:
                 own[name].discard()
             else:

@@ -37,7 +37,8 @@ def files_naming(folder, word):
 def test_an_erasure_survives_stops_and_leaves_the_ids_in_no_file_of_any_table(spark, tmp_path):
     gone = {"Gone": LONG_AGO, "GONE": LONG_AGO, " gone": None, 'gone, "far"\\n\n': LONG_AGO}
     times = gone | {"stays": LONG_AGO, "STAYS ": datetime(2025, 1, 1), " ": LONG_AGO}
-    log, output = frame(spark, [event("O1", "Accepted", time, requestor=name) for name, time in times.items()]), str(tmp_path)
+    log = frame(spark, [event("O1", "Accepted", time, requestor=name) for name, time in times.items()])
+    output = str(tmp_path)
     corrections.refresh_with_merged_ids(log, output)
     full_refresh(spark, None, output, log)
     export_summaries(spark, output, output)
@@ -83,15 +84,16 @@ def test_a_folder_without_a_log_cannot_be_erased_from(spark, tmp_path):
 
 
 def test_separate_processes_change_the_one_published_copy(spark, tmp_path):
-    log = [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30), event("O7", "Accepted", LONG_AGO, "P1", "gone")]
+    log = [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30)]
+    log.append(event("O7", "Accepted", LONG_AGO, requestor="gone"))
     loads = {1: [event("O2", "Accepted", 0, "P2", "R2")], 2: [log[1], event("O1", "PendingAssignment", LONG_AGO)]}
     feed = [(10 * load + n, load, at(0), *row) for load, rows in loads.items() for n, row in enumerate(rows)]
     data_dir, output = write_dataset(tmp_path / "data", log, feed), str(tmp_path / "tables")
 
     def run(command, *arguments):
         small = {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"}
-        call = [sys.executable, "-m", "lastleg", command, output, *arguments]
-        return subprocess.run(call, cwd=Path(__file__).parents[1], env=os.environ | small, capture_output=True, text=True)
+        call, project = [sys.executable, "-m", "lastleg", command, output, *arguments], Path(__file__).parents[1]
+        return subprocess.run(call, cwd=project, env=os.environ | small, capture_output=True, text=True)
 
     def in_folders():
         return warehouse.both_summaries(*(spark.read.parquet(f"{output}/published/{name}") for name in SUMMARIES))

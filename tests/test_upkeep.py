@@ -96,14 +96,16 @@ def test_a_stop_between_two_moves_leaves_sql_whole_and_the_next_run_finishes_the
 
 
 def test_a_load_rewrites_only_its_months_and_keeps_every_side_table_current(spark, tmp_path):
-    log = [event("O1", "Accepted", DECEMBER), event("O2", "Accepted", None, requestor="late"), event("O3", "Accepted", 0)]
+    log = [event("O1", "Accepted", DECEMBER), event("O2", "Accepted", None, requestor="late")]
+    log.append(event("O3", "Accepted", 0))
     for rules in Rules:
         full_refresh(spark, None, str(tmp_path), frame(spark, log), rules=rules)
     tables = [summary_table(spark, str(tmp_path), name) for name in SUMMARIES]
     before = [set(table.files()) for table in tables]
     append_loads(frame(spark, [(1, 1, at(9), *event("O2", "Delivered", 5, requestor="late"))], FEED), str(tmp_path))
 
-    assert [list(files & set(table.files())) for files, table in zip(before, tables)] == [t.files([202412]) for t in tables]
+    for files, table in zip(before, tables):
+        assert list(files & set(table.files())) == table.files([202412]) != []
     warehouse.register_views(spark, str(tmp_path))
     assert spark.table("requestor_statistics_undated").isEmpty()
     for name in ("requestor_statistics", "top_requestors", "requestor_statistics_documented"):
