@@ -29,6 +29,13 @@ def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batch["text"], _PORTION_BYTES):
             yield batch[rows]
             pa.default_memory_pool().release_unused()
+    give_memory_back()
+
+
+def give_memory_back() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would otherwise keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_worker[T](spark: SparkSession, make: Callable[..., T], *arguments: object) -> Callable[[], T]:
@@ -78,7 +85,9 @@ def of_text(function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column computed from slices of `text`, in which null reads as empty. Only the text goes to Python."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        values = pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        give_memory_back()
+        return values
 
     # The mark keeps the optimizer from evaluating the function once for a filter and again for the output.
     return F.arrow_udf(apply, data_type).asNondeterministic()(text_or_empty())

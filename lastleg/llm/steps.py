@@ -16,6 +16,8 @@ THRIFTY = {
     # Both the JVM and a Python worker hold a batch outside the heap, and workers live on from one step to the next.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# A task that writes or reads a row group holds all of it on the heap.
+_ROW_GROUP_BYTES = 32 * 2**20
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def stored_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataF
     with scratch_scope():
         rows = steps()
         with default_settings(spark, THRIFTY):
-            rows.write.parquet(path)
+            rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
