@@ -41,12 +41,8 @@ def departures(text: str, model: str, bound: int) -> str:
     if one leaves it sooner than the other, their first edit lies there and turns that one towards the model.
     """
     in_text, in_model = f"int(_at div {_DOWN}) + 1", f"int(_at % {_DOWN}) + 1"
-    run = sql_let(
-        _shared_length("left", "_own", "_its", "_most"),
-        _own=f"substr({text}, {in_text})",
-        _its=f"substr({model}, {in_model})",
-        _most="least(length(_own), length(_its))",
-    )
+    rests = {"_own": f"substr({text}, {in_text})", "_its": f"substr({model}, {in_model})"}
+    run = sql_let(common_length("left", "_own", "_its"), **rests)
     goes_on = f"substr({text}, {in_text}, 1) = substr({model}, {in_model}, 1)"
     follow = f"_at -> if({goes_on}, _at + {_DOWN + _ACROSS} * {run}, _at)"
     edited = f"flatten(transform(_stops, _at -> array(_at + {_DOWN + _ACROSS}, _at + {_DOWN}, _at + {_ACROSS})))"
@@ -57,8 +53,13 @@ def departures(text: str, model: str, bound: int) -> str:
     return f"transform({stops}, _at -> int(_at % {_DOWN}))"
 
 
+def common_length(end: str, one: str, other: str) -> str:
+    """How many characters two strings share at their `left` or `right` end."""
+    return sql_let(_shared_length(end, one, other, "_most"), _most=f"least(length({one}), length({other}))")
+
+
 def _shared_length(end: str, one: str, other: str, most: str) -> str:
-    """How many characters two strings share at their `left` or `right` end, by bisection."""
+    """The same up to a limit, by bisection."""
     more = "_known + shiftleft(1, _power)"
     return f"""aggregate(
         sequence(int(log2({most} + 1D)), 0, -1),

@@ -13,7 +13,7 @@ earliest of them, the representative, and retire on a hit. The group is then spl
 * by the places at which its lines depart from the representative. This parts the copies of a line that were each
   changed somewhere else, which would go on sharing most segments.
 
-Neither way parts two close lines, and a line is compared with only a few others in each group that it enters.
+Neither way parts two close lines, so the small sample that chooses between them cannot change the result.
 """
 
 from dataclasses import dataclass
@@ -22,12 +22,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.edit_distance import banded_distance, departures
+from lastleg.llm.edit_distance import banded_distance, common_length, departures
 from lastleg.llm.steps import sql_let, stored, stored_outcome
 from lastleg.operators.joins import broadcast_if_small
 
 # The departures of one change lie side by side, so places are rounded to keep a line in few groups.
 _PLACE_CHARS = 8
+_SAMPLED_SEEKERS = 9
 
 _OWN_SEGMENT = "probe.longer_by = 0 AND probe.shift = 0"
 
@@ -57,18 +58,22 @@ def near_copies(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 
 
 def find_candidates(lines: DataFrame, max_edits: int, crowd: int) -> Candidates:
-    """Split stored rows of `rank` and `line` into groups until none has more than `crowd` seekers."""
+    """Split stored rows of `rank` and `line` into groups until none has more than `crowd` seekers.
+
+    While the average line would meet more others than that, smaller groups are split too, down to so many pairs.
+    """
     if crowd < 1:
         raise ValueError("a group must be allowed one seeker")
-    spark = lines.sparkSession
+    spark, affordable = lines.sparkSession, crowd * lines.count()
     members = lines.selectExpr("rank", "line", "rank AS member", "line AS rest", "length(line) AS length")
     entries = _even_segments(members, max_edits, "true").selectExpr("*", "probe.longer_by", f"{_OWN_SEGMENT} AS seeks")
     tests, settled = [lines.selectExpr("rank", "false AS is_copy").where("false")], []
     while True:
         grouped = stored_outcome(spark, lambda: _in_live_groups(entries))
-        settled.append(grouped.where(f"seekers <= {crowd}"))
-        crowded = grouped.where(f"seekers > {crowd}")
-        if crowded.isEmpty():
+        meetings = grouped.where("seeks").selectExpr("coalesce(sum(members - 1D), 0)").first()[0]
+        is_crowded = f"seekers > {crowd}" if meetings <= affordable else f"seekers > 1 AND members > {crowd} / seekers"
+        settled.append(grouped.where(f"NOT ({is_crowded})"))
+        if (crowded := grouped.where(is_crowded)).isEmpty():
             break
         members = stored_outcome(spark, lambda: _meet_representatives(_without_segment(crowded, members), max_edits))
         tests.append(members.where("is_copy IS NOT NULL").select("rank", "is_copy"))
@@ -128,9 +133,9 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _in_live_groups(entries: DataFrame) -> DataFrame:
-    """The entries of the groups in which a seeker has an earlier line, with its number of `seekers`. No text moves."""
+    """The entries of each group where a seeker has an earlier line, and its numbers of `seekers` and `members`."""
     entries = entries.select("key", "member", "rank", "seeks", "longer_by", "start", "size")
-    facts = "count_if(seeks) AS seekers", "min(rank) < max(rank) FILTER (WHERE seeks) AS is_live"
+    facts = "count_if(seeks) AS seekers", "count(*) AS members", "min(rank) < max(if(seeks, rank, NULL)) AS is_live"
     groups = entries.groupBy("key").agg(*map(F.expr, facts))
     return entries.join(broadcast_if_small(groups.where("is_live").drop("is_live")), "key")
 
@@ -138,54 +143,71 @@ def _in_live_groups(entries: DataFrame) -> DataFrame:
 def _without_segment(crowded: DataFrame, members: DataFrame) -> DataFrame:
     """The members of the new groups, each with the `rest` of its line beside the segment that they share."""
     rows = crowded.join(members.select("member", "line", "rest"), "member")
-    rest = F.expr("overlay(rest PLACING '' FROM start + 1 FOR size) AS rest")
-    return stored(rows.groupBy("key", "rank", "longer_by", "line", rest).agg(F.expr("max(seeks) AS seeks")))
+    rest = "overlay(rest PLACING '' FROM start + 1 FOR size) AS rest"
+    return stored(rows.selectExpr("key", "rank", "longer_by", "line", rest, "seeks"))
 
 
 def _meet_representatives(members: DataFrame, max_edits: int) -> DataFrame:
-    """Retire the seekers that are close to the earliest, and see where each member departs from it at either end."""
+    """Each member once, with whether it `is_copy` of its representative and with what splitting its group takes."""
+    distinct = members.groupBy(*members.drop("seeks").columns).agg(F.expr("max(seeks) AS seeks"))
+    is_close = f"{banded_distance('line', 'first_line', max_edits)} <= {max_edits}"
+    return distinct.join(broadcast_if_small(_ways_to_split(members, max_edits)), "key").selectExpr(
+        "* EXCEPT (first_rank, first_line, model, by_place)",
+        f"if(seeks AND rank > first_rank, {is_close}, NULL) AS is_copy",
+        f"if(by_place, {_places('rest', max_edits)}, NULL) AS places",
+        "monotonically_increasing_id() AS member",
+    )
+
+
+def _ways_to_split(members: DataFrame, max_edits: int) -> DataFrame:
+    """Each group's representative, whose rest is the `model`, and what a sample of its seekers says about splitting it.
+
+    It goes `by_place` if that would halve their pairs. `head` and `tail` are what most of them share with the model.
+    """
+    earliest = "min(struct(rank AS first_rank, line AS first_line, rest AS model)) AS earliest"
+    drawn = ", ".join(f"min_by(rest, xxhash64({draw}, key, rank))" for draw in range(_SAMPLED_SEEKERS))
+    groups = members.where("seeks").groupBy("key").agg(F.expr(earliest), F.expr(f"array({drawn}) AS sample"))
+    groups = groups.selectExpr("key", "earliest.*", "array_except(sample, array(earliest.model)) AS sample")
+    # Each of the sample's places is counted once for every other time that it occurs.
+    shared = sql_let(
+        "aggregate(_all, 0, (_sum, _one) -> _sum + size(_all) - size(array_remove(_all, _one)) - 1)",
+        _all=f"flatten(transform(sample, _drawn -> {_places('_drawn', max_edits)}))",
+    )
+    is_scattered = f"size(sample) > 1 AND length(model) - _heads[0] - _tails[0] > {2 * _PLACE_CHARS}"
+    way = sql_let(
+        f"""named_struct(
+            'by_place', if({is_scattered}, 2 * {shared} <= size(sample) * (size(sample) - 1), false),
+            'head', get(_heads, (size(sample) - 1) div 2),
+            'tail', get(_tails, (size(sample) - 1) div 2))""",
+        _heads=f"sort_array(transform(sample, _drawn -> {common_length('left', '_drawn', 'model')}))",
+        _tails=f"sort_array(transform(sample, _drawn -> {common_length('right', '_drawn', 'model')}))",
+    )
+    return groups.selectExpr("* EXCEPT (sample)", f"inline(array({way}))")
+
+
+def _places(rest: str, max_edits: int) -> str:
+    """Where a rest departs from the `model`: each pair of a place seen from the front and one seen from the back."""
 
     def rounded(places: str) -> str:
         return f"array_distinct(transform({places}, _place -> _place div {_PLACE_CHARS}))"
 
-    places = f"flatten(transform({rounded('_fronts')}, _a -> transform({rounded('_backs')}, _b -> xxhash64(_a, _b))))"
-    departs = sql_let(
-        f"named_struct('head', _fronts[0], 'tail', _backs[0], 'places', {places})",
-        _fronts=departures("rest", "model", max_edits),
-        _backs=sql_let(departures("_rest", "_model", max_edits), _rest="reverse(rest)", _model="reverse(model)"),
-    )
-    earliest = F.expr("min(struct(rank AS first_rank, line AS first_line, rest AS model)) AS earliest")
-    representatives = members.where("seeks").groupBy("key").agg(earliest).select("key", "earliest.*")
-    is_close = f"{banded_distance('line', 'first_line', max_edits)} <= {max_edits}"
-    met = members.join(broadcast_if_small(representatives), "key").repartition("rank")
-    return met.selectExpr(
-        *members.columns,
-        f"if(seeks AND rank > first_rank, {is_close}, NULL) AS is_copy",
-        f"{departs} AS departs",
-        "monotonically_increasing_id() AS member",
+    backwards = {"_rest": f"reverse({rest})", "_model": "reverse(model)"}
+    return sql_let(
+        "flatten(transform(_fronts, _front -> transform(_backs, _back -> xxhash64(_front, _back))))",
+        _fronts=rounded(departures(rest, "model", max_edits)),
+        _backs=rounded(sql_let(departures("_rest", "_model", max_edits), **backwards)),
     )
 
 
 def _split(members: DataFrame, max_edits: int) -> DataFrame:
     """Each member's entries in the parts of its group, with the `start` and `size` of any segment shared there."""
-    members = members.selectExpr("* EXCEPT (key, seeks)", "key AS parent", "seeks AND is_copy IS NOT TRUE AS seeks")
-    rows = members.join(broadcast_if_small(_ways_to_split(members)), "parent")
-    by_place = rows.where("by_place").selectExpr("*", "explode(departs.places) AS key", "0 AS start", "0 AS size")
+    rows = members.selectExpr("* EXCEPT (key, seeks)", "key AS parent", "seeks AND is_copy IS NOT TRUE AS seeks")
+    by_place = rows.selectExpr("*", "explode(places) AS key", "0 AS start", "0 AS size")
 
     has_room = f"length(rest) - longer_by - head - tail > {max_edits} AS has_room"
-    probing = rows.where("NOT by_place").selectExpr("*", has_room, _probes(max_edits, "probe.longer_by = longer_by"))
+    probing = rows.where("places IS NULL").selectExpr("*", has_room, _probes(max_edits, "probe.longer_by = longer_by"))
     ends = "if(has_room, head, 0)", "if(has_room, tail, 0)"
     by_segment = _with_segment(probing, "rest", "length(rest)", *ends, max_edits)
 
     entry = "xxhash64(parent, key) AS key", "member", "rank", "longer_by", "start", "size"
     return by_place.selectExpr(*entry, "seeks").union(by_segment.selectExpr(*entry, "seeks AND probe.shift = 0"))
-
-
-def _ways_to_split(members: DataFrame) -> DataFrame:
-    """A group goes `by_place` if that halves its pairs. `head` and `tail` are what most of its seekers share."""
-    pairs = "double(count_if(seeks)) * count(*)"
-    medians = [f"percentile_approx(departs.{end}, 0.5, 100) FILTER (WHERE seeks) AS {end}" for end in ("head", "tail")]
-    groups = members.groupBy("parent").agg(F.expr(f"{pairs} AS together"), *map(F.expr, medians))
-    places = members.selectExpr("parent", "seeks", "explode(departs.places) AS place").groupBy("parent", "place")
-    apart = places.agg(F.expr(f"{pairs} AS pairs")).groupBy("parent").agg(F.expr("sum(pairs) AS apart"))
-    return groups.join(apart, "parent").selectExpr("parent", "head", "tail", "2 * apart <= together AS by_place")

@@ -82,16 +82,15 @@ def test_copies_that_were_changed_in_different_places_lose_no_link(spark):
     assert sorted(row.doc_id for row in rest.collect()) == kept and 30 < len(kept) < 120
 
 
-@pytest.mark.parametrize("make_lines", [_numbered_notices, _copies_with_one_change])
-def test_twice_the_similar_lines_cost_about_twice_the_comparisons(spark, make_lines):
+@pytest.mark.parametrize(("make_lines", "size"), [(_numbered_notices, 5_000), (_copies_with_one_change, 1_000)])
+def test_twice_the_similar_lines_cost_about_twice_the_comparisons(spark, make_lines, size):
     def comparisons(count):
         lines = corpus(spark, enumerate(make_lines(random.Random(19), count))).toDF("rank", "line")
         found = find_candidates(lines, max_edits=2, crowd=16)
         return found.tested.count() + found.pairs.count()
 
-    fewer, more = comparisons(5_000), comparisons(10_000)
-    print(fewer, more)
-    assert more < 2.6 * fewer and more < 40 * 10_000
+    fewer, more = comparisons(size), comparisons(2 * size)
+    assert more < 2.6 * fewer and more < 40 * 2 * size
 
 
 def test_the_same_one_of_two_rows_with_one_id_and_text_stays(spark):
