@@ -21,7 +21,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from pathlib import Path
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -162,7 +162,7 @@ def write_tokens(
         index = _hashed(places, parts).groupBy("part").applyInArrow(_index_part, "part long, content binary")
         index.selectExpr("part", "string(content)").write.partitionBy("part").text(f"{folder}/index", "none")
         places.select("doc_id", "copy").write.parquet(f"{folder}/keys")
-    written = TokenFiles(unquote(target.uri()), id_type, end_id, count, tokens, parts)
+    written = TokenFiles(target.address(), id_type, end_id, count, tokens, parts)
     facts = {name: value for name, value in asdict(written).items() if name != "uri"}
     Location(spark, f"{folder}/format.json").create_text(json.dumps(facts))
     return written
