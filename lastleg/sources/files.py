@@ -23,7 +23,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
