@@ -46,7 +46,10 @@ class Candidates:
 
 
 def near_copies(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """The `line_id` of each `line` that is close to one with a lesser `place`. Their `length` exceeds `max_edits`."""
+    """The `line_id`, once or more, of each `line` that is close to one with a lesser `place`.
+
+    Every `length` must exceed `max_edits`.
+    """
     suspects = lines.join(broadcast_if_small(_sharing_a_segment(lines, max_edits)), "line_id", "left_semi")
     ranked = stored(stored(suspects).orderBy("place").selectExpr("*", "monotonically_increasing_id() AS rank"))
     found = find_candidates(ranked, max_edits, crowd)
@@ -54,26 +57,27 @@ def near_copies(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     pairs = found.pairs.join(others, "earlier").join(ranked, "rank")
     close = pairs.where(f"{banded_distance('line', 'other', max_edits)} <= {max_edits}")
     retired = ranked.join(found.tested.where("is_copy"), "rank", "left_semi")
-    return close.select("line_id").union(retired.select("line_id")).distinct()
+    return close.select("line_id").union(retired.select("line_id"))
 
 
 def find_candidates(lines: DataFrame, max_edits: int, crowd: int) -> Candidates:
-    """Split stored rows of `rank` and `line` into groups until none has more than `crowd` seekers.
+    """Split stored rows of `rank` and `line` into groups, until the average line meets at most `crowd` / 2 others.
 
-    While the average line would meet more others than that, smaller groups are split too, down to so many pairs.
+    Up to then, every group of more than `crowd` pairs is split. From then on only those are that have more seekers than
+    its square, which keeps each group's pairs few enough for a task. So the pairs of all groups are linear in number.
     """
     if crowd < 1:
         raise ValueError("a group must be allowed one seeker")
-    spark, affordable = lines.sparkSession, crowd * lines.count()
+    spark, affordable = lines.sparkSession, crowd / 2 * lines.count()
     members = lines.selectExpr("rank", "line", "rank AS member", "line AS rest", "length(line) AS length")
     entries = _even_segments(members, max_edits, "true").selectExpr("*", "probe.longer_by", f"{_OWN_SEGMENT} AS seeks")
     tests, settled = [lines.selectExpr("rank", "false AS is_copy").where("false")], []
     while True:
         grouped = stored_outcome(spark, lambda: _in_live_groups(entries))
         meetings = grouped.where("seeks").selectExpr("coalesce(sum(members - 1D), 0)").first()[0]
-        is_crowded = f"seekers > {crowd}" if meetings <= affordable else f"seekers > 1 AND members > {crowd} / seekers"
-        settled.append(grouped.where(f"NOT ({is_crowded})"))
-        if (crowded := grouped.where(is_crowded)).isEmpty():
+        most_seekers = crowd**2 if meetings <= affordable else f"greatest(1, {crowd} / members)"
+        settled.append(grouped.where(f"seekers <= {most_seekers}"))
+        if (crowded := grouped.where(f"seekers > {most_seekers}")).isEmpty():
             break
         members = stored_outcome(spark, lambda: _meet_representatives(_without_segment(crowded, members), max_edits))
         tests.append(members.where("is_copy IS NOT NULL").select("rank", "is_copy"))

@@ -29,8 +29,7 @@ def dedup_lines(
     chooses. Other columns are kept whatever their names, and an empty table stays empty. A text of any length is read
     whole, which takes a few times its size in memory.
 
-    A segment that more than `crowd` lines share is split again instead of yielding pairs. That never changes the
-    result.
+    `crowd` says how far segments that many lines share are split before they yield pairs. It never changes the result.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, or segments would be empty")
