@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
     "feed_lateness_profile",
     "feed_replay_audit",
     "lifecycle_conformance",
+    "load_rollback",
     "lost_stage_durations",
     "normal_path_funnel",
     "order_milestones",
@@ -65,7 +66,9 @@ def test_on_a_realistic_dataset(spark, small_dir, name):
         "order_state_merge",
         "storage_cleanup",
         "stream_unassigned_alerts",
+        "summary_csv_export",
         "upload_folder_check",
+        "warehouse_lifecycle",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
