@@ -5,10 +5,9 @@ Nothing is cleaned or deduplicated on the way in. Each row remembers the `load_n
 
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,17 +116,11 @@ class StagingLog:
 
         Exports are known by name. A refused one is checked again by the next run, so it can be mended in place.
         """
-        folder = UploadFolder(self._spark, upload_dir)
-        exports = folder.exports()
-        if not exports:
-            return
-        names = _names(self._spark, exports)
-        if self._verdicts.exists():
-            names = names.join(self.verdicts().where("is_loaded"), "file_name", "left_anti")
-            exports = {name: exports[name] for (name,) in names.collect()}
-        if exports:
-            with scratch_scope():
-                self._load(names, folder.parse([uri for parts in exports.values() for uri in parts]))
+        loaded = self.verdicts().where("is_loaded") if self._verdicts.exists() else None
+        with scratch_scope():
+            folder = UploadFolder(self._spark, upload_dir, skip=loaded)
+            if not folder.is_empty():
+                self._load(folder.names(), folder.parse_all())
 
     def verdicts(self) -> DataFrame:
         """One row per export and finished run that checked it: its records, bad lines and whether it was loaded."""
@@ -180,7 +173,7 @@ def check_folder(spark: SparkSession, upload_dir: str, log: DataFrame, output: s
         known.groupBy("file_name").agg(F.count("*").alias("known_lines")),
         duplicate_exports(parsed),
     ]
-    files = reduce(lambda rows, more: rows.join(more, "file_name", "left"), facts, _names(spark, folder.exports()))
+    files = reduce(lambda rows, more: rows.join(more, "file_name", "left"), facts, folder.names())
     verdict = (
         F.when(F.col("record_lines") == 0, "empty")
         .when(F.col("bad_lines") > 0, "refused")
@@ -197,7 +190,3 @@ def check_folder(spark: SparkSession, upload_dir: str, log: DataFrame, output: s
         F.col("same_as").alias("original_name"),
         "known_lines",
     )
-
-
-def _names(spark: SparkSession, exports: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(list(exports), pa.string())}))

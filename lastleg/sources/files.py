@@ -3,7 +3,15 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a scan, straight from Spark's own listing. Empty files, which give no row, too."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 @dataclass(frozen=True)

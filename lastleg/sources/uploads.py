@@ -1,16 +1,17 @@
 """Folders of CSV exports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import broadcast_if_small
 from lastleg.schema import EVENT_COLUMNS, UPLOAD_LINES
 from lastleg.sources.csv_lines import HEADER_LINE, LINE_END, bad_lines, with_record
-from lastleg.sources.files import Location
+from lastleg.sources.files import Location, input_files
 from lastleg.sources.scratch import materialize
 from lastleg.sources.table import no_rows
 
@@ -49,73 +50,96 @@ def write_exports(lines: DataFrame, path: str) -> None:
 
 
 class UploadFolder:
-    """A folder of exports. Each is one file, or a subfolder whose parts, in name order, make up one file.
+    """The exports that a folder holds now. Each is one file, or a subfolder whose parts, in name order, make up one.
 
     An export is called what its file or subfolder is, except in a folder from `write_exports`, which lists the names.
+    Names stay in tables and are matched by joins. The exports whose `file_name` is in `skip` are never opened: the
+    others are then read by path, at most `files_per_scan` at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._uri = Location(spark, path).uri()
-        self._prefix = urlsplit(self._uri).path.rstrip("/") + "/"
-        self._names: dict[str, str] = {}
-        if Location(spark, f"{path}/{_NAMES}").exists():
-            reader = spark.read.schema(f"{_DIGEST} string, file_name string")
-            listed = reader.parquet(_literal_path(f"{self._uri}/{_NAMES}")).collect()
-            self._names = {f"{_DIGEST}={digest}": name for digest, name in listed}
-
-    def exports(self) -> dict[str, list[str]]:
-        """The files of each export, by the export's name."""
-        listing = self._spark.read.option("recursiveFileLookup", "true").text(_literal_path(self._uri))
-        exports: dict[str, list[str]] = {}
-        for uri in listing.inputFiles():
-            exports.setdefault(self._export_of(uri), []).append(uri)
-        return exports
+    def __init__(self, spark: SparkSession, path: str, skip: DataFrame | None = None, files_per_scan: int = 10_000):
+        self._spark, self._files_per_scan = spark, files_per_scan
+        uri = Location(spark, path).uri()
+        everything = spark.read.text(_literal_path(uri), lineSep=LINE_END, recursiveFileLookup=True)
+        files = _with_names(input_files(everything), path)
+        self._whole = everything if skip is None else None
+        self._files = materialize(files if skip is None else files.join(skip, "file_name", "left_anti"))
 
-    def parse_all(self, keep_text: bool = False) -> DataFrame:
-        """`parse` every export of the folder."""
-        files = [uri for parts in self.exports().values() for uri in parts]
-        return self.parse(files, keep_text) if files else with_record(no_rows(self._spark, UPLOAD_LINES))
+    def is_empty(self) -> bool:
+        return self._files.isEmpty()
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every export, also of one without a single byte."""
+        return self._files.select("file_name").distinct()
 
-    def parse(self, files: Sequence[str], keep_text: bool = False) -> DataFrame:
-        """Like `parse_lines` for these files of the folder, each line with its `file_name` and `line_no`.
+    def parse_all(self, keep_text: bool = False) -> DataFrame:
+        """Like `parse_lines` for the exports, each line with its `file_name` and `line_no`.
 
         Each task numbers the lines of its own block; only the sizes of the blocks are brought together.
         """
-        text = self._spark.read.text([_literal_path(uri) for uri in files], lineSep=LINE_END)
-        lines = text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
-        parsed = materialize(with_record(lines, keep_text))
+        scanned = [materialize(with_record(_in_blocks(text), keep_text)) for text in self._scans()]
+        if not scanned:
+            return with_record(no_rows(self._spark, UPLOAD_LINES))
+        parsed = reduce(DataFrame.union, scanned)
         # A file with other line ends reads as one long header. Kept as a bad line, it is not taken for empty.
         is_record = (F.col("line_no") != HEADER_LINE) | F.col("line_text").contains("\n")
         return (
-            parsed.join(broadcast_if_small(self._blocks(parsed, files)), ["uri", "block"])
+            parsed.join(broadcast_if_small(self._blocks(parsed)), ["uri", "block"])
             .withColumn("line_no", F.col("row_id") + F.col("shift"))
             .where(is_record)
             .select("file_name", "line_no", "line_text", *EVENT_COLUMNS, "reason")
         )
 
-    def _blocks(self, lines: DataFrame, files: Sequence[str]) -> DataFrame:
+    def _scans(self) -> Iterator[DataFrame]:
+        if self._whole is not None:
+            yield self._whole
+            return
+        for page in batched(self._files.select("uri").toLocalIterator(), self._files_per_scan):
+            yield self._spark.read.text([_literal_path(file.uri) for file in page], lineSep=LINE_END)
+
+    def _blocks(self, lines: DataFrame) -> DataFrame:
         """The export of each block, and the `shift` from the ids of its rows to their line numbers."""
-        names = {"path": [urlsplit(uri).path for uri in files], "file_name": [self._export_of(uri) for uri in files]}
         unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
         so_far = Window.partitionBy("file_name").orderBy("path", "block")
         return (
             lines.groupBy("uri", "block")
             .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-            .withColumn("path", F.regexp_replace("uri", _SCHEME_AND_HOST, ""))
-            .join(self._spark.createDataFrame(pa.table(names)), "path", "left")
+            .withColumn("path", _path_of_uri())
+            .join(self._files.select("path", "file_name"), "path", "left")
             .withColumn("file_name", F.coalesce("file_name", unlisted))
             .select("uri", "block", "file_name", (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"))
         )
 
-    def _export_of(self, uri: str) -> str:
-        name = unquote(urlsplit(uri).path.removeprefix(self._prefix).partition("/")[0])
-        return self._names.get(name, name)
+
+def _with_names(files: DataFrame, folder: str) -> DataFrame:
+    """Each `uri` below a folder with its `path`, and the `file_name` of the export to which it belongs."""
+    spark = files.sparkSession
+    prefix = urlsplit(Location(spark, folder).uri()).path.rstrip("/") + "/"
+    entry = F.substring_index(F.substr(_path_of_uri(), F.lit(len(prefix) + 1)), "/", 1)
+    # A plus in a path is a plus, whereas the decoder would read it as a space.
+    name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    files = files.select("uri", _path_of_uri().alias("path"), name.alias("entry"))
+    names = Location(spark, f"{folder}/{_NAMES}")
+    if not names.exists():
+        return files.withColumnRenamed("entry", "file_name")
+    listed = spark.read.schema(f"{_DIGEST} string, file_name string").parquet(_literal_path(names.uri()))
+    named = files.join(listed.selectExpr(f"'{_DIGEST}=' || {_DIGEST} AS entry", "file_name"), "entry", "left")
+    return named.selectExpr("uri", "path", "coalesce(file_name, entry) AS file_name")
+
+
+def _in_blocks(text: DataFrame) -> DataFrame:
+    """Each line with its file and block, and a `row_id` that counts up within the block."""
+    return text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _path_of_uri() -> Column:
+    """Spark spells the scheme of one file in more than one way, so files are compared without it."""
+    return F.regexp_replace("uri", _SCHEME_AND_HOST, "")
 
 
 def _literal_path(uri: str) -> str:

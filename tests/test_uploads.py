@@ -76,10 +76,25 @@ def test_exports_survive_the_trip_through_files_that_are_split_among_tasks(spark
         UPLOAD_LINES,
     )
     write_exports(lines.orderBy(F.xxhash64("line_no")), str(tmp_path / "up loads"))
-    folder = UploadFolder(spark, str(tmp_path / "up loads"))
-    assert len(folder.exports()["long.csv"]) > 1
-    parsed = folder.parse([uri for parts in folder.exports().values() for uri in parts])
-    assert_same_rows(parsed.collect(), parse_lines(lines).collect())
+    assert max(len(list(export.glob("part-*"))) for export in (tmp_path / "up loads").glob("export=*")) > 3
+    expected = parse_lines(lines).collect()
+    assert_same_rows(UploadFolder(spark, str(tmp_path / "up loads")).parse_all().collect(), expected)
+
+    rest = UploadFolder(spark, str(tmp_path / "up loads"), lines.where("file_name != 'long.csv'"), files_per_scan=3)
+    assert_same_rows(rest.parse_all().collect(), [row for row in expected if row.file_name == "long.csv"])
+
+
+def test_skipped_exports_are_never_opened_and_later_ones_wait_for_the_next_look(spark, tmp_path):
+    names = ["a+b %2B.csv", "雨 #1?[x]😀.csv"]
+    for name in names:
+        write_export(tmp_path, name, line("O1"))
+    (tmp_path / "no bytes.csv").touch()
+    # Made up for the test: this is no archive, so opening it would fail.
+    (tmp_path / "loaded.csv.gz").write_bytes(b"broken")
+    folder = UploadFolder(spark, str(tmp_path), skip=spark.sql("SELECT 'loaded.csv.gz' AS file_name"))
+    write_export(tmp_path, "late.csv", line("O2"))
+    assert sorted(row.file_name for row in folder.names().collect()) == sorted([*names, "no bytes.csv"])
+    assert_same_rows(folder.parse_all().select("file_name", "line_no").collect(), [(name, 2) for name in names])
 
 
 def test_every_line_comes_back_as_an_event_or_with_its_reason(spark, tmp_path):
