@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from lastleg.llm.batches import byte_strings, offsets, strings, sums, utf8
-from lastleg.llm.tokens import WordCache, encode_each, load_tokenizer
+from lastleg.llm.batches import byte_strings, joined, lists, offsets, strings, sums, utf8
+from lastleg.llm.tokens import WordCache, encode_each, entry_bytes, load_tokenizer, spell
 
 # A pair of ids is one number, with B's above A's.
 ID_BITS = 32
@@ -47,7 +47,7 @@ class AlignedTexts:
         return links.flatten().to_numpy(), links.value_lengths().to_numpy()
 
     def groups(self) -> pa.StringArray:
-        return _joined(self.words.field("groups").take(self.sequence), self.borders, ";")
+        return joined(self.words.field("groups").take(self.sequence), self.borders, ";")
 
 
 class Aligner:
@@ -73,9 +73,7 @@ class _TokenizerPair:
     def __init__(self, definition_a: str, model_b: bytes):
         self._a, self._b = load_tokenizer(definition_a), SentencePieceProcessor(model_proto=model_b)
         self._a.encode_special_tokens = True
-        entries = map(self._a.id_to_token, range(self._a.get_vocab_size()))
-        alphabet = _byte_alphabet()
-        self._bytes_a = pa.array([entry.translate(alphabet).encode("latin-1", "replace") for entry in entries])
+        self._bytes_a = entry_bytes(self._a)
         self._bytes_b = pa.array(list(map(self._piece_bytes, range(len(self._b)))))
 
     def align(self, words: pa.BinaryArray) -> pa.StructArray:
@@ -93,13 +91,13 @@ class _TokenizerPair:
         for ids, token_ends in ((a.flatten(), ends_a), (b.flatten(), ends_b)):
             linked.append(ids.to_numpy().astype(np.int64)[np.searchsorted(token_ends, link_ends)])
             tokens_before = np.append(0, np.searchsorted(token_ends, group_ends, "right"))
-            listed.append(_joined(ids.cast(pa.string()), tokens_before, ","))
+            listed.append(joined(ids.cast(pa.string()), tokens_before, ","))
         fields = {
             "n_a": a.value_lengths(),
             "n_b": b.value_lengths(),
             "n_groups": np.diff(groups_before).astype(np.int32),
-            "groups": _joined(pc.binary_join_element_wise(*listed, "|"), groups_before, ";"),
-            "links": _lists(pa.array(linked[1] << ID_BITS | linked[0]), links_before),
+            "groups": joined(pc.binary_join_element_wise(*listed, "|"), groups_before, ";"),
+            "links": lists(pa.array(linked[1] << ID_BITS | linked[0]), links_before),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -109,21 +107,15 @@ class _TokenizerPair:
         b = pa.array(self._b.encode([word[1:] for word in strings(words)], num_threads=1), a.type)
         is_sound = np.ones(len(words), bool)
         for ids, spellings in ((a, self._bytes_a), (b, self._bytes_b)):
-            spelt = _joined(spellings.take(ids.flatten()), offsets(ids.value_lengths().to_numpy()), b"")
-            is_sound &= np.asarray(pc.equal(spelt, words))
+            is_sound &= np.asarray(pc.equal(spell(ids, spellings), words))
         lengths = (ids.value_lengths().to_numpy() * is_sound for ids in (a, b))
-        return [_lists(ids.filter(is_sound).flatten(), offsets(kept)) for ids, kept in zip((a, b), lengths)]
+        return [lists(ids.filter(is_sound).flatten(), offsets(kept)) for ids, kept in zip((a, b), lengths)]
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._b.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self._b.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level vocabularies write a visible byte as itself, and the others as the code points from 256 on."""
-    return dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
-
-
 def _words(texts: pa.Array, cut: bool) -> tuple[pa.BinaryArray, np.ndarray]:
     """Each text after a space, cut before every inner space that follows no white space, and the texts' borders."""
     spaced = [b" " + text for text in utf8(texts)]
@@ -138,11 +130,3 @@ def _words(texts: pa.Array, cut: bool) -> tuple[pa.BinaryArray, np.ndarray]:
     is_start[borders] = True
     starts = np.flatnonzero(is_start)
     return byte_strings(content, starts), np.searchsorted(starts, borders)
-
-
-def _lists(values: pa.Array, borders: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
-
-
-def _joined(parts: pa.Array, borders: np.ndarray, separator: str | bytes) -> pa.Array:
-    return pc.binary_join(_lists(parts, borders), separator)

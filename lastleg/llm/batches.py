@@ -66,6 +66,21 @@ def byte_strings(content: np.ndarray, borders: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, in_bytes.buffers()[1], pa.py_buffer(content)])
 
 
+def lists(values: pa.Array, borders: np.ndarray) -> pa.ListArray:
+    """The values between each two of the `offsets`."""
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
+
+
+def joined(parts: pa.Array, borders: np.ndarray, separator: str | bytes) -> pa.Array:
+    return pc.binary_join(lists(parts, borders), separator)
+
+
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put values that were parted by a mask back in their order."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def equal_runs(*columns: np.ndarray) -> Iterator[slice]:
     """The ranges of consecutive rows that agree in all the columns."""
     changes = np.flatnonzero(np.any([np.diff(column) != 0 for column in columns], axis=0)) + 1

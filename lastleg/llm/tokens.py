@@ -11,10 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lastleg.llm.batches import per_worker, slices, strings
+from lastleg.llm.batches import interleaved, joined, lists, offsets, per_worker, slices, strings
 
 _REMEMBERED_BYTES = 40 * 2**20
 _SLOTS = 2**22
+_WORDS_PER_RUN = 16
+_PROBE_WORD = "Unlikelywordé,"
 _PROBE = " It's one  test,\tof 12 3\nwords: é .\r\n\x0b\x0cend "
 
 
@@ -46,7 +48,7 @@ class WordCache:
         new_words, is_free = words.filter(is_new), self._rows[slots[is_new]] == 0
         new, known = self._function(new_words), self._values.take(self._rows[slots[~is_new]])
         self._remember(slots[is_new][is_free], new_words.filter(is_free), new.filter(is_free))
-        return pa.concat_arrays([new, known]).take(np.where(is_new, is_new.cumsum(), len(new) + (~is_new).cumsum()) - 1)
+        return interleaved(is_new, new, known)
 
     def _remember(self, slots: np.ndarray, words: pa.Array, values: pa.Array) -> None:
         if len(words) and self.nbytes + words.nbytes + values.nbytes <= self._most_bytes:
@@ -55,6 +57,35 @@ class WordCache:
             self._values = pa.concat_arrays([self._values, values])
 
 
+class _WordRuns:
+    """Encodes several words as one text, which spares a third of the cost, and parts the ids by the bytes they spell.
+
+    A run is parted only if its ids spell exactly its words, in lower case if the tokenizer folds case. The words of any
+    other run are encoded one by one, as are all words for a tokenizer whose entries are not bytes.
+    """
+
+    def __init__(self, encode_texts: Callable[[pa.Array], pa.ListArray], spellings: pa.BinaryArray):
+        self._encode_texts, self._spellings = encode_texts, spellings
+        (spelt,) = strings(spell(encode_texts(pa.array([_PROBE_WORD])), spellings))
+        self._fold = next((fold for fold in (str, str.lower) if fold(_PROBE_WORD) == spelt), None)
+
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        if self._fold is None:
+            return self._encode_texts(words)
+        borders = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words))
+        runs = joined(words, borders, b" ")
+        ids = self._encode_texts(runs)
+        folded = pc.split_pattern(pa.array(list(map(self._fold, strings(runs))), pa.binary()), " ")
+        is_spelt = np.asarray(pc.equal(spell(ids, self._spellings), pc.binary_join(folded, b"")))
+
+        tokens = ids.filter(is_spelt).flatten()
+        token_borders = offsets(pc.binary_length(self._spellings).take(tokens).to_numpy())
+        word_borders = offsets(pc.binary_length(folded.filter(is_spelt).flatten()).to_numpy())
+        parted = lists(tokens, np.searchsorted(token_borders, word_borders, "right") - 1)
+        is_parted = is_spelt.repeat(np.diff(borders))
+        return interleaved(is_parted, parted, self._encode_texts(words.filter(~is_parted)))
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word only once, if white space leaves no trace in its tokens.
 
@@ -65,7 +96,9 @@ class Encoder:
         tokenizer = load_tokenizer(definition)
         self._encode_each = partial(encode_each, tokenizer, id_type=pa.from_numpy_dtype(narrowest_id_type(tokenizer)))
         whole, apart = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self._cache = WordCache(self._encode_each, _REMEMBERED_BYTES) if whole.equals(apart) else None
+        self._cache = None
+        if whole.equals(apart):
+            self._cache = WordCache(_WordRuns(self._encode_each, entry_bytes(tokenizer)).encode, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens added."""
@@ -101,6 +134,22 @@ def narrowest_id_type(tokenizer: Tokenizer, *more_ids: int) -> str:
     return "<u2" if max([*tokenizer.get_vocab().values(), *more_ids]) < 2**16 else "<u4"
 
 
+def entry_bytes(tokenizer: Tokenizer) -> pa.BinaryArray:
+    """The bytes for which each id of a byte-level vocabulary stands, without any mark for the end of a word.
+
+    Such a vocabulary writes a visible byte as itself, and the others as the code points from 256 on.
+    """
+    alphabet = dict(enumerate((byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()), 256))
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    entries = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
+    return pa.array([entry.removesuffix(mark).translate(alphabet).encode("latin-1", "replace") for entry in entries])
+
+
+def spell(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids, end to end."""
+    return joined(spellings.take(ids.flatten()), offsets(ids.value_lengths().to_numpy()), b"")
+
+
 def encode_each(tokenizer: Tokenizer, texts: pa.Array, id_type: pa.DataType = pa.uint32()) -> pa.ListArray:
     kind, parts = pa.list_(id_type), []
     for rows in slices(texts):
