@@ -92,6 +92,34 @@ def audit(
     return folded.selectExpr("*", "folded_root = root AS verified")
 
 
+def verify_copy(received: DataFrame, manifest: Manifest, columns: Sequence[str]) -> DataFrame:
+    """Hold a copy of a dataset against its published entries and a trusted root. The originals are not needed.
+
+    Every `doc_id` on either side, null too, gets its numbers of rows `listed`, `received` and `matched`, and the first
+    `verdict` that applies: 'unproven' if one of its proofs does not lead to the root, 'missing' if no row came,
+    'unlisted' if none should have, 'changed' if its rows differ in content or number, and else 'intact'. Other columns
+    are ignored, and two empty tables give no row.
+
+    Both sides are counted by partial aggregates and never joined, so a crowd of rows under one id stays spread out.
+    A proof shows only that a row belongs. To know that no entry was dropped or doubled together with its row, build
+    the copy's own manifest and compare the roots.
+    """
+    is_proven = F.coalesce(fold_proof("leaf", "proof") == F.lit(manifest.root), F.lit(False))
+    entries = manifest.entries.select("doc_id", "leaf", is_proven.alias("is_proven"))
+    rows = received.select(F.col("doc_id").cast("long"), leaf_digest(columns).alias("leaf"))
+    sides = "count(is_proven) AS listed", "count_if(is_proven) AS proven", "count_if(is_proven IS NULL) AS received"
+    leaves = entries.unionByName(rows, allowMissingColumns=True).groupBy("doc_id", "leaf").agg(*map(F.expr, sides))
+    totals = (F.sum(name).alias(name) for name in ("listed", "proven", "received", "matched"))
+    documents = leaves.withColumn("matched", F.least("proven", "received")).groupBy("doc_id").agg(*totals)
+    verdict = """CASE
+        WHEN proven < listed THEN 'unproven'
+        WHEN received = 0 THEN 'missing'
+        WHEN listed = 0 THEN 'unlisted'
+        WHEN matched < greatest(listed, received) THEN 'changed'
+        ELSE 'intact' END AS verdict"""
+    return documents.selectExpr("doc_id", "listed", "received", "matched", verdict)
+
+
 def _levels(fanout: int) -> int:
     return max(1, round(math.log(_BLOCK_LEAVES, fanout)))
 

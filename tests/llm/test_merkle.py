@@ -85,3 +85,26 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, rows):
     manifest = merkle.build_manifest(corpus(spark, rows, COLUMNS), jobs.MANIFEST_COLUMNS, "lang")
     assert manifest.root == (_leaf(*rows[0]) if rows else None)
     assert manifest.entries.select("subroot", "proof").collect() == [(manifest.root, [])] * len(rows)
+
+
+def test_a_copy_is_verified_from_the_stored_entries_and_the_root_alone(spark, tmp_path):
+    def table(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "0 AS leaf")
+
+    intact, columns = [(1, "long " * 50_000), (2, "twice"), (2, "twice"), (None, ""), (7, "g")], ["doc_id", "text"]
+    built = merkle.build_manifest(table([*intact, (3, None), (4, "d"), (5, "e")]), columns, "lang")
+    # The forged entry and the faults of the copy are made up for the test.
+    built.entries.withColumn("proof", F.expr("if(doc_id = 7, array(), proof)")).write.parquet(f"{tmp_path}/entries")
+    manifest = merkle.Manifest(built.root, spark.read.parquet(f"{tmp_path}/entries"))
+    copy = table([*intact, (3, ""), (5, "e"), (5, "e"), (6, "f")])
+    assert {row.doc_id: tuple(row)[1:] for row in merkle.verify_copy(copy, manifest, columns).collect()} == {
+        None: (1, 1, 1, "intact"),
+        1: (1, 1, 1, "intact"),
+        2: (2, 2, 2, "intact"),
+        3: (1, 1, 0, "changed"),
+        4: (1, 0, 0, "missing"),
+        5: (1, 2, 1, "changed"),
+        6: (0, 1, 0, "unlisted"),
+        7: (1, 1, 0, "unproven"),
+    }
+    assert merkle.verify_copy(table([]), merkle.Manifest(None, manifest.entries.limit(0)), columns).isEmpty()
