@@ -10,8 +10,8 @@ earliest of them, the representative, and retire on a hit. The group is then spl
 
 * by segments of the rest of its lines. These are cut where the lines typically differ, so that the fixed words of a
   template use up no segment;
-* by the places at which its lines depart from the representative. This parts the copies of a line that were each
-  changed somewhere else, which would go on sharing most segments.
+* by the places at which its lines depart from what most of them have, seen from the front and from the back. This
+  parts the copies of a line that were each changed somewhere else, which would go on sharing most segments.
 
 Neither way parts two close lines, so the small sample that chooses between them cannot change the result.
 """
@@ -19,7 +19,7 @@ Neither way parts two close lines, so the small sample that chooses between them
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.llm.edit_distance import banded_distance, common_length, departures
@@ -29,6 +29,7 @@ from lastleg.operators.joins import broadcast_if_small
 # The departures of one change lie side by side, so places are rounded to keep a line in few groups.
 _PLACE_CHARS = 8
 _SAMPLED_SEEKERS = 9
+_LINES_PER_TASK = 5_000
 
 _OWN_SEGMENT = "probe.longer_by = 0 AND probe.shift = 0"
 
@@ -50,14 +51,15 @@ def near_copies(lines: DataFrame, max_edits: int, crowd: int) -> DataFrame:
 
     Every `length` must exceed `max_edits`.
     """
-    suspects = lines.join(broadcast_if_small(_sharing_a_segment(lines, max_edits)), "line_id", "left_semi")
-    ranked = stored(stored(suspects).orderBy("place").selectExpr("*", "monotonically_increasing_id() AS rank"))
+    suspects = stored(lines.join(broadcast_if_small(_sharing_a_segment(lines, max_edits)), "line_id", "left_semi"))
+    tasks = _tasks(lines.sparkSession, suspects.count())
+    ranked = stored(suspects.orderBy("place").selectExpr("*", "monotonically_increasing_id() AS rank").coalesce(tasks))
     found = find_candidates(ranked, max_edits, crowd)
     others = ranked.selectExpr("rank AS earlier", "line AS other")
-    pairs = found.pairs.join(others, "earlier").join(ranked, "rank")
+    pairs = found.pairs.join(others, "earlier").coalesce(tasks).join(ranked, "rank")
     close = pairs.where(f"{banded_distance('line', 'other', max_edits)} <= {max_edits}")
     retired = ranked.join(found.tested.where("is_copy"), "rank", "left_semi")
-    return close.select("line_id").union(retired.select("line_id"))
+    return close.select("line_id").coalesce(tasks).union(retired.select("line_id").coalesce(tasks))
 
 
 def find_candidates(lines: DataFrame, max_edits: int, crowd: int) -> Candidates:
@@ -68,25 +70,32 @@ def find_candidates(lines: DataFrame, max_edits: int, crowd: int) -> Candidates:
     """
     if crowd < 1:
         raise ValueError("a group must be allowed one seeker")
-    spark, affordable = lines.sparkSession, crowd / 2 * lines.count()
+    spark, count = lines.sparkSession, lines.count()
+    affordable, tasks = crowd / 2 * count, _tasks(spark, count)
     members = lines.selectExpr("rank", "line", "rank AS member", "line AS rest", "length(line) AS length")
     entries = _even_segments(members, max_edits, "true").selectExpr("*", "probe.longer_by", f"{_OWN_SEGMENT} AS seeks")
     tests, settled = [lines.selectExpr("rank", "false AS is_copy").where("false")], []
     while True:
-        grouped = stored_outcome(spark, lambda: _in_live_groups(entries))
+        grouped = stored_outcome(spark, lambda: _in_live_groups(entries, tasks))
         meetings = grouped.where("seeks").selectExpr("coalesce(sum(members - 1D), 0)").first()[0]
         most_seekers = crowd**2 if meetings <= affordable else f"greatest(1, {crowd} / members)"
         settled.append(grouped.where(f"seekers <= {most_seekers}"))
         if (crowded := grouped.where(f"seekers > {most_seekers}")).isEmpty():
             break
-        members = stored_outcome(spark, lambda: _meet_representatives(_without_segment(crowded, members), max_edits))
+        joined = _without_segment(crowded, members).coalesce(tasks)
+        members = stored_outcome(spark, lambda: _meet_representatives(stored(joined), max_edits, tasks))
         tests.append(members.where("is_copy IS NOT NULL").select("rank", "is_copy"))
         entries = _split(members, max_edits)
 
     tested, groups = reduce(DataFrame.union, tests), reduce(DataFrame.union, settled)
     seekers = groups.where("seeks").select("key", "rank").join(tested.where("is_copy"), "rank", "left_anti")
-    pairs = groups.selectExpr("key", "rank AS earlier").join(seekers, "key").where("earlier < rank")
-    return Candidates(tested, pairs.select("rank", "earlier").distinct())
+    pairs = groups.selectExpr("key", "rank AS earlier").join(seekers.coalesce(tasks), "key").where("earlier < rank")
+    return Candidates(tested, pairs.select("rank", "earlier").coalesce(tasks).distinct().coalesce(tasks))
+
+
+def _tasks(spark: SparkSession, lines: int) -> int:
+    """The tasks for each step of a search. Shuffle partitions suit the whole corpus, of which few lines get here."""
+    return max(spark.sparkContext.defaultParallelism, lines // _LINES_PER_TASK)
 
 
 def _probes(max_edits: int, condition: str) -> str:
@@ -136,34 +145,40 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     return hits.where("line_id != owner").selectExpr("explode(array(line_id, owner)) AS line_id").distinct()
 
 
-def _in_live_groups(entries: DataFrame) -> DataFrame:
-    """The entries of each group where a seeker has an earlier line, and its numbers of `seekers` and `members`."""
+def _in_live_groups(entries: DataFrame, tasks: int) -> DataFrame:
+    """The entries of each group where a seeker has an earlier line, and its numbers of `seekers` and `members`.
+
+    Lines that come after a group's last seeker are left out, since nothing there can find them.
+    """
     entries = entries.select("key", "member", "rank", "seeks", "longer_by", "start", "size")
-    facts = "count_if(seeks) AS seekers", "count(*) AS members", "min(rank) < max(if(seeks, rank, NULL)) AS is_live"
-    groups = entries.groupBy("key").agg(*map(F.expr, facts))
-    return entries.join(broadcast_if_small(groups.where("is_live").drop("is_live")), "key")
+    sizes = "count_if(seeks) AS seekers", "count(*) AS members"
+    ends = "min(rank) AS first_member", "max(if(seeks, rank, NULL)) AS last_seeker"
+    groups = entries.groupBy("key").agg(*map(F.expr, sizes + ends)).where("first_member < last_seeker")
+    live = broadcast_if_small(groups.drop("first_member").coalesce(tasks))
+    return entries.join(live, "key").where("rank <= last_seeker").drop("last_seeker")
 
 
 def _without_segment(crowded: DataFrame, members: DataFrame) -> DataFrame:
     """The members of the new groups, each with the `rest` of its line beside the segment that they share."""
     rows = crowded.join(members.select("member", "line", "rest"), "member")
     rest = "overlay(rest PLACING '' FROM start + 1 FOR size) AS rest"
-    return stored(rows.selectExpr("key", "rank", "longer_by", "line", rest, "seeks"))
+    return rows.selectExpr("key", "rank", "longer_by", "line", rest, "seeks")
 
 
-def _meet_representatives(members: DataFrame, max_edits: int) -> DataFrame:
+def _meet_representatives(members: DataFrame, max_edits: int, tasks: int) -> DataFrame:
     """Each member once, with whether it `is_copy` of its representative and with what splitting its group takes."""
     distinct = members.groupBy(*members.drop("seeks").columns).agg(F.expr("max(seeks) AS seeks"))
     is_close = f"{banded_distance('line', 'first_line', max_edits)} <= {max_edits}"
-    return distinct.join(broadcast_if_small(_ways_to_split(members, max_edits)), "key").selectExpr(
-        "* EXCEPT (first_rank, first_line, model, by_place)",
+    ways = broadcast_if_small(_ways_to_split(members, max_edits, tasks))
+    return distinct.join(ways, "key").coalesce(tasks).selectExpr(
+        "* EXCEPT (first_rank, first_line, forwards, backwards, by_place)",
         f"if(seeks AND rank > first_rank, {is_close}, NULL) AS is_copy",
         f"if(by_place, {_places('rest', max_edits)}, NULL) AS places",
         "monotonically_increasing_id() AS member",
     )
 
 
-def _ways_to_split(members: DataFrame, max_edits: int) -> DataFrame:
+def _ways_to_split(members: DataFrame, max_edits: int, tasks: int) -> DataFrame:
     """Each group's representative, whose rest is the `model`, and what a sample of its seekers says about splitting it.
 
     It goes `by_place` if that would halve their pairs. `head` and `tail` are what most of them share with the model.
@@ -172,34 +187,59 @@ def _ways_to_split(members: DataFrame, max_edits: int) -> DataFrame:
     drawn = ", ".join(f"min_by(rest, xxhash64({draw}, key, rank))" for draw in range(_SAMPLED_SEEKERS))
     groups = members.where("seeks").groupBy("key").agg(F.expr(earliest), F.expr(f"array({drawn}) AS sample"))
     groups = groups.selectExpr("key", "earliest.*", "array_except(sample, array(earliest.model)) AS sample")
-    # Each of the sample's places is counted once for every other time that it occurs.
-    shared = sql_let(
-        "aggregate(_all, 0, (_sum, _one) -> _sum + size(_all) - size(array_remove(_all, _one)) - 1)",
-        _all=f"flatten(transform(sample, _drawn -> {_places('_drawn', max_edits)}))",
-    )
     is_scattered = f"size(sample) > 1 AND length(model) - _heads[0] - _tails[0] > {2 * _PLACE_CHARS}"
     way = sql_let(
-        f"""named_struct(
-            'by_place', if({is_scattered}, 2 * {shared} <= size(sample) * (size(sample) - 1), false),
+        """named_struct(
+            'by_place', coalesce(2 * _best.shared <= size(sample) * (size(sample) - 1), false),
+            'forwards', _best.forwards,
+            'backwards', _best.backwards,
             'head', get(_heads, (size(sample) - 1) div 2),
             'tail', get(_tails, (size(sample) - 1) div 2))""",
         _heads=f"sort_array(transform(sample, _drawn -> {common_length('left', '_drawn', 'model')}))",
         _tails=f"sort_array(transform(sample, _drawn -> {common_length('right', '_drawn', 'model')}))",
+        _best=f"if({is_scattered}, {_best_yardsticks(max_edits)}, NULL)",
+    )
+    return groups.coalesce(tasks).selectExpr("* EXCEPT (sample, model)", f"inline(array({way}))")
+
+
+def _best_yardsticks(max_edits: int) -> str:
+    """The texts to measure places against, `forwards` and `backwards`, and how often the sample's are then `shared`.
+
+    Lines leave the model together wherever it has a change of its own, which hides all that lies between two of them.
+    So it gives way to the rests that keep to the common text for longest, if those part the sample better.
+    """
+    known = "array_union(sample, array(model))"
+    furthest = map(_followed_furthest, (known, f"transform({known}, _drawn -> reverse(_drawn))"))
+    scored = sql_let(
+        """named_struct(
+            'work', _work, 'choice', _choice, 'shared', _work - size(_all),
+            'forwards', forwards, 'backwards', backwards)""",
+        forwards="_texts[0]",
+        backwards="_texts[1]",
+        _all=f"flatten(transform(sample, _drawn -> {_places('_drawn', max_edits)}))",
+        _work="aggregate(_all, 0, (_sum, _one) -> _sum + size(_all) - size(array_remove(_all, _one)))",
     )
-    return groups.selectExpr("* EXCEPT (sample)", f"inline(array({way}))")
+    choices = f"array(array(model, reverse(model)), array({', '.join(furthest)}))"
+    return f"array_min(transform({choices}, (_texts, _choice) -> {scored}))"
+
+
+def _followed_furthest(texts: str) -> str:
+    """The one of some distinct texts that shares the longest start with another, which is its neighbour in order."""
+    shared = sql_let(common_length("left", "_text", "_next"), _next="coalesce(get(_sorted, _number + 1), '')")
+    scored = f"transform(_sorted, (_text, _number) -> named_struct('shared', {shared}, 'text', _text))"
+    return sql_let(f"array_max({scored}).text", _sorted=f"sort_array({texts})")
 
 
 def _places(rest: str, max_edits: int) -> str:
-    """Where a rest departs from the `model`: each pair of a place seen from the front and one seen from the back."""
+    """Each pair of a place where a rest departs from `forwards` and one where its reverse does from `backwards`."""
 
     def rounded(places: str) -> str:
         return f"array_distinct(transform({places}, _place -> _place div {_PLACE_CHARS}))"
 
-    backwards = {"_rest": f"reverse({rest})", "_model": "reverse(model)"}
     return sql_let(
         "flatten(transform(_fronts, _front -> transform(_backs, _back -> xxhash64(_front, _back))))",
-        _fronts=rounded(departures(rest, "model", max_edits)),
-        _backs=rounded(sql_let(departures("_rest", "_model", max_edits), **backwards)),
+        _fronts=rounded(departures(rest, "forwards", max_edits)),
+        _backs=rounded(sql_let(departures("_rest", "backwards", max_edits), _rest=f"reverse({rest})")),
     )
 
 

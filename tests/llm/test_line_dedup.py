@@ -93,6 +93,15 @@ def test_twice_the_similar_lines_cost_about_twice_the_comparisons(spark, make_li
     assert more < 2.6 * fewer and more < 40 * 2 * size
 
 
+def test_first_copies_that_were_changed_far_apart_do_not_multiply_the_comparisons(spark):
+    line = prose(random.Random(17), 80)
+    lines = [f"{line[:3]}#{line[3:-3]}##{line[-3:]}", *_copies_with_one_change(random.Random(20), 400)]
+    thirds = [(3, len(line) * 2 // 3 - 9), (len(line) // 3 + 9, len(line) - 3)]
+    lines = [f"{line[:start]}#{line[start:end]}##{line[end:]}" for start, end in thirds] + lines
+    found = find_candidates(corpus(spark, enumerate(lines)).toDF("rank", "line"), max_edits=2, crowd=16)
+    assert found.tested.count() < 6 * len(lines)
+
+
 def test_the_same_one_of_two_rows_with_one_id_and_text_stays(spark):
     rows = [(1, "the same text", "second"), (1, "the same text", "first")]
     for ordered in (rows, rows[::-1]):
