@@ -18,6 +18,7 @@ from lastleg.schema import EVENT_COLUMNS, EVENTS, STAGING
 from lastleg.sources.csv_lines import bad_lines, good_lines
 from lastleg.sources.declared import conform, require_schema
 from lastleg.sources.scratch import scratch_scope
+from lastleg.sources.splits import in_small_splits
 from lastleg.sources.table import Batch, Table, no_rows, store
 from lastleg.sources.uploads import UploadFolder
 
@@ -62,7 +63,9 @@ class StagingLog:
 
     def read(self) -> DataFrame:
         """Everything loaded so far."""
-        return self._table.read() if self._table.exists() else no_rows(self._spark, STAGING)
+        if not self._table.exists():
+            return no_rows(self._spark, STAGING)
+        return in_small_splits(self._spark, lambda session: Table(session, self.path).read())
 
     def events(self) -> DataFrame:
         """Just the six event columns."""

@@ -22,6 +22,9 @@ HOT_KEY_ROWS = Setting("spark.lastleg.hotKeyRows", 100_000)
 # The largest join side that is broadcast, as measured before the join.
 BROADCAST_BYTES = Setting("spark.lastleg.broadcastBytes", 64 * 2**20)
 
+# The most bytes of event files that one task reads.
+SPLIT_BYTES = Setting("spark.lastleg.splitBytes", 16 * 2**20)
+
 # A graph is cut into blocks of at most about this many links, each of which one task works on.
 BLOCK_LINKS = Setting("spark.lastleg.blockLinks", 1_000_000)
 

@@ -10,6 +10,7 @@ from lastleg.settings import BATCH_BYTES
 from lastleg.sources.declared import conform
 from lastleg.sources.files import Location
 from lastleg.sources.scratch import scratch_folder
+from lastleg.sources.splits import in_small_splits
 from lastleg.sources.uploads import write_exports
 
 
@@ -28,12 +29,12 @@ def stream_parquet(spark: SparkSession, path: str, declared: StructType) -> Data
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging log: one row per reported status change."""
-    return read_parquet(spark, f"{data_dir}/delivery_log.parquet", schema.EVENTS)
+    return _read_events(spark, f"{data_dir}/delivery_log.parquet", schema.EVENTS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events received after the log closed, with their load and time of arrival."""
-    return read_parquet(spark, f"{data_dir}/delivery_feed.parquet", schema.FEED)
+    return _read_events(spark, f"{data_dir}/delivery_feed.parquet", schema.FEED)
 
 
 def read_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,10 @@ def stream_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, f"{data_dir}/upload_lines.parquet", schema.UPLOAD_LINES)
 
 
+def _read_events(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    return conform(in_small_splits(spark, lambda session: session.read.parquet(path)), declared)
+
+
 def _read_small(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A table that is joined to the log on a handful of keys, for which shuffling the log would be ruinous."""
     rows = read_parquet(spark, path, declared)
