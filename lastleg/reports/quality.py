@@ -11,7 +11,7 @@ from lastleg.functions.numbers import sums
 from lastleg.functions.status import has_status, status_name, time_of
 from lastleg.functions.text import blank_to_null, is_not_blank
 from lastleg.operators.events import order_events, requestor_events, with_catalog_entry, with_status
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import having_keys, look_up
 from lastleg.operators.orders import ORDER_KEY
 from lastleg.schema import ID_WIDTHS, Status
 from lastleg.sources.csv_lines import HEADER_LINE
@@ -108,9 +108,13 @@ def id_variants(events: DataFrame) -> DataFrame:
 
 
 def repeated_statuses(events: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Each known status that one partner reported over and over for one order, as a stuck app does."""
+    """Each known status that one partner reported over and over for one order, as a stuck app does.
+
+    Nearly every event is alone in its group, so statuses are counted only where a partner sent enough for the order.
+    """
+    sent = order_events(events).groupBy("order_id", "partner_id").count()
     return (
-        with_status(order_events(events))
+        with_status(having_keys(events, sent.where(F.col("count") >= min_rows).drop("count")))
         .where(F.col("status").isNotNull())
         .groupBy("order_id", "partner_id", status_name("status").alias("status_name"))
         .agg(
