@@ -10,6 +10,7 @@ from lastleg.functions.status import has_status
 from lastleg.maintenance.refresh import publish_partners
 from lastleg.operators.events import order_events, with_catalog_entry, with_status
 from lastleg.operators.funnel import PENDING
+from lastleg.operators.hot_keys import HotKeys
 from lastleg.operators.joins import having_keys
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.stages import STAGES
@@ -17,6 +18,8 @@ from lastleg.schema import EVENT_COLUMNS, Rules
 from lastleg.sources.scratch import materialize, scratch_scope
 from lastleg.sources.table import Table
 
+_EVENTS_PER_TASK = 500_000
+
 
 def backfill_month(events: DataFrame, output: str, year: int, month: int) -> DataFrame:
     """Recompute one month of the stored partner summary under the coded rules, and return the whole table.
@@ -48,15 +51,26 @@ def compact_log(events: DataFrame, catalog: DataFrame, output: str) -> DataFrame
 
     Known statuses take the catalog's spelling first. The new table replaces the old only if its copies add up
     to the rows that went in.
+
+    Events are shuffled once, into ranges of time. That brings copies together, gives a task few months to write, and
+    leaves the events of an order side by side, where they compress well. Those of hot orders are merged beforehand.
     """
+
+    def merged(some: DataFrame) -> DataFrame:
+        return some.groupBy(*EVENT_COLUMNS).agg(F.sum("copies").alias("copies"))
+
+    rows = events.count()
     spelt = with_catalog_entry(events, catalog).withColumn("order_status", F.coalesce("status_name", "order_status"))
-    distinct = spelt.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    single = spelt.selectExpr(*EVENT_COLUMNS, "1L AS copies")
+    counted = HotKeys.find(events, "order_id").route(single, ordinary=lambda part: part, hot=merged)
+    time_first = dict.fromkeys(["event_ts", *EVENT_COLUMNS])
+    distinct = merged(counted.repartitionByRange(rows // _EVENTS_PER_TASK + 1, *time_first))
 
     def reconcile(written: DataFrame) -> None:
-        rows, copies = events.count(), written.agg(F.sum("copies")).first()[0] or 0
+        copies = written.agg(F.sum("copies")).first()[0] or 0
         if copies != rows:
             raise RuntimeError(f"the compacted log accounts for {copies} of {rows} events")
 
     table = Table(events.sparkSession, f"{output}/compact_log", partition_by=["event_month"])
-    table.replace(distinct.withColumn("event_month", month_start("event_ts")), audit=reconcile)
+    table.replace(distinct.withColumn("event_month", month_start("event_ts")), audit=reconcile, rebalance=False)
     return table.read()

@@ -125,13 +125,16 @@ class Table:
         if max_folders:
             self.merge_newest(max_folders)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, audit: Audit | None = None, rebalance: bool = True
+    ) -> None:
         """Make these rows the whole table, unless their batch is in the table already.
 
-        `audit` sees the rows as written, before any reader does, and can refuse them by raising.
+        `audit` sees the rows as written, before any reader does, and can refuse them by raising. Rows that lie
+        together by partition already need no `rebalance`.
         """
         if not self.has_applied(batch):
-            self._change(self._current(), rows, [], batch, audit)
+            self._change(self._current(), rows, [], batch, audit, rebalance)
 
     def replace_partition(self, rows: DataFrame, **values: int) -> None:
         """Replace one partition with those of the rows that belong to it. Other files stay as they are."""
