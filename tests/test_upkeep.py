@@ -128,6 +128,17 @@ def test_a_clean_up_leaves_the_live_rows_and_the_record_of_batches(spark, tmp_pa
     assert_same_rows(table.read().collect(), [(1, "d"), (3, "e")])
 
 
+def test_a_clean_up_merges_small_files_and_does_not_touch_large_ones(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for rows, files in [(1_200_000, 1), (6, 3), (4, 2)]:
+        table.append(spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS value"))
+    large = table.folders()[0]
+    assert warehouse.clean_up(spark, str(tmp_path)).freed.files >= 5
+    kept, merged = table.folders()
+    assert kept == large and len(list(Path(merged).glob("*.parquet"))) == 1
+    assert table.read().count() == warehouse.stored_rows(spark, str(tmp_path)) == 1_200_010
+
+
 def test_a_clean_up_reports_the_folders_of_other_runs_and_leaves_them(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
