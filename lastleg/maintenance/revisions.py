@@ -20,13 +20,13 @@ from lastleg.maintenance import refresh
 from lastleg.maintenance.refresh import PARTNER_SUMMARY, REQUESTOR_SUMMARY, SUMMARIES, summary_table
 from lastleg.maintenance.staging import StagingLog, feed_loads, withdrawal
 from lastleg.operators.events import partner_events, requestor_events
-from lastleg.operators.joins import KeySet, having_keys
+from lastleg.operators.joins import KeySet, having_keys, sifted
 from lastleg.operators.orders import ORDER_KEY, order_facts
 from lastleg.operators.partner_summary import delivery_statistics
 from lastleg.operators.requestor_summary import summarise_orders
 from lastleg.schema import EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, Rules
 from lastleg.sources.periods import in_months, month_period
-from lastleg.sources.scratch import materialize, scratch_scope
+from lastleg.sources.scratch import scratch_scope
 from lastleg.sources.table import Batch
 
 
@@ -121,14 +121,12 @@ def _revise(output: str, name: str, changed: DataFrame, events: DataFrame, basis
     def in_groups(some: DataFrame) -> DataFrame:
         return shape.counted(some).select("*", *calendar_period("event_ts"))
 
-    def with_their_orders(some: DataFrame) -> DataFrame:
-        together = having_keys(events, some.where(shape.in_order).select(*shape.order_key))
-        return together.unionByName(some.where(f"NOT ({shape.in_order})").select(*EVENT_COLUMNS))
-
-    groups = KeySet(in_groups(with_their_orders(changed).unionByName(changed)).select(*shape.key))
+    of_their_orders = having_keys(events, changed.where(shape.in_order).select(*shape.order_key))
+    groups = KeySet(in_groups(of_their_orders.unionByName(changed)).select(*shape.key))
     months = groups.keys.agg(F.collect_set(month_period())).first()[0]
-    members = groups.among(in_groups(events.where(in_months("event_ts", months))))
-    revised = groups.among(shape.summarise(materialize(with_their_orders(members))))
+    # An order that slips through comes whole, and adds only to other groups, which are then dropped.
+    members = sifted(in_groups(events.where(in_months("event_ts", months))), groups.keys)
+    revised = groups.among(shape.summarise(sifted(events, members.select(*shape.order_key))))
     stored = summary_table(spark, output, name).read(months)
     if name == REQUESTOR_SUMMARY and refresh.NO_MONTH in months:
         stored = stored.unionByName(refresh.undated_table(spark, output).read())

@@ -80,6 +80,17 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return KeySet(wanted).among(rows)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `having_keys`, for a caller who does not mind getting all the rows of a few other keys as well.
+
+    That takes no more than a Bloom filter, so the rows are neither stored nor shuffled as long as one can be broadcast.
+    """
+    digest = F.xxhash64(*wanted.columns).alias("_wanted")
+    digests, hashed = materialize(wanted.select(digest).distinct()), rows.select("*", digest)
+    likely = likely_matches(hashed, digests, BROADCAST_BYTES.get(rows.sparkSession))
+    return (having_keys(hashed, digests) if likely is None else likely).drop("_wanted")
+
+
 class KeySet:
     """Distinct `keys`, stored and measured, so that a caller can look at them before choosing what to search."""
 
