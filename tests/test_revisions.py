@@ -41,3 +41,7 @@ def test_sifting_keeps_every_wanted_key_and_splits_no_other(spark, configure, br
 
 def test_a_load_copies_no_events_of_its_requestors(spark, tmp_path, monkeypatch):
     assert largest_copy_during_a_load(spark, tmp_path, monkeypatch, "requestor_statistics") < 10
+
+
+def test_a_load_copies_no_events_of_its_partners_and_counts_those_without_an_order_once(spark, tmp_path, monkeypatch):
+    assert largest_copy_during_a_load(spark, tmp_path, monkeypatch, "delivery_statistics") < 10
