@@ -1,16 +1,18 @@
-"""Adding a load to the staging log, or taking one out, together with the summary groups that it affects.
+"""Adding loads to the staging log, or taking one out, together with the summary groups that they affect.
 
-Those groups are worked out again from the log itself. So there is no working state to keep in step with it, a revision
-can be repeated, and a withdrawal is no harder than a load. The log is scanned for the affected orders but never
-shuffled, and only the files of the affected months are rewritten.
+What lies behind those groups is worked out from the log itself. So there is no stored state to keep in step with it,
+and a revision can be repeated. Loads that wait together share one search of the log, after which each costs only what
+its own orders change. The log is never shuffled whole, and only the files of the affected months are rewritten.
 
 Each summary records the state of the log that it reflects, and the log changes last. A rerun after a stop thus skips a
 summary that is done, and one that had fallen behind the log is rebuilt instead of revised.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,45 +23,96 @@ from lastleg.maintenance.refresh import PARTNER_SUMMARY, REQUESTOR_SUMMARY, SUMM
 from lastleg.maintenance.staging import StagingLog, feed_loads, withdrawal
 from lastleg.operators.events import partner_events, requestor_events
 from lastleg.operators.joins import KeySet, having_keys, sifted
-from lastleg.operators.orders import ORDER_KEY, order_facts
-from lastleg.operators.partner_summary import delivery_statistics
+from lastleg.operators.orders import ORDER_KEY, fact_changes, signed_facts
+from lastleg.operators.partner_summary import partner_tallies, summarise_tallies, tally_changes
 from lastleg.operators.requestor_summary import summarise_orders
 from lastleg.schema import EVENT_COLUMNS, PARTNER_KEY, REQUESTOR_KEY, Rules
 from lastleg.sources.periods import in_months, month_period
-from lastleg.sources.scratch import scratch_scope
+from lastleg.sources.scratch import materialize, scratch_scope
 from lastleg.sources.table import Batch
 
+# A longer backlog is taken in several searches, which bounds the plans and the intermediate results.
+_LOADS_PER_SEARCH = 8
+
 
 @dataclass(frozen=True)
 class _Shape:
     """How a summary under the coded rules hangs together.
 
     An order adds only to groups in which one of its `counted` events lies. An event that is not `in_order` is alone.
+    `shares` are what whole orders add to their groups, and `changes` what further events add to the shares.
     """
 
     key: Sequence[str]
     order_key: Sequence[str]
     in_order: str
     counted: Callable[[DataFrame], DataFrame]
+    shares: Callable[[DataFrame], DataFrame]
+    changes: Callable[[DataFrame, DataFrame], DataFrame]
     summarise: Callable[[DataFrame], DataFrame]
     publish: Callable[..., refresh.Refresh]
 
+    def in_groups(self, events: DataFrame) -> DataFrame:
+        return self.counted(events).select("*", *calendar_period("event_ts"))
+
+    def of_same_orders(self, events: DataFrame, changed: DataFrame) -> DataFrame:
+        return materialize(having_keys(events, changed.where(self.in_order).select(*self.order_key)))
+
+    def search(self, events: DataFrame, changed: DataFrame) -> tuple[DataFrame, KeySet, DataFrame]:
+        """The events of the changed orders, the groups that those orders can affect, and all shares in these groups.
+
+        An order that slips through the search comes whole. It adds only to other groups, whose shares are incomplete.
+        """
+        history = self.of_same_orders(events, changed)
+        groups = KeySet(self.in_groups(history.unionByName(changed)).select(*self.key))
+        members = sifted(self.in_groups(events.where(in_months("event_ts", _months(groups)))), groups.keys)
+        return history, groups, materialize(self.shares(sifted(events, members.select(*self.order_key))))
+
 
 _SHAPES = {
     PARTNER_SUMMARY: _Shape(
-        PARTNER_KEY, ["order_id"], "order_id IS NOT NULL", partner_events, delivery_statistics, refresh.publish_partners
+        PARTNER_KEY,
+        ["order_id"],
+        "order_id IS NOT NULL",
+        partner_events,
+        partial(partner_tallies, rules=Rules.CODED),
+        partial(tally_changes, rules=Rules.CODED),
+        partial(summarise_tallies, rules=Rules.CODED),
+        refresh.publish_partners,
     ),
     REQUESTOR_SUMMARY: _Shape(
         REQUESTOR_KEY,
         ORDER_KEY,
         "true",
         requestor_events,
-        lambda events: summarise_orders(order_facts(events)),
+        signed_facts,
+        fact_changes,
+        partial(summarise_orders, signed=True),
         refresh.publish_requestors,
     ),
 }
 
 
+class _Backlog:
+    """Revises the summaries load by load. The log is searched once for each, for the `events` of all the loads."""
+
+    def __init__(self, output: str, events: DataFrame):
+        self._output, self._events = output, events
+        self._history: dict[str, DataFrame] = {}
+        self._shares: dict[str, DataFrame] = {}
+
+    def revise(self, logged: DataFrame, arrived: DataFrame, name: str, basis: str) -> None:
+        """Take the next load into a summary that reflects the `logged` events."""
+        shape = _SHAPES[name]
+        if name not in self._shares:
+            self._history[name], _, self._shares[name] = shape.search(logged, self._events)
+        changes = materialize(shape.changes(shape.of_same_orders(self._history[name], arrived), arrived))
+        self._history[name] = self._history[name].unionByName(arrived)
+        self._shares[name] = self._shares[name].unionByName(changes)
+        with scratch_scope():
+            _replace_groups(self._output, name, KeySet(changes.select(*shape.key)), self._shares[name], basis)
+
+
 def append_loads(feed: DataFrame, output: str, summaries: Collection[str] = SUMMARIES) -> None:
     """Append each load of the feed that is new, in ascending order, and keep every published summary current.
 
@@ -68,14 +121,17 @@ def append_loads(feed: DataFrame, output: str, summaries: Collection[str] = SUMM
     spark = feed.sparkSession
     staging = StagingLog(spark, output)
     _build_missing(spark, output, summaries)
-    for events, batch in feed_loads(feed):
-        if not staging.has_applied(batch):
-            with scratch_scope():
+    waiting = [(events, batch) for events, batch in feed_loads(feed) if not staging.has_applied(batch)]
+    for loads in batched(waiting, _LOADS_PER_SEARCH):
+        # Admission only clears requestors, so the loads as they came name every order and group that they can affect.
+        backlog = _Backlog(output, reduce(DataFrame.union, (events.select(*EVENT_COLUMNS) for events, _ in loads)))
+        with scratch_scope():
+            for events, batch in loads:
                 load = staging.admitted(events)
-                arrived = load.select(*EVENT_COLUMNS)
-                _follow(output, arrived, staging.events().union(arrived), batch)
+                logged, arrived = staging.events(), load.select(*EVENT_COLUMNS)
+                _follow(output, logged.union(arrived), batch, partial(backlog.revise, logged, arrived))
                 staging.append(load, batch)
-    _follow(output, None, staging.events(), None)
+    _follow(output, staging.events())
 
 
 def withdraw_load(spark: SparkSession, output: str, load_no: int) -> None:
@@ -85,9 +141,9 @@ def withdraw_load(spark: SparkSession, output: str, load_no: int) -> None:
     if staging.holds_load(load_no):
         of_load = F.col("load_no").eqNullSafe(load_no)
         withdrawn, remaining = (staging.read().where(rows).select(*EVENT_COLUMNS) for rows in (of_load, ~of_load))
-        _follow(output, withdrawn, remaining, withdrawal(load_no))
+        _follow(output, remaining, withdrawal(load_no), partial(_take_back, output, withdrawn, remaining))
         staging.withdraw_load(load_no)
-    _follow(output, None, staging.events(), None)
+    _follow(output, staging.events())
 
 
 def _build_missing(spark: SparkSession, output: str, summaries: Collection[str]) -> None:
@@ -96,8 +152,13 @@ def _build_missing(spark: SparkSession, output: str, summaries: Collection[str])
     refresh.refresh_summaries(staging.events(), output, missing, basis=staging.state())
 
 
-def _follow(output: str, changed: DataFrame | None, events: DataFrame, batch: Batch | None) -> None:
-    """Bring the published summaries to the `events` that the log holds after a batch, which adds or removes some."""
+def _follow(
+    output: str, events: DataFrame, batch: Batch | None = None, revise: Callable[[str, str], None] | None = None
+) -> None:
+    """Bring the published summaries to the `events` that the log holds after a batch, which adds or removes some.
+
+    `revise` gets the name and the new basis of each summary that lacks only this batch.
+    """
     spark = events.sparkSession
     staging, jobs = StagingLog(spark, output), []
     before, after = staging.state(), staging.state(batch)
@@ -108,26 +169,27 @@ def _follow(output: str, changed: DataFrame | None, events: DataFrame, batch: Ba
             if not table.exists() or table.basis() == after:
                 continue
             if table.basis() == before and rules is Rules.CODED:
-                jobs.append(partial(_revise, output, name, changed, events, after))
+                # The context carries the caller's scratch scope into the job's thread.
+                jobs.append(partial(copy_context().run, revise, name, after))
             else:
                 jobs.append(partial(refresh.refresh_summaries, events, output, [name], rules, basis=after))
     refresh.side_by_side(spark, jobs)
 
 
 @scratch_scope()
-def _revise(output: str, name: str, changed: DataFrame, events: DataFrame, basis: str) -> None:
-    spark, shape = events.sparkSession, _SHAPES[name]
-
-    def in_groups(some: DataFrame) -> DataFrame:
-        return shape.counted(some).select("*", *calendar_period("event_ts"))
-
-    of_their_orders = having_keys(events, changed.where(shape.in_order).select(*shape.order_key))
-    groups = KeySet(in_groups(of_their_orders.unionByName(changed)).select(*shape.key))
-    months = groups.keys.agg(F.collect_set(month_period())).first()[0]
-    # An order that slips through comes whole, and adds only to other groups, which are then dropped.
-    members = sifted(in_groups(events.where(in_months("event_ts", months))), groups.keys)
-    revised = groups.among(shape.summarise(sifted(events, members.select(*shape.order_key))))
+def _take_back(output: str, withdrawn: DataFrame, remaining: DataFrame, name: str, basis: str) -> None:
+    _, groups, shares = _SHAPES[name].search(remaining, withdrawn)
+    _replace_groups(output, name, groups, shares, basis)
+
+
+def _replace_groups(output: str, name: str, groups: KeySet, shares: DataFrame, basis: str) -> None:
+    spark, shape, months = shares.sparkSession, _SHAPES[name], _months(groups)
+    revised = shape.summarise(groups.among(shares))
     stored = summary_table(spark, output, name).read(months)
     if name == REQUESTOR_SUMMARY and refresh.NO_MONTH in months:
         stored = stored.unionByName(refresh.undated_table(spark, output).read())
     shape.publish(groups.outside(stored).unionByName(revised), output, Rules.CODED, months, basis)
+
+
+def _months(groups: KeySet) -> list[int]:
+    return groups.keys.agg(F.collect_set(month_period())).first()[0]

@@ -38,6 +38,16 @@ def order_facts(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
     return facts_from_progress(order_progress(events, rules))
 
 
+def signed_facts(events: DataFrame, sign: int = 1) -> DataFrame:
+    """The `order_facts` under the coded rules, with the `sign` 1 to count them or -1 to take them back."""
+    return order_facts(events).withColumn("sign", F.lit(sign))
+
+
+def fact_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What new events add to the `signed_facts`, given all the earlier events of their orders."""
+    return signed_facts(earlier.unionByName(arrived)).unionByName(signed_facts(earlier, -1))
+
+
 def order_progress(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
     """What the events say about each order. Under the coded rules, that of later events can be combined in."""
     if rules is Rules.CODED:

@@ -92,6 +92,11 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*PARTNER_KEY).agg(*sums(*(name for name in tallies.columns if name not in PARTNER_KEY)))
 
 
+def summarise_tallies(tallies: DataFrame, rules: Rules) -> DataFrame:
+    """The summary rows of some tallies and their changes. A group that is left without events has none."""
+    return conform(with_published_columns(add_tallies(tallies).where("events > 0"), rules), DELIVERY_STATISTICS)
+
+
 def with_published_columns(tallies: DataFrame, rules: Rules | Column) -> DataFrame:
     """Add the summary's totals and means to its tallies. The rules may be named row by row."""
     # The coded rules leave the totals open for a group in which no event states a status at all.

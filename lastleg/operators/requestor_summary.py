@@ -24,11 +24,13 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("month_of_order").isNotNull())
 
 
-def summarise_orders(facts: DataFrame) -> DataFrame:
+def summarise_orders(facts: DataFrame, signed: bool = False) -> DataFrame:
     """Summarise order facts by requestor and month, a null month included.
 
     One pass counts each month's orders both by PIN and by deliverer. A second adds up the totals and picks the
     two winners. Both combine within tasks first and nothing is joined, so a huge account needs no special care.
+
+    If the facts are `signed`, a row whose `sign` is -1 takes back an equal one whose `sign` is 1.
     """
     terms = {
         "total_orders_placed": "int(order_id IS NOT NULL)",
@@ -39,10 +41,11 @@ def summarise_orders(facts: DataFrame) -> DataFrame:
         "time_units": f"bigint(minutes_to_deliver * {_UNITS_PER_MINUTE})",
     }
     values = ["pin_code", "delivering_partner"]
+    counted = {name: f"sign * {term}" if signed else term for name, term in ({"order_count": "1"} | terms).items()}
     counts = facts.groupingSets([[*REQUESTOR_KEY, value] for value in values], *REQUESTOR_KEY, *values).agg(
-        F.expr("grouping(pin_code) = 0 AS by_pin"), *sums(order_count="1", **terms)
+        F.expr("grouping(pin_code) = 0 AS by_pin"), *sums(**counted)
     )
-    totals = counts.groupBy(*REQUESTOR_KEY).agg(
+    totals = counts.where("order_count > 0").groupBy(*REQUESTOR_KEY).agg(
         *sums(**{name: f"if(by_pin, {name}, 0)" for name in terms}),
         most_frequent("pin_code", among="by_pin").alias("most_used_pin"),
         most_frequent("delivering_partner", among="delivering_partner IS NOT NULL").alias("most_frequent_partner_id"),

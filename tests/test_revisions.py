@@ -2,7 +2,8 @@
 
 import pytest
 
-from lastleg.maintenance.refresh import full_refresh, summary_table
+from lastleg.maintenance import revisions
+from lastleg.maintenance.refresh import SUMMARIES, full_refresh, summary_table
 from lastleg.maintenance.revisions import append_loads
 from lastleg.operators.joins import sifted
 from lastleg.settings import BROADCAST_BYTES
@@ -45,3 +46,28 @@ def test_a_load_copies_no_events_of_its_requestors(spark, tmp_path, monkeypatch)
 
 def test_a_load_copies_no_events_of_its_partners_and_counts_those_without_an_order_once(spark, tmp_path, monkeypatch):
     assert largest_copy_during_a_load(spark, tmp_path, monkeypatch, "delivery_statistics") < 10
+
+
+def test_waiting_loads_share_one_search_of_the_log_and_are_published_one_by_one(spark, tmp_path, monkeypatch):
+    last_month = -30 * 24 * 60
+    log = [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30), event("O2", "Delivered", 5)]
+    log += [event(None, "Accepted", 0), event("O3", "Accepted", None, "P3", "R3")]
+    loads = {
+        1: [event("O4", "Delivered", 9, "P2", "R2"), event("O3", "Delivered", 2, "P3", "R3"), log[1], log[3]],
+        2: [event("O4", "PendingAssignment", last_month, "", "R2"), event("O1", "PendingAssignment", last_month)],
+    }
+    feed = [(10 * load + n, load, at(0), *row) for load, rows in loads.items() for n, row in enumerate(rows)]
+    data_dir, output = write_dataset(tmp_path / "data", log, feed), str(tmp_path / "tables")
+    full_refresh(spark, None, output, read_log(spark, data_dir))
+    searches, in_months = [], revisions.in_months
+
+    def watched_months(*arguments):
+        searches.append(arguments)
+        return in_months(*arguments)
+
+    monkeypatch.setattr(revisions, "in_months", watched_months)
+    append_loads(read_feed(spark, data_dir), output)
+    for name in SUMMARIES:
+        assert_as_defined(summary_table(spark, output, name).read(), f"{name}_upsert", data_dir)
+        assert len(list((tmp_path / "tables" / "publishing" / name / "changes").glob("*.json"))) == 1 + len(loads)
+    assert len(searches) == len(SUMMARIES)
