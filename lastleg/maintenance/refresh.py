@@ -18,6 +18,7 @@ from lastleg.operators.requestor_summary import dated, summarise_orders, top_req
 from lastleg.schema import DELIVERY_STATISTICS, REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules
 from lastleg.sources.published import PublishedSummary, Volume
 from lastleg.sources.scratch import scratch_scope
+from lastleg.sources.splits import small_shuffle_reads
 from lastleg.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -98,7 +99,7 @@ def publish_partners(
 ) -> Refresh:
     """Put rows in place of some months of the partner summary, or of all."""
     table = summary_table(rows.sparkSession, output, PARTNER_SUMMARY, rules)
-    with table.replacing(rows, months, basis) as draft:
+    with small_shuffle_reads(rows.sparkSession), table.replacing(rows, months, basis) as draft:
         # The count comes from the footers of the files.
         groups = draft.rows().count()
     return _report(table, groups, 0, draft.freed)
@@ -120,7 +121,7 @@ def publish_requestors(
     spark = rows.sparkSession
     table, undated = summary_table(spark, output, REQUESTOR_SUMMARY, rules), undated_table(spark, output, rules)
     top = Table(spark, f"{output}/{table_name(TOP_REQUESTORS, rules)}")
-    with table.replacing(rows, months, basis) as draft:
+    with small_shuffle_reads(spark), table.replacing(rows, months, basis) as draft:
         audit(written := draft.rows())
         groups, set_aside = written.selectExpr("count(month_of_order)", "count_if(month_of_order IS NULL)").first()
         if months is None or NO_MONTH in months:
@@ -154,7 +155,7 @@ def refresh_summaries(
 def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run jobs that do not need each other at the same time, and wait for them all."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as threads:
+    with small_shuffle_reads(spark), ThreadPoolExecutor() as threads:
         return [running.result() for running in [threads.submit(in_session(job)) for job in jobs]]
 
 

@@ -5,10 +5,12 @@ whole split in memory, which then takes over a gigabyte or spills.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.session import default_settings
 from lastleg.settings import SPLIT_BYTES
 from lastleg.sources.table import no_rows
 
@@ -24,6 +26,15 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     return no_rows(spark, rows.schema).union(rows)
 
 
+def small_shuffle_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark merges shuffle partitions only up to `SPLIT_BYTES`, unless the session has its own size.
+
+    Its usual 64 MB hold a million orders, which take half a gigabyte to sort and count. The setting is the whole
+    session's, so jobs that run at the same time need one block around them all.
+    """
+    return default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES.get(spark))})
+
+
 @lru_cache(maxsize=8)
 def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = spark.newSession()
