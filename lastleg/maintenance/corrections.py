@@ -1,14 +1,17 @@
 """Merging the spellings of ids, as a store that ignores case and accents would."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.text import fold_any_script, is_not_blank
-from lastleg.maintenance.refresh import refresh_delivery_statistics, refresh_requestor_statistics
+from lastleg.maintenance.refresh import refresh_delivery_statistics, refresh_requestor_statistics, side_by_side
 from lastleg.maintenance.warehouse import both_summaries
-from lastleg.operators.joins import look_up
+from lastleg.operators.joins import fits_broadcast, look_up
 from lastleg.schema import ID_WIDTHS
-from lastleg.sources.scratch import materialize, scratch_scope
+from lastleg.sources.scratch import materialize, materialize_with_size, scratch_scope
+from lastleg.sources.splits import in_small_splits, small_shuffle_reads
 from lastleg.sources.table import store
 
 
@@ -17,14 +20,20 @@ def refresh_with_merged_ids(events: DataFrame, output: str) -> DataFrame:
 
     Spellings are of one id if they differ only in case and accents. Ties go to the smallest by code point.
     """
-    spellings = store(respellings(events), f"{output}/id_spellings")
-    with scratch_scope():
+    spark = events.sparkSession
+    with small_shuffle_reads(spark), scratch_scope():
+        spellings = store(respellings(events), f"{output}/id_spellings")
         for name in ID_WIDTHS:
             own = spellings.where(F.col("column_name") == name).select(F.col("spelling").alias(name), "kept")
             events = look_up(events, own, [name]).withColumn(name, F.coalesce("kept", name)).drop("kept")
-        events = materialize(events)
-        partners = refresh_delivery_statistics(events, output)
-        requestors = refresh_requestor_statistics(events, output, same_id=fold_any_script("requestor_id"))
+        if not fits_broadcast(*materialize_with_size(spellings)):
+            # Respelling then shuffles the events, which is too costly to do again for each summary.
+            events = in_small_splits(spark, partial(materialize, events))
+        jobs = [
+            partial(refresh_delivery_statistics, events, output),
+            partial(refresh_requestor_statistics, events, output, same_id=fold_any_script("requestor_id")),
+        ]
+        partners, requestors = side_by_side(spark, jobs)
     return both_summaries(partners.rows, requestors.rows)
 
 
