@@ -7,6 +7,7 @@ import pytest
 from lastleg.operators.bloom import likely_matches
 from lastleg.operators.joins import broadcast_if_small, having_keys, join_in_tiles, look_up
 from lastleg.plans import events, lifecycle, partners, quality, stages, summaries
+from lastleg.schema import Status
 from lastleg.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.builders import event, write_dataset
 
@@ -44,6 +45,14 @@ def test_a_mass_of_events_without_an_order_goes_straight_to_the_aggregate(spark,
     assert summary.select("total_orders", "total_delivered", "time_to_deliver").collect() == [(1, 100, 30)]
 
 
+def test_an_event_updates_only_the_total_of_its_own_status(spark, tmp_path, explain):
+    log = [event("O1", "PendingAssignment", 0), event("O1", "Delivered", 30), event("O1", None, 31)]
+    summary = summaries.delivery_statistics_dry_run(spark, write_dataset(tmp_path, log))
+    filters = re.findall(r"partial_count\(1\) FILTER \(WHERE \(status#\d+ = (\d+)\)", explain(summary))
+    assert set(map(int, filters)) == {status.value for status in Status}
+    assert summary.select("total_accepted", "total_delivered", "time_to_deliver").collect() == [(0, 1, 30)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, explain):
     text = explain(stages.stage_metrics(spark, small_dir))
     assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(event_ts\)", text)
