@@ -22,6 +22,7 @@ from lastleg.sources.files import Location
 from lastleg.sources.keyed_table import standing_rows
 from lastleg.sources.published import PublishedFolder
 from lastleg.sources.scratch import materialize, scratch_scope
+from lastleg.sources.splits import in_small_splits, small_shuffle_reads
 from lastleg.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def erase_inactive_requestors(spark: SparkSession, output: str, cutoff: date) ->
     """
     staging, log = StagingLog.existing(spark, output), ErasureLog(spark, output)
     *others, own = holders = _holders(spark, output, last=staging.path)
-    with scratch_scope():
+    with small_shuffle_reads(spark), scratch_scope():
         inactive = materialize(inactive_customers(staging.events(), cutoff))
         customers, rows = inactive.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
         erased = KeySet(inactive.select("customer"))
@@ -123,7 +124,7 @@ def _erase_from(holder: Holder, erased: KeySet) -> None:
     """Rewrite a table if any of its files names an erased customer, be it only in a row that no longer counts."""
     is_table = isinstance(holder, Table)
     if not _of_erased(holder.read(), erased).isEmpty():
-        rows = standing_rows(holder) if is_table else holder.read()
+        rows = _standing_in_small_splits(holder) if is_table else holder.read()
         mention = _mention(rows)
         for requestor_id in map(F.expr, mention.ids):
             if mention.clears:
@@ -137,6 +138,11 @@ def _erase_from(holder: Holder, erased: KeySet) -> None:
         holder.finish()
 
 
+def _standing_in_small_splits(table: Table) -> DataFrame:
+    """Each split is rewritten as one row group, which no later reader can divide among its tasks."""
+    return in_small_splits(table.spark, lambda session: standing_rows(Table.open(session, table.path)))
+
+
 def _naming(holder: Holder, folders: list[str], erased: KeySet) -> list[str]:
     """The addresses of those folders that name an erased customer, or that hold half-written files."""
     addresses = {folder: Location(holder.spark, folder).address() for folder in folders}

@@ -1,8 +1,11 @@
 """A task reads a bounded share of the events, whatever size the session gives to splits."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from lastleg.maintenance.erasure import erase_inactive_requestors
 from lastleg.maintenance.staging import StagingLog
 from lastleg.settings import SPLIT_BYTES
 from lastleg.sources.dataset import read_log
@@ -34,3 +37,14 @@ def test_files_are_opened_with_the_callers_current_settings(spark, configure):
     for retries in (1, 2):
         configure("fs.example.retries", retries)
         assert in_small_splits(spark, read).count() == retries
+
+
+def test_an_erasure_leaves_the_log_in_files_that_small_splits_can_divide(spark, tmp_path, configure):
+    staging = StagingLog(spark, str(tmp_path))
+    staging.open_with(frame(spark, [event(f"O{n}", "Accepted", 0) for n in range(60)]).repartition(6))
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.files.maxPartitionBytes", "1g")
+    configure(SPLIT_BYTES.key, 2**20)
+    erase_inactive_requestors(spark, str(tmp_path), date(2025, 2, 1))
+    assert len(staging.events().inputFiles()) == 6
+    assert staging.events().where("requestor_id IS NULL").count() == 60
