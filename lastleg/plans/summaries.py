@@ -6,7 +6,8 @@ from lastleg.maintenance import refresh
 from lastleg.operators import partner_summary, requestor_summary
 from lastleg.schema import Rules
 from lastleg.sources.dataset import read_all_events, read_log
-from lastleg.sources.scratch import scratch_folder
+from lastleg.sources.scratch import materialize, scratch_folder
+from lastleg.sources.splits import small_shuffle_reads
 
 
 def delivery_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +51,9 @@ def delivery_statistics_dry_run(spark: SparkSession, data_dir: str) -> DataFrame
 
 def requestor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requestor's month in the columns that go into reports."""
-    return requestor_summary.requestor_report(requestor_summary.requestor_statistics(read_log(spark, data_dir)))
+    statistics = requestor_summary.requestor_statistics(read_log(spark, data_dir))
+    with small_shuffle_reads(spark):
+        return materialize(requestor_summary.requestor_report(statistics))
 
 
 def top_requestors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

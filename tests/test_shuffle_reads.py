@@ -3,9 +3,12 @@
 import pytest
 
 from lastleg.maintenance.refresh import refresh_requestor_statistics, refresh_summaries
+from lastleg.plans import summaries
 from lastleg.settings import SPLIT_BYTES
+from lastleg.sources import scratch
 from lastleg.sources.published import PublishedSummary
-from tests.builders import event, frame
+from tests.builders import event, frame, write_dataset
+from tests.compare import assert_as_defined
 
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -34,3 +37,15 @@ def test_a_size_that_the_session_has_chosen_stands(spark, tmp_path, sizes, confi
     configure(MERGED_BYTES, "8m")
     refresh_requestor_statistics(frame(spark, [event("O1", "Accepted", 0)]), str(tmp_path))
     assert sizes == {"8m"} and spark.conf.get(MERGED_BYTES) == "8m"
+
+
+def test_the_requestor_report_is_worked_out_in_small_parts(spark, tmp_path, monkeypatch):
+    data_dir, seen, write = write_dataset(tmp_path, [event("O1", "Delivered", 0)]), [], scratch._write_and_read
+
+    def watched_write(*arguments):
+        seen.append(spark.conf.get(MERGED_BYTES, None))
+        return write(*arguments)
+
+    monkeypatch.setattr(scratch, "_write_and_read", watched_write)
+    assert_as_defined(summaries.requestor_report(spark, data_dir), "requestor_report", data_dir)
+    assert seen == [str(SPLIT_BYTES.default)] and spark.conf.get(MERGED_BYTES, None) is None
