@@ -7,7 +7,7 @@ from lastleg.plans import summaries
 from lastleg.settings import SPLIT_BYTES
 from lastleg.sources import scratch
 from lastleg.sources.published import PublishedSummary
-from tests.builders import event, frame, write_dataset
+from tests.builders import at, event, frame, write_dataset
 from tests.compare import assert_as_defined
 
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -49,3 +49,10 @@ def test_the_requestor_report_is_worked_out_in_small_parts(spark, tmp_path, monk
     monkeypatch.setattr(scratch, "_write_and_read", watched_write)
     assert_as_defined(summaries.requestor_report(spark, data_dir), "requestor_report", data_dir)
     assert seen == [str(SPLIT_BYTES.default)] and spark.conf.get(MERGED_BYTES, None) is None
+
+
+def test_a_second_refresh_reads_parts_as_small_as_the_first(spark, tmp_path, sizes):
+    data_dir = write_dataset(tmp_path, [event("O1", "Accepted", 0)], [(1, 1, at(9), *event("O1", "Delivered", 5))])
+    republished = summaries.requestor_statistics_republished(spark, data_dir)
+    assert_as_defined(republished, "requestor_statistics_republished", data_dir)
+    assert sizes == {str(SPLIT_BYTES.default)}
