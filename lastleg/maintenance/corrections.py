@@ -21,7 +21,7 @@ def refresh_with_merged_ids(events: DataFrame, output: str) -> DataFrame:
     Spellings are of one id if they differ only in case and accents. Ties go to the smallest by code point.
     """
     spark = events.sparkSession
-    with small_shuffle_reads(spark), scratch_scope():
+    with small_shuffle_reads(events), scratch_scope():
         spellings = store(respellings(events), f"{output}/id_spellings")
         for name in ID_WIDTHS:
             own = spellings.where(F.col("column_name") == name).select(F.col("spelling").alias(name), "kept")
@@ -33,7 +33,7 @@ def refresh_with_merged_ids(events: DataFrame, output: str) -> DataFrame:
             partial(refresh_delivery_statistics, events, output),
             partial(refresh_requestor_statistics, events, output, same_id=fold_any_script("requestor_id")),
         ]
-        partners, requestors = side_by_side(spark, jobs)
+        partners, requestors = side_by_side(events, jobs)
     return both_summaries(partners.rows, requestors.rows)
 
 

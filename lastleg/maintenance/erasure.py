@@ -80,8 +80,9 @@ def erase_inactive_requestors(spark: SparkSession, output: str, cutoff: date) ->
     """
     staging, log = StagingLog.existing(spark, output), ErasureLog(spark, output)
     *others, own = holders = _holders(spark, output, last=staging.path)
-    with small_shuffle_reads(spark), scratch_scope():
-        inactive = materialize(inactive_customers(staging.events(), cutoff))
+    events = staging.events()
+    with small_shuffle_reads(events), scratch_scope():
+        inactive = materialize(inactive_customers(events, cutoff))
         customers, rows = inactive.selectExpr("count(*)", "coalesce(sum(rows), 0)").first()
         erased = KeySet(inactive.select("customer"))
         folders = []

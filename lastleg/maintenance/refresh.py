@@ -89,7 +89,7 @@ def refresh_requestor_statistics(
         rows = written if strict else dated(written)
         require_key(rows if same_id is None else rows.withColumn("requestor_id", same_id), REQUESTOR_KEY)
 
-    with scratch_scope():
+    with small_shuffle_reads(events), scratch_scope():
         rows = summarise_orders(order_facts(events, rules))
         return publish_requestors(rows, output, rules, basis=basis, audit=check_key, with_top=with_top)
 
@@ -99,7 +99,7 @@ def publish_partners(
 ) -> Refresh:
     """Put rows in place of some months of the partner summary, or of all."""
     table = summary_table(rows.sparkSession, output, PARTNER_SUMMARY, rules)
-    with small_shuffle_reads(rows.sparkSession), table.replacing(rows, months, basis) as draft:
+    with small_shuffle_reads(rows), table.replacing(rows, months, basis) as draft:
         # The count comes from the footers of the files.
         groups = draft.rows().count()
     return _report(table, groups, 0, draft.freed)
@@ -121,7 +121,7 @@ def publish_requestors(
     spark = rows.sparkSession
     table, undated = summary_table(spark, output, REQUESTOR_SUMMARY, rules), undated_table(spark, output, rules)
     top = Table(spark, f"{output}/{table_name(TOP_REQUESTORS, rules)}")
-    with small_shuffle_reads(spark), table.replacing(rows, months, basis) as draft:
+    with small_shuffle_reads(rows), table.replacing(rows, months, basis) as draft:
         audit(written := draft.rows())
         groups, set_aside = written.selectExpr("count(month_of_order)", "count_if(month_of_order IS NULL)").first()
         if months is None or NO_MONTH in months:
@@ -149,13 +149,13 @@ def refresh_summaries(
         REQUESTOR_SUMMARY: partial(refresh_requestor_statistics, strict=strict, with_top=True),
     }
     chosen = [partial(job, events, output, rules, basis=basis) for name, job in jobs.items() if name in summaries]
-    return side_by_side(events.sparkSession, chosen)
+    return side_by_side(events, chosen)
 
 
-def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run jobs that do not need each other at the same time, and wait for them all."""
-    in_session = inheritable_thread_target(spark)
-    with small_shuffle_reads(spark), ThreadPoolExecutor() as threads:
+def side_by_side[T](events: DataFrame, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run jobs on these events that do not need each other at the same time, and wait for them all."""
+    in_session = inheritable_thread_target(events.sparkSession)
+    with small_shuffle_reads(events), ThreadPoolExecutor() as threads:
         return [running.result() for running in [threads.submit(in_session(job)) for job in jobs]]
 
 

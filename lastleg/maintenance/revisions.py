@@ -173,7 +173,7 @@ def _follow(
                 jobs.append(partial(copy_context().run, revise, name, after))
             else:
                 jobs.append(partial(refresh.refresh_summaries, events, output, [name], rules, basis=after))
-    refresh.side_by_side(spark, jobs)
+    refresh.side_by_side(events, jobs)
 
 
 @scratch_scope()

@@ -12,6 +12,7 @@ from lastleg.functions.text import blank_to_null
 from lastleg.operators.events import order_events, requestor_events, timed_events, with_status
 from lastleg.operators.funnel import DELIVERED, PENDING, reduce_with_milestones
 from lastleg.schema import Rules, Status
+from lastleg.sources.splits import with_enough_partitions
 
 ORDER_KEY = ("order_id", "requestor_id")
 
@@ -35,7 +36,7 @@ def order_facts(events: DataFrame, rules: Rules = Rules.CODED) -> DataFrame:
     event and timed to its last delivery, even one before it was pending. Under the documented rules it is dated
     by its anchor and timed to the first delivery after that.
     """
-    return facts_from_progress(order_progress(events, rules))
+    return with_enough_partitions(events, lambda rows: facts_from_progress(order_progress(rows, rules)))
 
 
 def signed_facts(events: DataFrame, sign: int = 1) -> DataFrame:

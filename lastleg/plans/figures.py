@@ -7,6 +7,7 @@ from lastleg.operators.stages import STAGES
 from lastleg.plans.orders import order_facts
 from lastleg.schema import PARTNER_KEY, REQUESTOR_KEY, STATUS_TOTALS
 from lastleg.sources.dataset import read_log
+from lastleg.sources.splits import with_enough_partitions
 
 
 def _partner_figures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -14,7 +15,10 @@ def _partner_figures(spark: SparkSession, data_dir: str, *names: str) -> DataFra
 
 
 def _requestor_figures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return requestor_summary.requestor_statistics(read_log(spark, data_dir)).select(*REQUESTOR_KEY, *names)
+    def figures(log: DataFrame) -> DataFrame:
+        return requestor_summary.requestor_statistics(log).select(*REQUESTOR_KEY, *names)
+
+    return with_enough_partitions(read_log(spark, data_dir), figures)
 
 
 def partner_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from lastleg.reports import quality, reconciliation
 from lastleg.schema import EVENT_KEY, REQUESTOR_KEY
 from lastleg.sources.dataset import read_catalog, read_log
 from lastleg.sources.scratch import materialize
+from lastleg.sources.splits import small_shuffle_reads
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +19,10 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the requestor summary on which a strict refresh would fail."""
-    summary = summarise_orders(order_facts(read_log(spark, data_dir)))
-    return keys.key_violations(materialize(summary.select(*REQUESTOR_KEY)), REQUESTOR_KEY)
+    log = read_log(spark, data_dir)
+    with small_shuffle_reads(log):
+        summary = summarise_orders(order_facts(log))
+        return keys.key_violations(materialize(summary.select(*REQUESTOR_KEY)), REQUESTOR_KEY)
 
 
 def requestor_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

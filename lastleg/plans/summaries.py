@@ -7,7 +7,7 @@ from lastleg.operators import partner_summary, requestor_summary
 from lastleg.schema import Rules
 from lastleg.sources.dataset import read_all_events, read_log
 from lastleg.sources.scratch import materialize, scratch_folder
-from lastleg.sources.splits import small_shuffle_reads
+from lastleg.sources.splits import small_shuffle_reads, with_enough_partitions
 
 
 def delivery_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,21 +51,25 @@ def delivery_statistics_dry_run(spark: SparkSession, data_dir: str) -> DataFrame
 
 def requestor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requestor's month in the columns that go into reports."""
-    statistics = requestor_summary.requestor_statistics(read_log(spark, data_dir))
-    with small_shuffle_reads(spark):
-        return materialize(requestor_summary.requestor_report(statistics))
+    log = read_log(spark, data_dir)
+    with small_shuffle_reads(log):
+        return materialize(requestor_summary.requestor_report(requestor_summary.requestor_statistics(log)))
 
 
 def top_requestors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The requestor-months with the most orders, busiest first."""
-    return requestor_summary.top_requestors(requestor_summary.requestor_statistics(read_log(spark, data_dir)), count)
+    statistics = with_enough_partitions(read_log(spark, data_dir), requestor_summary.requestor_statistics)
+    return requestor_summary.top_requestors(statistics, count)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and orders in the log, and those that a refresh would put in each summary."""
-    log = read_log(spark, data_dir)
-    return refresh.table_counts(
-        staging=log,
-        delivery_statistics=partner_summary.delivery_statistics(log),
-        requestor_statistics=requestor_summary.requestor_statistics(log),
-    )
+
+    def counts(log: DataFrame) -> DataFrame:
+        return refresh.table_counts(
+            staging=log,
+            delivery_statistics=partner_summary.delivery_statistics(log),
+            requestor_statistics=requestor_summary.requestor_statistics(log),
+        )
+
+    return with_enough_partitions(read_log(spark, data_dir), counts)

@@ -16,6 +16,7 @@ from lastleg.operators.stages import DELIVER, STAGES, Stage
 from lastleg.schema import DELIVERY_STATISTICS, PARTNER_KEY, REQUESTOR_KEY, REQUESTOR_STATISTICS, Rules, Status
 from lastleg.sources.declared import conform
 from lastleg.sources.scratch import materialize
+from lastleg.sources.splits import small_shuffle_reads
 
 _COMPARED = {"orders": "total_orders", "delivered": "total_delivered", "minutes": "time_to_deliver"}
 
@@ -91,8 +92,10 @@ def lost_stages(events: DataFrame) -> DataFrame:
 
 def requestor_restatements(log: DataFrame, new_events: DataFrame) -> DataFrame:
     """The rows of the published requestor summary that new events insert, update or delete."""
-    arrived = materialize(order_progress(new_events))
-    before = materialize(order_progress(having_keys(log, arrived.select("requestor_id"))))
+    with small_shuffle_reads(new_events):
+        arrived = materialize(order_progress(new_events))
+    with small_shuffle_reads(log):
+        before = materialize(order_progress(having_keys(log, arrived.select("requestor_id"))))
     after = combine_progress(before.unionByName(arrived))
     figures = [name for name in REQUESTOR_STATISTICS.names if name not in REQUESTOR_KEY]
 

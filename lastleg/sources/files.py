@@ -1,7 +1,10 @@
 """Small files and folder listings on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,15 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
+def input_size(rows: DataFrame) -> int:
+    """The bytes in the files from which rows are worked out. Each folder is listed once, and no job is run."""
+    names = defaultdict(set)
+    for uri in rows.inputFiles():
+        folder, _, name = unquote(uri).rpartition("/")
+        names[f"{folder}/"].add(name)
+    return sum(Location(rows.sparkSession, folder).size_of(inside) for folder, inside in names.items())
+
+
 @dataclass(frozen=True)
 class Freed:
     """A number of removed files and their size in bytes."""
@@ -44,6 +56,11 @@ class Location:
         """The bytes in this file, or in all the files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def size_of(self, names: Collection[str]) -> int:
+        """The bytes in some files of this folder."""
+        entries = self._system.listStatus(self._handle)
+        return sum(entry.getLen() for entry in entries if entry.getPath().getName() in names)
+
     def uri(self) -> str:
         """The absolute, percent-encoded form in which Spark reports the files it reads."""
         return self._system.makeQualified(self._handle).toUri().toString()

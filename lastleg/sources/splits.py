@@ -4,6 +4,7 @@ Events compress about tenfold, so Spark's usual split of 128 MB holds ten millio
 whole split in memory, which then takes over a gigabyte or spills.
 """
 
+import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from functools import lru_cache
@@ -12,8 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.session import default_settings
 from lastleg.settings import SPLIT_BYTES
+from lastleg.sources.files import input_size
+from lastleg.sources.scratch import materialize
 from lastleg.sources.table import no_rows
 
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Shuffled rows can take more room than the Parquet that they came from.
+_PARTITIONS_PER_SPLIT = 2
+# With up to so many splits to a shuffle partition, a task gets about as much as Spark would merge for it anyway.
+_SPLITS_PER_PARTITION = 4
+
 
 def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """All rows of the files that `read` opens, with at most `SPLIT_BYTES` of them, or one row group, to a task.
@@ -26,13 +37,45 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     return no_rows(spark, rows.schema).union(rows)
 
 
-def small_shuffle_reads(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark merges shuffle partitions only up to `SPLIT_BYTES`, unless the session has its own size.
+def small_shuffle_reads(rows: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, a task reads about `SPLIT_BYTES` of a shuffle, however large the files behind the rows are.
+
+    Spark's usual 64 MB hold a million orders, which take half a gigabyte to sort and count. It merges the partitions of
+    a grouping but never splits them, so their number follows the size of the files. A merged size or an initial number
+    that the session has chosen stands. The settings are the whole session's, so jobs that run at the same time need
+    one block around them all.
+    """
+    spark = rows.sparkSession
+    settings = {_MERGED_BYTES: str(SPLIT_BYTES.get(spark))}
+    if not _has_initial_partitions(spark):
+        settings[_INITIAL_PARTITIONS] = str(max(_usual_partitions(spark), _PARTITIONS_PER_SPLIT * _splits(rows)))
+    return default_settings(spark, settings)
+
+
+def with_enough_partitions(events: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `group` makes of the events. It stays lazy unless the session has too few shuffle partitions for them.
 
-    Its usual 64 MB hold a million orders, which take half a gigabyte to sort and count. The setting is the whole
-    session's, so jobs that run at the same time need one block around them all.
+    A lazy result runs with its reader's settings, so it is then worked out at once, with `small_shuffle_reads`.
     """
-    return default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SPLIT_BYTES.get(spark))})
+    spark = events.sparkSession
+    if events.isStreaming or _has_initial_partitions(spark):
+        return group(events)
+    if _splits(events) <= _SPLITS_PER_PARTITION * _usual_partitions(spark):
+        return group(events)
+    with small_shuffle_reads(events):
+        return materialize(group(events))
+
+
+def _splits(rows: DataFrame) -> int:
+    return math.ceil(input_size(rows) / SPLIT_BYTES.get(rows.sparkSession))
+
+
+def _usual_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _has_initial_partitions(spark: SparkSession) -> bool:
+    return spark.conf.get(_INITIAL_PARTITIONS, None) is not None
 
 
 @lru_cache(maxsize=8)

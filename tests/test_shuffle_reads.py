@@ -1,16 +1,20 @@
 """A task of a refresh reads a bounded share of a shuffle, and the session keeps its own settings."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastleg.maintenance.refresh import refresh_requestor_statistics, refresh_summaries
-from lastleg.plans import summaries
+from lastleg.operators import orders
+from lastleg.plans import figures, quality, summaries
+from lastleg.plans.orders import order_facts
 from lastleg.settings import SPLIT_BYTES
-from lastleg.sources import scratch
+from lastleg.sources import files, scratch
 from lastleg.sources.published import PublishedSummary
 from tests.builders import at, event, frame, write_dataset
 from tests.compare import assert_as_defined
 
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
@@ -56,3 +60,58 @@ def test_a_second_refresh_reads_parts_as_small_as_the_first(spark, tmp_path, siz
     republished = summaries.requestor_statistics_republished(spark, data_dir)
     assert_as_defined(republished, "requestor_statistics_republished", data_dir)
     assert sizes == {str(SPLIT_BYTES.default)}
+
+
+@pytest.fixture
+def shares(monkeypatch, configure):
+    """The numbers of orders that tasks get after the shuffle, in a session with one partition and tiny splits."""
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure(SPLIT_BYTES.key, 2048)
+    seen, combine = [], orders.combine_progress
+
+    def watched_combine(views):
+        progress = combine(views)
+        seen.extend(progress.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts())
+        return progress
+
+    monkeypatch.setattr(orders, "combine_progress", watched_combine)
+    return seen
+
+
+def dataset_of(folder, order_count):
+    log = [event(f"O{n}", "Accepted", 0, requestor=f"R{n % 7}") for n in range(order_count)]
+    return write_dataset(folder, log, [(1, 1, at(9), *event("O1", "Delivered", 5))])
+
+
+@pytest.mark.parametrize(
+    ("plan", "order_count"),
+    [
+        (summaries.requestor_statistics_republished, 1000),
+        (summaries.requestor_statistics_republished, 3000),
+        (summaries.requestor_report, 3000),
+        (summaries.top_requestors, 3000),
+        (summaries.row_counts, 3000),
+        (figures.requestor_totals, 3000),
+        (quality.summary_key_violations, 3000),
+        (order_facts, 3000),
+    ],
+)
+def test_the_orders_of_one_task_do_not_grow_with_the_log(spark, tmp_path, shares, plan, order_count):
+    data_dir = dataset_of(tmp_path, order_count)
+    assert_as_defined(plan(spark, data_dir), plan.__name__, data_dir)
+    assert max(shares) < 400
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None and spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_number_of_partitions_that_the_session_has_chosen_stands(spark, tmp_path, shares, configure):
+    configure(INITIAL_PARTITIONS, 2)
+    summaries.requestor_statistics(spark, dataset_of(tmp_path, 1000))
+    assert len(shares) == 2 and spark.conf.get(INITIAL_PARTITIONS) == "2"
+
+
+def test_only_the_files_that_are_read_count_towards_the_size_of_an_input(spark, tmp_path):
+    data_dir = dataset_of(folder := tmp_path / "50% of a+b", 10)
+    log = spark.read.parquet(f"{data_dir}/delivery_log.parquet")
+    assert files.input_size(log.groupBy("order_id").count()) == (folder / "delivery_log.parquet").stat().st_size
+    assert files.input_size(spark.range(10)) == 0
